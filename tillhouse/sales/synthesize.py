@@ -1,0 +1,65 @@
+"""Made-up sales for a real catalog, to fill a warehouse for which no till data exists."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import date_range
+from tillhouse.functions.keys import ticket_id
+from tillhouse.functions.money import line_amount
+from tillhouse.schemas import MONEY
+
+# The ranges, ends included, from which a ticket's quantity and its number within the day are drawn.
+QUANTITIES = (1, 5)
+TICKET_NUMBERS = (1, 1_000_000)
+
+
+@dataclass(frozen=True)
+class Demand:
+    """On one day in ``chance`` a colourway sells, and then on ``min_sales`` to ``max_sales`` tickets."""
+
+    min_sales: int = 1
+    max_sales: int = 1
+    chance: int = 2
+    seed: int = 0
+
+    def __post_init__(self):
+        if self.chance < 1 or not 0 <= self.min_sales <= self.max_sales:
+            raise ValueError("demand needs chance >= 1 and 0 <= min_sales <= max_sales")
+
+    def draw(self, purpose: str, low: int, high: int, *identity: str) -> Column:
+        """A whole number from ``low`` to ``high`` that is fixed by the seed and the row's ``identity``.
+
+        Unlike ``rand`` it does not depend on partitioning, so retried tasks and reruns agree.
+        """
+        digest = F.xxhash64(F.concat_ws("|", F.lit(f"{self.seed}|{purpose}"), *identity))
+        return (F.pmod(digest, F.lit(high - low + 1)) + low).cast("int")
+
+
+def synthesize_sales(colorways: DataFrame, start: Column, end: Column, demand: Demand = Demand()) -> DataFrame:
+    """Draw tickets for each row of ``colorways`` on each day from ``start`` to ``end``.
+
+    Amounts use the product's price, even where the colour has its own. Ticket numbers are drawn with
+    replacement, so some collide, as those of independent tills do.
+    """
+    colorway_day = ("uid", "sale_date")
+    ticket = (*colorway_day, "ticket_no")
+    ticket_count = demand.draw("tickets", demand.min_sales, demand.max_sales, *colorway_day)
+    return (
+        colorways.select("uid", "currency", "current_price", start.alias("start"), end.alias("end"))
+        .withColumn("sale_day", F.explode(date_range("start", "end")))
+        .withColumn("sale_date", F.col("sale_day").cast("string"))
+        .where(demand.draw("sells", 1, demand.chance, *colorway_day) == 1)
+        .withColumn("ticket_no", F.explode(F.when(ticket_count > 0, F.sequence(F.lit(1), ticket_count))))
+        .withColumn("quantity", demand.draw("quantity", *QUANTITIES, *ticket))
+        .select(
+            ticket_id("sale_day", demand.draw("number", *TICKET_NUMBERS, *ticket)).alias("ticket_id"),
+            "uid",
+            "currency",
+            line_amount("current_price", "quantity").cast(MONEY).alias("amount"),
+            "quantity",
+            "sale_date",
+            "ticket_no",
+        )
+    )

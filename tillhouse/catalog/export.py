@@ -13,17 +13,15 @@ from tillhouse.sources.sinks import as_records, read_records, replace_folders
 _FOLDERS = ("snapshot", "category_name")
 
 
-def write_by_category(indexed: DataFrame, root: str, snapshots: DataFrame) -> None:
-    """Write indexed catalog rows to one folder per ``snapshot`` and category, replacing ``snapshots`` whole."""
-    records = as_records(indexed.withColumn("category_name", folder_name("category")), CATALOG_CSV, _FOLDERS)
-    replace_folders(records, root, _FOLDERS, owners=snapshots)
-
-
 def write_snapshots(catalog: DataFrame, output_dir: str) -> None:
-    """Export each snapshot's first line per uid to ``output_dir/snapshots``, indexed in line order."""
+    """Export each snapshot's first line per uid, indexed in line order, replacing those snapshots whole.
+
+    There is one folder per snapshot and category under ``output_dir/snapshots``.
+    """
     stamped = catalog.withColumn("snapshot", snapshot_stamp("snapshot_at"))
     indexed = sort_with_index(keep_first(stamped, ["uid", "snapshot"]), ["snapshot", *FILE_ORDER], "row_num")
-    write_by_category(indexed, f"{output_dir}/snapshots", stamped)
+    records = as_records(indexed.withColumn("category_name", folder_name("category")), CATALOG_CSV, _FOLDERS)
+    replace_folders(records, f"{output_dir}/snapshots", _FOLDERS, owners=stamped)
 
 
 def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -107,8 +107,3 @@ def listings(catalog: DataFrame) -> DataFrame:
     dated = catalog.withColumn("valid_from", F.to_date("snapshot_at"))
     daily = keep_first(dated, ["uid", "valid_from"], [F.desc("snapshot_at"), *FILE_ORDER])
     return daily.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("uid").orderBy("valid_from")))
-
-
-def in_force_on(day: str) -> Column:
-    """The join condition that picks, of a uid's :func:`listings`, the one in force on ``day``."""
-    return F.expr(f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)")

@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.export import write_by_category
 from tillhouse.crawl import feed
 from tillhouse.crawl.pages import attach_page_details
 from tillhouse.functions.dates import snapshot_stamp
 from tillhouse.functions.lists import format_list_literal
+from tillhouse.functions.text import folder_name
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.ranking import sort_with_index
 from tillhouse.schemas import CATALOG_COLUMNS, MONEY
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
-from tillhouse.sources.sinks import add_to_quarantine, as_records, replace_folders
+from tillhouse.sources.sinks import add_to_quarantine, as_records, replace_folders, write_csv
 from tillhouse.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,8 @@ def _with_details(colorways: DataFrame, sightings: DataFrame, product_pages: Dat
 
 
 def _in_folders(rows: DataFrame) -> DataFrame:
-    """Crawls can start in the same minute, so a snapshot's folder is named after stamp and crawl."""
-    return rows.withColumn("snapshot", F.concat_ws("_crawl_", "snapshot", "crawl_id"))
+    """Crawls can start in the same minute, so a snapshot's folder is named after crawl and stamp."""
+    return rows.withColumn("snapshot", F.concat_ws("_", "crawl_id", "snapshot"))
 
 
 def crawl_to_catalog(
@@ -72,8 +72,9 @@ def crawl_to_catalog(
 ) -> CrawlResult:
     """Flatten each crawl to one row per colourway, and write that as a stamped CSV snapshot.
 
-    Under ``output_dir``, ``products`` gets a folder per crawl, ``interim`` the same rows split by category,
-    and ``quarantine`` the unreadable pages. A rerun replaces the snapshots of its own crawls and no others.
+    Under ``output_dir``, ``products`` gets a folder per crawl; a rerun replaces the snapshots of its own crawls
+    and no others. ``interim`` shows the latest run's rows split by category, and ``quarantine`` collects the
+    unreadable pages.
     """
     spark = feed_pages.sparkSession
     if options.category is not None:
@@ -90,11 +91,13 @@ def crawl_to_catalog(
     lines = _in_folders(sort_with_index(catalog, ["crawl_id", *_CRAWL_ORDER], "row_num"))
     lines = lines.withColumn("channel", format_list_literal("channel"))
     records, owners = as_records(lines, CATALOG_CSV, ["snapshot"]), _in_folders(crawls)
+    by_category = lines.withColumn("category_name", folder_name("category"))
+    interim = as_records(by_category, CATALOG_CSV, ["snapshot", "category_name"])
     results = run_together(
         spark,
         {
             "snapshots": lambda: replace_folders(records, f"{output_dir}/products", ["snapshot"], owners),
-            "interim": lambda: write_by_category(lines, f"{output_dir}/interim", owners),
+            "interim": lambda: write_csv(interim, f"{output_dir}/interim", ["category_name"], replace_all=True),
             "quarantine": lambda: add_to_quarantine(feed.unreadable_pages(pages), output_dir, "feed_pages"),
             "seen": sightings.count,
             "kept": catalog.count,

@@ -19,13 +19,22 @@ def real_day(text: ColumnOrName) -> Column:
     return F.when(matches(text, rf"{_YEAR}-\d\d-\d\d"), F.try_to_date(text))
 
 
-def date_tail(text: ColumnOrName, separator: str = "-") -> Column:
-    """The last three pieces of ``text`` if each is a number of one to four digits, else null.
+def _tail_pattern(separator: str) -> Column:
+    mark = re.escape(separator)
+    return F.lit(rf"(?<![^{mark}])\d{{1,4}}{mark}\d{{1,4}}{mark}\d{{1,4}}\z")
+
+
+def has_date_tail(text: ColumnOrName, separator: str = "-") -> Column:
+    """Whether the last three pieces of ``text`` are each a number of one to four digits.
 
     This is all that the date dimension asks of a date. There is no calendar check, so day 32 passes.
     """
-    mark = re.escape(separator)
-    return F.regexp_substr(text, F.lit(rf"(?<![^{mark}])\d{{1,4}}{mark}\d{{1,4}}{mark}\d{{1,4}}\z"))
+    return F.regexp_like(text, _tail_pattern(separator))
+
+
+def date_tail(text: ColumnOrName, separator: str = "-") -> Column:
+    """Those three pieces as written if ``text`` :func:`has_date_tail`, else null."""
+    return F.regexp_substr(text, _tail_pattern(separator))
 
 
 def date_parts(text: ColumnOrName, separator: str = "-") -> dict[str, Column]:

@@ -8,7 +8,8 @@ from tillhouse.functions import ColumnOrName
 # The feed leaves this placeholder in product URLs where the site's address belongs.
 SITE_PLACEHOLDER = "{countryLang}"
 
-_LONGEST_FOLDER_NAME = 200
+# Escaping can triple a folder name's length, and file systems allow 255 bytes.
+_LONGEST_FOLDER_NAME = 80
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -41,5 +42,5 @@ def folder_name(text: ColumnOrName) -> Column:
 
     Short printable ASCII stands for itself. Empty, long or non-ASCII text is named by its digest.
     """
-    plain = matches(text, "[ -~]+") & (F.length(F.url_encode(text)) <= _LONGEST_FOLDER_NAME)
-    return F.when(plain, F.concat(text)).otherwise(F.md5(text))
+    plain = F.regexp_substr(text, F.lit(rf"\A[ -~]{{1,{_LONGEST_FOLDER_NAME}}}\z"))
+    return F.coalesce(plain, F.md5(text), F.lit("null"))

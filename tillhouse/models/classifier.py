@@ -1,7 +1,8 @@
 """Suggesting a product's category from its text, since the stored one is only the term that found it first.
 
-The model is multinomial naive Bayes on hashed words and word pairs. It trains in one pass of integer counts,
-so reruns agree, and its size depends on the number of categories alone.
+The model is complement naive Bayes (Rennie et al., 2003) on hashed words and word pairs, which copes with
+categories of very unequal size. It trains in one pass of integer counts, so reruns agree, and its size depends
+on the number of categories alone.
 """
 
 from pyspark.ml import PipelineModel
@@ -16,17 +17,18 @@ from tillhouse.storage import materialize
 
 TEXT_COLUMNS = ("title", "subtitle", "short_description")
 
+_LETTER = r"[\p{L}\p{M}]"
 _FEATURES = 2**16
-_SMOOTHING = 0.1
+_SMOOTHING = 0.02
 
 
 def _terms(column: str) -> Column:
     """The words and pairs of adjacent words of a text, marked with the column they stand in."""
-    # Going through upper case also unites letters such as ß and ss, which lower case alone keeps apart.
-    text = F.lower(F.upper(F.lower(F.coalesce(column, F.lit("")))))
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    pairs = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}++[ -]\p{L}++))"), 1)
-    return F.transform(F.concat(words, pairs), lambda term: F.concat(F.lit(f"{column}:"), term))
+    text = F.lower(F.coalesce(column, F.lit("")))
+    words = F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0)
+    pairs = F.regexp_extract_all(text, F.lit(f"(?<!{_LETTER})(?=({_LETTER}++[ -]{_LETTER}++))"), 1)
+    # Upper case on top of lower case also unites spellings such as ß and ss.
+    return F.transform(F.concat(words, pairs), lambda term: F.concat(F.lit(f"{column}:"), F.upper(term)))
 
 
 def _with_features(products: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def _with_features(products: DataFrame) -> DataFrame:
 
 def train(products: DataFrame) -> PipelineModel:
     """Learn ``category`` from the text columns of at least one product."""
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(products)
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(_with_features(products)))
+    labels = StringIndexer(inputCol="category", outputCol="label").fit(products)
+    bayes = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(labels.transform(_with_features(products)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
     return PipelineModel([bayes, names])
 

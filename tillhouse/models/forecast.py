@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_range
 from tillhouse.functions.money import or_zero
-from tillhouse.sales.tickets import daily_category_totals, dated_sales
+from tillhouse.sales.tickets import daily_category_totals
 from tillhouse.storage import materialize
 
 _WEEKDAY_HISTORY_DAYS = 182
@@ -21,7 +21,7 @@ _DAYS_TO_KNOW_CLOSING_DAYS = 14
 
 def daily_units(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """``units`` per known ``category`` and ``sale_day`` with sales, stored for the model's several passes."""
-    daily = daily_category_totals(dated_sales(tickets), catalog).where("category IS NOT NULL")
+    daily = daily_category_totals(tickets, catalog).where("category IS NOT NULL")
     return materialize(daily.select("category", "sale_day", "units"), "daily-units")
 
 

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.history import in_force_on, listings
 from tillhouse.catalog.identity import colors_with_products, explode_channels, first_products, with_ids
-from tillhouse.functions.money import or_zero, ratio, total
-from tillhouse.operators.joins import join_with_nulls, lookup
+from tillhouse.functions.money import line_amount, or_zero, ratio, total
+from tillhouse.operators.joins import join_with_nulls
 from tillhouse.operators.ranking import rank_rows, running_totals
 from tillhouse.sales.tickets import (
     MEASURES,
     SALE_KEY,
     dated_sales,
     first_sales,
+    listed_sales,
+    lookup_colors,
+    measures,
     product_totals,
-    sum_sales,
     summed_measures,
-    with_color,
 )
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.storage import materialize
@@ -29,8 +29,7 @@ def sales_with_product(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every sale with its colour's description and its product's attributes, null if the colour is unknown."""
     attributes = ("title", "subtitle", "category", "label")
     sales = first_sales(tickets).select(*SALE_KEY, "amount", "quantity", "currency", "color")
-    colors = colors_with_products(catalog, attributes, ["color_description"])
-    return lookup(sales, colors, ["color"], spread_by=SALE_KEY, skew_like=with_color(tickets))
+    return lookup_colors(sales, colors_with_products(catalog, attributes, ["color_description"]), tickets)
 
 
 def categorized_totals(sales: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
@@ -125,13 +124,11 @@ def sales_by_traits(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def markdown_sales(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales and forgone revenue per category and markdown in force on the day, in bands of five percent."""
-    prices = listings(catalog).where("current_price IS NOT NULL AND full_price > 0")
-    daily = sum_sales(dated_sales(tickets).where("quantity IS NOT NULL"), "uid", "sale_day")
     band = F.expr("int(greatest((full_price - current_price) * 20 DIV full_price, 0) * 5)")
     return (
-        daily.join(prices, "uid")
-        .where(in_force_on("sale_day"))
+        listed_sales(tickets, catalog, "category", "full_price", "current_price")
+        .where("quantity IS NOT NULL AND current_price IS NOT NULL AND full_price > 0")
         .groupBy("category", band.alias("markdown_band"))
-        .agg(*summed_measures(), total(F.expr("full_price * units")).alias("full_price_sales"))
+        .agg(*measures(), total(line_amount("full_price", "quantity")).alias("full_price_sales"))
         .withColumn("forgone_sales", F.expr("full_price_sales - total_sales").cast(MONEY_TOTAL))
     )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import colors_with_products
-from tillhouse.operators.joins import lookup
-from tillhouse.sales.tickets import SALE_KEY, first_sales, on_real_days, with_amount, with_color
+from tillhouse.sales.tickets import first_sales, lookup_colors, on_real_days, with_amount, with_color
 from tillhouse.storage import new_run_id
 
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
@@ -41,13 +40,7 @@ def estimate_colors_sold(spark: SparkSession, location: str) -> DataFrame:
 
 def ticket_quantiles(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of sale amounts per category and currency."""
-    sales = lookup(
-        first_sales(tickets),
-        colors_with_products(catalog, ["category"]),
-        ["color"],
-        spread_by=SALE_KEY,
-        skew_like=with_color(tickets),
-    )
+    sales = lookup_colors(first_sales(tickets), colors_with_products(catalog, ["category"]), tickets)
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         sales.groupBy("category", "currency")

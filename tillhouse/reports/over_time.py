@@ -89,7 +89,7 @@ def category_daily_trend(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
     is_spike = f"baseline > 0 AND total_sales * {_SPIKE_BASELINE_DAYS} > baseline * {_SPIKE_FACTOR}"
     return (
-        daily_category_totals(dated_sales(tickets), catalog)
+        daily_category_totals(tickets, catalog)
         .select(
             "category",
             "sale_day",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.history import in_force_on, listings
 from tillhouse.catalog.identity import first_colors, with_ids
 from tillhouse.functions.dates import date_range
 from tillhouse.functions.keys import ID_LENGTH, product_of, ticket_id
@@ -13,8 +12,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sales.tickets import (
     SALE_KEY,
-    dated_sales,
     first_sales,
+    listed_sales,
     on_real_days,
     sale_days,
     sum_sales,
@@ -109,17 +108,7 @@ def misattributed_sales(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def ticket_price_audit(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sales whose amount is not quantity times the product price in force on their day, and why."""
-    prices = listings(catalog).selectExpr(
-        "uid", "valid_from", "valid_to", "snapshot_at", "current_price", "currency AS listed_currency"
-    )
-    priced = lookup(
-        dated_sales(tickets),
-        prices,
-        ["uid"],
-        spread_by=["ticket_id", "sale_day"],
-        skew_like=tickets,
-        condition=in_force_on("sale_day"),
-    )
+    priced = listed_sales(tickets, catalog, "snapshot_at", "current_price", "currency AS listed_currency")
     finding = """
         CASE WHEN snapshot_at IS NULL THEN 'not_listed'
              WHEN expected_amount IS NULL THEN 'not_priced'

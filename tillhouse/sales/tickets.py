@@ -1,7 +1,8 @@
 """From the lines of sales files to sales, and from sales to totals.
 
 A sale is the first line with an amount for a ticket number and date, which is what the fact table stores.
-Totals are always summed per colour before any join, so a best-seller arrives at a join as one row.
+A best-seller never burdens one task of a join: sales are either summed per colour first or, where they are
+needed by day and summing would hardly shrink them, go through a salted lookup.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.history import listings
 from tillhouse.catalog.identity import colors_with_products, first_colors
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import real_day
 from tillhouse.functions.keys import color_of
 from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import FILE_ORDER
 
 SALE_KEY = ("ticket_id", "sale_date")
@@ -55,11 +58,17 @@ def last_sale_day(tickets: DataFrame) -> Column:
     return sale_days(with_amount(tickets)).agg(F.max("sale_day")).scalar()
 
 
+def measures() -> list[Column]:
+    """The aggregates ``tickets``, ``units`` and ``total_sales``. Currencies are added unconverted."""
+    return [
+        F.count("*").alias("tickets"),
+        or_zero(F.sum("quantity")).alias("units"),
+        total("amount").alias("total_sales"),
+    ]
+
+
 def sum_sales(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """``tickets``, ``units`` and ``total_sales`` per key. Currencies are added unconverted."""
-    return sales.groupBy(*keys).agg(
-        F.count("*").alias("tickets"), or_zero(F.sum("quantity")).alias("units"), total("amount").alias("total_sales")
-    )
+    return sales.groupBy(*keys).agg(*measures())
 
 
 def summed_measures() -> list[Column]:
@@ -74,7 +83,24 @@ def product_totals(sales: DataFrame, catalog: DataFrame, *keys: str) -> DataFram
     return by_color.groupBy("product", *keys).agg(*summed_measures())
 
 
-def daily_category_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+def lookup_colors(sales: DataFrame, colors: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Left-join a table of colours to every sale, splitting the colours that are hot in the raw ``tickets``."""
+    return lookup(sales, colors, ["color"], spread_by=["ticket_id"], skew_like=with_color(tickets))
+
+
+def listed_sales(tickets: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`dated_sales`, with ``columns`` of the catalog line in force for their uid on their day."""
+    return lookup(
+        dated_sales(tickets),
+        listings(catalog).selectExpr("uid", "valid_from", "valid_to", *columns),
+        ["uid"],
+        spread_by=["ticket_id"],
+        skew_like=tickets,
+        condition=F.expr("valid_from <= sale_day AND (valid_to IS NULL OR sale_day < valid_to)"),
+    )
+
+
+def daily_category_totals(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The measures per ``category`` and ``sale_day``. Sales of unknown colours form a null category."""
-    by_color = sum_sales(sales, "color", "sale_day").join(colors_with_products(catalog, ["category"]), "color", "left")
-    return by_color.groupBy("category", "sale_day").agg(*summed_measures())
+    sales = lookup_colors(dated_sales(tickets), colors_with_products(catalog, ["category"]), tickets)
+    return sum_sales(sales, "category", "sale_day")

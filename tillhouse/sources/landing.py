@@ -5,6 +5,7 @@ system millions of small objects. Jobs see the same rows either way.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,16 @@ def _relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
     return F.substr(path, F.lit(len(storage.absolute_path(spark, root).rstrip("/")) + 2))
 
 
+def _without_carriage_returns(lines: DataFrame, last_column: str) -> DataFrame:
+    """Remove what a CRLF line end leaves behind when records are cut at LF.
+
+    A carriage return that really ends the last column's text cannot be told from this, and goes too.
+    """
+    return lines.where(~F.equal_null("row_num", F.lit("\r"))).withColumn(
+        last_column, F.regexp_replace(last_column, r"\r\z", "")
+    )
+
+
 def scan_csv(
     spark: SparkSession, root: str, layout: Layout, subfolder: str = "", streaming: bool = False
 ) -> DataFrame:
@@ -42,16 +53,21 @@ def scan_csv(
     """
     schema = ddl(dict.fromkeys([*(field.header for field in layout.fields), MISSHAPEN], "string"))
     names = [*layout.columns, MISSHAPEN]
-    # With column pruning the parser would not notice a wrong number of fields.
+    # With column pruning, the parser would not notice a wrong number of fields.
+    options = {**_READ_OPTIONS, "header": True, "columnPruning": False}
+    if layout.multi_line:
+        # Left to detect the line end, it would also rewrite the line breaks inside quoted text.
+        options |= {"multiLine": True, "lineSep": "\n"}
     lines = (
         (spark.readStream if streaming else spark.read)
         .schema(schema)
-        .options(**_READ_OPTIONS, header=True, multiLine=layout.multi_line, columnPruning=False)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .options(**options, recursiveFileLookup=True, pathGlobFilter="*.csv")
         .csv(f"{root}/{subfolder}")
         .select("*", "_metadata.file_path", "_metadata.file_modification_time")
         .toDF(*names, "uri", "modified_at")
     )
+    if layout.multi_line:
+        lines = _without_carriage_returns(lines, layout.columns[-1])
     raw = lines.select(
         _relative_path(spark, "uri", root).alias("file_path"),
         F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
@@ -125,10 +141,10 @@ def open_landing(spark: SparkSession, path: str) -> LandingArchive | LandingFold
     the parsed records of the CSV files in that layout's folder.
     """
     storage.require(spark, path, "landed files")
-    return LandingArchive(spark, path) if is_parquet(path) else LandingFolder(spark, path)
+    return LandingArchive(spark, path) if _is_parquet(path) else LandingFolder(spark, path)
 
 
-def is_parquet(path: str) -> bool:
+def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -146,11 +162,21 @@ def read_landed_csv(spark: SparkSession, landing: str, layout: Layout, output_di
     return records.where("problem IS NULL").select("file_path", *layout.columns)
 
 
-def split_for_loading(records: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Split parsed records into rows of the layout's input table and bad records.
+class Parsed(NamedTuple):
+    """The ``rows`` of an input in the shape of its input table and, if it was CSV, its ``bad_records``."""
 
-    Here a record is also bad if it parses but lacks a value that no load can do without.
-    """
+    rows: DataFrame
+    bad_records: DataFrame | None = None
+
+
+def _snapshot_time() -> Column:
+    """From the stamp in a file's name or in its ``snapshot=`` folder. Failing that, when the file landed."""
+    folder = F.concat(F.lit("_"), F.regexp_extract("file_path", "snapshot=([^/]*)/", 1))
+    return F.coalesce(time_in_snapshot_name(file_stem("file_path")), time_in_snapshot_name(folder), "landed_at")
+
+
+def split_for_loading(records: DataFrame, layout: Layout) -> Parsed:
+    """Set the bad records aside. Here that includes those that lack a value no load can do without."""
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in layout.required)
     checked = records.withColumns(
         {
@@ -158,9 +184,16 @@ def split_for_loading(records: DataFrame, layout: Layout) -> tuple[DataFrame, Da
             "record": F.expr(f"coalesce(record, to_json(struct({', '.join(layout.columns)})))"),
         }
     )
-    origin = {
-        "source_file": F.col("file_path"),
-        "snapshot_at": F.coalesce(time_in_snapshot_name(file_stem("file_path")), "landed_at"),
-    }
+    origin = {"source_file": F.col("file_path"), "snapshot_at": _snapshot_time()}
     rows = checked.where("problem IS NULL").withColumns(origin).selectExpr(*INPUT_TABLES[layout.table])
-    return rows, _bad_records(checked).withColumn("table_name", F.lit(layout.table))
+    return Parsed(rows, _bad_records(checked).withColumn("table_name", F.lit(layout.table)))
+
+
+def open_input(spark: SparkSession, source: DataFrame | str, layout: Layout) -> Parsed:
+    """Catalog or sales input, given as a DataFrame, the path of a ``.parquet`` table or a folder of CSV files."""
+    if isinstance(source, DataFrame):
+        return Parsed(source)
+    storage.require(spark, source, f"{layout.kind} input")
+    if _is_parquet(source):
+        return Parsed(read_parquet(spark, source, layout.table))
+    return split_for_loading(storage.materialize(scan_csv(spark, source, layout), layout.kind), layout)

@@ -15,11 +15,12 @@ _FORMAT = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 _MOST_RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write ``rows`` with a header, replacing the ``folders`` that get rows, or all of ``path`` if none."""
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), replace_all: bool = False) -> None:
+    """Write ``rows`` with a header. Of earlier ``folders``, those without new rows stay unless ``replace_all``."""
     (
         rows.write.mode("overwrite")
-        .options(**_FORMAT, partitionOverwriteMode="dynamic", maxRecordsPerFile=_MOST_RECORDS_PER_FILE)
+        .options(**_FORMAT, maxRecordsPerFile=_MOST_RECORDS_PER_FILE)
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*folders)
         .csv(path)
     )

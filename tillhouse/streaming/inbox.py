@@ -2,22 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import INPUT_TABLES, ddl
 from tillhouse.sources.csv_format import Layout
-from tillhouse.sources.landing import scan_csv, split_for_loading
-
-
-class Delivery(NamedTuple):
-    """One micro-batch: its number, which is the same if it is replayed, its rows and its bad CSV records."""
-
-    number: int
-    rows: DataFrame
-    unparsed: list[DataFrame]
+from tillhouse.sources.landing import Parsed, scan_csv, split_for_loading
 
 
 @dataclass(frozen=True)
@@ -41,17 +33,19 @@ class Inbox:
         schema = ddl(INPUT_TABLES[layout.table])
         return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
 
-    def start(self, layout: Layout, checkpoint: str, handle: Callable[[Delivery], None]) -> StreamingQuery:
-        """Call ``handle`` for each batch of files that the progress saved at ``checkpoint`` does not cover."""
+    def start(self, layout: Layout, checkpoint: str, handle: Callable[[Parsed, int], None]) -> StreamingQuery:
+        """Call ``handle`` for each batch of files that the progress saved at ``checkpoint`` does not cover.
+
+        Batches are numbered from 0. One that is run again after a failure has the same number and files.
+        """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            batch.persist()
+            if self.file_format == "parquet":
+                handle(Parsed(batch), number)
+                return
+            # A batch is read several times, and parsing CSV is the dear part of reading it.
             try:
-                if self.file_format == "csv":
-                    rows, bad_records = split_for_loading(batch, layout)
-                    handle(Delivery(number, rows, [bad_records]))
-                else:
-                    handle(Delivery(number, batch, []))
+                handle(split_for_loading(batch.persist(), layout), number)
             finally:
                 batch.unpersist()
 

@@ -4,7 +4,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import CATALOG_ARRIVAL_ORDER, SALES_ARRIVAL_ORDER
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
-from tillhouse.streaming.inbox import Delivery, Inbox
+from tillhouse.sources.landing import Parsed
+from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.load import load_batches
@@ -14,8 +15,8 @@ from tillhouse.warehouse.store import Warehouse
 def start_sales_load(inbox: Inbox, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
     """Insert the new days and sales of arriving files, and quarantine rows without an amount."""
 
-    def load(delivery: Delivery) -> None:
-        load_batches(warehouse, SalesBatch(delivery.rows, SALES_ARRIVAL_ORDER), unparsed=delivery.unparsed)
+    def load(batch: Parsed, _number: int) -> None:
+        load_batches(warehouse, SalesBatch(batch.rows, SALES_ARRIVAL_ORDER), inputs=[batch])
 
     return inbox.start(SALES_CSV, checkpoint, load)
 
@@ -23,7 +24,7 @@ def start_sales_load(inbox: Inbox, warehouse: Warehouse, checkpoint: str) -> Str
 def start_catalog_load(inbox: Inbox, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
     """Insert what is new in arriving snapshots into the eight catalog tables."""
 
-    def load(delivery: Delivery) -> None:
-        load_batches(warehouse, CatalogBatch(delivery.rows, CATALOG_ARRIVAL_ORDER), unparsed=delivery.unparsed)
+    def load(batch: Parsed, _number: int) -> None:
+        load_batches(warehouse, CatalogBatch(batch.rows, CATALOG_ARRIVAL_ORDER), inputs=[batch])
 
     return inbox.start(CATALOG_CSV, checkpoint, load)

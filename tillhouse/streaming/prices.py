@@ -8,8 +8,9 @@ from tillhouse.catalog.identity import color_states
 from tillhouse.schemas import MONEY, MONEY_TOTAL, ddl
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
+from tillhouse.sources.landing import Parsed
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.inbox import Delivery, Inbox
+from tillhouse.streaming.inbox import Inbox
 
 _EVENT = {
     "color": "string",
@@ -49,11 +50,11 @@ def start_price_changes(inbox: Inbox, location: str) -> StreamingQuery:
     """
     last_prices = VersionedTable(inbox.spark, f"{location}/last_prices")
 
-    def update(delivery: Delivery) -> None:
-        arrived = color_states(delivery.rows.where("color_current_price IS NOT NULL")).selectExpr(
+    def update(batch: Parsed, number: int) -> None:
+        arrived = color_states(batch.rows.where("color_current_price IS NOT NULL")).selectExpr(
             "color", "snapshot_at", "color_current_price AS price", "false AS known"
         )
-        steps = _price_steps(last_prices.with_previous(arrived, delivery.number))
+        steps = _price_steps(last_prices.with_previous(arrived, number))
         events = (
             steps.where("new_price != old_price")
             .withColumn("price_change", F.expr("new_price - old_price").cast(MONEY_TOTAL))
@@ -63,8 +64,8 @@ def start_price_changes(inbox: Inbox, location: str) -> StreamingQuery:
         run_together(
             inbox.spark,
             {
-                "events": lambda: events.write.parquet(f"{location}/events/batch={delivery.number}", mode="overwrite"),
-                "state": lambda: last_prices.write(latest, delivery.number),
+                "events": lambda: events.write.parquet(f"{location}/events/batch={number}", mode="overwrite"),
+                "state": lambda: last_prices.write(latest, number),
             },
         )
 

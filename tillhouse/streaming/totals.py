@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog.identity import colors_with_products
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.reports.breakdowns import CATEGORY
 from tillhouse.sales.tickets import MEASURES, on_real_days, sum_sales, summed_measures
 from tillhouse.schemas import MONEY, SALES_ARRIVAL_ORDER, ddl
 from tillhouse.sources.csv_format import SALES_CSV
+from tillhouse.sources.landing import Parsed
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.storage import materialize
-from tillhouse.streaming.inbox import Delivery, Inbox
+from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.staging import sale_month
 
@@ -30,18 +32,18 @@ _LEDGER = {
 }
 
 
-def _new_sales(spark: SparkSession, delivery: Delivery, location: str) -> DataFrame:
+def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -> DataFrame:
     """Enter the sales that no earlier batch had into the ledger, and return them.
 
     A replayed batch looks only at the batches before it and replaces its own entries, so it finds the same.
     """
     ledger = f"{location}/ledger"
     earlier = None
-    if delivery.number > 0:
+    if number > 0:
         entries = spark.read.schema(ddl({**_LEDGER, "batch": "bigint"})).parquet(ledger)
-        earlier = entries.where(F.col("batch") < delivery.number)
-    sales = SalesBatch(delivery.rows, SALES_ARRIVAL_ORDER).unseen_sales(earlier)
-    own = f"{ledger}/batch={delivery.number}"
+        earlier = entries.where(F.col("batch") < number)
+    sales = SalesBatch(batch.rows, SALES_ARRIVAL_ORDER).unseen_sales(earlier)
+    own = f"{ledger}/batch={number}"
     sales.withColumn("sale_month", sale_month("sale_date")).select(*_LEDGER).write.option(
         "partitionOverwriteMode", "static"
     ).parquet(own, mode="overwrite", partitionBy="sale_month")
@@ -58,9 +60,10 @@ def start_daily_category_sales(inbox: Inbox, catalog: DataFrame, location: str)
     colors = materialize(colors_with_products(catalog, ["category"]).drop("product"), "colors")
     totals = VersionedTable(inbox.spark, f"{location}/daily_category_sales")
 
-    def update(delivery: Delivery) -> None:
-        by_color = sum_sales(on_real_days(_new_sales(inbox.spark, delivery, location)), "color", "sale_day")
-        _add_to(totals, by_color.join(colors, "color", "left"), ["sale_day", "category"], delivery.number)
+    def update(batch: Parsed, number: int) -> None:
+        sales = on_real_days(_new_sales(inbox.spark, batch, number, location))
+        additions = sum_sales(lookup(sales, colors, ["color"], spread_by=["ticket_id"]), "sale_day", "category")
+        _add_to(totals, additions, ["sale_day", "category"], number)
 
     return inbox.start(SALES_CSV, f"{location}/checkpoint", update)
 
@@ -76,11 +79,11 @@ def start_top_products(inbox: Inbox, catalog: DataFrame, location: str, k: int =
     totals = VersionedTable(inbox.spark, f"{location}/product_sales")
     ranking = VersionedTable(inbox.spark, f"{location}/top_products")
 
-    def update(delivery: Delivery) -> None:
-        by_color = sum_sales(_new_sales(inbox.spark, delivery, location), "color")
-        _add_to(totals, by_color.join(colors, "color", "left"), ["product", *CATEGORY], delivery.number)
-        current = totals.read(delivery.number).select("product", *CATEGORY, "total_sales")
-        ranking.write(top_k_per_group(current, CATEGORY, "total_sales", k, "category_rank"), delivery.number)
+    def update(batch: Parsed, number: int) -> None:
+        by_color = sum_sales(_new_sales(inbox.spark, batch, number, location), "color")
+        _add_to(totals, by_color.join(colors, "color", "left"), ["product", *CATEGORY], number)
+        current = totals.read(number).select("product", *CATEGORY, "total_sales")
+        ranking.write(top_k_per_group(current, CATEGORY, "total_sales", k, "category_rank"), number)
 
     return inbox.start(SALES_CSV, f"{location}/checkpoint", update)
 

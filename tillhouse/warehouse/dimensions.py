@@ -19,7 +19,7 @@ from tillhouse.warehouse.tables import ACRONYM_LENGTH, NAME_LENGTH
 from tillhouse.warehouse.validation import Check, malformed_channel, missing, too_long
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CatalogBatch:
     """Catalog lines and the rules to load them by. Each table has a method of its name.
 

@@ -40,7 +40,7 @@ def _as_fact(staged: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SalesBatch:
     """Sales lines to load. Of several lines with the same key, the first in ``order`` wins."""
 
@@ -79,7 +79,7 @@ class SalesBatch:
         return [malformed_date() if table == "date_dim" else missing("amount")]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class DailyGrainBatch:
     """Sales lines to load at the older grain of one fact per colourway and day.
 
@@ -101,7 +101,7 @@ class DailyGrainBatch:
         return [missing("amount")]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileDatesBatch:
     """A file listing to take days from, by names ending in ``_Y_M_D.csv``. Days without sales get a row too."""
 

@@ -1,9 +1,9 @@
 """Loading the warehouse. A load inserts absent keys and never updates or deletes, so it can always be rerun."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,7 @@ from tillhouse import storage
 from tillhouse.functions.money import or_zero, total
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV, Layout
-from tillhouse.sources.landing import is_parquet, open_landing, scan_csv, split_for_loading
-from tillhouse.sources.tables import read_parquet
+from tillhouse.sources.landing import Parsed, open_input, open_landing, split_for_loading
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.processed import publish_processed
@@ -50,74 +49,63 @@ class LoadReport:
     rows_quarantined: int
 
 
-def _rejected_rows(batch: Batch, tables: Sequence[str]) -> list[DataFrame]:
+def _rejected_rows(rows: DataFrame, checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+    """One quarantine row for each input row and each check of a table that it fails."""
     report = "struct('{}' AS table_name, '{} is {}' AS reason)"
     reports = [
         (check.fails, F.expr(report.format(table, check.column, check.problem.replace("_", " "))))
-        for table in tables
-        for check in batch.checks(table)
+        for table in checks
+        for check in checks[table]
     ]
-    if not reports:
-        return []
-    values = ", ".join(name for name in batch.rows.columns if name not in _ORIGIN_COLUMNS)
-    return [failures(batch.rows, reports).withColumn("record", F.expr(f"to_json(struct({values}))"))]
+    values = ", ".join(name for name in rows.columns if name not in _ORIGIN_COLUMNS)
+    return failures(rows, reports).withColumn("record", F.expr(f"to_json(struct({values}))"))
 
 
-def _new_quarantine_rows(warehouse: Warehouse, parts: Sequence[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.union, (part.select(*QUARANTINE.columns) for part in parts)).distinct()
-    return rows.subtract(warehouse.read(QUARANTINE.name)) if warehouse.has_rows(QUARANTINE.name) else rows
+def _new_quarantine_rows(
+    warehouse: Warehouse, tables_of: Mapping[Batch, Sequence[str]], inputs: Sequence[Parsed]
+) -> DataFrame:
+    parts = [parsed.bad_records for parsed in inputs if parsed.bad_records is not None]
+    for batch, tables in tables_of.items():
+        checks = {table: batch.checks(table) for table in tables}
+        if any(checks.values()):
+            parts.append(_rejected_rows(batch.rows, checks))
+    stored = warehouse.read(QUARANTINE.name)
+    rows = reduce(DataFrame.union, (part.select(*stored.columns) for part in parts), stored.limit(0)).distinct()
+    return rows.subtract(stored) if warehouse.has_rows(QUARANTINE.name) else rows
 
 
 def load_batches(
-    warehouse: Warehouse, *batches: Batch, only: Collection[str] | None = None, unparsed: Sequence[DataFrame] = ()
+    warehouse: Warehouse, *batches: Batch, only: Collection[str] | None = None, inputs: Sequence[Parsed] = ()
 ) -> LoadReport:
     """Insert what is new in the batches, which must be for different tables, and quarantine what is rejected.
 
     Args:
         only: the tables to load, by default all that the batches are for.
-        unparsed: bad file records, as :func:`split_for_loading` gives them, to quarantine as well.
+        inputs: the parsed files behind the batches, whose bad records are to be quarantined as well.
     """
     warehouse.create()
-    tables_of = [[table for table in batch.tables if only is None or table in only] for batch in batches]
-    additions, rejected = {}, list(unparsed)
-    for batch, tables in zip(batches, tables_of):
-        additions |= {table: batch.new_rows(table, warehouse) for table in tables}
-        rejected += _rejected_rows(batch, tables)
-    if rejected:
-        additions[QUARANTINE.name] = _new_quarantine_rows(warehouse, rejected)
-
-    sizes = run_together(warehouse.spark, {place: batch.rows.count for place, batch in enumerate(batches)})
-    rows_read = {table: sizes[place] for place, tables in enumerate(tables_of) for table in tables}
     load_id = storage.new_run_id()
-    inserted = warehouse.append(load_id, additions)
-    quarantined = inserted.pop(QUARANTINE.name, 0)
-    for table, count in inserted.items():
-        log.info("load %s: %s read %d rows and inserted %d", load_id, table, rows_read[table], count)
-    return LoadReport(load_id, rows_read, inserted, quarantined)
+    tables_of = {batch: [table for table in batch.tables if only is None or table in only] for batch in batches}
+    batch_of = {table: batch for batch, tables in tables_of.items() for table in tables}
+    additions = {table: partial(batch.new_rows, table, warehouse) for table, batch in batch_of.items()}
+    additions[QUARANTINE.name] = partial(_new_quarantine_rows, warehouse, tables_of, inputs)
 
-
-def _open_input(warehouse: Warehouse, source: DataFrame | str, layout: Layout) -> tuple[DataFrame, list[DataFrame]]:
-    """The rows of an input, and its bad records if it is a CSV folder."""
-    if isinstance(source, DataFrame):
-        return source, []
-    if is_parquet(source):
-        return read_parquet(warehouse.spark, source, layout.table), []
-    rows, bad = split_for_loading(storage.materialize(scan_csv(warehouse.spark, source, layout), layout.kind), layout)
-    return rows, [bad]
+    jobs = {load_id: partial(warehouse.append, load_id, additions), **{batch: batch.rows.count for batch in batches}}
+    results = run_together(warehouse.spark, jobs)
+    read, inserted = {table: results[batch] for table, batch in batch_of.items()}, results[load_id]
+    quarantined = inserted.pop(QUARANTINE.name)
+    for table in inserted:
+        log.info("load %s: %s read %d rows and inserted %d", load_id, table, read[table], inserted[table])
+    return LoadReport(load_id, read, inserted, quarantined)
 
 
 def _load_and_publish(
-    warehouse: Warehouse,
-    catalog: DataFrame,
-    tickets: DataFrame,
-    unparsed: Sequence[DataFrame],
-    lake_dir: str | None,
-    keep_quotes: bool,
+    warehouse: Warehouse, catalog: Parsed, sales: Parsed, lake_dir: str | None, keep_quotes: bool
 ) -> LoadReport:
-    batches = CatalogBatch(catalog, keep_quotes=keep_quotes), SalesBatch(tickets)
-    report = load_batches(warehouse, *batches, unparsed=unparsed)
+    batches = CatalogBatch(catalog.rows, keep_quotes=keep_quotes), SalesBatch(sales.rows)
+    report = load_batches(warehouse, *batches, inputs=[catalog, sales])
     if lake_dir is not None:
-        publish_processed(catalog, tickets, lake_dir)
+        publish_processed(catalog.rows, sales.rows, lake_dir)
     return report
 
 
@@ -137,13 +125,13 @@ def load_warehouse(
             succeeded.
         keep_quotes: store text unaltered; see :class:`CatalogBatch`.
     """
-    for what, source in (("catalog input", catalog), ("sales input", sales)):
+    sources = ((catalog, CATALOG_CSV), (sales, SALES_CSV))
+    for source, layout in sources:
         if isinstance(source, str):
-            storage.require(warehouse.spark, source, what)
+            storage.require(warehouse.spark, source, f"{layout.kind} input")
     warehouse.check_reachable()
-    catalog_rows, bad_lines = _open_input(warehouse, catalog, CATALOG_CSV)
-    tickets, bad_tickets = _open_input(warehouse, sales, SALES_CSV)
-    return _load_and_publish(warehouse, catalog_rows, tickets, bad_lines + bad_tickets, lake_dir, keep_quotes)
+    inputs = (open_input(warehouse.spark, source, layout) for source, layout in sources)
+    return _load_and_publish(warehouse, *inputs, lake_dir, keep_quotes)
 
 
 def load_landed_files(
@@ -156,12 +144,11 @@ def load_landed_files(
     files = open_landing(warehouse.spark, landing)
     warehouse.check_reachable()
 
-    def parse(layout: Layout) -> tuple[DataFrame, DataFrame]:
+    def parse(layout: Layout) -> Parsed:
         return split_for_loading(storage.materialize(files.records(layout), layout.kind), layout)
 
-    parsed = run_together(warehouse.spark, {"catalog": lambda: parse(CATALOG_CSV), "sales": lambda: parse(SALES_CSV)})
-    (catalog, bad_lines), (tickets, bad_tickets) = parsed["catalog"], parsed["sales"]
-    return _load_and_publish(warehouse, catalog, tickets, [bad_lines, bad_tickets], lake_dir, keep_quotes)
+    parsed = run_together(warehouse.spark, {layout: partial(parse, layout) for layout in (CATALOG_CSV, SALES_CSV)})
+    return _load_and_publish(warehouse, parsed[CATALOG_CSV], parsed[SALES_CSV], lake_dir, keep_quotes)
 
 
 def append_sales(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stored warehouse: a Parquet folder per table, and in it a subfolder per load."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -103,26 +103,27 @@ class Warehouse:
         """Those of ``rows`` whose key the table does not have."""
         return new_rows(rows, self.stored(name), _STORED[name].key) if self.has_rows(name) else rows
 
-    def append(self, load_id: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Add rows to several tables, and return how many each got.
+    def append(self, load_id: str, additions: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
+        """Add to each table the rows that its function gives, and return how many each got.
 
-        All are written side by side into a folder that readers ignore. Only when every write has succeeded
-        are they renamed into place, parents first. So unfinished output is never read as rows, and a fact
-        is never visible before its dimensions.
+        All are planned and written side by side, into a folder that readers ignore. Only when every write has
+        succeeded are they renamed into place, parents first. So unfinished output is never read as rows, and a
+        fact is never visible before its dimensions.
         """
+        names = [name for name in _STORED if name in additions]
         with storage.pending_folder(self.spark, self.location) as pending:
-            jobs = {name: partial(self._write, name, rows, f"{pending}/{name}") for name, rows in tables.items()}
-            counts = run_together(self.spark, jobs)
-            for name in _STORED:
-                if counts.get(name):
-                    storage.rename(self.spark, f"{pending}/{name}", f"{self._path(name)}/load_id={load_id}")
-        self._refresh()
-        return counts
 
-    def _write(self, name: str, rows: DataFrame, path: str) -> int:
-        table = _STORED[name]
-        table.conform(rows).write.partitionBy(*table.partition_by).parquet(path)
-        return self.spark.read.schema(ddl(table.columns)).parquet(path).count()
+            def write(name: str) -> int:
+                table, path = _STORED[name], f"{pending}/{name}"
+                table.conform(additions[name]()).write.partitionBy(*table.partition_by).parquet(path)
+                return self.spark.read.schema(ddl(table.columns)).parquet(path).count()
+
+            # The fact takes longest, so it starts first.
+            counts = run_together(self.spark, {name: partial(write, name) for name in reversed(names)})
+            for name in filter(counts.get, names):
+                storage.rename(self.spark, f"{pending}/{name}", f"{self._path(name)}/load_id={load_id}")
+        self._refresh()
+        return {name: counts[name] for name in names}
 
     def history(self) -> DataFrame:
         """The ``row_count`` and ``total_sales`` that each load left in each table.

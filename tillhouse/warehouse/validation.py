@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_tail
+from tillhouse.functions.dates import has_date_tail
 from tillhouse.functions.keys import ID_LENGTH, SHORT_ID_LENGTH
 from tillhouse.functions.lists import is_list_literal
 from tillhouse.functions.text import delete_quotes
@@ -52,7 +52,7 @@ def malformed_channel() -> Check:
 
 
 def malformed_date() -> Check:
-    return Check("sale_date", "malformed", F.isnull(date_tail("sale_date")))
+    return Check("sale_date", "malformed", ~has_date_tail("sale_date"))
 
 
 def failures(rows: DataFrame, reports: Sequence[tuple[Column, Column]]) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.rows import csv_body, frame, line, read_rows, ticket, write_files, wr
 from tillhouse.catalog.export import read_snapshots, write_snapshots
 from tillhouse.sales.export import read_daily_sales, write_daily_sales
 from tillhouse.sources.csv_format import CATALOG_CSV, MISSING_SPELLINGS, SALES_CSV
-from tillhouse.sources.landing import open_input, open_landing, read_landed_csv
+from tillhouse.sources.landing import open_input, open_landing, parse_csv_bodies, read_landed_csv
 from tillhouse.sources.positions import convert_positions, read_positions
 from tillhouse.sources.tables import table_path
 from tillhouse.warehouse.processed import processed_row_counts, publish_processed, read_processed
@@ -69,6 +69,13 @@ def test_awkward_text_is_read_as_written(spark, tmp_path, line_end):
     assert_same_rows(read(unpack(data_dir, "landed_files", tmp_path / "files")), as_read_from_a_folder(expected))
 
 
+def test_a_large_file_is_parsed_by_many_tasks(spark, like_a_cluster):
+    body = csv_body(SALES_CSV, [ticket(number, "c", 1) for number in range(400)])
+    records = parse_csv_bodies(frame(spark, "landed_files", [{"file_path": "a", "body": body}]), SALES_CSV, 1000)
+    numbers, tasks = zip(*tuples(records.selectExpr("ticket_id", "spark_partition_id()")))
+    assert sorted(numbers) == list(range(400)) and len(set(tasks)) == 8
+
+
 def test_a_folder_lists_like_an_archive_empty_files_included(spark, odd_dir, tmp_path):
     folder = open_landing(spark, unpack(odd_dir, "landed_files", tmp_path))
     expected = [(row["file_path"], len(row["body"].encode())) for row in read_rows(odd_dir, "landed_files")]

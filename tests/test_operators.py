@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedup import few_values, keep_first, new_rows
-from tillhouse.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_small, lookup, with_group_values
+from tillhouse.operators.dedup import keep_first, new_rows
+from tillhouse.operators.joins import broadcast_if_small, lookup, with_group_values
 from tillhouse.operators.ranking import bottom_k, number_rows, rank_rows, running_totals, top_k, top_k_per_group
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -43,15 +43,12 @@ def test_new_rows_compares_the_whole_key(spark):
     assert_same_rows(tuples(new_rows(rows, rows.where("x = 1 AND y = 'a'"), ["x", "y"])), [(1, "b"), (2, "a")])
 
 
-def test_few_values_gives_up_beyond_its_bound(skewed):
-    count = skewed.select("key").distinct().count()
-    assert few_values(skewed, ["key"], most=count).count() == count
-    assert few_values(skewed, ["key"], most=count - 1) is None
-
-
-def test_only_a_small_table_is_marked_for_broadcast(skewed):
-    assert broadcast_if_small(skewed, MOST_BROADCAST_ROWS) is not skewed
-    assert broadcast_if_small(skewed, MOST_BROADCAST_ROWS + 1) is skewed
+@pytest.mark.parametrize(("most", "broadcast"), [(6000, True), (5999, False)])
+def test_only_a_table_that_proves_small_is_broadcast(skewed, capsys, most, broadcast):
+    joined = skewed.select("id").join(broadcast_if_small(skewed, most), "id")
+    assert_same_rows(tuples(joined), tuples(skewed))
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
 @pytest.mark.parametrize("rows_per_salt", [5, 50, 400])

@@ -40,8 +40,11 @@ def test_the_flagship_reads_few_columns_and_thins_rows_before_each_shuffle(plan_
         planning.price_elasticity,
     ],
 )
-def test_no_cross_join_no_forced_broadcast_and_no_python(plan_of, query):
-    assert not re.search("CartesianProduct|Broadcast|Python|InPandas", plan_of(query))
+def test_no_cross_join_no_python_and_no_broadcast_of_unchecked_size(plan_of, query):
+    plan = plan_of(query)
+    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas", plan)
+    # A table whose size has been checked is held in memory.
+    assert all("LocalTableScan" in child for child in re.findall(r"- BroadcastExchange.*\n(.*)", plan))
 
 
 def test_a_feed_page_is_decoded_once(plan_of):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.identity import color_states
 from tillhouse.functions.money import total
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import FILE_ORDER
 
 PRICE_COLUMNS = ("currency", "color_full_price", "color_current_price")
@@ -89,7 +90,7 @@ def snapshot_diff(catalog: DataFrame) -> DataFrame:
               next_at, if(removed, 'removed', NULL), NULL
         ) AS (snapshot_at, change_type, changed_columns)"""
     return (
-        steps.join(_timeline(catalog), "snapshot_at")
+        steps.join(broadcast_if_small(_timeline(catalog)), "snapshot_at")
         .selectExpr(
             "*",
             "last_listed IS DISTINCT FROM previous_at AS added",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import short_id, variant_uid
 from tillhouse.functions.text import expand_url
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import CATALOG_FIELDS, MONEY
 from tillhouse.sources.json_format import decode_json
 
@@ -72,7 +73,7 @@ def with_status(pages: DataFrame, search_terms: DataFrame, max_pages: int = MAX_
         .when(~F.col("readable"), "unreadable")
         .otherwise("used")
     )
-    return pages.join(search_terms, "category", "left").withColumn("status", status)
+    return pages.join(broadcast_if_small(search_terms), "category", "left").withColumn("status", status)
 
 
 def used_pages(pages: DataFrame) -> DataFrame:

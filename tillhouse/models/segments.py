@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import first_products
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sales.tickets import dated_sales, product_totals, sale_days, with_amount
 from tillhouse.storage import materialize
 
@@ -51,7 +52,7 @@ def _weeks(tickets: DataFrame) -> DataFrame:
         )
     )
     phase = "CASE WHEN at < 0.25 THEN 'start' WHEN at > 0.75 THEN 'end' ELSE 'middle' END AS phase"
-    return materialize(weeks.selectExpr("week_start", "exposure", phase), "weeks")
+    return weeks.selectExpr("week_start", "exposure", phase)
 
 
 def _exceeds(phase: str, other: str, ratio: float) -> str:
@@ -90,7 +91,7 @@ def demand_segments(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
     weekly = product_totals(dated_sales(tickets).select("*", _week_start("sale_day")), catalog, "week_start")
     shapes = (
-        weekly.join(weeks, "week_start")
+        weekly.join(broadcast_if_small(weeks), "week_start")
         .groupBy("product")
         .agg(
             F.sum("tickets").alias("tickets"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import first_colors
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import MOST_BROADCAST_ROWS
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schemas import MONEY
 from tillhouse.storage import materialize
@@ -51,10 +51,11 @@ def price_tiers(catalog: DataFrame, k: int = 5, max_iterations: int = 20) -> Dat
         "prices",
     )
     centres = materialize(_starting_centres(histogram, k), "centres")
-    currencies = centres.count()
+    few_currencies = centres.count() <= MOST_BROADCAST_ROWS
     for iteration in range(1, max_iterations + 1):
-        cuts = broadcast_if_small(centres.select("currency", "cuts"), currencies)
-        centres = _centres(histogram.join(cuts, "currency").selectExpr("*", "size(filter(cuts, c -> c < price)) AS tier"))
+        cuts = centres.select("currency", "cuts")
+        with_cuts = histogram.join(F.broadcast(cuts) if few_currencies else cuts, "currency")
+        centres = _centres(with_cuts.selectExpr("*", "size(filter(cuts, cut -> cut < price)) AS tier"))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             centres = materialize(centres, "centres")
             if centres.where(f"NOT {_SETTLED}").isEmpty():

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName
 from tillhouse.schemas import FILE_ORDER
 
-MOST_FEW_VALUES = 20_000
-
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = FILE_ORDER) -> DataFrame:
     """The first row of each key in the given order.
@@ -38,10 +36,3 @@ def first_positions(rows: DataFrame, columns: Sequence[str], order: Sequence[str
 def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``."""
     return rows.join(stored.select(*keys), list(keys), "left_anti")
-
-
-def few_values(rows: DataFrame, columns: Sequence[str], most: int = MOST_FEW_VALUES) -> DataFrame | None:
-    """The distinct values of ``columns`` as an in-memory table, or ``None`` if there are over ``most``."""
-    values = rows.select(*columns).distinct().limit(most + 1)
-    found = values.toArrow()
-    return rows.sparkSession.createDataFrame(found, values.schema) if found.num_rows <= most else None

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.storage import materialize
+
 ROWS_PER_SALT = 100_000
 MOST_BROADCAST_ROWS = 100_000
 
@@ -20,9 +22,16 @@ _MOST_HOT_KEYS = 100
 _GROUP_SALTS = 4096
 
 
-def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table of a counted size for broadcasting, or leave it to be shuffled if it is large."""
-    return F.broadcast(table) if row_count <= MOST_BROADCAST_ROWS else table
+def in_memory(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow table computed now and held in memory, or ``None`` if it has over ``most`` rows."""
+    found = table.limit(most + 1).toArrow()
+    return table.sparkSession.createDataFrame(found, table.schema) if found.num_rows <= most else None
+
+
+def broadcast_if_small(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table for the right side of a join: to be broadcast if it proves small, else stored."""
+    small = in_memory(table, most)
+    return materialize(table, "lookup") if small is None else F.broadcast(small)
 
 
 def _join(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
-from tillhouse.operators.joins import join_with_nulls, with_group_values
+from tillhouse.operators.joins import broadcast_if_small, join_with_nulls, with_group_values
 from tillhouse.storage import materialize
 
 
@@ -55,7 +55,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOr
         .select("_slice", *groups, (through_slice - F.col("_last")).alias("_offset"))
     )
     return (
-        join_with_nulls(slices, materialize(offsets, "offsets"), ["_slice", *groups])
+        join_with_nulls(slices, broadcast_if_small(offsets), ["_slice", *groups])
         .withColumn(name, F.col("_index") + F.col("_offset"))
         .drop("_slice", "_index", "_offset")
     )
@@ -91,7 +91,7 @@ def running_totals(
     )
     in_slice = Window.partitionBy("_slice", *groups).orderBy("_index")
     return (
-        join_with_nulls(slices, materialize(offsets, "offsets"), ["_slice", *groups])
+        join_with_nulls(slices, broadcast_if_small(offsets), ["_slice", *groups])
         .withColumn("position", F.col("_rows_before") + F.row_number().over(in_slice))
         .withColumn("running_total", F.col("_sum_before") + F.sum(value).over(in_slice))
         .drop("_slice", "_index", "_rows_before", "_sum_before")

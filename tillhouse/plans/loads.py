@@ -154,6 +154,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             counts.append({"stage": stage, **warehouse.row_counts()})
     finally:
         warehouse.drop()
+        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database}")
     return spark.createDataFrame(pa.Table.from_pylist(counts)).select("stage", *_COUNTED_TABLES)
 
 

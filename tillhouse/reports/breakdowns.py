@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import colors_with_products, explode_channels, first_products, with_ids
 from tillhouse.functions.money import line_amount, or_zero, ratio, total
-from tillhouse.operators.joins import join_with_nulls
+from tillhouse.operators.joins import broadcast_if_small, join_with_nulls
 from tillhouse.operators.ranking import rank_rows, running_totals
 from tillhouse.sales.tickets import (
     MEASURES,
@@ -56,11 +56,11 @@ def sales_by_category(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rank_in_category(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every sold product with its rank and its share of the sales in its category."""
-    totals = categorized_totals(first_sales(tickets), catalog).drop("units")
+    totals = materialize(categorized_totals(first_sales(tickets), catalog).drop("units"), "product-sales")
     ranked = rank_rows(totals, CATEGORY, "total_sales", "product", "category_rank")
-    category_sales = ranked.groupBy(*CATEGORY).agg(F.sum("total_sales").alias("category_sales"))
+    category_sales = totals.groupBy(*CATEGORY).agg(F.sum("total_sales").alias("category_sales"))
     share = ratio(F.col("total_sales"), F.col("category_sales"))
-    return join_with_nulls(ranked, category_sales, CATEGORY).select(
+    return join_with_nulls(ranked, broadcast_if_small(category_sales), CATEGORY).select(
         "product", *CATEGORY, "tickets", "total_sales", "category_rank", share.alias("category_share")
     )
 

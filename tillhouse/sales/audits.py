@@ -1,22 +1,24 @@
 """Audits of the raw sales: what the load loses, what the reports miscredit, and what arrived when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.identity import first_colors, with_ids
+from tillhouse.catalog.identity import first_colors
 from tillhouse.functions.dates import date_range
 from tillhouse.functions.keys import ID_LENGTH, product_of, ticket_id
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.dedup import keep_first, new_rows
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sales.tickets import (
     SALE_KEY,
     first_sales,
     listed_sales,
+    measures,
     on_real_days,
     sale_days,
-    sum_sales,
     summed_measures,
     with_amount,
     with_color,
@@ -25,9 +27,11 @@ from tillhouse.schemas import FILE_ORDER, MONEY_TOTAL
 from tillhouse.storage import materialize
 
 
-def _repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that have several rows. Stored, so that a join with them is broadcast or split by real size."""
-    return materialize(rows.groupBy(*keys).count().where("count > 1").drop("count"), "repeated")
+def _mark_repeated(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Add ``repeated``: whether another row has the same key."""
+    # Stored, so that the planner sees how few they are.
+    counts = materialize(rows.groupBy(*keys).count().where("count > 1"), "repeated")
+    return lookup(rows, counts, keys, spread_by=spread_by).withColumn("repeated", F.isnotnull("count")).drop("count")
 
 
 def ticket_collisions(tickets: DataFrame) -> DataFrame:
@@ -35,8 +39,7 @@ def ticket_collisions(tickets: DataFrame) -> DataFrame:
 
     Few numbers occur twice at all, so a count over the keys alone picks the rows worth sorting.
     """
-    priced = with_amount(tickets)
-    contested = priced.join(_repeated_keys(priced, *SALE_KEY), list(SALE_KEY), "left_semi")
+    contested = _mark_repeated(with_amount(tickets), SALE_KEY, FILE_ORDER).where("repeated")
     return (
         keep_first(contested, [*SALE_KEY, "uid"])
         .groupBy(*SALE_KEY)
@@ -60,27 +63,29 @@ def renumber_tickets(tickets: DataFrame) -> DataFrame:
     """Give each distinct day, ticket and uid a ``new_ticket_id`` that no other sale of the day has."""
     distinct = on_real_days(tickets).select("sale_day", "ticket_id", "uid").distinct()
     numbered = number_rows(distinct, ["sale_day"], ["ticket_id", "uid"], "number")
-    shared = _repeated_keys(numbered, "ticket_id", "sale_day").withColumn("shared", F.lit(True))
-    return numbered.join(shared, ["ticket_id", "sale_day"], "left").select(
+    return _mark_repeated(numbered, ["ticket_id", "sale_day"], ["number"]).select(
         F.col("sale_day").cast("string").alias("sale_date"),
         "ticket_id",
         "uid",
         ticket_id("sale_day", F.col("number")).alias("new_ticket_id"),
-        F.isnotnull("shared").alias("collided"),
+        F.col("repeated").alias("collided"),
     )
 
 
+def _credited_uids(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The measures of each sold uid, with the product it names and the product that its colour is credited to."""
+    by_uid = first_sales(tickets).groupBy("uid").agg(*measures(), F.min("source_file").alias("first_file"))
+    owners = first_colors(catalog).selectExpr("color", "product AS credited_product")
+    credited = lookup(with_color(by_uid), owners, ["color"], spread_by=["uid"], skew_like=with_color(tickets))
+    return credited.withColumn("ticket_product", product_of("uid"))
+
+
 def orphan_sales(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sold colours that no snapshot lists, each with the known product that its tickets name, if any."""
-    listed = with_ids(catalog)
-    by_uid = first_sales(tickets).groupBy("uid").agg(
-        F.count("*").alias("tickets"), total("amount").alias("total_sales"), F.min("source_file").alias("first_file")
-    )
-    orphans = new_rows(with_color(by_uid), listed.select("color").distinct(), ["color"])
-    orphans = materialize(orphans.withColumn("product", product_of("uid")), "orphans")
-    products = listed.select("product").distinct().withColumn("likely_product", F.col("product"))
+    orphans = materialize(_credited_uids(tickets, catalog).where("credited_product IS NULL").drop("units"), "orphans")
+    products = catalog.selectExpr("cloud_prod_id AS ticket_product", "cloud_prod_id AS likely_product").distinct()
     return (
-        lookup(orphans, products, ["product"], spread_by=["uid"])
+        lookup(orphans, products, ["ticket_product"], spread_by=["uid"])
         .groupBy("color")
         .agg(
             F.sum("tickets").alias("tickets"),
@@ -93,13 +98,9 @@ def orphan_sales(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def misattributed_sales(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales that go to another product than their ticket names, because that one listed the colour first."""
-    by_uid = sum_sales(first_sales(tickets), "uid").where(F.length("uid") == 2 * ID_LENGTH)
-    owners = first_colors(catalog).selectExpr("color", "product AS credited_product")
     return (
-        with_color(by_uid)
-        .withColumn("ticket_product", product_of("uid"))
-        .join(owners, "color")
-        .where("ticket_product != credited_product")
+        _credited_uids(tickets, catalog)
+        .where(f"length(uid) = {2 * ID_LENGTH} AND ticket_product != credited_product")
         .groupBy("ticket_product", "credited_product")
         .agg(F.count("*").alias("colors"), *summed_measures())
         .drop("units")

@@ -21,6 +21,7 @@ from tillhouse.sources.sinks import add_to_quarantine
 from tillhouse.sources.tables import read_parquet
 
 _READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN}
+_LARGE_BODY_BYTES = 8 * 2**20
 
 # A record runs up to the next line end outside quotes. A quote opens only at the start of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
@@ -76,14 +77,22 @@ def scan_csv(
     return type_records(raw, layout)
 
 
-def parse_csv_bodies(files: DataFrame, layout: Layout) -> DataFrame:
-    """Like :func:`scan_csv` for files held as rows of ``file_path``, ``landed_at`` and ``body``."""
-    schema = ddl(dict.fromkeys([*layout.columns, MISSHAPEN], "string"))
+def _lines(files: DataFrame) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line_no", "line")
+    return files.select("file_path", "landed_at", records).where("line_no > 0")
+
+
+def parse_csv_bodies(files: DataFrame, layout: Layout, large_bytes: int = _LARGE_BODY_BYTES) -> DataFrame:
+    """Like :func:`scan_csv` for files held as rows of ``file_path``, ``landed_at`` and ``body``.
+
+    The records of a file over ``large_bytes`` are dealt out to many tasks. Others are parsed where they are read.
+    """
+    large = F.octet_length("body") > large_bytes
+    lines = _lines(files.where(~large)).union(_lines(files.where(large)).repartition("file_path", "line_no"))
+    schema = ddl(dict.fromkeys([*layout.columns, MISSHAPEN], "string"))
     # A generator keeps later filters from being rewritten into further calls of the parser.
     fields = F.explode(F.array(F.from_csv("line", schema, _READ_OPTIONS))).alias("fields")
-    after_header = files.select("file_path", "landed_at", records).where("line_no > 0")
-    return type_records(after_header.select("file_path", "landed_at", fields), layout)
+    return type_records(lines.select("file_path", "landed_at", fields), layout)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import explode_channels, first_colors, first_products
 from tillhouse.functions import ColumnOrName
-from tillhouse.functions.keys import composite_key, hash_key
+from tillhouse.functions.keys import hash_key
 from tillhouse.functions.lists import parse_list_literal
 from tillhouse.functions.text import delete_quotes, sanitize_text
 from tillhouse.operators.dedup import first_positions, keep_first
@@ -73,16 +73,16 @@ class CatalogBatch:
 
     def category_dim(self) -> DataFrame:
         """A search term under two product types makes two categories."""
-        candidates = first_positions(self.rows, ["category", "product_type"], self.order).select(
-            composite_key("category", "product_type").alias("id"),
-            self._name("category").alias("name"),
-            hash_key("product_type").alias("product_type"),
-            *self.order,
+        candidates = (
+            first_positions(self.rows, ["category", "product_type"], self.order)
+            .withColumns({"key_text": F.concat("category", "product_type"), "name": self._name("category")})
+            .where(F.length("name") <= NAME_LENGTH)
         )
-        return keep_first(candidates.where(F.length("name") <= NAME_LENGTH), ["id"], self.order).drop(*self.order)
+        staged = stage_catalog(keep_first(candidates, ["key_text"], self.order), ["category_id", "product_type_id"])
+        return staged.selectExpr("category_id AS id", "name", "product_type_id AS product_type")
 
     def product_dim(self) -> DataFrame:
-        return stage_catalog(first_products(self.rows, self.order)).select(
+        return stage_catalog(first_products(self.rows, self.order), ["label_id", "category_id"]).select(
             F.col("product").alias("id"),
             self._text("title"),
             self._text("subtitle"),
@@ -108,7 +108,7 @@ class CatalogBatch:
 
     def color_dim(self) -> DataFrame:
         """A colour belongs to the first product that lists it, and takes its marketing flags from that."""
-        return stage_catalog(first_colors(self.rows, self.order)).select(
+        return stage_catalog(first_colors(self.rows, self.order), ["is_main", "currency_id"]).select(
             F.col("color").alias("id"),
             F.col("product_id").alias("offline_id"),
             "short_id",

@@ -1,5 +1,7 @@
 """Staging: the derived key columns that the loads need, added to raw rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +9,25 @@ from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import date_parts, real_day
 from tillhouse.functions.keys import color_of, composite_key, date_key, hash_key
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.dedup import few_values
-from tillhouse.operators.joins import join_with_nulls
+from tillhouse.operators.joins import in_memory, join_with_nulls
 
-STAGED_CATALOG_COLUMNS = (
-    "color_full_uid", "currency_id", "product_type_id", "label_id", "type_id", "category_id", "is_main",
-)
+STAGED_CATALOG_COLUMNS = {
+    "color_full_uid": lambda: color_of("uid"),
+    "currency_id": lambda: hash_key("currency"),
+    "product_type_id": lambda: hash_key("product_type"),
+    "label_id": lambda: hash_key("label"),
+    "type_id": lambda: hash_key("product_type"),
+    "category_id": lambda: composite_key("category", "product_type"),
+    "is_main": lambda: F.equal_null("cloud_prod_id", color_of("uid")),
+}
 STAGED_SALES_COLUMNS = ("product_color_id", "sales_id", "date_id", "year", "month", "day", "currency_id")
 
+_MOST_PAIRS = 20_000
 
-def stage_catalog(catalog: DataFrame) -> DataFrame:
-    """Add the colour id, the dimension keys and whether the colour is its product's main one."""
-    color, type_key = color_of("uid"), hash_key("product_type")
-    return catalog.withColumns(
-        {
-            "color_full_uid": color,
-            "currency_id": hash_key("currency"),
-            "product_type_id": type_key,
-            "label_id": hash_key("label"),
-            "type_id": type_key,
-            "category_id": composite_key("category", "product_type"),
-            "is_main": F.equal_null("cloud_prod_id", color),
-        }
-    )
+
+def stage_catalog(catalog: DataFrame, columns: Iterable[str] = STAGED_CATALOG_COLUMNS) -> DataFrame:
+    """Add the colour id, the dimension keys and whether the colour is its product's main one, or some of them."""
+    return catalog.withColumns({name: STAGED_CATALOG_COLUMNS[name]() for name in columns})
 
 
 def sale_month(sale_date: ColumnOrName) -> Column:
@@ -40,7 +38,7 @@ def sale_month(sale_date: ColumnOrName) -> Column:
 
 def dates_and_currencies(tickets: DataFrame) -> DataFrame | None:
     """The pairs of ``sale_date`` and ``currency`` in a batch, or ``None`` if they are too many to broadcast."""
-    return few_values(tickets, ["sale_date", "currency"])
+    return in_memory(tickets.select("sale_date", "currency").distinct(), _MOST_PAIRS)
 
 
 def stage_sales(tickets: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -51,7 +51,10 @@ class Warehouse:
             storage.make_folder(self.spark, self._path(name))
         if not self.database:
             return
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            {"name": self.database, "folder": storage.qualified(self.spark, self._path("_database"))},
+        )
         for name, table in _STORED.items():
             if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
                 self.spark.catalog.createTable(

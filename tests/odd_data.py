@@ -14,7 +14,7 @@ from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 TEXTS = [
     None, "", " ", "N/A", "nan", " NA", "plain", "Plain", " padded ", "Women's", "Womens", '5" heel', '"', '""', "'",
     '"quoted"', 'a,"b",c', ",", "two\nlines", "cr\r\nlf", "lone\rreturn", "\n", "ends\r", "back\\slash", "\\", '\\"',
-    "tab\t", "#hash", "é", "é", "軽い 👟", "￮", "\U00010000", "nul\0byte", "﻿mark", " ",
+    "tab\t", "#hash", "é", "e\u0301", "軽い 👟", "\uffee", "\U00010000", "nul\0byte", "\ufeffmark", "\u2028",
 ]
 PRICES = [None, "0", "-5.50", "10", "10", "19.99", "20", "84.50", "95", "100", "119.97", "9999999999.99"]
 CATEGORIES = [
@@ -111,7 +111,7 @@ def _sales_line(draw: random.Random, uids: list[str]) -> dict:
 
 
 def _ticket_rows(draw: random.Random, uids: list[str]) -> list[dict]:
-    names = ["2023/10/a", "2023/10/B", "2023/11/a", "2023/12/￮", "2023/12/\U00010000", "2024/01/a", "2024/03/a b"]
+    names = ["2023/10/a", "2023/10/B", "2023/11/a", "2023/12/\uffee", "2023/12/\U00010000", "2024/01/a", "2024/03/a b"]
     landings = [datetime(2023, 11, 2), datetime(2023, 12, 25), datetime(2023, 12, 31, 23), datetime(2024, 1, 1)]
     files = dict(zip(names, draw.sample(landings + SNAPSHOTS[2:], len(names))))
     return [
@@ -155,7 +155,8 @@ def _feed_pages(draw: random.Random) -> list[dict]:
                 unreadable = [None, "", body[:-1], body[:-30], body + "x", body.replace('"', "'"), "<html>"]
                 body = draw.choice([body] * 7 + [draw.choice(ends), draw.choice(unreadable), draw.choice(unreadable)])
                 fetched_at = SNAPSHOTS[3] + timedelta(seconds=draw.randrange(600))
-                pages.append(dict(crawl_id=crawl_id, category=category, page_no=page_no, fetched_at=fetched_at, body=body))
+                key = dict(crawl_id=crawl_id, category=category, page_no=page_no)
+                pages.append(dict(key, fetched_at=fetched_at, body=body))
     return [*pages, dict(crawl_id=4, category="unknown", page_no=0, fetched_at=SNAPSHOTS[0], body=None)]
 
 

@@ -12,7 +12,9 @@ from tillhouse.plans import assortment, crawls, files, loads, planning
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 
 
-@pytest.mark.parametrize(("query", "layout"), [(files.read_catalog_csv, CATALOG_CSV), (files.read_sales_csv, SALES_CSV)])
+@pytest.mark.parametrize(
+    ("query", "layout"), [(files.read_catalog_csv, CATALOG_CSV), (files.read_sales_csv, SALES_CSV)]
+)
 def test_landed_csv(spark, data_dir, query, layout):
     sound, _ = brute_force.csv_records(read_rows(data_dir, "landed_files"), layout)
     assert_same_rows(tuples(query(spark, data_dir)), sound)
@@ -30,7 +32,7 @@ def test_load_of_landed_files(spark, data_dir):
     sales = brute_force.firsts(priced, lambda row: (row["ticket_id"], row["sale_date"]))
     new_sales = sum(row["amount"] for key, row in sales.items() if key not in before["sales_fact"])
     expected = [
-        (name, len(keys), len(landed[name] - keys), len(landed[name] | keys), new_sales if name == "sales_fact" else None)
+        (name, len(keys), len(landed[name] - keys), len(landed[name] | keys), {"sales_fact": new_sales}.get(name))
         for name, keys in before.items()
     ]
     assert_same_rows(tuples(loads.load_landed_files(spark, data_dir)), expected)

@@ -20,7 +20,8 @@ def month(number: int) -> datetime:
 
 
 def test_a_gap_ends_no_price_period_but_a_return_to_an_old_price_starts_one(spark):
-    lines = [line("p", "c", snapshot_at=month(n), color_current_price=price) for n, price in {1: 10, 3: 10, 4: None, 5: 10}.items()]
+    prices = {1: 10, 3: 10, 4: None, 5: 10}
+    lines = [line("p", "c", snapshot_at=month(n), color_current_price=price) for n, price in prices.items()]
     history = price_history(frame(spark, "catalog_rows", lines))
     assert sorted(tuples(history.select("version_no", "valid_from", "valid_to", "snapshots"))) == [
         (1, month(1), month(4), 2),
@@ -30,7 +31,8 @@ def test_a_gap_ends_no_price_period_but_a_return_to_an_old_price_starts_one(spar
 
 
 def test_a_returning_colourway_is_removed_and_added_rather_than_changed(spark):
-    lines = [line("p", "stays", snapshot_at=month(n), title="New" if n == 3 else None, label=str(n // 3)) for n in (1, 2, 3)]
+    lines = [line("p", "stays", snapshot_at=month(n), title=None) for n in (1, 2)]
+    lines += [line("p", "stays", snapshot_at=month(3), title="New", label="NEW")]
     lines += [line("p", "returns", snapshot_at=month(n), title=str(n)) for n in (1, 3)]
     assert_same_rows(
         tuples(snapshot_diff(frame(spark, "catalog_rows", lines)).drop("uid")),
@@ -40,8 +42,10 @@ def test_a_returning_colourway_is_removed_and_added_rather_than_changed(spark):
 
 def test_a_sale_is_priced_by_the_last_snapshot_of_its_day_or_before(spark):
     prices = {datetime(2024, 1, 2): 10, datetime(2024, 1, 5, 1): 15, datetime(2024, 1, 5, 23): 20}
-    catalog = frame(spark, "catalog_rows", [line("p", "c", snapshot_at=at, current_price=price) for at, price in prices.items()])
-    tickets = frame(spark, "ticket_rows", [ticket(day, "c", 10, "p", sale_date=f"2024-01-0{day}") for day in (1, 2, 4, 5, 9)])
+    lines = [line("p", "c", snapshot_at=time, current_price=price) for time, price in prices.items()]
+    catalog = frame(spark, "catalog_rows", lines)
+    sales = [ticket(day, "c", 10, "p", sale_date=f"2024-01-0{day}") for day in (1, 2, 4, 5, 9)]
+    tickets = frame(spark, "ticket_rows", sales)
     findings = ticket_price_audit(tickets, catalog).select("ticket_id", "expected_amount", "finding")
     assert_same_rows(tuples(findings), [(1, None, "not_listed"), (5, 20, "other_amount"), (9, 20, "other_amount")])
 

@@ -18,7 +18,8 @@ def test_from_crawl_to_reports(spark, shop_dir, tmp_path, capsys):
 
     counts = Warehouse(spark, location).row_counts()
     assert counts["date_dim"] == 3
-    assert counts["sales_fact"] == read_daily_sales(spark, lake).dropna(subset="amount").select("ticket_id").distinct().count()
+    priced = read_daily_sales(spark, lake).dropna(subset="amount")
+    assert counts["sales_fact"] == priced.select("ticket_id").distinct().count()
     assert all(title for _, title, _ in tuples(spark.read.parquet(f"{tmp_path}/reports/top_products")))
 
     main(["empty", location])

@@ -43,11 +43,13 @@ PAGES = [
 @pytest.fixture
 def crawl(spark, tmp_path):
     html = '<div class="description-preview"><p>Light</p></div><p class="d-sm-ib pl4-sm">4.5 stars</p>'
-    product_pages = frame(spark, "product_pages", [{"url": "https://shop.example/A", "fetched_at": STARTED, "html": html}])
+    fetch = {"url": "https://shop.example/A", "fetched_at": STARTED, "html": html}
+    product_pages = frame(spark, "product_pages", [fetch])
     terms = frame(spark, "search_terms", [{"category": "golf", "priority": 1}, {"category": "boot", "priority": 2}])
 
     def run(pages=PAGES, **options):
-        return crawl_to_catalog(frame(spark, "feed_pages", pages), product_pages, terms, str(tmp_path), CrawlOptions(**options))
+        feed_pages = frame(spark, "feed_pages", pages)
+        return crawl_to_catalog(feed_pages, product_pages, terms, str(tmp_path), CrawlOptions(**options))
 
     return run
 
@@ -62,7 +64,7 @@ def test_a_snapshot_has_the_colourways_in_the_order_they_were_found(spark, crawl
         ("B1", "golf", None, None),
         ("B2", "boot", None, None),
     ]
-    assert tuples(written.select("channel", "snapshot_at").distinct()) == [("""['Web Shop', "Members' Club"]""", STARTED)]
+    assert set(tuples(written.select("channel", "snapshot_at"))) == {("""['Web Shop', "Members' Club"]""", STARTED)}
     interim = spark.read.csv(f"{tmp_path}/interim", header=True, escape='"')
     assert_same_rows(tuples(interim.groupBy("category_name").count()), [("golf", 3), ("boot", 1)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/feed_pages")
@@ -78,7 +80,8 @@ def test_a_snapshot_has_the_colourways_in_the_order_they_were_found(spark, crawl
     ],
 )
 def test_options(crawl, options, expected):
-    assert_same_rows(tuples(crawl(**options).catalog.select("uid", "category", "rating")), [(*row, None) for row in expected])
+    catalog = crawl(**options).catalog
+    assert_same_rows(tuples(catalog.select("uid", "category", "rating")), [(*row, None) for row in expected])
 
 
 def test_a_rerun_replaces_only_the_snapshots_of_its_own_crawls(spark, crawl, tmp_path):

@@ -17,7 +17,8 @@ def long_tail_dir(tmp_path_factory) -> str:
     draw = random.Random(0)
     colors = [str(int(60_000 ** draw.random()) if n % 2 else -n) for n in range(120_000)]
     tickets = [
-        ticket(n, color, round(draw.lognormvariate(4, 1), 2), sale_date=f"2024-01-0{n % 3 + 1}") for n, color in enumerate(colors)
+        ticket(n, color, round(draw.lognormvariate(4, 1), 2), sale_date=f"2024-01-0{n % 3 + 1}")
+        for n, color in enumerate(colors)
     ]
     return write_tables(tmp_path_factory.mktemp("long-tail"), ticket_rows=tickets, catalog_rows=[line("p", "1")])
 

@@ -101,11 +101,12 @@ def test_positions_from_a_folder_replace_earlier_output(spark, odd_dir, tmp_path
 
 def test_snapshots_keep_awkward_text_and_the_order_of_lines(spark, tmp_path, like_a_cluster):
     texts = awkward_texts(1500) + list(MISSING_SPELLINGS)
-    lines = [line("p", f"c{9999 - n}", title=text, color_image_url=text, sale=n % 2 == 0) for n, text in enumerate(texts)]
+    lines = [line("p", f"c{-n}", title=text, color_image_url=text, sale=n % 2 == 0) for n, text in enumerate(texts)]
     write_snapshots(frame(spark, "catalog_rows", lines), str(tmp_path))
 
     expected = [(None, None) if text in MISSING_SPELLINGS else (text, text) for text in texts]
-    assert tuples(read_snapshots(spark, str(tmp_path)).orderBy("row_num").select("title", "color_image_url")) == expected
+    written = read_snapshots(spark, str(tmp_path)).orderBy("row_num")
+    assert tuples(written.select("title", "color_image_url")) == expected
     header, *records = records_in(tmp_path / "snapshots/snapshot=01JAN2024_0000/category_name=running")
     assert header[:3] == ["", "UID", "cloudProdID"] and len(header) == 45
     assert [record[6] for record in records] == texts
@@ -142,7 +143,8 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path, like_a_cluster)
 def test_publishing_a_file_again_replaces_only_its_own_output(spark, tmp_path):
     lake, no_sales = str(tmp_path), frame(spark, "ticket_rows", [])
     lines = [line("p", "c", source_file="a.csv"), line("q", "d", source_file="b.csv", channel="""["Members' Club"]""")]
-    publish_processed(frame(spark, "catalog_rows", lines), frame(spark, "ticket_rows", [ticket(1, "c", 5, source_file="s")]), lake)
+    sales = frame(spark, "ticket_rows", [ticket(1, "c", 5, source_file="s")])
+    publish_processed(frame(spark, "catalog_rows", lines), sales, lake)
     again = [line("p", color, source_file="a.csv", channel="[]") for color in "cd"]
     publish_processed(frame(spark, "catalog_rows", again), no_sales, lake)
 
@@ -151,4 +153,5 @@ def test_publishing_a_file_again_replaces_only_its_own_output(spark, tmp_path):
     assert [counts["a.csv", stage] for stage in stages] == [2, 0, 0]
     assert [counts["b.csv", stage] for stage in stages] == [1, 1, 1]
     assert counts["s", "additional_properties"] == 1
-    assert tuples(read_processed(spark, lake, "products/channel").select("name", "file")) == [("Members' Club", "b.csv")]
+    channels = read_processed(spark, lake, "products/channel")
+    assert tuples(channels.select("name", "file")) == [("Members' Club", "b.csv")]

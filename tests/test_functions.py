@@ -68,7 +68,8 @@ def test_snapshot_stamp_reads_back_even_where_local_clocks_skip_the_time(apply):
     times = ["2023-12-04 05:30:00", "2024-03-10 02:30:00"]
     stamp = dates.snapshot_stamp(F.col("x").cast("timestamp_ntz"))
     assert apply(stamp, times) == ["04DEC2023_0530", "10MAR2024_0230"]
-    assert apply(dates.time_in_snapshot_name(F.concat(F.lit("a_"), stamp)), times) == [*map(datetime.fromisoformat, times)]
+    read_back = dates.time_in_snapshot_name(F.concat(F.lit("a_"), stamp))
+    assert apply(read_back, times) == [*map(datetime.fromisoformat, times)]
 
 
 def test_ticket_id_pads_to_seven_digits_and_grows_beyond(apply):
@@ -99,7 +100,8 @@ def test_list_literals_parse_as_python_parses_them(apply):
     pieces += [r"\ufeff", r"\u00", r"\U0001F45F", r"\U00110000", "\\\n", "\n", "7"]
     literals = ["[]", "[,]", "['a',,]", "[u'a']", "('a',)", "['a', None]", "[['a']]", "[b'a']", "['a\\']", ""]
     for _ in range(1500):
-        items = ["".join(draw.choices(pieces, k=draw.randrange(4))).join([quote] * 2) for quote in draw.choices("'\"", k=2)]
+        quotes = draw.choices("'\"", k=2)
+        items = [quote + "".join(draw.choices(pieces, k=draw.randrange(4))) + quote for quote in quotes]
         literals.append("[" + draw.choice([",", " , ", ",\n"]).join(items) + draw.choice(["]", ",]", " ]", ""]))
     parsed = apply(lists.parse_list_literal("x"), literals)
     assert [items or [] for items in parsed] == [brute_force.channels(literal) for literal in literals]

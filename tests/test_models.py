@@ -23,7 +23,8 @@ MONDAY = date(2024, 1, 1)
 @pytest.mark.parametrize("iterations", [1, 6, 20])
 def test_price_tiers_after_a_given_number_of_iterations(spark, iterations):
     draw = random.Random(0)
-    prices = {"slow": [round(draw.lognormvariate(4, 1.5), 2) for _ in range(400)], "ties": range(-9, 11), "one": [5] * 9}
+    long_tail = [round(draw.lognormvariate(4, 1.5), 2) for _ in range(400)]
+    prices = {"slow": long_tail, "ties": range(-9, 11), "one": [5] * 9}
     lines = [
         line("p", f"{currency}{n}", currency=currency, color_current_price=brute_force.money(str(price)), row_num=n)
         for currency, values in prices.items()
@@ -69,7 +70,8 @@ def test_forecast_learns_weekdays_and_ignores_a_rush_a_missing_day_and_the_holdo
         for category, size in (("a", 1), ("b", 3))
         for n in range(84)
     ]
-    for category, day, _, forecast in tuples(backtest(spark.createDataFrame(daily, "category string, sale_day date, units long"))):
+    result = backtest(spark.createDataFrame(daily, "category string, sale_day date, units long"))
+    for category, day, _, forecast in tuples(result):
         assert forecast == pytest.approx(usual[day.weekday()] * {"a": 1, "b": 3}[category])
 
 
@@ -85,7 +87,8 @@ def test_classifier_beats_the_commonest_category_on_held_out_products(spark, sho
 def test_classifier_suggests_a_known_category_for_every_product(spark, data_dir):
     result = tuples(planning.category_classifier(spark, data_dir))
     products = brute_force.firsts(read_rows(data_dir, "catalog_rows"), lambda row: row["cloud_prod_id"])
-    assert_same_rows([row[:3] for row in result], [(id_, id_[-1] in "012", row["category"]) for id_, row in products.items()])
+    expected = [(product, product[-1] in "012", row["category"]) for product, row in products.items()]
+    assert_same_rows([row[:3] for row in result], expected)
     known = {category for _, held_out, category, *_ in result if not held_out}
     assert all(predicted in known and 0 <= confidence <= 1 for *_, predicted, confidence in result)
 
@@ -101,8 +104,9 @@ def test_classifier_ignores_letter_case_and_the_categories_of_held_out_products(
     held_out = suggest_categories(frame(spark, "catalog_rows", lines)).where("held_out")
     ((predicted, _),) = set(tuples(held_out.select("predicted_category", "confidence")))
     assert predicted == "road"
-    assert set(tuples(suggest_categories(frame(spark, "catalog_rows", lines[2:])).select("predicted_category"))) == {("trail",)}
-    assert set(tuples(suggest_categories(frame(spark, "catalog_rows", lines[3:])).select("predicted_category"))) == {(None,)}
+    for fewer_lines, only_guess in ((lines[2:], "trail"), (lines[3:], None)):
+        suggested = suggest_categories(frame(spark, "catalog_rows", fewer_lines))
+        assert set(tuples(suggested.select("predicted_category"))) == {(only_guess,)}
 
 
 def test_segments_recover_planted_shapes_from_noisy_sales(spark):
@@ -120,11 +124,13 @@ def test_segments_recover_planted_shapes_from_noisy_sales(spark):
     products = [f"{shape}.{copy}" for shape in shapes for copy in range(5)]
     sold = [(p, n) for p in products for n in range(days) for _ in range(8) if draw.random() < shapes[p[:-2]](n / days)]
     tickets = [ticket(number, p, 1, sale_date=str(MONDAY + timedelta(n + 3))) for number, (p, n) in enumerate(sold)]
-    segments = demand_segments(frame(spark, "ticket_rows", tickets), frame(spark, "catalog_rows", [line(p, p) for p in products]))
+    catalog = frame(spark, "catalog_rows", [line(p, p) for p in products])
+    segments = demand_segments(frame(spark, "ticket_rows", tickets), catalog)
     assert_same_rows(tuples(segments.selectExpr("ltrim('-', product)", "segment")), [(p, p[:-2]) for p in products])
 
 
 def test_segments_cover_every_product_and_all_its_dated_sales(spark, data_dir):
     query = "SELECT product, count(sale_day) FROM products LEFT JOIN credited_sales USING (product) GROUP BY 1"
     segments = planning.product_demand_segments(spark, data_dir).where("segment IS NOT NULL")
-    assert_same_rows(tuples(segments.select("product", "tickets")), connect(data_dir).sql(sql.standalone(query)).fetchall())
+    expected = connect(data_dir).sql(sql.standalone(query)).fetchall()
+    assert_same_rows(tuples(segments.select("product", "tickets")), expected)

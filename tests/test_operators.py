@@ -32,7 +32,7 @@ def largest_task_share(rows) -> float:
 
 def test_keep_first_follows_the_order_and_keeps_nulls_of_the_first_row(spark):
     rows = spark.createDataFrame(
-        [("k", "b", 0, "later"), ("k", "a", 10, "later"), ("k", "a", 9, None), ("k", "a", 9, None), (None, "z", 0, "x")],
+        [("k", "b", 0, "late"), ("k", "a", 10, "late"), ("k", "a", 9, None), ("k", "a", 9, None), (None, "z", 0, "x")],
         "key string, source_file string, row_num long, value string",
     )
     assert_same_rows(tuples(keep_first(rows, ["key"])), [("k", "a", 9, None), (None, "z", 0, "x")])
@@ -66,7 +66,8 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
 
 def test_lookup_with_a_condition_keeps_rows_that_fail_it(spark, skewed):
     table = spark.createDataFrame([("hot", 0, 100), ("hot", 100, 200)], "key string, low long, high long")
-    found = lookup(skewed, table, ["key"], spread_by=["id"], condition=F.expr("low <= id AND id < high"), rows_per_salt=50)
+    in_range = F.expr("low <= id AND id < high")
+    found = lookup(skewed, table, ["key"], spread_by=["id"], condition=in_range, rows_per_salt=50)
     assert_same_rows(tuples(found.groupBy("low").count()), [(0, 50), (100, 50), (None, 5900)])
 
 

@@ -60,7 +60,8 @@ def test_top_products_per_category(star):
 
 
 def test_written_reports_equal_those_from_raw_input_in_rows_and_order(spark, odd_dir, tmp_path):
-    inputs, warehouse = (read_catalog(spark, odd_dir), read_tickets(spark, odd_dir)), Warehouse(spark, f"{tmp_path}/tables")
+    inputs = read_catalog(spark, odd_dir), read_tickets(spark, odd_dir)
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
     for _ in range(2):
         load_warehouse(warehouse, *inputs)
         write_reports(warehouse, str(tmp_path))

@@ -79,14 +79,16 @@ def test_catalog_load(spark, inbox, tmp_path):
 
 def test_daily_category_sales(spark, inbox, tmp_path):
     def run() -> list[tuple]:
-        start_daily_category_sales(inbox, frame(spark, "catalog_rows", [line("p", "c")]), str(tmp_path)).awaitTermination()
+        catalog = frame(spark, "catalog_rows", [line("p", "c")])
+        start_daily_category_sales(inbox, catalog, str(tmp_path)).awaitTermination()
         return tuples(read_daily_category_sales(spark, str(tmp_path)))
 
     land(inbox, SALES_CSV, "header-only.csv")
     assert run() == []
     land(inbox, SALES_CSV, "z.csv", ticket(1, "c", 10), ticket(2, "c", 99, sale_date="2024-1-5"))
     assert run() == [(date(2024, 1, 5), "running", 1, 1, 10)]
-    land(inbox, SALES_CSV, "a.csv", ticket(1, "c", 11), ticket(2, "c", 20, quantity=3), ticket(3, "unknown", 5, quantity=None))
+    unmatched = ticket(3, "unknown", 5, quantity=None)
+    land(inbox, SALES_CSV, "a.csv", ticket(1, "c", 11), ticket(2, "c", 20, quantity=3), unmatched)
     expected = [(date(2024, 1, 5), "running", 2, 4, 30), (date(2024, 1, 5), None, 1, 0, 5)]
     assert_same_rows(run(), expected)
     forget_last_commit(tmp_path / "checkpoint")
@@ -96,7 +98,8 @@ def test_daily_category_sales(spark, inbox, tmp_path):
 def test_top_products_in_a_job_that_keeps_running(spark, inbox, tmp_path):
     def leaders() -> list[tuple]:
         job.processAllAvailable()
-        return sorted(tuples(read_top_products(spark, str(tmp_path)).selectExpr("category_rank", "ltrim('-', product)")))
+        ranking = read_top_products(spark, str(tmp_path))
+        return sorted(tuples(ranking.selectExpr("category_rank", "ltrim('-', product)")))
 
     catalog = frame(spark, "catalog_rows", [line(name, name) for name in "abc"])
     land(inbox, SALES_CSV, "1.csv", ticket(1, "a", 30), ticket(2, "b", 20), ticket(3, "c", 10))
@@ -115,10 +118,12 @@ def test_price_changes(spark, inbox, tmp_path):
     def run() -> list[tuple]:
         start_price_changes(inbox, str(tmp_path)).awaitTermination()
         events = read_price_changes(spark, str(tmp_path))
-        return sorted(tuples(events.selectExpr("ltrim('-', color)", "month(previous_at)", "month(snapshot_at)", "price_change")))
+        brief = events.selectExpr("ltrim('-', color)", "month(previous_at)", "month(snapshot_at)", "price_change")
+        return sorted(tuples(brief))
 
     def snapshot(name: str, **prices) -> None:
-        land(inbox, CATALOG_CSV, f"{name}2024_0000.csv", *(line("p", c, color_current_price=p) for c, p in prices.items()))
+        lines = (line("p", color, color_current_price=price) for color, price in prices.items())
+        land(inbox, CATALOG_CSV, f"{name}2024_0000.csv", *lines)
 
     snapshot("a_01JAN", c=10, d=None)
     assert run() == []

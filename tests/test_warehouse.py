@@ -11,8 +11,7 @@ from tillhouse import storage
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.tables import read_catalog, read_tickets
 from tillhouse.warehouse import facts
-from tillhouse.warehouse.dimensions import CatalogBatch
-from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch, SalesBatch
+from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch
 from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import append_sales, load_batches, load_landed_files, load_warehouse
 from tillhouse.warehouse.store import Warehouse
@@ -28,7 +27,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def load(spark, warehouse):
     def run(lines=(), tickets=(), **options):
-        return load_warehouse(warehouse, frame(spark, "catalog_rows", lines), frame(spark, "ticket_rows", tickets), **options)
+        inputs = frame(spark, "catalog_rows", lines), frame(spark, "ticket_rows", tickets)
+        return load_warehouse(warehouse, *inputs, **options)
 
     return run
 
@@ -161,7 +161,7 @@ def test_csv_folders_and_a_landing_folder_load_alike(spark, warehouse, tmp_path)
     landing = write_files(
         tmp_path / "landing",
         {
-            "data/products/a_01JAN2024_0000.csv": csv_body(CATALOG_CSV, [line("p", "c"), line("p", "d", category="NA")]),
+            "data/products/a.csv": csv_body(CATALOG_CSV, [line("p", "c"), line("p", "d", category="NA")]),
             "data/sales/2024/01/05/a.csv": csv_body(SALES_CSV, [ticket(1, "c", "10.005"), ticket(2, "c", "ten")]),
             "data/sales/2024/01/b.csv": csv_body(SALES_CSV, [ticket(1, "c", 99), ticket(None, "c", 1)]),
         },
@@ -171,7 +171,7 @@ def test_csv_folders_and_a_landing_folder_load_alike(spark, warehouse, tmp_path)
     assert_same_rows(
         tuples(warehouse.read("quarantine").select("source_file", "reason")),
         [
-            ("data/products/a_01JAN2024_0000.csv", "category is missing"),
+            ("data/products/a.csv", "category is missing"),
             ("data/sales/2024/01/05/a.csv", "amount is not of type decimal(18,2)"),
             ("data/sales/2024/01/b.csv", "ticket_id is missing"),
         ],
@@ -187,7 +187,8 @@ def test_csv_folders_and_a_landing_folder_load_alike(spark, warehouse, tmp_path)
 def test_append_sales_accounts_for_every_row(spark, warehouse):
     append_sales(warehouse, frame(spark, "ticket_rows", [ticket(1, "c", 10)]))
     rows = [ticket(1, "c", 11), ticket(2, "c", None), ticket(2, "c", 20, row_num=5), ticket(2, "c", 20, row_num=5)]
-    batch = frame(spark, "ticket_rows", [row | {"source_file": "a"} for row in rows] + [ticket(2, "d", 30, source_file="b")])
+    rows = [row | {"source_file": "a"} for row in rows] + [ticket(2, "d", 30, source_file="b")]
+    batch = frame(spark, "ticket_rows", rows)
     assert_same_rows(tuples(append_sales(warehouse, batch)), [("a", 4, 1, 1, 2, 20), ("b", 1, 0, 0, 1, 0)])
     assert_same_rows(tuples(append_sales(warehouse, batch)), [("a", 4, 1, 0, 3, 0), ("b", 1, 0, 0, 1, 0)])
 
@@ -202,7 +203,8 @@ def test_a_daily_load_does_not_open_the_files_of_other_months(spark, load, wareh
 def test_the_daily_grain_keeps_a_colourways_first_ticket_of_the_day(spark, warehouse):
     batch = DailyGrainBatch(frame(spark, "ticket_rows", [ticket(1, "c", None), ticket(2, "c", 20), ticket(3, "c", 30)]))
     assert [load_batches(warehouse, batch).rows_inserted["sales_fact"] for _ in range(2)] == [1, 0]
-    assert tuples(warehouse.read("sales_fact").select("sales", "ticket_id", "quantity", "currency")) == [(20, None, None, None)]
+    stored = warehouse.read("sales_fact").select("sales", "ticket_id", "quantity", "currency")
+    assert tuples(stored) == [(20, None, None, None)]
 
 
 def test_a_day_has_one_key_whether_it_comes_from_a_row_or_a_file_name(spark, load, warehouse):

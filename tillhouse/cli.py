@@ -30,6 +30,7 @@ from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import load_batches, load_landed_files, load_warehouse
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.validation import InvalidInputError, validate
+from tillhouse.warehouse.views import quarantine_summary
 
 Args = argparse.Namespace
 
@@ -130,6 +131,11 @@ def _audit(spark: SparkSession, args: Args) -> None:
     integrity_audit(_warehouse(spark, args)).orderBy("check_type", "subject").show(truncate=False)
 
 
+def _quarantine(spark: SparkSession, args: Args) -> None:
+    """Show what the warehouse has turned away, by table and reason."""
+    quarantine_summary(_warehouse(spark, args)).orderBy("table_name", "reason").show(100, truncate=False)
+
+
 def _reports(spark: SparkSession, args: Args) -> None:
     """Write the five standing reports from the warehouse."""
     write_reports(_warehouse(spark, args), args.output)
@@ -213,7 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
         load.add_argument("--keep-quotes", action="store_true", help="store text unaltered")
     command(_load_daily_grain, "sales", "warehouse")
     command(_upsert_colors, "catalog", "output")
-    for run in (_create, _count, _empty, _drop, _audit):
+    for run in (_create, _count, _empty, _drop, _audit, _quarantine):
         command(run, "warehouse")
     command(_reports, "warehouse", "output")
     for run in (_stream_sales, _stream_catalog):

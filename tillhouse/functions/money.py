@@ -17,11 +17,6 @@ def total(amount: ColumnOrName) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def total_or_zero(amount: ColumnOrName) -> Column:
-    """The sum of amounts, 0 if there are none."""
-    return or_zero(total(amount))
-
-
 def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 

@@ -48,7 +48,7 @@ def _weeks(tickets: DataFrame) -> DataFrame:
         .groupBy(_week_start("sale_day"))
         .agg(
             F.expr("count(*) / max(period.days) AS exposure"),
-            F.expr("(avg(datediff(sale_day, period.first)) + 0.5) / max(datediff(period.last, period.first) + 1) AS at"),
+            F.expr("avg((datediff(sale_day, period.first) + 0.5) / (datediff(period.last, period.first) + 1)) AS at"),
         )
     )
     phase = "CASE WHEN at < 0.25 THEN 'start' WHEN at > 0.75 THEN 'end' ELSE 'middle' END AS phase"

@@ -46,10 +46,8 @@ def _starting_centres(histogram: DataFrame, k: int) -> DataFrame:
 def price_tiers(catalog: DataFrame, k: int = 5, max_iterations: int = 20) -> DataFrame:
     """Up to ``k`` tiers of the colours' prices in each currency, numbered from the cheapest."""
     priced = first_colors(catalog).where("currency IS NOT NULL AND color_current_price IS NOT NULL")
-    histogram = materialize(
-        priced.groupBy("currency", F.expr("bigint(color_current_price * 100) AS price")).agg(F.count("*").alias("colors")),
-        "prices",
-    )
+    in_cents = priced.selectExpr("currency", "bigint(color_current_price * 100) AS price")
+    histogram = materialize(in_cents.groupBy("currency", "price").agg(F.count("*").alias("colors")), "prices")
     centres = materialize(_starting_centres(histogram, k), "centres")
     few_currencies = centres.count() <= MOST_BROADCAST_ROWS
     for iteration in range(1, max_iterations + 1):

@@ -18,7 +18,9 @@ ROWS_PER_SALT = 100_000
 MOST_BROADCAST_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_SALT = 200
+# Any further key has under 1% of the rows, and in a salted join adaptive execution can split it.
 _MOST_HOT_KEYS = 100
+_MOST_SALTS = 50_000
 _GROUP_SALTS = 4096
 
 
@@ -64,7 +66,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int)
         .take(_MOST_HOT_KEYS)
     )
     per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
-    return {key_hash: math.ceil(count / per_salt) for key_hash, count in heaviest if count > per_salt}
+    return {key: min(math.ceil(count / per_salt), _MOST_SALTS) for key, count in heaviest if count > per_salt}
 
 
 def lookup(

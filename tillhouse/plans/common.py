@@ -30,5 +30,5 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def keys_as_text(rows: DataFrame) -> DataFrame:
-    """Write 80-bit keys as digits, because most clients would round them to a float."""
+    """Write 80-bit keys as digits, because most clients would read them as floats and lose digits."""
     return rows.selectExpr(*(f"string({name}) AS {name}" if kind == KEY else name for name, kind in rows.dtypes))

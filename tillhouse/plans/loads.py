@@ -11,7 +11,7 @@ from tillhouse.schemas import FILE_ORDER
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.tables import read_catalog, read_tickets, table_path
 from tillhouse.storage import scratch_folder
-from tillhouse.warehouse import integrity, load, staging, validation
+from tillhouse.warehouse import integrity, load, staging, validation, views
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch, SalesBatch
 
@@ -161,3 +161,15 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and count its duplicate keys and orphaned foreign keys."""
     return integrity.integrity_audit(loaded_warehouse(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse and count what each table turned away, and why."""
+    return views.quarantine_summary(loaded_warehouse(spark, data_dir))
+
+
+def stale_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the colours and list those whose stored price or stock the newest snapshot contradicts."""
+    warehouse, catalog = scratch_warehouse(spark), read_catalog(spark, data_dir)
+    load.load_batches(warehouse, CatalogBatch(catalog), only=["color_dim"])
+    return views.stale_colors(warehouse, catalog)

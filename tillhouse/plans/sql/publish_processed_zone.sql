@@ -7,4 +7,5 @@ SELECT source_file, 'channel', count(DISTINCT channel)
 FROM catalog_files LEFT JOIN channel_elements USING (source_file) GROUP BY source_file
 UNION ALL
 SELECT source_file, 'product_channel', count(channel)
-FROM catalog_files LEFT JOIN (SELECT DISTINCT * FROM channel_elements) USING (source_file) GROUP BY source_file
+FROM catalog_files LEFT JOIN (SELECT DISTINCT * EXCLUDE (row_num) FROM channel_elements) USING (source_file)
+GROUP BY source_file

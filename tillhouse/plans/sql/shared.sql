@@ -30,7 +30,7 @@ channel_lists AS (
     FROM catalog
 ),
 channel_elements AS (
-    SELECT source_file, product, coalesce(array_to_string(list_transform(
+    SELECT source_file, row_num, product, coalesce(array_to_string(list_transform(
                regexp_extract_all(literal[2:-2], '\\x..|\\u....|\\U........|\\.|[^\\]+'),
                lambda piece: CASE
                    WHEN piece[1:2] IN ('\x', '\u', '\U') THEN chr(('0x' || piece[3:])::INTEGER)
@@ -40,7 +40,7 @@ channel_elements AS (
                    WHEN piece = '\t' THEN chr(9)
                    ELSE piece
                END), ''), '') AS channel
-    FROM (SELECT source_file, product, unnest(literals) AS literal FROM channel_lists WHERE is_list)
+    FROM (SELECT source_file, row_num, product, unnest(literals) AS literal FROM channel_lists WHERE is_list)
 ),
 product_channels AS (
     SELECT DISTINCT product, channel FROM channel_elements

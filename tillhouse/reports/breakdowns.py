@@ -10,7 +10,6 @@ from tillhouse.operators.ranking import rank_rows, running_totals
 from tillhouse.sales.tickets import (
     MEASURES,
     SALE_KEY,
-    dated_sales,
     first_sales,
     listed_sales,
     lookup_colors,

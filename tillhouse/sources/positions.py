@@ -1,7 +1,6 @@
 """Visitor positions: JSON files of flat records in, one CSV table out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import real_day
 from tillhouse.session import run_together

@@ -3,6 +3,7 @@
 The layout is ``processed/<products or sales>/<stage>/file=<source file>/``.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tillhouse.warehouse.staging import (
     stage_sales,
 )
 
+_LINES_PER_RUN = 200_000
 _FOLDERS = ["file"]
 _COLUMNS = {
     "sales/additional_properties": (*INPUT_TABLES["ticket_rows"], *STAGED_SALES_COLUMNS),
@@ -33,18 +35,24 @@ _COLUMNS = {
 }
 
 
-def _by_file(rows: DataFrame, *order: str) -> DataFrame:
-    """Bring each source file's rows together. Rebalancing splits a large file and merges small ones."""
-    grouped = rows.hint("rebalance", "source_file").withColumn("file", folder_name("source_file"))
+def _by_file(rows: DataFrame, order: Sequence[str], *parts: str) -> DataFrame:
+    """Bring each source file's rows together. Rebalancing merges small files and splits one that is too large."""
+    grouped = rows.hint("rebalance", "source_file", *parts).withColumn("file", folder_name("source_file"))
     return grouped.sortWithinPartitions("file", *order)
 
 
+def _lines_by_file(lines: DataFrame) -> DataFrame:
+    """Each line once, in order, with a long file cut into runs of lines that different tasks write."""
+    runs = drop_redelivered(lines).withColumn("run", F.expr(f"row_num DIV {_LINES_PER_RUN}"))
+    return _by_file(runs, ["row_num"], "run")
+
+
 def publish_processed(catalog: DataFrame, tickets: DataFrame, lake_dir: str) -> None:
     """Publish the stages of each source file, replacing earlier output of those files and no other."""
-    sales = stage_sales(_by_file(drop_redelivered(tickets), "row_num"), dates_and_currencies(tickets))
-    lines = stage_catalog(_by_file(drop_redelivered(catalog), "row_num"))
-    channels = _by_file(explode_channels(catalog, "source_file"), "channel")
-    pairs = _by_file(explode_channels(catalog, "source_file", "cloud_prod_id"), "cloud_prod_id", "channel")
+    sales = stage_sales(_lines_by_file(tickets), dates_and_currencies(tickets))
+    lines = stage_catalog(_lines_by_file(catalog))
+    channels = _by_file(explode_channels(catalog, "source_file"), ["channel"])
+    pairs = _by_file(explode_channels(catalog, "source_file", "cloud_prod_id"), ["cloud_prod_id", "channel"])
 
     # Every file has lines, but one that had channels when it was last published may now have none.
     replace = partial(replace_folders, owners=catalog.select(folder_name("source_file").alias("file")))

@@ -40,7 +40,8 @@ class Table:
             for name in (*self.key, *self.required)
         }
         stored = {**self.columns, **self.bookkeeping}
-        return rows.selectExpr(*(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in stored.items()))
+        casts = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in stored.items())
+        return rows.selectExpr(*casts)
 
 
 _SCHEMA = (

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.history import latest_snapshot
+from tillhouse.catalog.identity import first_colors
 from tillhouse.operators.joins import lookup
 from tillhouse.warehouse.store import Warehouse
 
@@ -14,3 +16,27 @@ def color_overview(warehouse: Warehouse) -> DataFrame:
     products = warehouse.read("product_dim").selectExpr("id AS product", "title", "rating")
     described = lookup(colors, products.join(channels, "product", "left"), ["product"], spread_by=["color"])
     return described.fillna(0, "channels")
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Per table and reason: how many rows of how many files were turned away, and where to start looking."""
+    return (
+        warehouse.read("quarantine")
+        .groupBy("table_name", "reason")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("files"),
+            F.min("source_file").alias("first_file"),
+        )
+    )
+
+
+def stale_colors(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """The stored colours whose price or stock differs in the newest snapshot, as loads never update a row."""
+    stored = warehouse.read("color_dim").selectExpr(
+        "id AS color", "product", "current_price AS stored_price", "in_stock AS stored_in_stock"
+    )
+    listed = first_colors(latest_snapshot(catalog)).selectExpr(
+        "color", "color_current_price AS listed_price", "color_in_stock AS listed_in_stock"
+    )
+    return stored.join(listed, "color").where("(stored_price, stored_in_stock) != (listed_price, listed_in_stock)")

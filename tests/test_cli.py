@@ -3,9 +3,10 @@
 import pytest
 
 from tests.compare import tuples
+from tests.rows import csv_body, line, ticket, write_files
 from tillhouse.cli import main
 from tillhouse.sales.export import read_daily_sales
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -33,8 +34,33 @@ def test_a_named_query_can_be_saved(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
 
 
-def test_bad_input_ends_with_a_message_and_a_failure_status(spark, odd_dir, tmp_path, capsys):
-    tables = table_path(odd_dir, "catalog_rows"), table_path(odd_dir, "ticket_rows")
+@pytest.fixture
+def csv_input(tmp_path) -> tuple[str, str]:
+    """A catalog folder and a sales folder that are sound but for one unparsable amount."""
+    return (
+        write_files(tmp_path / "catalog", {"a.csv": csv_body(CATALOG_CSV, [line("p", "c")])}),
+        write_files(tmp_path / "tills", {"a.csv": csv_body(SALES_CSV, [ticket(1, "c", 10), ticket(2, "c", "ten")])}),
+    )
+
+
+def failure_of(arguments: list[str], capsys) -> str:
     with pytest.raises(SystemExit) as stop:
-        main(["validate", *tables, str(tmp_path), "--strict"])
-    assert stop.value.code == 1 and "break the warehouse's declarations" in capsys.readouterr().err
+        main(arguments)
+    assert stop.value.code == 1
+    return capsys.readouterr().err
+
+
+def test_strict_validation_fails_on_a_record_that_does_not_parse(spark, csv_input, tmp_path, capsys):
+    message = failure_of(["validate", *csv_input, str(tmp_path), "--strict"], capsys)
+    assert "row 1 of a.csv" in message and "amount is not of type" in message
+
+
+def test_an_export_quarantines_records_that_do_not_parse(spark, csv_input, tmp_path):
+    main(["export-sales", csv_input[1], str(tmp_path)])
+    assert tuples(read_daily_sales(spark, str(tmp_path)).select("ticket_id")) == [(1,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine/records").select("row_num")) == [(1,)]
+
+
+@pytest.mark.parametrize("command", [["count"], ["query", "top_products"], ["stream-price-changes", "no-inbox"]])
+def test_a_missing_path_ends_with_a_message(spark, tmp_path, capsys, command):
+    assert "cannot reach the" in failure_of([*command, f"{tmp_path}/nowhere"], capsys)

@@ -29,18 +29,18 @@ from tillhouse.warehouse.facts import DailyGrainBatch
 from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import load_batches, load_landed_files, load_warehouse
 from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.validation import InvalidInputError, validate
+from tillhouse.warehouse.validation import validate
 from tillhouse.warehouse.views import quarantine_summary
 
 Args = argparse.Namespace
 
 
 def _catalog(spark: SparkSession, args: Args) -> DataFrame:
-    return open_input(spark, args.catalog, CATALOG_CSV).rows
+    return open_input(spark, args.catalog, CATALOG_CSV).set_aside(args.output)
 
 
 def _sales(spark: SparkSession, args: Args) -> DataFrame:
-    return open_input(spark, args.sales, SALES_CSV).rows
+    return open_input(spark, args.sales, SALES_CSV).set_aside(args.output)
 
 
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
@@ -81,7 +81,9 @@ def _positions(spark: SparkSession, args: Args) -> None:
 
 def _validate(spark: SparkSession, args: Args) -> None:
     """List the input values that break the warehouse's declarations."""
-    validate(_catalog(spark, args), _sales(spark, args), args.output, args.strict)
+    inputs = open_input(spark, args.catalog, CATALOG_CSV), open_input(spark, args.sales, SALES_CSV)
+    unparsed = [parsed.bad_records for parsed in inputs if parsed.bad_records is not None]
+    validate(*(parsed.rows for parsed in inputs), args.output, args.strict, unparsed)
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -244,5 +246,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (OSError, InvalidInputError) as error:
+    except (OSError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -177,6 +177,12 @@ class Parsed(NamedTuple):
     rows: DataFrame
     bad_records: DataFrame | None = None
 
+    def set_aside(self, output_dir: str) -> DataFrame:
+        """Add the bad records to ``output_dir/quarantine/records`` and return the rows."""
+        if self.bad_records is not None:
+            add_to_quarantine(self.bad_records, output_dir, "records")
+        return self.rows
+
 
 def _snapshot_time() -> Column:
     """From the stamp in a file's name or in its ``snapshot=`` folder. Failing that, when the file landed."""

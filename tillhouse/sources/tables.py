@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import storage
 from tillhouse.schemas import INPUT_TABLES, ddl
 
 
@@ -12,6 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``path`` with the declared schema of the input table ``name``."""
+    storage.require(spark, path, f"table {name}")
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
 

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse import storage
 from tillhouse.schemas import INPUT_TABLES, ddl
 from tillhouse.sources.csv_format import Layout
 from tillhouse.sources.landing import Parsed, scan_csv, split_for_loading
@@ -28,6 +29,7 @@ class Inbox:
     poll_every: str | None = None
 
     def _stream(self, layout: Layout) -> DataFrame:
+        storage.require(self.spark, self.folder, "inbox")
         if self.file_format == "csv":
             return scan_csv(self.spark, self.folder, layout, streaming=True)
         schema = ddl(INPUT_TABLES[layout.table])

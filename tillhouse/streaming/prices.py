@@ -51,7 +51,7 @@ def start_price_changes(inbox: Inbox, location: str) -> StreamingQuery:
     last_prices = VersionedTable(inbox.spark, f"{location}/last_prices")
 
     def update(batch: Parsed, number: int) -> None:
-        arrived = color_states(batch.rows.where("color_current_price IS NOT NULL")).selectExpr(
+        arrived = color_states(batch.set_aside(location).where("color_current_price IS NOT NULL")).selectExpr(
             "color", "snapshot_at", "color_current_price AS price", "false AS known"
         )
         steps = _price_steps(last_prices.with_previous(arrived, number))

@@ -1,7 +1,7 @@
 """Sales totals that follow an inbox. A batch adds only its new sales; history is never summed again.
 
 Each job keeps all it needs under one ``location``: its ``checkpoint``, a ``ledger`` of the sales it has
-counted, and its results.
+counted, a ``quarantine`` of bad CSV records, and its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -
     if number > 0:
         entries = spark.read.schema(ddl({**_LEDGER, "batch": "bigint"})).parquet(ledger)
         earlier = entries.where(F.col("batch") < number)
-    sales = SalesBatch(batch.rows, SALES_ARRIVAL_ORDER).unseen_sales(earlier)
+    sales = SalesBatch(batch.set_aside(location), SALES_ARRIVAL_ORDER).unseen_sales(earlier)
     own = f"{ledger}/batch={number}"
     sales.withColumn("sale_month", sale_month("sale_date")).select(*_LEDGER).write.option(
         "partitionOverwriteMode", "static"

@@ -94,6 +94,7 @@ class Warehouse:
 
     def stored(self, name: str) -> DataFrame:
         """A table as it is now, with its bookkeeping columns and the ``load_id`` that inserted each row."""
+        storage.require(self.spark, self._path(name), f"warehouse table {name}")
         table = _STORED[name]
         schema = ddl({**table.columns, **table.bookkeeping, "load_id": "string"})
         return self.spark.read.schema(schema).parquet(self._path(name))

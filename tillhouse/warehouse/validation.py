@@ -10,6 +10,7 @@ from tillhouse.functions.dates import has_date_tail
 from tillhouse.functions.keys import ID_LENGTH, SHORT_ID_LENGTH
 from tillhouse.functions.lists import is_list_literal
 from tillhouse.functions.text import delete_quotes
+from tillhouse.schemas import FILE_ORDER
 from tillhouse.warehouse.tables import ACRONYM_LENGTH, NAME_LENGTH
 
 # The most characters that the warehouse declares for each catalog column.
@@ -85,19 +86,26 @@ def find_problems(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def validate(catalog: DataFrame, tickets: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
+def validate(
+    catalog: DataFrame, tickets: DataFrame, output_dir: str, strict: bool = False, unparsed: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Store the problems of the input as the table ``output_dir/findings``, and return that table.
 
+    ``unparsed`` are the bad records of CSV input. Each is a finding about a whole record, with no column.
+
     Raises:
         InvalidInputError: in ``strict`` mode, if there is any finding.
     """
     path = f"{output_dir}/findings"
     problems = find_problems(catalog, tickets)
+    for records in unparsed:
+        problems = problems.union(records.selectExpr("table_name", *FILE_ORDER, "NULL", "reason", "record"))
     problems.write.mode("overwrite").parquet(path)
     findings = catalog.sparkSession.read.schema(problems.schema).parquet(path)
     if strict and (example := findings.first()):
+        what = " is ".join(filter(None, [example.column_name, example.problem]))
         raise InvalidInputError(
-            f"{findings.count()} input values break the warehouse's declarations; see {path}. For example, "
-            f"{example.column_name} is {example.problem} in row {example.row_num} of {example.source_file}."
+            f"the input breaks the warehouse's declarations in {findings.count()} places; see {path}. "
+            f"For example, {what} in row {example.row_num} of {example.source_file}."
         )
     return findings

@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.rows import feed_body, frame
 from tillhouse.crawl.snapshot import CrawlOptions, crawl_to_catalog
 from tillhouse.sources.csv_format import CATALOG_CSV
-from tillhouse.sources.landing import open_input
+from tillhouse.sources.inputs import open_input
 
 STARTED = datetime(2024, 4, 6, 2, 5)
 

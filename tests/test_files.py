@@ -13,7 +13,9 @@ from tests.rows import csv_body, frame, line, read_rows, ticket, write_files, wr
 from tillhouse.catalog.export import read_snapshots, write_snapshots
 from tillhouse.sales.export import read_daily_sales, write_daily_sales
 from tillhouse.sources.csv_format import CATALOG_CSV, MISSING_SPELLINGS, SALES_CSV
-from tillhouse.sources.landing import open_input, open_landing, parse_csv_bodies, read_landed_csv
+from tillhouse.sources.csv_reader import parse_csv_bodies
+from tillhouse.sources.inputs import open_input
+from tillhouse.sources.landing import open_landing, read_landed_csv
 from tillhouse.sources.positions import convert_positions, read_positions
 from tillhouse.sources.tables import table_path
 from tillhouse.warehouse.processed import processed_row_counts, publish_processed, read_processed

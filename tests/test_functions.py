@@ -78,7 +78,8 @@ def test_ticket_id_pads_to_seven_digits_and_grows_beyond(apply):
 
 
 def test_id_parts_count_characters_and_keep_short_text_whole(apply):
-    assert apply(keys.color_of("x"), ["p" * 36 + "é" * 36, "tiny", ""]) == ["é" * 36, "tiny", ""]
+    uids = [start + wide + "c" * n for start in ("", "p" * 40) for wide in ("", "é", "軽", "👟") for n in range(40)]
+    assert apply(keys.color_of("x"), [*uids, None]) == [*(uid[-36:] for uid in uids), None]
     assert apply(keys.short_id("x"), ["0123456789abcdef"]) == ["456789abcdef"]
 
 

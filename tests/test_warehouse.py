@@ -1,5 +1,6 @@
 """What a load stores, what it refuses, and what happens when it is repeated or interrupted."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -184,6 +185,31 @@ def test_csv_folders_and_a_landing_folder_load_alike(spark, warehouse, tmp_path)
     assert other.rows_inserted == report.rows_inserted == dict.fromkeys(TABLES, 1)
 
 
+def test_the_daily_run_opens_only_files_that_it_has_not_loaded(warehouse, tmp_path):
+    def land(name: str, minute: int, body: str) -> None:
+        write_files(tmp_path, {f"data/sales/{name}": body})
+        os.utime(tmp_path / "data/sales" / name, (minute * 60, minute * 60))
+
+    def rows_read_and_inserted() -> tuple[int, int]:
+        report = load_landed_files(warehouse, str(tmp_path))
+        return report.rows_read["sales_fact"], report.rows_inserted["sales_fact"]
+
+    assert rows_read_and_inserted() == (0, 0)
+    land("b.csv", 1, csv_body(SALES_CSV, [ticket(1, "c", 10)]))
+    assert rows_read_and_inserted() == (1, 1)
+    # A checksum file that is wrong on purpose makes any attempt to open b.csv fail.
+    wrong_checksum = tmp_path / "data/sales/.b.csv.crc"
+    wrong_checksum.write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    land("a.csv", 2, csv_body(SALES_CSV, [ticket(2, "c", 10)]))
+    assert rows_read_and_inserted() == (1, 1)
+    assert rows_read_and_inserted() == (0, 0)
+    wrong_checksum.unlink()
+    land("b.csv", 3, csv_body(SALES_CSV, [ticket(1, "c", 10), ticket(3, "c", 10)]))
+    assert rows_read_and_inserted() == (2, 1)
+    warehouse.empty()
+    assert rows_read_and_inserted() == (3, 3)
+
+
 def test_append_sales_accounts_for_every_row(spark, warehouse):
     append_sales(warehouse, frame(spark, "ticket_rows", [ticket(1, "c", 10)]))
     rows = [ticket(1, "c", 11), ticket(2, "c", None), ticket(2, "c", 20, row_num=5), ticket(2, "c", 20, row_num=5)]

@@ -18,7 +18,7 @@ from tillhouse.sales.export import write_daily_sales
 from tillhouse.sales.synthesize import Demand, synthesize_sales
 from tillhouse.session import build_session
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
-from tillhouse.sources.landing import open_input
+from tillhouse.sources.inputs import open_input
 from tillhouse.sources.positions import convert_positions
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import Inbox
@@ -92,7 +92,7 @@ def _load(spark: SparkSession, args: Args) -> None:
 
 
 def _load_landed(spark: SparkSession, args: Args) -> None:
-    """Load the CSV files of a landing folder or archive into the warehouse."""
+    """Load the new CSV files of a landing folder or archive into the warehouse."""
     load_landed_files(_warehouse(spark, args), args.landing, lake_dir=args.lake, keep_quotes=args.keep_quotes)
 
 

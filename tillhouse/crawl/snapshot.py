@@ -16,7 +16,8 @@ from tillhouse.operators.ranking import sort_with_index
 from tillhouse.schemas import CATALOG_COLUMNS, MONEY
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
-from tillhouse.sources.sinks import add_to_quarantine, as_records, replace_folders, write_csv
+from tillhouse.sources.quarantine import add_to_quarantine
+from tillhouse.sources.sinks import as_records, replace_folders, write_csv
 from tillhouse.storage import materialize
 
 log = logging.getLogger(__name__)

@@ -38,9 +38,15 @@ def variant_uid(product: ColumnOrName, color: ColumnOrName) -> Column:
     return F.concat(product, color)
 
 
-def color_of(uid: ColumnOrName) -> Column:
-    """The colour id at the end of a uid. A shorter uid is returned whole."""
-    return F.right(uid, F.lit(ID_LENGTH))
+def color_of(uid: str) -> Column:
+    """The colour id, which is the last 36 characters of a uid. A shorter uid is returned whole.
+
+    ``right`` walks through the whole text twice, which shows on the sales table. Ids are nearly always ASCII,
+    and then the last 36 bytes are the answer.
+    """
+    tail = f"substring(binary({uid}), -{ID_LENGTH})"
+    is_ascii = f"{tail} < X'80' AND length(string({tail})) = {ID_LENGTH}"
+    return F.expr(f"if({is_ascii}, string({tail}), right({uid}, {ID_LENGTH}))")
 
 
 def product_of(uid: ColumnOrName) -> Column:

@@ -37,6 +37,11 @@ def file_stem(path: ColumnOrName) -> Column:
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.csv\z", "")
 
 
+def percent_decode(text: ColumnOrName) -> Column:
+    """Undo the ``%XX`` escapes of a path. Unlike in a URL's query, a plus sign stays a plus sign."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def folder_name(text: ColumnOrName) -> Column:
     """A partition value for ``text`` that any file system accepts.
 

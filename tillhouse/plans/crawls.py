@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.crawl import coverage, feed, pages, snapshot
-from tillhouse.sources.sinks import add_to_quarantine
+from tillhouse.sources.quarantine import add_to_quarantine
 from tillhouse.sources.tables import read_catalog, read_table
 from tillhouse.storage import materialize, scratch_folder
 

@@ -12,7 +12,8 @@ from tillhouse.sales.tickets import on_real_days
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import SALES_CSV
-from tillhouse.sources.sinks import add_to_quarantine, as_records, read_records, write_csv
+from tillhouse.sources.quarantine import add_to_quarantine
+from tillhouse.sources.sinks import as_records, read_records, write_csv
 
 _FOLDERS = ("year", "month", "day")
 

@@ -4,211 +4,112 @@ They come as a folder tree, or packed into a Parquet archive with one row per fi
 system millions of small objects. Jobs see the same rows either way.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.functions import ColumnOrName
-from tillhouse.functions.dates import time_in_snapshot_name
-from tillhouse.functions.text import file_stem
 from tillhouse.schemas import INPUT_TABLES, ddl
-from tillhouse.sources.csv_format import DIALECT, MISSHAPEN, Layout, type_records
-from tillhouse.sources.sinks import add_to_quarantine
-from tillhouse.sources.tables import read_parquet
-
-_READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": MISSHAPEN}
-_LARGE_BODY_BYTES = 8 * 2**20
-
-# A record runs up to the next line end outside quotes. A quote opens only at the start of a field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-
-
-def _relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
-    """A file's URI, as Spark reports it, as a plain path below ``root``."""
-    encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(storage.absolute_path(spark, root).rstrip("/")) + 2))
-
-
-def _without_carriage_returns(lines: DataFrame, last_column: str) -> DataFrame:
-    """Remove what a CRLF line end leaves behind when records are cut at LF.
-
-    A carriage return that really ends the last column's text cannot be told from this, and goes too.
-    """
-    return lines.where(~F.equal_null("row_num", F.lit("\r"))).withColumn(
-        last_column, F.regexp_replace(last_column, r"\r\z", "")
-    )
-
-
-def scan_csv(
-    spark: SparkSession, root: str, layout: Layout, subfolder: str = "", streaming: bool = False
-) -> DataFrame:
-    """The records of all ``.csv`` files at any depth below ``root/subfolder``, as a table or a stream.
-
-    Rows are those of :func:`type_records`, with ``file_path`` relative to ``root`` and ``landed_at``.
-    """
-    schema = ddl(dict.fromkeys([*(field.header for field in layout.fields), MISSHAPEN], "string"))
-    names = [*layout.columns, MISSHAPEN]
-    # With column pruning, the parser would not notice a wrong number of fields.
-    options = {**_READ_OPTIONS, "header": True, "columnPruning": False}
-    if layout.multi_line:
-        # Left to detect the line end, it would also rewrite the line breaks inside quoted text.
-        options |= {"multiLine": True, "lineSep": "\n"}
-    lines = (
-        (spark.readStream if streaming else spark.read)
-        .schema(schema)
-        .options(**options, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .csv(f"{root}/{subfolder}")
-        .select("*", "_metadata.file_path", "_metadata.file_modification_time")
-        .toDF(*names, "uri", "modified_at")
-    )
-    if layout.multi_line:
-        lines = _without_carriage_returns(lines, layout.columns[-1])
-    raw = lines.select(
-        _relative_path(spark, "uri", root).alias("file_path"),
-        F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
-        F.struct(*names).alias("fields"),
-    )
-    return type_records(raw, layout)
-
-
-def _lines(files: DataFrame) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line_no", "line")
-    return files.select("file_path", "landed_at", records).where("line_no > 0")
-
-
-def parse_csv_bodies(files: DataFrame, layout: Layout, large_bytes: int = _LARGE_BODY_BYTES) -> DataFrame:
-    """Like :func:`scan_csv` for files held as rows of ``file_path``, ``landed_at`` and ``body``.
-
-    The records of a file over ``large_bytes`` are dealt out to many tasks. Others are parsed where they are read.
-    """
-    large = F.octet_length("body") > large_bytes
-    lines = _lines(files.where(~large)).union(_lines(files.where(large)).repartition("file_path", "line_no"))
-    schema = ddl(dict.fromkeys([*layout.columns, MISSHAPEN], "string"))
-    # A generator keeps later filters from being rewritten into further calls of the parser.
-    fields = F.explode(F.array(F.from_csv("line", schema, _READ_OPTIONS))).alias("fields")
-    return type_records(lines.select("file_path", "landed_at", fields), layout)
+from tillhouse.sources.csv_format import Layout
+from tillhouse.sources.csv_reader import bad_records, parse_csv_bodies, relative_path, scan_csv
+from tillhouse.sources.quarantine import add_to_quarantine
+from tillhouse.sources.tables import is_parquet, read_parquet
 
 
 @dataclass(frozen=True)
-class LandingArchive:
-    """Landed files packed into a Parquet table of ``file_path`` and ``body``."""
+class Landing(ABC):
+    """The landed files at ``path``. Every ``file_path`` is relative to it."""
 
     spark: SparkSession
     path: str
 
-    def bodies(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, "landed_files")
-
+    @abstractmethod
     def files(self) -> DataFrame:
-        return self.bodies().selectExpr("file_path", "bigint(octet_length(body)) AS size_bytes")
-
-    def records(self, layout: Layout) -> DataFrame:
-        path = F.col("file_path")
-        return parse_csv_bodies(self.bodies().where(path.startswith(layout.folder) & path.endswith(".csv")), layout)
+        """``file_path`` and ``size_bytes`` of every file."""
 
+    @abstractmethod
+    def bodies(self) -> DataFrame:
+        """``file_path`` and the whole text, ``body``, of every file."""
 
-@dataclass(frozen=True)
-class LandingFolder:
-    """Landed files in a folder tree. Names that start with ``_`` or ``.`` count as unfinished uploads."""
+    @abstractmethod
+    def arrivals(self, layout: Layout) -> DataFrame:
+        """``file_path`` and ``landed_at`` of the CSV files in a layout's folder, without reading them."""
 
-    spark: SparkSession
-    path: str
+    @abstractmethod
+    def records(self, layout: Layout) -> DataFrame:
+        """The parsed records of those files. A filter on ``landed_at`` keeps other files from being read."""
 
-    def _list(self, content: str, when_empty: Column, name: str) -> DataFrame:
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        # A scan passes over empty files, but its listing has them.
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        paths = listed.select(_relative_path(self.spark, "uri", self.path).alias("file_path"))
-        filled = scan.select(_relative_path(self.spark, "_metadata.file_path", self.path).alias("file_path"), "*")
-        return paths.join(filled, "file_path", "left").select(
-            "file_path", F.coalesce(F.expr(content), when_empty).alias(name)
-        )
 
-    def bodies(self) -> DataFrame:
-        return self._list("string(content)", F.lit(""), "body")
+class LandingArchive(Landing):
+    """Landed files packed into a Parquet table."""
 
     def files(self) -> DataFrame:
-        return self._list("length", F.lit(0), "size_bytes")
-
-    def records(self, layout: Layout) -> DataFrame:
-        if storage.exists(self.spark, f"{self.path}/{layout.folder}"):
-            return scan_csv(self.spark, self.path, layout, layout.folder)
-        no_files = self.spark.createDataFrame([], "file_path string, landed_at timestamp_ntz, body string")
-        return parse_csv_bodies(no_files, layout)
-
+        return self.bodies().selectExpr("file_path", "bigint(octet_length(body)) AS size_bytes")
 
-def open_landing(spark: SparkSession, path: str) -> LandingArchive | LandingFolder:
-    """The landed files at ``path``: an archive if the name ends in ``.parquet``, else a folder.
+    def bodies(self) -> DataFrame:
+        return read_parquet(self.spark, self.path, "landed_files")
 
-    Both offer ``files()`` with paths and sizes, ``bodies()`` with whole texts, and ``records(layout)`` with
-    the parsed records of the CSV files in that layout's folder.
-    """
-    storage.require(spark, path, "landed files")
-    return LandingArchive(spark, path) if _is_parquet(path) else LandingFolder(spark, path)
+    def _csv_files(self, layout: Layout) -> DataFrame:
+        path = F.col("file_path")
+        return self.bodies().where(path.startswith(layout.folder) & path.endswith(".csv"))
 
+    def arrivals(self, layout: Layout) -> DataFrame:
+        return self._csv_files(layout).drop("body")
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+    def records(self, layout: Layout) -> DataFrame:
+        return parse_csv_bodies(self._csv_files(layout), layout)
 
 
-def _bad_records(records: DataFrame) -> DataFrame:
-    """The records with a problem, each with its file, its index if that is readable, and the reason."""
-    return records.where("problem IS NOT NULL").selectExpr(
-        "file_path AS source_file", "row_num", "problem AS reason", "record"
-    )
+class LandingFolder(Landing):
+    """Landed files in a folder tree. Names that start with ``_`` or ``.`` count as unfinished uploads."""
 
+    def _scan(self, subfolder: str = "", names: str = "*") -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+        files = reader.load(f"{self.path}/{subfolder}")
+        return files.select(relative_path(self.spark, "_metadata.file_path", self.path), "*")
 
-def read_landed_csv(spark: SparkSession, landing: str, layout: Layout, output_dir: str) -> DataFrame:
-    """Parse the landed files of one kind. Bad records go to ``output_dir/quarantine``; the rest are returned."""
-    records = storage.materialize(open_landing(spark, landing).records(layout), layout.kind)
-    add_to_quarantine(_bad_records(records), output_dir, f"landed_{layout.kind}")
-    return records.where("problem IS NULL").select("file_path", *layout.columns)
+    def _with_empty_files(self) -> DataFrame:
+        """A scan passes over empty files, but the listing behind it has them."""
+        scan = self._scan()
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+        return listed.select(relative_path(self.spark, "uri", self.path)).join(scan, "file_path", "left")
 
+    def _has_folder(self, layout: Layout) -> bool:
+        return storage.exists(self.spark, f"{self.path}/{layout.folder}")
 
-class Parsed(NamedTuple):
-    """The ``rows`` of an input in the shape of its input table and, if it was CSV, its ``bad_records``."""
+    def _no_files(self) -> DataFrame:
+        return self.spark.createDataFrame([], ddl(INPUT_TABLES["landed_files"]))
 
-    rows: DataFrame
-    bad_records: DataFrame | None = None
+    def files(self) -> DataFrame:
+        return self._with_empty_files().selectExpr("file_path", "coalesce(length, 0) AS size_bytes")
 
-    def set_aside(self, output_dir: str) -> DataFrame:
-        """Add the bad records to ``output_dir/quarantine/records`` and return the rows."""
-        if self.bad_records is not None:
-            add_to_quarantine(self.bad_records, output_dir, "records")
-        return self.rows
+    def bodies(self) -> DataFrame:
+        empty = self.files().where("size_bytes = 0").selectExpr("file_path", "'' AS body")
+        return self._scan().selectExpr("file_path", "string(content) AS body").union(empty)
 
+    def arrivals(self, layout: Layout) -> DataFrame:
+        if not self._has_folder(layout):
+            return self._no_files().drop("body")
+        files = self._scan(layout.folder, "*.csv")
+        return files.selectExpr("file_path", "CAST(modificationTime AS timestamp_ntz) AS landed_at")
 
-def _snapshot_time() -> Column:
-    """From the stamp in a file's name or in its ``snapshot=`` folder. Failing that, when the file landed."""
-    folder = F.concat(F.lit("_"), F.regexp_extract("file_path", "snapshot=([^/]*)/", 1))
-    return F.coalesce(time_in_snapshot_name(file_stem("file_path")), time_in_snapshot_name(folder), "landed_at")
+    def records(self, layout: Layout) -> DataFrame:
+        if not self._has_folder(layout):
+            return parse_csv_bodies(self._no_files(), layout)
+        return scan_csv(self.spark, self.path, layout, layout.folder)
 
 
-def split_for_loading(records: DataFrame, layout: Layout) -> Parsed:
-    """Set the bad records aside. Here that includes those that lack a value no load can do without."""
-    missing = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in layout.required)
-    checked = records.withColumns(
-        {
-            "problem": F.expr(f"coalesce(problem, CASE {missing} END)"),
-            "record": F.expr(f"coalesce(record, to_json(struct({', '.join(layout.columns)})))"),
-        }
-    )
-    origin = {"source_file": F.col("file_path"), "snapshot_at": _snapshot_time()}
-    rows = checked.where("problem IS NULL").withColumns(origin).selectExpr(*INPUT_TABLES[layout.table])
-    return Parsed(rows, _bad_records(checked).withColumn("table_name", F.lit(layout.table)))
+def open_landing(spark: SparkSession, path: str) -> Landing:
+    """The landed files at ``path``: an archive if the name ends in ``.parquet``, else a folder."""
+    storage.require(spark, path, "landed files")
+    return LandingArchive(spark, path) if is_parquet(path) else LandingFolder(spark, path)
 
 
-def open_input(spark: SparkSession, source: DataFrame | str, layout: Layout) -> Parsed:
-    """Catalog or sales input, given as a DataFrame, the path of a ``.parquet`` table or a folder of CSV files."""
-    if isinstance(source, DataFrame):
-        return Parsed(source)
-    storage.require(spark, source, f"{layout.kind} input")
-    if _is_parquet(source):
-        return Parsed(read_parquet(spark, source, layout.table))
-    return split_for_loading(storage.materialize(scan_csv(spark, source, layout), layout.kind), layout)
+def read_landed_csv(spark: SparkSession, landing: str, layout: Layout, output_dir: str) -> DataFrame:
+    """Parse the landed files of one kind. Bad records go to ``output_dir/quarantine``; the rest are returned."""
+    records = storage.materialize(open_landing(spark, landing).records(layout), layout.kind)
+    add_to_quarantine(bad_records(records), output_dir, f"landed_{layout.kind}")
+    return records.where("problem IS NULL").select("file_path", *layout.columns)

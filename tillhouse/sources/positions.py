@@ -6,7 +6,8 @@ from tillhouse.functions.dates import real_day
 from tillhouse.session import run_together
 from tillhouse.sources.json_format import decode_json
 from tillhouse.sources.landing import open_landing
-from tillhouse.sources.sinks import add_to_quarantine, read_csv, write_csv
+from tillhouse.sources.quarantine import add_to_quarantine
+from tillhouse.sources.sinks import read_csv, write_csv
 from tillhouse.storage import materialize
 
 _RECORDS = "array<struct<date string, user_id bigint, x_coordinate double, y_coordinate double>>"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.text import percent_decode
 from tillhouse.schemas import ddl
 from tillhouse.sources.csv_format import DIALECT, Layout, normalize_missing, spell_flags
 
@@ -33,13 +34,11 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], folders
 
 
 def _existing_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The ``folder_path`` of each innermost folder under ``root``, with the values in its name and its parents'."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    segments = F.split(F.replace("folder_path", F.lit("+"), F.lit("%2B")), "/")
-    values = {
-        name: F.url_decode(F.substr(F.element_at(segments, depth - len(folders)), F.lit(len(name) + 2)))
-        for depth, name in enumerate(folders)
-    }
-    return files.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder_path")).distinct().withColumns(values)
+    paths = files.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder_path")).distinct()
+    values = {name: percent_decode(F.regexp_extract("folder_path", f".*/{name}=([^/]*)", 1)) for name in folders}
+    return paths.withColumns(values)
 
 
 def replace_folders(rows: DataFrame, root: str, folders: Sequence[str], owners: DataFrame) -> None:
@@ -60,15 +59,6 @@ def replace_folders(rows: DataFrame, root: str, folders: Sequence[str], owners:
     write_csv(rows, root, folders)
 
 
-def add_to_quarantine(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Add ``rows`` to the Parquet table ``output_dir/quarantine/<name>``, unless an earlier run has."""
-    spark, path = rows.sparkSession, f"{output_dir}/quarantine/{name}"
-    new = rows.distinct()
-    if storage.exists(spark, path):
-        new = new.subtract(spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
-    new.write.parquet(f"{path}/run_id={storage.new_run_id()}")
-
-
 def as_records(rows: DataFrame, layout: Layout, folders: Sequence[str]) -> DataFrame:
     """The layout's columns in file order and under their file headers, followed by the folder columns."""
     headers = [field.header for field in layout.fields]

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import storage
 from tillhouse.schemas import INPUT_TABLES, ddl
 from tillhouse.sources.csv_format import Layout
-from tillhouse.sources.landing import Parsed, scan_csv, split_for_loading
+from tillhouse.sources.csv_reader import scan_csv
+from tillhouse.sources.inputs import Parsed, split_for_loading
 
 
 @dataclass(frozen=True)

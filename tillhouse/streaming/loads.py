@@ -4,7 +4,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import CATALOG_ARRIVAL_ORDER, SALES_ARRIVAL_ORDER
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
-from tillhouse.sources.landing import Parsed
+from tillhouse.sources.inputs import Parsed
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch

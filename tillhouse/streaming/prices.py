@@ -8,7 +8,7 @@ from tillhouse.catalog.identity import color_states
 from tillhouse.schemas import MONEY, MONEY_TOTAL, ddl
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
-from tillhouse.sources.landing import Parsed
+from tillhouse.sources.inputs import Parsed
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.inbox import Inbox
 

@@ -15,7 +15,7 @@ from tillhouse.reports.breakdowns import CATEGORY
 from tillhouse.sales.tickets import MEASURES, on_real_days, sum_sales, summed_measures
 from tillhouse.schemas import MONEY, SALES_ARRIVAL_ORDER, ddl
 from tillhouse.sources.csv_format import SALES_CSV
-from tillhouse.sources.landing import Parsed
+from tillhouse.sources.inputs import Parsed
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.storage import materialize
 from tillhouse.streaming.inbox import Inbox

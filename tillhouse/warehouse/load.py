@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse import storage
 from tillhouse.functions.money import or_zero, total
 from tillhouse.session import run_together
-from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV, Layout
-from tillhouse.sources.landing import Parsed, open_input, open_landing, split_for_loading
+from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
+from tillhouse.sources.inputs import Parsed, open_input, parse_once
+from tillhouse.sources.landing import open_landing
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.processed import publish_processed
 from tillhouse.warehouse.store import Warehouse
-from tillhouse.warehouse.tables import QUARANTINE
+from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE
 from tillhouse.warehouse.validation import Check, failures
 
 log = logging.getLogger(__name__)
@@ -84,15 +85,14 @@ def load_batches(
         inputs: the parsed files behind the batches, whose bad records are to be quarantined as well.
     """
     warehouse.create()
-    load_id = storage.new_run_id()
     tables_of = {batch: [table for table in batch.tables if only is None or table in only] for batch in batches}
-    batch_of = {table: batch for batch, tables in tables_of.items() for table in tables}
-    additions = {table: partial(batch.new_rows, table, warehouse) for table, batch in batch_of.items()}
-    additions[QUARANTINE.name] = partial(_new_quarantine_rows, warehouse, tables_of, inputs)
+    additions, read = {QUARANTINE.name: partial(_new_quarantine_rows, warehouse, tables_of, inputs)}, {}
+    for batch, tables in tables_of.items():
+        additions |= {table: partial(batch.new_rows, table, warehouse) for table in tables}
+        read |= dict.fromkeys(tables, batch.rows.count())
 
-    jobs = {load_id: partial(warehouse.append, load_id, additions), **{batch: batch.rows.count for batch in batches}}
-    results = run_together(warehouse.spark, jobs)
-    read, inserted = {table: results[batch] for table, batch in batch_of.items()}, results[load_id]
+    load_id = storage.new_run_id()
+    inserted = warehouse.append(load_id, additions)
     quarantined = inserted.pop(QUARANTINE.name)
     for table in inserted:
         log.info("load %s: %s read %d rows and inserted %d", load_id, table, read[table], inserted[table])
@@ -137,18 +137,23 @@ def load_warehouse(
 def load_landed_files(
     warehouse: Warehouse, landing: str, *, lake_dir: str | None = None, keep_quotes: bool = False
 ) -> LoadReport:
-    """The daily run: load the CSV files under ``data/products`` and ``data/sales`` of a landing folder or archive.
+    """The daily run: load the new CSV files under ``data/products`` and ``data/sales`` of a folder or archive.
 
-    Records that do not parse, or lack a required value, are quarantined with their file and the reason.
+    Only files that landed no earlier than the first one not yet loaded are read, so the work does not grow with
+    the landing zone's history. A file that is delivered again under its old name counts as new. Records that do
+    not parse, or lack a required value, are quarantined with their file and the reason.
     """
-    files = open_landing(warehouse.spark, landing)
+    files, layouts = open_landing(warehouse.spark, landing), (CATALOG_CSV, SALES_CSV)
     warehouse.check_reachable()
-
-    def parse(layout: Layout) -> Parsed:
-        return split_for_loading(storage.materialize(files.records(layout), layout.kind), layout)
-
-    parsed = run_together(warehouse.spark, {layout: partial(parse, layout) for layout in (CATALOG_CSV, SALES_CSV)})
-    return _load_and_publish(warehouse, parsed[CATALOG_CSV], parsed[SALES_CSV], lake_dir, keep_quotes)
+    arrivals = reduce(DataFrame.union, map(files.arrivals, layouts))
+    new_files = storage.materialize(warehouse.absent(LOADED_FILES.name, arrivals), "new-files")
+    (earliest,) = new_files.selectExpr("string(min(landed_at))").first()
+    recent = F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz")
+
+    jobs = {layout: partial(parse_once, files.records(layout).where(recent), layout) for layout in layouts}
+    report = _load_and_publish(warehouse, *run_together(warehouse.spark, jobs).values(), lake_dir, keep_quotes)
+    warehouse.append(report.load_id, {LOADED_FILES.name: lambda: new_files})
+    return report
 
 
 def append_sales(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.dedup import new_rows
 from tillhouse.schemas import MONEY, ddl
 from tillhouse.session import run_together
-from tillhouse.warehouse.tables import QUARANTINE, TABLES
+from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE, TABLES
 
-_STORED = {QUARANTINE.name: QUARANTINE, **TABLES}
+_STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILES}
 
 
 @dataclass(frozen=True)
@@ -65,19 +65,16 @@ class Warehouse:
                     recursiveFileLookup="true",
                 )
 
+    def _truncate(self, name: str) -> None:
+        if self.has_rows(name):
+            no_rows = self.stored(name).limit(0).write.option("partitionOverwriteMode", "static")
+            no_rows.parquet(self._path(name), mode="overwrite", partitionBy="load_id")
+
     def empty(self) -> None:
         """Truncate all tables. They can still be read and loaded."""
-        overwrite = {"mode": "overwrite", "partitionBy": "load_id"}
-        jobs = {
-            name: partial(
-                self.stored(name).limit(0).write.option("partitionOverwriteMode", "static").parquet,
-                self._path(name),
-                **overwrite,
-            )
-            for name in _STORED
-            if self.has_rows(name)
-        }
-        run_together(self.spark, jobs)
+        # First, so that no file counts as loaded once its rows may be gone.
+        self._truncate(LOADED_FILES.name)
+        run_together(self.spark, {name: partial(self._truncate, name) for name in _STORED})
         self._refresh()
 
     def drop(self) -> None:

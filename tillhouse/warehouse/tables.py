@@ -137,3 +137,8 @@ QUARANTINE = Table(
     {"table_name": "string", "source_file": "string", "row_num": "bigint", "reason": "string", "record": "string"},
     key=(),
 )
+
+# And the landed files that the daily run is done with.
+LOADED_FILES = Table(
+    "loaded_files", {"file_path": "string", "landed_at": "timestamp_ntz"}, key=("file_path", "landed_at")
+)

@@ -1,5 +1,7 @@
 """Every named query that has SQL gives the same columns and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -7,6 +9,23 @@ from tillhouse.plans import sql
 from tillhouse.plans.registry import named_queries
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side: on small tables each of them leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(named_queries()[name](spark, data_dir), sql.statement(name), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), sql.statement(name), data_dir)
+@pytest.mark.parametrize("tables", ["shop_dir", "odd_dir", "empty_dir"])
+def test_query_agrees_with_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -61,6 +61,20 @@ def test_sales_load(spark, inbox, tmp_path):
     assert sorted(tuples(warehouse.read("quarantine").select("row_num"))) == [(1,), (2,)]
 
 
+def test_a_file_that_was_written_long_before_it_was_moved_in_is_still_taken(spark, inbox, tmp_path):
+    def run() -> None:
+        job = inbox.start(SALES_CSV, f"{tmp_path}/checkpoint", lambda batch, _: sizes.append(batch.rows.count()))
+        job.awaitTermination()
+
+    sizes = []
+    land(inbox, SALES_CSV, "prompt.csv", ticket(1, "c", 10))
+    run()
+    land(inbox, SALES_CSV, "forgotten.csv", ticket(2, "c", 10), ticket(3, "c", 10))
+    os.utime(f"{inbox.folder}/forgotten.csv", (1, 1))
+    run()
+    assert sizes == [1, 2]
+
+
 def test_catalog_load(spark, inbox, tmp_path):
     def run() -> list[tuple]:
         start_catalog_load(inbox, warehouse, f"{tmp_path}/checkpoint").awaitTermination()
@@ -114,9 +128,10 @@ def test_top_products_in_a_job_that_keeps_running(spark, inbox, tmp_path):
         job.stop()
 
 
-def test_price_changes(spark, inbox, tmp_path):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_price_changes_do_not_depend_on_batch_boundaries(spark, inbox, tmp_path, max_files):
     def run() -> list[tuple]:
-        start_price_changes(inbox, str(tmp_path)).awaitTermination()
+        start_price_changes(Inbox(spark, inbox.folder, max_files=max_files), str(tmp_path)).awaitTermination()
         events = read_price_changes(spark, str(tmp_path))
         brief = events.selectExpr("ltrim('-', color)", "month(previous_at)", "month(snapshot_at)", "price_change")
         return sorted(tuples(brief))

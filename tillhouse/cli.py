@@ -48,7 +48,7 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
 
 
 def _inbox(spark: SparkSession, args: Args) -> Inbox:
-    return Inbox(spark, args.inbox, args.format, args.every)
+    return Inbox(spark, args.inbox, args.format, args.every, args.max_files)
 
 
 def _crawl(spark: SparkSession, args: Args) -> None:
@@ -183,6 +183,7 @@ def _add_shared_options(parser: argparse.ArgumentParser, paths: Sequence[str]) -
     if "inbox" in paths:
         parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
+        parser.add_argument("--max-files", type=int, help="files per batch")
 
 
 def build_parser() -> argparse.ArgumentParser:

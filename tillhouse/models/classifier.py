@@ -45,7 +45,7 @@ def train(products: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add the ``predicted_category`` and the model's ``confidence`` in it."""
+    """Add the ``predicted_category`` and a ``confidence``, which is good for ranking but overstates the odds."""
     confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
     scored = model.transform(_with_features(products))
     return scored.select(*products.columns, "predicted_category", confidence.alias("confidence"))

@@ -5,6 +5,7 @@ Both readers give one row per record: ``file_path``, ``landed_at`` and the colum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse import storage
 from tillhouse.functions import ColumnOrName
@@ -35,8 +36,10 @@ def _without_carriage_returns(lines: DataFrame, last_column: str) -> DataFrame:
     return not_blank.withColumn(last_column, F.regexp_replace(last_column, r"\r\z", ""))
 
 
-def scan_csv(spark: SparkSession, root: str, layout: Layout, subfolder: str = "", streaming: bool = False) -> DataFrame:
-    """The records of all ``.csv`` files at any depth below ``root/subfolder``, as a table or a stream."""
+def scan_csv(
+    spark: SparkSession, root: str, layout: Layout, subfolder: str = "", reader: DataStreamReader | None = None
+) -> DataFrame:
+    """The records of all ``.csv`` files at any depth below ``root/subfolder``; a stream if given its ``reader``."""
     schema = ddl(dict.fromkeys([*(field.header for field in layout.fields), MISSHAPEN], "string"))
     names = [*layout.columns, MISSHAPEN]
     # With column pruning, the parser would not notice a wrong number of fields.
@@ -45,7 +48,7 @@ def scan_csv(spark: SparkSession, root: str, layout: Layout, subfolder: str = ""
         # Left to detect the line end, it would also rewrite the line breaks inside quoted text.
         options |= {"multiLine": True, "lineSep": "\n"}
     lines = (
-        (spark.readStream if streaming else spark.read)
+        (reader or spark.read)
         .schema(schema)
         .options(**options, recursiveFileLookup=True, pathGlobFilter="*.csv")
         .csv(f"{root}/{subfolder}")

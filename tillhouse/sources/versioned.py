@@ -33,12 +33,10 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the latest."""
-        versions = self.versions()
-        if version is None and versions:
-            version = versions[-1]
-        if version not in versions:
-            raise FileNotFoundError(f"{self.location} has the versions {versions}, which is not what was asked for")
-        return self.spark.read.parquet(self._folder(version))
+        matching = [complete for complete in self.versions() if version in (None, complete)]
+        if not matching:
+            raise FileNotFoundError(f"{self.location} has no complete version {'yet' if version is None else version}")
+        return self.spark.read.parquet(self._folder(matching[-1]))
 
     def with_previous(self, rows: DataFrame, version: int) -> DataFrame:
         """``rows`` together with those of the version before ``version``, if there was one."""

@@ -13,6 +13,9 @@ from tillhouse.sources.csv_format import Layout
 from tillhouse.sources.csv_reader import scan_csv
 from tillhouse.sources.inputs import Parsed, split_for_loading
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -22,19 +25,23 @@ class Inbox:
         file_format: raw ``csv`` files, or ``parquet`` files with the columns of the input table.
         poll_every: an interval such as ``"5 minutes"`` to keep running. By default a job takes what has
             arrived and stops, to be started again by a schedule.
+        max_files: work off a backlog in batches of this many files, oldest first, rather than in one.
     """
 
     spark: SparkSession
     folder: str
     file_format: Literal["csv", "parquet"] = "csv"
     poll_every: str | None = None
+    max_files: int | None = None
 
     def _stream(self, layout: Layout) -> DataFrame:
         storage.require(self.spark, self.folder, "inbox")
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        if self.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
         if self.file_format == "csv":
-            return scan_csv(self.spark, self.folder, layout, streaming=True)
-        schema = ddl(INPUT_TABLES[layout.table])
-        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
+            return scan_csv(self.spark, self.folder, layout, reader=reader)
+        return reader.schema(ddl(INPUT_TABLES[layout.table])).option("recursiveFileLookup", True).parquet(self.folder)
 
     def start(self, layout: Layout, checkpoint: str, handle: Callable[[Parsed, int], None]) -> StreamingQuery:
         """Call ``handle`` for each batch of files that the progress saved at ``checkpoint`` does not cover.

@@ -36,11 +36,10 @@ def broadcast_if_small(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> Dat
     return materialize(table, "lookup") if small is None else F.broadcast(small)
 
 
-def _join(
+def _left_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: str,
     equal: Callable[[Column, Column], Column],
     condition: Column | None = None,
 ) -> DataFrame:
@@ -48,12 +47,12 @@ def _join(
     terms = [equal(F.col(key), F.col(their_key)) for key, their_key in theirs.items()]
     if condition is not None:
         terms.append(condition)
-    return rows.join(table.withColumnsRenamed(theirs), reduce(operator.and_, terms), how).drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), reduce(operator.and_, terms), "left").drop(*theirs.values())
 
 
-def join_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys``, where null is a value like any other."""
-    return _join(rows, table, keys, how, F.equal_null)
+def join_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join on ``keys``, where null is a value like any other."""
+    return _left_join(rows, table, keys, F.equal_null)
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> dict[int, int]:
@@ -92,12 +91,12 @@ def lookup(
     """
     salts = _salts_of_hot_keys(rows if skew_like is None else skew_like, keys, rows_per_salt)
     if not salts:
-        return _join(rows, table, keys, "left", operator.eq, condition)
+        return _left_join(rows, table, keys, operator.eq, condition)
     by_hash = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
     parts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return _join(salted, copies, [*keys, "_salt"], "left", operator.eq, condition).drop("_salt")
+    return _left_join(salted, copies, [*keys, "_salt"], operator.eq, condition).drop("_salt")
 
 
 def with_group_values(

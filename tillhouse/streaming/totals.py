@@ -44,9 +44,8 @@ def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -
         earlier = entries.where(F.col("batch") < number)
     sales = SalesBatch(batch.set_aside(location), SALES_ARRIVAL_ORDER).unseen_sales(earlier)
     own = f"{ledger}/batch={number}"
-    sales.withColumn("sale_month", sale_month("sale_date")).select(*_LEDGER).write.option(
-        "partitionOverwriteMode", "static"
-    ).parquet(own, mode="overwrite", partitionBy="sale_month")
+    writer = sales.withColumn("sale_month", sale_month("sale_date")).select(*_LEDGER).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sale_month").parquet(own)
     return spark.read.schema(ddl(_LEDGER)).parquet(own)
 
 

@@ -113,6 +113,7 @@ def test_segments_recover_planted_shapes_from_noisy_sales(spark):
     shapes = {
         "steady": lambda at: 0.5,
         "seasonal": lambda at: 0.1 + 0.9 * math.sin(math.pi * at) ** 4,
+        "seasonal.dip": lambda at: 1 - 0.3 * at - 0.6 * math.sin(math.pi * at),
         "launching": lambda at: min(1, max(0, 4 * (at - 0.5))),
         "fading": lambda at: max(0, 1 - 1.5 * at),
         "growing": lambda at: 0.25 + 0.75 * at,
@@ -124,9 +125,11 @@ def test_segments_recover_planted_shapes_from_noisy_sales(spark):
     products = [f"{shape}.{copy}" for shape in shapes for copy in range(5)]
     sold = [(p, n) for p in products for n in range(days) for _ in range(8) if draw.random() < shapes[p[:-2]](n / days)]
     tickets = [ticket(number, p, 1, sale_date=str(MONDAY + timedelta(n + 3))) for number, (p, n) in enumerate(sold)]
+    tickets.append(ticket(0, "sparse.0", 1, sale_date="2042-01-01"))
     catalog = frame(spark, "catalog_rows", [line(p, p) for p in products])
     segments = demand_segments(frame(spark, "ticket_rows", tickets), catalog)
-    assert_same_rows(tuples(segments.selectExpr("ltrim('-', product)", "segment")), [(p, p[:-2]) for p in products])
+    expected = [(product, product.split(".")[0]) for product in products]
+    assert_same_rows(tuples(segments.selectExpr("ltrim('-', product)", "segment")), expected)
 
 
 def test_segments_cover_every_product_and_all_its_dated_sales(spark, data_dir):

@@ -7,7 +7,7 @@ same from one planning period to the next.
 ==========  =========================================================================
 unsold      no sale in the period
 sparse      too few tickets to tell a shape
-seasonal    peaks in the middle of the period, or swings from week to week with no trend
+seasonal    peaks or dips in mid-period, or swings from week to week with no trend
 launching   sold next to nothing at the start, and sells at the end
 fading      sold at the start, and sells next to nothing at the end
 growing     sells clearly more at the end than at the start
@@ -16,7 +16,7 @@ steady      none of these
 ==========  =========================================================================
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import first_products
@@ -30,29 +30,31 @@ MIN_TICKETS = 20
 _PHASES = ("start", "middle", "end")
 
 _STANDARD_ERRORS = 3
+_SLIGHT_RATIO = 1.2
 _CLEAR_RATIO = 1.5
 _DRASTIC_RATIO = 4
 _LARGE_SWING = 0.3
 
 
-def _week_start(day: str):
+def _week_start(day: str) -> Column:
     return F.trunc(day, "week").alias("week_start")
 
 
 def _weeks(tickets: DataFrame) -> DataFrame:
-    """Each week with sales: its ``phase`` of the period, and its ``exposure``, the share of trading days in it."""
+    """Each week with sales: its ``phase`` of the period, and its ``exposure``, the share of trading days in it.
+
+    Phases are cut by trading days, so a stray date years away does not stretch the period.
+    """
     days = materialize(sale_days(with_amount(tickets)).where("sale_day IS NOT NULL"), "days")
-    period = days.agg(F.expr("struct(min(sale_day) AS first, max(sale_day) AS last, count(*) AS days)")).scalar()
-    weeks = (
-        days.withColumn("period", period)
-        .groupBy(_week_start("sale_day"))
-        .agg(
-            F.expr("count(*) / max(period.days) AS exposure"),
-            F.expr("avg((datediff(sale_day, period.first) + 0.5) / (datediff(period.last, period.first) + 1)) AS at"),
-        )
+    day_count = days.agg(F.count("*")).scalar()
+    quartiles = days.agg(F.expr("percentile(unix_date(sale_day), array(0.25, 0.75))")).scalar()
+    weeks = days.groupBy(_week_start("sale_day")).agg(
+        F.count("*").alias("days"), F.avg(F.unix_date("sale_day")).alias("midweek")
+    )
+    phase = "CASE WHEN midweek < quartiles[0] THEN 'start' WHEN midweek > quartiles[1] THEN 'end' ELSE 'middle' END"
+    return weeks.withColumns({"quartiles": quartiles, "exposure": F.col("days") / day_count}).selectExpr(
+        "week_start", "exposure", f"{phase} AS phase"
     )
-    phase = "CASE WHEN at < 0.25 THEN 'start' WHEN at > 0.75 THEN 'end' ELSE 'middle' END AS phase"
-    return weeks.selectExpr("week_start", "exposure", phase)
 
 
 def _exceeds(phase: str, other: str, ratio: float) -> str:
@@ -66,12 +68,21 @@ def _exceeds(phase: str, other: str, ratio: float) -> str:
     )
 
 
+def _turns(ratio: float) -> str:
+    """The condition that the middle of the period is a peak or a dip by ``ratio`` against both its ends."""
+    peak = " AND ".join(_exceeds("middle", end, ratio) for end in ("start", "end"))
+    dip = " AND ".join(_exceeds(end, "middle", ratio) for end in ("start", "end"))
+    return f"(({peak}) OR ({dip}))"
+
+
+# A launch may cool off a little and still be a launch, whereas a mere trend must hardly turn.
 _SEGMENT = f"""
     CASE WHEN tickets = 0 THEN 'unsold'
          WHEN tickets < {MIN_TICKETS} THEN 'sparse'
-         WHEN {_exceeds("middle", "start", _CLEAR_RATIO)} AND {_exceeds("middle", "end", _CLEAR_RATIO)} THEN 'seasonal'
+         WHEN {_turns(_CLEAR_RATIO)} THEN 'seasonal'
          WHEN {_exceeds("end", "start", _DRASTIC_RATIO)} THEN 'launching'
          WHEN {_exceeds("start", "end", _DRASTIC_RATIO)} THEN 'fading'
+         WHEN {_turns(_SLIGHT_RATIO)} THEN 'seasonal'
          WHEN {_exceeds("end", "start", _CLEAR_RATIO)} THEN 'growing'
          WHEN {_exceeds("start", "end", _CLEAR_RATIO)} THEN 'declining'
          WHEN swing >= {_LARGE_SWING} AND excess > {_STANDARD_ERRORS} * sqrt(2 * period.weeks) THEN 'seasonal'

@@ -4,13 +4,14 @@ The layout is ``processed/<products or sales>/<stage>/file=<source file>/``.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import explode_channels
 from tillhouse.functions.keys import hash_key
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import folder_name
 from tillhouse.operators.dedup import drop_redelivered
 from tillhouse.schemas import INPUT_TABLES
@@ -84,16 +85,16 @@ def read_processed(spark: SparkSession, lake_dir: str, stage: str) -> DataFrame:
 
 def processed_row_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ``row_count`` of each ``source_file`` and ``stage``, read from the published files."""
-    written = run_together(spark, {stage: partial(read_processed, spark, lake_dir, stage) for stage in _COLUMNS})
-    counts = {
-        stage: rows.groupBy(*(name for name in ("file", "source_file") if name in rows.columns)).count()
-        for stage, rows in written.items()
-    }
-    catalog_files = counts["products/additional_properties"].select("file", "source_file")
-    for stage in ("products/channel", "products/product_channel"):
-        counts[stage] = catalog_files.join(counts[stage], "file", "left")
-    listed = (
-        rows.selectExpr("source_file", f"'{stage.split('/')[1]}' AS stage", "coalesce(count, 0) AS count")
-        for stage, rows in counts.items()
+
+    def count(stage: str, *keys: str) -> DataFrame:
+        return read_processed(spark, lake_dir, stage).groupBy(*keys).agg(F.count("*").alias(stage.split("/")[1]))
+
+    catalog = (
+        count("products/additional_properties", "file", "source_file")
+        .join(count("products/channel", "file"), "file", "left")
+        .join(count("products/product_channel", "file"), "file", "left")
+        .drop("file")
+        .unpivot("source_file", None, "stage", "row_count")
     )
-    return reduce(DataFrame.union, listed).groupBy("source_file", "stage").agg(F.sum("count").alias("row_count"))
+    sales = count("sales/additional_properties", "source_file").unpivot("source_file", None, "stage", "row_count")
+    return catalog.union(sales).groupBy("source_file", "stage").agg(or_zero(F.sum("row_count")).alias("row_count"))

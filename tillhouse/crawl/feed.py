@@ -29,8 +29,10 @@ ITEM = f"""struct<
     isExcluded boolean, isGiftCard boolean, isJersey boolean, isLaunch boolean, isMemberExclusive boolean,
     isNBA boolean, isNFL boolean, isSustainable boolean>"""
 
-# Enough of an item to count and identify colourways. The parser skips over everything else.
-ITEM_IDS = "struct<cloudProductId string, productType string, colorways array<struct<cloudProductId string>>>"
+# Enough of an item to identify its colourways, and to list it. The parser skips over everything else.
+_IDS = "cloudProductId string, productType string, colorways array<struct<cloudProductId string>>"
+ITEM_IDS = f"struct<{_IDS}>"
+ITEM_SUMMARY = f"struct<{_IDS}, title string, price {_PRICE}, salesChannel array<string>>"
 
 
 def decode_pages(feed_pages: DataFrame, item: str = ITEM) -> DataFrame:

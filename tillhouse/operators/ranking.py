@@ -76,6 +76,7 @@ def running_totals(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, the ``running_total`` of ``value`` and the ``group_total``."""
     slices = _sorted_slices(rows, [*groups, *order])
+    # This window sees one row per slice, so it stays small even without groups.
     group = Window.partitionBy(*groups)
     through_slice = group.orderBy("_slice")
     offsets = (

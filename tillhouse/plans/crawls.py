@@ -15,7 +15,7 @@ def _pages_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item on any feed page. Unreadable pages are quarantined."""
-    decoded = materialize(feed.decode_pages(read_table(spark, data_dir, "feed_pages")), "pages")
+    decoded = materialize(feed.decode_pages(read_table(spark, data_dir, "feed_pages"), feed.ITEM_SUMMARY), "pages")
     add_to_quarantine(feed.unreadable_pages(decoded), scratch_folder(spark, "lake"), "feed_pages")
     return feed.list_items(decoded)
 

@@ -1,16 +1,24 @@
 """Estimates from mergeable sketches: tasks exchange summaries of fixed size instead of rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.identity import colors_with_products
 from tillhouse.sales.tickets import first_sales, lookup_colors, on_real_days, with_amount, with_color
+from tillhouse.schemas import MONEY
 from tillhouse.storage import new_run_id
 
-# 2^14 registers: a standard error of 0.8% in at most 16 kB.
+_MERGE_TASKS = 512
+
+# 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
 _HLL_PRECISION = 14
-# A quantile's rank is off by at most 1/5,000 of its group.
-_QUANTILE_ACCURACY = 5_000
+
+# A KLL sketch of this size misses a rank by under 0.08% of its group in 99 cases of 100.
+_KLL_SIZE = 4096
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # Tracking this many colours leaves each count off by at most 0.022% of the month's rows.
 _COLORS_TRACKED = 10_000
 # Halfway between the share that must be reported, 0.1%, and the share that must not, 0.05%.
@@ -19,14 +27,25 @@ _FREQUENT_SHARE = 0.00075
 _MOST_FREQUENT_COLORS = 2_000
 
 
+def _sketches(rows: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """The ``row_count`` and ``sketch`` of each key.
+
+    Each input task makes a sketch per key. They are merged in two steps, as one task would otherwise have to
+    work through all those of a key alone.
+    """
+    part = (F.spark_partition_id() % _MERGE_TASKS).alias("part")
+    parts = rows.groupBy(*keys, part).agg(F.count("*").alias("row_count"), build.alias("sketch"))
+    return parts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), merge.alias("sketch"))
+
+
 def store_color_sketches(tickets: DataFrame, location: str) -> None:
     """Add a HyperLogLog sketch of each day's sold colours to the table at ``location``.
 
     Sketches merge like sets, so late rows and replayed files can simply be added again.
     """
-    sold = with_color(with_amount(tickets))
-    sketches = on_real_days(sold).groupBy("sale_day").agg(F.hll_sketch_agg("color", _HLL_PRECISION).alias("sketch"))
-    sketches.write.parquet(f"{location}/run_id={new_run_id()}")
+    sold = with_color(on_real_days(with_amount(tickets))).select("sale_day", "color")
+    daily = _sketches(sold, ["sale_day"], F.hll_sketch_agg("color", _HLL_PRECISION), F.hll_union_agg("sketch"))
+    daily.drop("row_count").write.parquet(f"{location}/run_id={new_run_id()}")
 
 
 def estimate_colors_sold(spark: SparkSession, location: str) -> DataFrame:
@@ -39,24 +58,33 @@ def estimate_colors_sold(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ticket_quantiles(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of sale amounts per category and currency."""
+    """The median, 90th and 99th percentile of sale amounts per category and currency, each an actual amount."""
     sales = lookup_colors(first_sales(tickets), colors_with_products(catalog, ["category"]), tickets)
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        sales.groupBy("category", "currency")
-        .agg(F.count("*").alias("tickets"), quantiles.alias("amounts"))
-        .selectExpr("category", "currency", "tickets", "amounts[0] AS p50", "amounts[1] AS p90", "amounts[2] AS p99")
+    keys = ("category", "currency")
+    amounts = _sketches(
+        sales.selectExpr(*keys, "bigint(amount * 100) AS cents"),
+        keys,
+        F.kll_sketch_agg_bigint("cents", _KLL_SIZE),
+        F.kll_merge_agg_bigint("sketch", _KLL_SIZE),
     )
+    quantiles = (
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, {share}D) * 0.01 AS {MONEY}) AS {name}"
+        for name, share in _QUANTILES.items()
+    )
+    return amounts.selectExpr(*keys, "row_count AS tickets", *quantiles)
 
 
 def frequent_colors(tickets: DataFrame) -> DataFrame:
     """Per month, every colour on 0.1% or more of the raw sales lines and none below 0.05%, with its count."""
-    frequent = F.expr(f"approx_top_k(color, {_MOST_FREQUENT_COLORS}, {_COLORS_TRACKED})")
+    months = _sketches(
+        with_color(on_real_days(tickets)).select(F.trunc("sale_day", "month").alias("month_start"), "color"),
+        ["month_start"],
+        F.expr(f"approx_top_k_accumulate(color, {_COLORS_TRACKED})"),
+        F.expr(f"approx_top_k_combine(sketch, {_COLORS_TRACKED})"),
+    )
+    frequent = f"inline(approx_top_k_estimate(sketch, {_MOST_FREQUENT_COLORS})) AS (color, rows_estimate)"
     return (
-        with_color(on_real_days(tickets))
-        .groupBy(F.trunc("sale_day", "month").alias("month_start"))
-        .agg(F.count("*").alias("month_rows"), frequent.alias("frequent"))
-        .select("month_start", "month_rows", F.inline("frequent").alias("color", "rows_estimate"))
+        months.selectExpr("month_start", "row_count AS month_rows", frequent)
         .where(F.col("rows_estimate") >= F.col("month_rows") * _FREQUENT_SHARE)
         .select("month_start", "color", "month_rows", "rows_estimate")
     )

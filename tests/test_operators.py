@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedup import keep_first, new_rows
+from tillhouse.operators.dedup import drop_redelivered, keep_first, new_rows
 from tillhouse.operators.joins import broadcast_if_small, lookup, with_group_values
 from tillhouse.operators.ranking import bottom_k, number_rows, rank_rows, running_totals, top_k, top_k_per_group
 
@@ -38,6 +38,15 @@ def test_keep_first_follows_the_order_and_keeps_nulls_of_the_first_row(spark):
     assert_same_rows(tuples(keep_first(rows, ["key"])), [("k", "a", 9, None), (None, "z", 0, "x")])
 
 
+@pytest.mark.parametrize("most_files", [0, 10])
+def test_drop_redelivered_keeps_each_line_once(spark, most_files):
+    lines = [(file, number, "text") for file in "abcd" for number in (*range(-1, 130), 2**40)]
+    lines.append(("d", 5, "other text under the same index"))
+    delivered = lines + [("a", 63, "text"), ("a", 63, "text"), ("b", -1, "text")]
+    rows = spark.createDataFrame(delivered, "source_file string, row_num long, value string")
+    assert_same_rows(tuples(drop_redelivered(rows, most_files)), lines)
+
+
 def test_new_rows_compares_the_whole_key(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "x int, y string")
     assert_same_rows(tuples(new_rows(rows, rows.where("x = 1 AND y = 'a'"), ["x", "y"])), [(1, "b"), (2, "a")])

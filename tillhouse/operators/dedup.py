@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
+from tillhouse.operators.joins import MOST_BROADCAST_ROWS, in_memory
 from tillhouse.schemas import FILE_ORDER
 
 
@@ -19,9 +20,29 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def drop_redelivered(rows: DataFrame) -> DataFrame:
-    """Each line of each source file once, however often the file was delivered."""
-    return rows.distinct()
+def count_lines(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows_delivered`` and ``distinct_rows`` per source file and further keys.
+
+    Distinct line numbers are counted exactly in bitmaps of 64, so about one row in 64 is shuffled.
+    """
+    blocks = rows.groupBy("source_file", *keys, F.shiftright("row_num", 6)).agg(
+        F.count("*").alias("rows"), F.expr("bit_count(bit_or(shiftleft(1L, int(row_num & 63)))) AS lines")
+    )
+    return blocks.groupBy("source_file", *keys).agg(
+        F.sum("rows").alias("rows_delivered"), F.sum("lines").alias("distinct_rows")
+    )
+
+
+def drop_redelivered(rows: DataFrame, most_files: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Each line of each source file once, however often the file was delivered.
+
+    Usually few files come twice, and only their rows are shuffled. If they are more than ``most_files``, all are.
+    """
+    files = in_memory(count_lines(rows).where("rows_delivered > distinct_rows").select("source_file"), most_files)
+    if files is None:
+        return rows.distinct()
+    once, again = (rows.join(F.broadcast(files), "source_file", how) for how in ("left_anti", "left_semi"))
+    return once.union(again.distinct()).selectExpr(*rows.columns)
 
 
 def first_positions(rows: DataFrame, columns: Sequence[str], order: Sequence[str] = FILE_ORDER) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.catalog.identity import first_colors
 from tillhouse.functions.dates import date_range
 from tillhouse.functions.keys import ID_LENGTH, product_of, ticket_id
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.dedup import count_lines, keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sales.tickets import (
@@ -128,22 +128,12 @@ def ticket_price_audit(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
 def delivery_audit(tickets: DataFrame, grace_days: int = 1) -> DataFrame:
     """For every day from the first to the last: rows delivered, repeated, and landed after ``grace_days``."""
     dated = on_real_days(tickets)
-    by_file = (
-        dated.groupBy("row_num", "source_file", "sale_day", "landed_at")
-        .count()
-        .groupBy("sale_day", "source_file")
-        .agg(
-            F.sum("count").alias("rows_delivered"),
-            F.count("*").alias("distinct_rows"),
-            F.count_if(F.datediff("landed_at", "sale_day") > grace_days).alias("late_rows"),
-            F.max("landed_at").alias("landed_at"),
-        )
-    )
-    by_day = by_file.groupBy("sale_day").agg(
+    late = F.datediff("landed_at", "sale_day") > grace_days
+    by_day = count_lines(dated, "sale_day", "landed_at").groupBy("sale_day").agg(
         F.sum("rows_delivered").alias("rows_delivered"),
         F.expr("sum(rows_delivered - distinct_rows)").alias("repeated_rows"),
-        F.count("*").alias("files"),
-        F.sum("late_rows").alias("late_rows"),
+        F.count_distinct("source_file").alias("files"),
+        F.sum(F.when(late, F.col("distinct_rows"))).alias("late_rows"),
         F.max("landed_at").alias("last_landed_at"),
     )
     ticket_counts = dated.groupBy("sale_day").agg(F.count_distinct("ticket_id").alias("tickets"))

@@ -12,10 +12,10 @@ from tillhouse import storage
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.tables import read_catalog, read_tickets
 from tillhouse.warehouse import facts
-from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch
+from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch, SalesBatch
 from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import append_sales, load_batches, load_landed_files, load_warehouse
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.store import ConcurrentLoadError, Warehouse
 from tillhouse.warehouse.tables import TABLES
 from tillhouse.warehouse.validation import InvalidInputError, validate
 
@@ -119,6 +119,19 @@ def test_files_left_by_a_killed_load_are_never_read(load, warehouse):
     assert warehouse.row_counts()["sales_fact"] == 2
 
 
+def test_a_load_that_is_overtaken_by_another_adds_nothing(spark, warehouse):
+    def plan_then_be_overtaken():
+        rows = batch.new_rows("sales_fact", warehouse)
+        load_batches(warehouse, batch)
+        return rows
+
+    batch = SalesBatch(frame(spark, "ticket_rows", [ticket(1, "c", 10)]))
+    warehouse.create()
+    with pytest.raises(ConcurrentLoadError):
+        warehouse.append("slow", {"sales_fact": plan_then_be_overtaken})
+    assert warehouse.row_counts()["sales_fact"] == 1
+
+
 def test_unreachable_input_or_warehouse_fails_before_anything_is_written(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="sales input"):
         load_warehouse(warehouse, str(tmp_path), f"{tmp_path}/nowhere")

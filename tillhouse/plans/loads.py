@@ -53,6 +53,7 @@ def validate_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_table(spark: SparkSession, batch: load.Batch, table: str) -> DataFrame:
+    """Run the ordinary load for one table: absent keys are inserted, so a repeat adds none, and rejects set aside."""
     warehouse = scratch_warehouse(spark)
     load.load_batches(warehouse, batch, only=[table])
     return keys_as_text(warehouse.read(table))
@@ -163,6 +164,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_audit(loaded_warehouse(spark, data_dir))
 
 
+def stored_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse and join each sale to all its dimensions, for readers who want values and not keys."""
+    return keys_as_text(views.sales_detail(loaded_warehouse(spark, data_dir)))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and count what each table turned away, and why."""
     return views.quarantine_summary(loaded_warehouse(spark, data_dir))

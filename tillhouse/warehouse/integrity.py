@@ -16,6 +16,7 @@ _VALUE = ["hash_part", "text_part"]
 
 
 def _values(rows: DataFrame, table: Table, columns: Sequence[str], subject: str, parent: str) -> DataFrame:
+    """The key in ``columns`` of every row, marked with the check it is for and the table it should be a key of."""
     by_type = {table.columns[column]: column for column in columns}
     return rows.selectExpr(
         f"'{subject}' AS subject",

@@ -19,6 +19,10 @@ from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE, TABLES
 _STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILES}
 
 
+class ConcurrentLoadError(OSError):
+    """Another load changed a table while this one was working out what the table lacks."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse at ``location``. It takes one writer at a time, and any number of readers.
@@ -86,8 +90,11 @@ class Warehouse:
         if self.database and self.spark.catalog.tableExists(f"{self.database}.sales_fact"):
             self._run_for_tables("REFRESH TABLE")
 
+    def _loads(self, name: str) -> set[str]:
+        return {child for child in storage.child_names(self.spark, self._path(name)) if child.startswith("load_id=")}
+
     def has_rows(self, name: str) -> bool:
-        return any(child.startswith("load_id=") for child in storage.child_names(self.spark, self._path(name)))
+        return bool(self._loads(name))
 
     def stored(self, name: str) -> DataFrame:
         """A table as it is now, with its bookkeeping columns and the ``load_id`` that inserted each row."""
@@ -110,8 +117,13 @@ class Warehouse:
         All are planned and written side by side, into a folder that readers ignore. Only when every write has
         succeeded are they renamed into place, parents first. So unfinished output is never read as rows, and a
         fact is never visible before its dimensions.
+
+        Raises:
+            ConcurrentLoadError: if another load finished in the meantime, in which case nothing is added. This
+                catches runs that overlap by accident; it is not a lock.
         """
         names = [name for name in _STORED if name in additions]
+        loads_seen = [self._loads(name) for name in names]
         with storage.pending_folder(self.spark, self.location) as pending:
 
             def write(name: str) -> int:
@@ -121,6 +133,8 @@ class Warehouse:
 
             # The fact takes longest, so it starts first.
             counts = run_together(self.spark, {name: partial(write, name) for name in reversed(names)})
+            if [self._loads(name) for name in names] != loads_seen:
+                raise ConcurrentLoadError(f"another load has changed {self.location}; run this one again")
             for name in filter(counts.get, names):
                 storage.rename(self.spark, f"{pending}/{name}", f"{self._path(name)}/load_id={load_id}")
         self._refresh()

@@ -1,6 +1,8 @@
 """Checks of input values against the warehouse's declared lengths, required columns and formats."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,9 +60,9 @@ def malformed_date() -> Check:
 
 def failures(rows: DataFrame, reports: Sequence[tuple[Column, Column]]) -> DataFrame:
     """One row for each pair of condition and struct whose condition a row meets, with the struct's fields."""
-    conditions = [condition for condition, _ in reports]
+    fails_any = reduce(operator.or_, (condition for condition, _ in reports))
     found = F.array_compact(F.array(*(F.when(condition, report) for condition, report in reports)))
-    return rows.where(F.greatest(F.lit(False), *conditions)).select("*", F.inline(found))
+    return rows.where(fails_any).select("*", F.inline(found))
 
 
 def _findings(rows: DataFrame, source_table: str, checks: Sequence[Check]) -> DataFrame:

@@ -5,10 +5,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.history import latest_snapshot
 from tillhouse.catalog.identity import first_colors
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.warehouse.store import Warehouse
 
 
+def _decode(rows: DataFrame, warehouse: Warehouse, key: str, *values: str) -> DataFrame:
+    """Replace the hash column ``key`` with ``values`` from the small dimension of its name."""
+    dimension = warehouse.read(f"{key}_dim").selectExpr("id AS _key", *values)
+    return rows.withColumnRenamed(key, "_key").join(broadcast_if_small(dimension), "_key", "left").drop("_key")
+
+
+def sales_detail(warehouse: Warehouse) -> DataFrame:
+    """Every stored sale with its keys turned back into values. A key that no dimension has gives nulls."""
+    products = warehouse.read("product_dim").selectExpr("id AS product", "title", "category", "label")
+    products = _decode(products, warehouse, "category", "name AS category", "product_type")
+    products = _decode(products, warehouse, "product_type", "name AS product_type")
+    products = _decode(products, warehouse, "label", "name AS label")
+    colors = warehouse.read("color_dim").selectExpr("id AS color", "description AS color_description", "product")
+
+    sales = warehouse.read("sales_fact").withColumnRenamed("product", "color")
+    dated = _decode(sales, warehouse, "date", "year", "month", "day")
+    return lookup(
+        _decode(dated, warehouse, "currency", "acronym AS currency"),
+        lookup(colors, products, ["product"], spread_by=["color"]),
+        ["color"],
+        spread_by=["id"],
+        skew_like=sales,
+    )
+
+
 def color_overview(warehouse: Warehouse) -> DataFrame:
     """Each stored colour with its price and stock, and its product's title, rating and number of channels."""
     colors = warehouse.read("color_dim").selectExpr("id AS color", "product", "current_price", "in_stock")

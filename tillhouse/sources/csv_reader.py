@@ -23,8 +23,11 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 def relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
     """A file's URI, as Spark reports it, as a plain ``file_path`` below ``root``."""
-    path = percent_decode(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""))
-    return F.substr(path, F.lit(len(storage.absolute_path(spark, root).rstrip("/")) + 2)).alias("file_path")
+    # A URI without a host is written with one slash or with three.
+    prefix = storage.as_uri(spark, root).replace(":///", ":/").rstrip("/") + "/"
+    below_root = F.substr(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit(len(prefix) + 1))
+    escaped = F.contains(uri, F.lit("%"))
+    return F.when(escaped, percent_decode(below_root)).otherwise(below_root).alias("file_path")
 
 
 def _without_carriage_returns(lines: DataFrame, last_column: str) -> DataFrame:

@@ -37,10 +37,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme and host."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full and percent-encoded, as Spark reports the paths of the files it reads."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

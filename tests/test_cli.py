@@ -1,10 +1,13 @@
 """The command line, from a crawl to the reports."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import tuples
 from tests.rows import csv_body, line, ticket, write_files
 from tillhouse.cli import main
+from tillhouse.plans.registry import named_queries
 from tillhouse.sales.export import read_daily_sales
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.warehouse.store import Warehouse
@@ -34,6 +37,11 @@ def test_a_named_query_can_be_saved(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
 
 
+def test_the_guide_describes_every_named_query_as_its_help_does():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in named_queries().items() if f"| `{name}` | {query.__doc__} |" not in guide] == []
+
+
 @pytest.fixture
 def csv_input(tmp_path) -> tuple[str, str]:
     """A catalog folder and a sales folder that are sound but for one unparsable amount."""

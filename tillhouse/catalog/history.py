@@ -22,6 +22,7 @@ def latest_snapshot_time(catalog: DataFrame) -> Column:
 
 
 def latest_snapshot(catalog: DataFrame) -> DataFrame:
+    """The lines of the newest snapshot."""
     return catalog.where(F.col("snapshot_at") == latest_snapshot_time(catalog))
 
 

@@ -187,6 +187,7 @@ def _add_shared_options(parser: argparse.ArgumentParser, paths: Sequence[str]) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each function above, named after it and described by its docstring."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

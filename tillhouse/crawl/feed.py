@@ -52,6 +52,7 @@ def decode_pages(feed_pages: DataFrame, item: str = ITEM) -> DataFrame:
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The pages to quarantine, each with its body and the reason."""
     reason = "if(body IS NULL, 'no body', 'not valid JSON') AS reason"
     return pages.where("NOT readable").selectExpr(*PAGE_KEY, "fetched_at", "body", reason)
 
@@ -79,6 +80,7 @@ def with_status(pages: DataFrame, search_terms: DataFrame, max_pages: int = MAX_
 
 
 def used_pages(pages: DataFrame) -> DataFrame:
+    """The pages that :func:`with_status` found to belong to their crawl."""
     return pages.where("status = 'used'")
 
 
@@ -104,10 +106,12 @@ def list_items(pages: DataFrame) -> DataFrame:
 
 
 def has_type(product_type: str) -> Column:
+    """Whether the exploded ``item`` is of exactly this type."""
     return F.col("item.productType") == product_type
 
 
 def colorway_uid() -> Column:
+    """The uid of the exploded ``item`` and ``colorway``; null if either lacks its id."""
     return variant_uid("item.cloudProductId", "colorway.cloudProductId")
 
 

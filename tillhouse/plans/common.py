@@ -14,6 +14,7 @@ def tickets_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def scratch_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
+    """A new warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), database)
 
 
@@ -24,6 +25,7 @@ def load_input_tables(warehouse: Warehouse, data_dir: str, lake_dir: str | None
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that holds the data folder's catalog and sales."""
     warehouse = scratch_warehouse(spark)
     load_input_tables(warehouse, data_dir)
     return warehouse

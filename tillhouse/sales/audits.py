@@ -9,7 +9,7 @@ from tillhouse.catalog.identity import first_colors
 from tillhouse.functions.dates import date_range
 from tillhouse.functions.keys import ID_LENGTH, product_of, ticket_id
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.dedup import count_lines, keep_first
+from tillhouse.operators.dedup import count_lines, drop_redelivered, keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sales.tickets import (
@@ -27,11 +27,12 @@ from tillhouse.schemas import FILE_ORDER, MONEY_TOTAL
 from tillhouse.storage import materialize
 
 
-def _mark_repeated(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Add ``repeated``: whether another row has the same key."""
-    # Stored, so that the planner sees how few they are.
-    counts = materialize(rows.groupBy(*keys).count().where("count > 1"), "repeated")
-    return lookup(rows, counts, keys, spread_by=spread_by).withColumn("repeated", F.isnotnull("count")).drop("count")
+def _mark_repeated(rows: DataFrame, keys: Sequence[str], among: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``repeated``: whether the row's key occurs more than once in ``among``."""
+    # Stored, so that the planner sees how few such keys there are.
+    counts = materialize(among.groupBy(*keys).count().where("count > 1"), "repeated")
+    marked = lookup(rows, counts, keys, spread_by=spread_by, skew_like=among)
+    return marked.withColumn("repeated", F.isnotnull("count")).drop("count")
 
 
 def ticket_collisions(tickets: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def ticket_collisions(tickets: DataFrame) -> DataFrame:
 
     Few numbers occur twice at all, so a count over the keys alone picks the rows worth sorting.
     """
-    contested = _mark_repeated(with_amount(tickets), SALE_KEY, FILE_ORDER).where("repeated")
+    priced = with_amount(tickets).select(*SALE_KEY, "uid", "amount", *FILE_ORDER)
+    contested = _mark_repeated(drop_redelivered(priced), SALE_KEY, among=priced, spread_by=FILE_ORDER).where("repeated")
     return (
         keep_first(contested, [*SALE_KEY, "uid"])
         .groupBy(*SALE_KEY)
@@ -63,7 +65,7 @@ def renumber_tickets(tickets: DataFrame) -> DataFrame:
     """Give each distinct day, ticket and uid a ``new_ticket_id`` that no other sale of the day has."""
     distinct = on_real_days(tickets).select("sale_day", "ticket_id", "uid").distinct()
     numbered = number_rows(distinct, ["sale_day"], ["ticket_id", "uid"], "number")
-    return _mark_repeated(numbered, ["ticket_id", "sale_day"], ["number"]).select(
+    return _mark_repeated(numbered, ["ticket_id", "sale_day"], among=numbered, spread_by=["number"]).select(
         F.col("sale_day").cast("string").alias("sale_date"),
         "ticket_id",
         "uid",

@@ -25,10 +25,12 @@ MEASURES = ("tickets", "units", "total_sales")
 
 
 def with_color(tickets: DataFrame) -> DataFrame:
+    """Add the ``color`` at the end of the uid, which alone decides whom a sale is credited to."""
     return tickets.withColumn("color", color_of("uid"))
 
 
 def with_amount(tickets: DataFrame) -> DataFrame:
+    """The rows that can be sales. A row without an amount does not use up its ticket number."""
     return tickets.where("amount IS NOT NULL")
 
 
@@ -68,6 +70,7 @@ def measures() -> list[Column]:
 
 
 def sum_sales(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The :func:`measures` per key."""
     return sales.groupBy(*keys).agg(*measures())
 
 

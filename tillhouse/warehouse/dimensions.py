@@ -59,6 +59,7 @@ class CatalogBatch:
         return named.where(F.length(name) <= length)
 
     def currency_dim(self) -> DataFrame:
+        """Catalog currencies only; one that occurs just in sales gets no row."""
         return self._named_values(self.rows.select("currency"), "acronym", ACRONYM_LENGTH)
 
     def product_type_dim(self) -> DataFrame:
@@ -82,6 +83,7 @@ class CatalogBatch:
         return staged.selectExpr("category_id AS id", "name", "product_type_id AS product_type")
 
     def product_dim(self) -> DataFrame:
+        """All values come from a product's first line; later lines do not even fill its nulls."""
         return stage_catalog(first_products(self.rows, self.order), ["label_id", "category_id"]).select(
             F.col("product").alias("id"),
             self._text("title"),

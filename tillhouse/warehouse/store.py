@@ -94,6 +94,7 @@ class Warehouse:
         return {child for child in storage.child_names(self.spark, self._path(name)) if child.startswith("load_id=")}
 
     def has_rows(self, name: str) -> bool:
+        """Whether a table has rows, from its listing alone: a load that inserts nothing leaves no folder."""
         return bool(self._loads(name))
 
     def stored(self, name: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.jaccard import near_duplicates
 from tillhouse.llm.mixing import plan_mix
 from tillhouse.llm.packing import pack
 from tillhouse.llm.passages import remove_repeated_passages
+from tillhouse.llm.pii.kinds import CERTAIN_KINDS
+from tillhouse.llm.pii.model import train_span_classifier
+from tillhouse.llm.pii.spans import personal_spans
 from tillhouse.llm.search import top_inner_products
 from tillhouse.llm.tables import read_corpus
 from tillhouse.llm.tokens import token_pieces
+from tillhouse.llm.toxicity import ToxicityModel, train_toxicity
+from tillhouse.llm.webpages.extract import train_extractor
 
 MIX = {"weights": (3, 1, 2), "total_share": 1.5, "most_epochs": 2}
 SEQUENCE_TOKENS = 1024
@@ -25,11 +30,34 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents of a data folder."""
+    return train_toxicity(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+
+
+def _spans_as_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, its group of near copies, and its number of direct links."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"), threshold=0.75, shingle_words=5)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that their form alone proves."""
+    docs = read_corpus(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_spans("text", train_span_classifier(docs)).alias("found"))
+    certain = {kind: F.expr(f"filter(found, span -> span.kind = '{kind}')") for kind in CERTAIN_KINDS}
+    added = F.sort_array(F.filter("found", lambda span: ~span["kind"].isin(CERTAIN_KINDS)))
+    return found.select(
+        "doc_id",
+        *(F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in certain.items()),
+        F.sha2(_spans_as_text(F.concat(*certain.values())), 256).alias("base_sha256"),
+        _spans_as_text(F.concat(*certain.values(), added)).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
     return remove_repeated_passages(read_corpus(spark, data_dir, "documents"), min_bytes=50).selectExpr(
@@ -47,6 +75,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length in code points."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", train_extractor(pages).main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside the size and target of its source."""
     plan = plan_mix(read_corpus(spark, data_dir, "documents"), **MIX)
@@ -57,3 +92,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products among all embeddings for every hundredth one."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
     return top_inner_products(embeddings.where("vec_id % 100 = 0"), embeddings, k=10, scale=1024)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, how likely that is, and its expected severity from 0, clean, to 2, severe."""
+    assessment = toxicity_model(spark, data_dir).assess("text").alias("assessment")
+    assessed = read_corpus(spark, data_dir, "documents").select("doc_id", assessment)
+    return assessed.select("doc_id", "assessment.toxic", "assessment.p_toxic", "assessment.severity")

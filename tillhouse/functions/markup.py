@@ -1,9 +1,10 @@
 """The two pieces of text that the catalog takes from a product's HTML page.
 
 Where an unclosed element ends depends on the elements open around it, which no built-in function can
-follow. This is the one place where the library runs Python on executors.
+follow. This is the one place where the warehouse jobs run Python on executors.
 """
 
+import re
 import sys
 from collections.abc import Sequence
 from contextlib import suppress
@@ -20,6 +21,8 @@ RATING_CLASSES = ("d-sm-ib", "pl4-sm")
 
 # HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Eight digits already exceed every code point, and Python refuses to read a number of thousands.
+_LONG_NUMERIC_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Send this module's code along with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +43,13 @@ class _PageReader(HTMLParser):
         self.depths: dict[str, int] = {}
         self.texts: dict[str, list[str]] = {}
 
+    def parse_html_declaration(self, i):
+        """Read a marked section that the parser rejects, such as ``<![ endif]-->``, as a comment up to ``>``."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in ("div", "p"):
             classes = (dict(attrs).get("class") or "").split()
@@ -79,7 +89,7 @@ def read_page(
     """A page's description and the first word of its rating, each ``None`` if the page has none."""
     reader = _PageReader(description_class, rating_classes)
     with suppress(_Settled):
-        reader.feed(html)
+        reader.feed(_LONG_NUMERIC_ENTITY.sub(r"&#\1", html))
         reader.close()
     texts = {part: "".join(pieces) for part, pieces in reader.texts.items()}
     return texts.get("description"), next(iter(texts.get("rating", "").split()), None)

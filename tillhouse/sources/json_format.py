@@ -1,6 +1,6 @@
 """Decoding whole JSON documents, and telling a document that lacks a field from one that is broken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {
@@ -10,21 +10,29 @@ _STANDARD_JSON = {
 }
 
 
+def _enveloped(column: str, opening: str = "", closing: str = "") -> Column:
+    return F.concat(F.lit('{"value":' + opening), column, F.lit(closing + ',"_closed":true}'))
+
+
+def _closes(envelope: Column) -> Column:
+    """Whether the parser, skipping over the document, gets to the envelope's last field."""
+    return F.from_json(envelope, "_closed boolean", _STANDARD_JSON)["_closed"].isNotNull()
+
+
 def decode_json(documents: DataFrame, column: str, schema: str) -> DataFrame:
     """Add ``readable``, whether ``column`` is valid JSON, and its ``value`` of type ``schema`` if it is.
 
-    Spark's parser stops after the first value and treats a syntax error like a type mismatch. So each
-    document is put in an envelope whose closing field is reached only if the document ends where it
-    should, and the few that do not match the schema are parsed again for their syntax alone.
+    Spark's parser stops after the first value and treats a syntax error like a type mismatch. So each document is put
+    in an envelope with a closing field, once as a field and once as an array's element. Nothing can follow a value in
+    both places, so both envelopes close only around exactly one value. The few documents that do not match the schema
+    are parsed again for their syntax alone.
     """
-    envelope = F.concat(F.lit('{"value":'), column, F.lit(',"_closed":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, _closed boolean, _mismatch string", _STANDARD_JSON)
-    well_formed = F.from_json(envelope, "_closed boolean", _STANDARD_JSON)["_closed"]
-    readable = F.when(F.isnull("_mismatch"), F.col("_closed")).otherwise(well_formed).isNotNull()
+    parsed = F.from_json(_enveloped(column), f"value {schema}, _closed boolean, _mismatch string", _STANDARD_JSON)
+    as_field = F.when(F.isnull("_mismatch"), F.isnotnull("_closed")).otherwise(_closes(_enveloped(column)))
     # A generator keeps later filters from being rewritten into further calls of the parser.
     return (
         documents.select("*", F.inline(F.array(parsed)))
-        .withColumn("readable", readable)
+        .withColumn("readable", F.explode(F.array(as_field & _closes(_enveloped(column, "[", "]")))))
         .withColumn("value", F.expr("if(readable, value, NULL)"))
         .drop("_closed", "_mismatch")
     )

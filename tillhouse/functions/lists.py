@@ -4,6 +4,9 @@ This is Python's notation. JSON readers come close but know neither ``\xa0`` nor
 accept numbers as strings, so the notation is matched directly.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,17 +16,24 @@ from tillhouse.functions.text import matches
 _HEX = r"\p{XDigit}"
 _NO_SURROGATE = r"(?![dD][89a-fA-F])"
 _CODE_POINT = rf"x{_HEX}{{2}}|(?:(?:u|U0000){_NO_SURROGATE}|U000[1-9a-fA-F]|U0010){_HEX}{{4}}"
-_ESCAPE = rf"\\(?:{_CODE_POINT}|[0-7]{{1,3}}|[^xuUN])"
-_STRING = rf"""'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+\""""
-_LIST = rf"\s*+\[\s*+(?:[uU]?(?:{_STRING})\s*+(?:,\s*+|(?=\])))*+\]\s*+"
+_NAMED = r"\\N\{[A-Za-z0-9 -]++\}"
+_ESCAPE = rf"(?:{_NAMED}|\\(?:{_CODE_POINT}|[0-7]{{1,3}}|[^xuUN]))"
 
-# Characters that are escaped on writing. The backslash comes first, as the others bring in new ones.
-_WRITTEN_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\0": r"\x00"}
 
+def _quoted(escape: str) -> str:
+    """Text in single or double quotes. Only tripled quotes let it run over lines."""
+    tripled = (rf"{q}{{3}}(?:[^{q}\\]++|{q}(?!{q}{q})|{escape})*+{q}{{3}}" for q in "'\"")
+    plain = (rf"{q}(?!{q}{q})(?:[^{q}\\\r\n]++|{escape})*+{q}" for q in "'\"")
+    return f"(?:{'|'.join([*tripled, *plain])})"
 
-def is_list_literal(text: ColumnOrName) -> Column:
-    """Whether ``text`` is a list, possibly empty, of nothing but quoted strings; null for null."""
-    return matches(text, _LIST)
+
+_STRING = f"(?:[uU]?{_quoted(_ESCAPE)}|[rR]{_quoted(r'\\(?s:.)')})"
+# Strings that follow one another without a comma are one element.
+_ELEMENT = rf"(?:{_STRING}\s*+)++"
+_LIST = rf"\s*+\[\s*+(?:{_ELEMENT}(?:,\s*+|(?=\])))*+\]\s*+"
+
+# Characters that are escaped on writing. The backslash comes first, as the others bring in new ones.
+_WRITTEN_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\0": r"\x00"}
 
 
 def _character(hex_digits: Column) -> Column:
@@ -32,10 +42,12 @@ def _character(hex_digits: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    """Decode one escape. Plain text and unknown escapes stand for themselves."""
-    letter = F.substring(piece, 2, 1)
+    """Decode one escape. Plain text and unknown escapes stand for themselves; an unknown character name is null."""
+    letter, name = F.substring(piece, 2, 1), F.substring(piece, 4, F.length(piece) - 4)
+    named_code = F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
     return (
         F.when(piece.rlike(r"^\\[xuU]"), _character(F.substring(piece, 3, 8)))
+        .when(piece.startswith("\\N"), _character(F.conv(named_code, 10, 16)))
         .when(piece.rlike(r"^\\[0-7]"), _character(F.conv(F.substring(piece, 2, 3), 8, 16)))
         .when(piece.rlike(r"""^\\[\\'"abfnrtv]"""), F.translate(letter, "abfnrtv", "\a\b\f\n\r\t\v"))
         .when(piece == "\\\n", "")
@@ -43,15 +55,32 @@ def _decode_piece(piece: Column) -> Column:
     )
 
 
+def _all_or_null(texts: Column) -> Column:
+    """An array of texts, or null if any of them is null."""
+    return F.get(F.filter(F.array(texts), lambda each: F.forall(each, lambda text: text.isNotNull())), 0)
+
+
+def _each(text: ColumnOrName, pattern: str, decode: Callable[[Column], Column]) -> Column:
+    return _all_or_null(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), decode))
+
+
 def _unquote(literal: Column) -> Column:
-    inner = F.substring(literal, 2, F.length(literal) - 2)
-    pieces = F.regexp_extract_all(inner, F.lit(rf"{_ESCAPE}|[^\\]+"), 0)
-    return F.when(literal.contains("\\"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(inner)
+    inner = F.regexp_extract(literal, r"""(?s)\A\w?('{3}|"{3}|'|")(.*)\1\z""", 2)
+    has_escapes = literal.contains("\\") & ~literal.rlike("^[rR]")
+    return F.when(has_escapes, F.array_join(_each(inner, rf"{_ESCAPE}|[^\\]+", _decode_piece), "")).otherwise(inner)
 
 
-def parse_list_literal(text: ColumnOrName) -> Column:
-    """The strings of a list literal with their escapes decoded; null if ``text`` is anything else."""
-    return F.when(is_list_literal(text), F.transform(F.regexp_extract_all(text, F.lit(_STRING), 0), _unquote))
+@cache
+def parse_list_literal(text: str) -> Column:
+    """The strings of the list literal in the column ``text``, with their escapes decoded; null for anything else."""
+    elements = _each(text, _ELEMENT, lambda element: F.array_join(_each(element, _STRING, _unquote), ""))
+    return F.when(matches(text, _LIST), elements)
+
+
+def is_list_literal(text: str) -> Column:
+    """Whether ``text`` is a list, possibly empty, of nothing but quoted strings; null for null."""
+    names_characters = F.contains(text, F.lit("\\N"))
+    return F.when(names_characters, parse_list_literal(text).isNotNull()).otherwise(matches(text, _LIST))
 
 
 def _quote(item: Column) -> Column:

@@ -1,10 +1,11 @@
 """A forecast of daily units per category: the shop's level, times the weekday's factor, times the category's share.
 
 Level and weekday factors are medians over the whole shop, so a holiday rush does not carry into the forecast
-and small categories borrow their weekly rhythm from large ones. Shares follow recent days closely.
+and small categories borrow their weekly rhythm from large ones. All of history counts: fully for the weekdays,
+and for the level and the shares with a weight that fades with its age.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_range
@@ -12,9 +13,6 @@ from tillhouse.functions.money import or_zero
 from tillhouse.sales.tickets import daily_category_totals
 from tillhouse.storage import materialize
 
-_WEEKDAY_HISTORY_DAYS = 182
-_LEVEL_HISTORY_DAYS = 28
-_SHARE_HALF_LIFE_DAYS = 7
 # With this much history, a weekday that never had a sale is taken to be a closing day.
 _DAYS_TO_KNOW_CLOSING_DAYS = 14
 
@@ -25,25 +23,33 @@ def daily_units(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     return materialize(daily.select("category", "sale_day", "units"), "daily-units")
 
 
-def forecast(history: DataFrame, start: Column, end: Column) -> DataFrame:
+def _weighted_median(days: DataFrame, value: str, weight: Column) -> Column:
+    """As a scalar subquery. ``days`` has one row per calendar day, so its one window stays small."""
+    weight_so_far = F.sum(weight).over(Window.orderBy(value)) / F.sum(weight).over(Window.partitionBy())
+    return days.withColumn("share", weight_so_far).where("share >= 0.5").agg(F.min(value)).scalar()
+
+
+def forecast(
+    history: DataFrame, start: Column, end: Column, level_half_life: float = 14, share_half_life: float = 7
+) -> DataFrame:
     """``forecast_units`` for each category of ``history`` and each ``sale_day`` from ``start`` to ``end``.
 
     Days on which nothing sold at all are taken for missing deliveries, not for days without demand.
+
+    Args:
+        level_half_life, share_half_life: the age in days at which a day counts half, for the shop's level and for
+            the categories' shares.
     """
     sold = history.where("units > 0")
     sold = sold.withColumn("age", F.datediff(sold.agg(F.max("sale_day")).scalar(), "sale_day"))
-    shop = materialize(
-        sold.where(F.col("age") < _WEEKDAY_HISTORY_DAYS)
-        .groupBy("age", F.weekday("sale_day").alias("weekday"))
-        .agg(F.sum("units").alias("units")),
-        "shop-units",
-    )
+    by_day = sold.groupBy("age", F.weekday("sale_day").alias("weekday"))
+    shop = materialize(by_day.agg(F.sum("units").alias("units")), "shop-units")
     weekdays = shop.groupBy("weekday").agg(F.median("units").alias("usual_units"))
-    recent = shop.where(F.col("age") < _LEVEL_HISTORY_DAYS).join(weekdays, "weekday")
-    level = recent.agg(F.expr("median(units / usual_units)")).scalar()
+    levels = shop.join(weekdays, "weekday").withColumn("level", F.expr("units / usual_units"))
+    level = _weighted_median(levels, "level", F.pow(F.lit(0.5), F.col("age") / level_half_life))
     unseen_weekday = shop.agg(F.when(F.max("age") + 1 < _DAYS_TO_KNOW_CLOSING_DAYS, F.median("units"))).scalar()
 
-    weighted_units = F.sum(F.col("units") * F.pow(F.lit(0.5), F.col("age") / _SHARE_HALF_LIFE_DAYS))
+    weighted_units = F.sum(F.col("units") * F.pow(F.lit(0.5), F.col("age") / share_half_life))
     weights = sold.groupBy("category").agg(weighted_units.alias("weight"))
     share = F.col("weight") / sold.agg(weighted_units).scalar()
 

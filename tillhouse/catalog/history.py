@@ -10,6 +10,7 @@ from tillhouse.catalog.identity import color_states
 from tillhouse.functions.money import total
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas import FILE_ORDER
 
 PRICE_COLUMNS = ("currency", "color_full_price", "color_current_price")
@@ -67,10 +68,16 @@ def price_history(catalog: DataFrame) -> DataFrame:
 
 def _timeline(catalog: DataFrame) -> DataFrame:
     """Each snapshot's time with the times of the snapshots before and after it."""
-    times = catalog.select("snapshot_at").distinct().selectExpr("sort_array(collect_list(snapshot_at)) AS times")
-    return times.selectExpr("times", "posexplode(times) AS (place, snapshot_at)").selectExpr(
-        "snapshot_at", "get(times, place - 1) AS previous_at", "get(times, place + 1) AS next_at"
+    times = number_rows(catalog.select("snapshot_at").distinct(), [], ["snapshot_at"], "place")
+    neighbors = times.selectExpr(
+        """stack(3,
+                 place, snapshot_at, NULL, NULL,
+                 place + 1, NULL, snapshot_at, NULL,
+                 place - 1, NULL, NULL, snapshot_at
+           ) AS (place, snapshot_at, previous_at, next_at)"""
     )
+    merged = neighbors.groupBy("place").agg(*(F.max(name).alias(name) for name in neighbors.columns[1:]))
+    return merged.where("snapshot_at IS NOT NULL").drop("place")
 
 
 def snapshot_diff(catalog: DataFrame) -> DataFrame:

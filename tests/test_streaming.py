@@ -150,3 +150,7 @@ def test_price_changes_do_not_depend_on_batch_boundaries(spark, inbox, tmp_path,
     snapshot("resent_01JAN", c=10, d=50)
     snapshot("a_01APR", d=45)
     assert run() == [("c", 1, 3, 2), ("d", 1, 2, -10), ("d", 3, 4, 5)]
+    assert not (tmp_path / "quarantine/late_prices").exists()
+    snapshot("late_15FEB", c=5)
+    assert len(run()) == 3
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine/late_prices").select("price")) == [(5,)]

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No row is ever too late and a replay may come at any time, so no watermark could bound Spark's state store.
+A sale may come any time late and so may a replay, so no watermark could bound Spark's state store.
 State is therefore kept in Parquet tables, and every batch is written such that applying it twice is harmless.
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog.identity import color_states
-from tillhouse.schemas import MONEY, MONEY_TOTAL, ddl
+from tillhouse.schemas import FILE_ORDER, MONEY, MONEY_TOTAL, ddl
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
 from tillhouse.sources.inputs import Parsed
+from tillhouse.sources.quarantine import add_to_quarantine
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.inbox import Inbox
 
@@ -46,14 +47,26 @@ def _price_steps(prices: DataFrame) -> DataFrame:
 def start_price_changes(inbox: Inbox, location: str) -> StreamingQuery:
     """Add an event to ``location/events`` whenever a snapshot changes a colour's price.
 
-    Snapshots are expected in time order. The only state is each colour's last price.
+    Snapshots are expected in time order, because an event is never taken back. A price that is older than its colour's
+    last one goes to ``location/quarantine/late_prices``, unless its snapshot has been seen before. The state is
+    each colour's last price and the times of the snapshots.
     """
     last_prices = VersionedTable(inbox.spark, f"{location}/last_prices")
+    seen_times = VersionedTable(inbox.spark, f"{location}/snapshot_times")
+
+    def set_late_prices_aside(states: DataFrame, number: int) -> None:
+        if number > 0:
+            known = last_prices.read(number - 1).selectExpr("color", "snapshot_at AS known_at")
+            fresh = states.join(seen_times.read(number - 1), "snapshot_at", "left_anti")
+            late = fresh.join(known, "color").where("snapshot_at < known_at")
+            if not late.isEmpty():
+                add_to_quarantine(late.withColumn("reason", F.lit("a later price is known")), location, "late_prices")
 
     def update(batch: Parsed, number: int) -> None:
-        arrived = color_states(batch.set_aside(location).where("color_current_price IS NOT NULL")).selectExpr(
-            "color", "snapshot_at", "color_current_price AS price", "false AS known"
-        )
+        priced = batch.set_aside(location).where("color_current_price IS NOT NULL")
+        states = color_states(priced).selectExpr("color", "snapshot_at", *FILE_ORDER, "color_current_price AS price")
+        times = seen_times.with_previous(priced.select("snapshot_at"), number).distinct()
+        arrived = states.selectExpr("color", "snapshot_at", "price", "false AS known")
         steps = _price_steps(last_prices.with_previous(arrived, number))
         events = (
             steps.where("new_price != old_price")
@@ -66,6 +79,8 @@ def start_price_changes(inbox: Inbox, location: str) -> StreamingQuery:
             {
                 "events": lambda: events.write.parquet(f"{location}/events/batch={number}", mode="overwrite"),
                 "state": lambda: last_prices.write(latest, number),
+                "times": lambda: seen_times.write(times, number),
+                "late": lambda: set_late_prices_aside(states, number),
             },
         )
 

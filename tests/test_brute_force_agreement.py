@@ -1,15 +1,13 @@
 """The exact queries that have no SQL give the same rows as plain Python."""
 
-from datetime import timedelta
-
 import pytest
-import xxhash
 
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.rows import read_rows
-from tillhouse.plans import assortment, crawls, files, loads, planning
-from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
+from tillhouse.plans import crawls, files, loads, planning
+from tillhouse.schemas import CATALOG_COLUMNS
+from tillhouse.sources.csv_format import CATALOG_CSV, MISSING_SPELLINGS, SALES_CSV
 
 
 @pytest.mark.parametrize(
@@ -63,22 +61,28 @@ def test_crawl_to_catalog(spark, data_dir):
     assert {row[:3]: row for row in actual} == expected
 
 
+def test_crawl_to_warehouse(spark, data_dir):
+    def stored(text: str | None) -> str:
+        return (text or "").replace("'", "").replace('"', "")
+
+    inputs = (read_rows(data_dir, name) for name in ("feed_pages", "product_pages", "search_terms"))
+    colors, products, channels = {}, {}, {}
+    for _, _, *values in brute_force.crawl_catalog(*inputs):
+        row = {name: None if value in MISSING_SPELLINGS else value for name, value in zip(CATALOG_COLUMNS, values)}
+        if None not in (row["uid"], row["cloud_prod_id"], row["product_id"], row["short_id"]):
+            colors.setdefault(row["uid"][-36:], row)
+            products.setdefault(row["cloud_prod_id"], row)
+            listed = row["channel"] or []
+            channels.setdefault(row["cloud_prod_id"], set()).update([] if None in listed else listed)
+    expected = []
+    for color, row in colors.items():
+        first = products[product := row["cloud_prod_id"]]
+        category = first["category"] and (stored(first["category"]) if len(stored(first["category"])) <= 50 else None)
+        texts = stored(first["title"]), stored(first["short_description"]), first["rating"], category
+        expected.append((color, product, row["color_current_price"], row["color_in_stock"], *texts, len(channels[product])))
+    assert_same_rows(tuples(crawls.crawl_to_warehouse(spark, data_dir)), expected)
+
+
 def test_price_tiers(spark, data_dir):
     expected = brute_force.price_tiers(read_rows(data_dir, "catalog_rows"))
     assert_same_rows(tuples(planning.price_tiers(spark, data_dir)), expected)
-
-
-def test_synthesized_sales(spark, data_dir):
-    def draw(choices: int, *identity) -> int:
-        digest = xxhash.xxh64_digest("|".join(map(str, (0, *identity))), seed=42)
-        return int.from_bytes(digest, signed=True) % choices + 1
-
-    catalog, expected = read_rows(data_dir, "catalog_rows"), []
-    end = max((row["snapshot_at"].date() for row in catalog), default=None)
-    for uid, row in brute_force.firsts(catalog, lambda row: row["uid"]).items():
-        for day in (end - timedelta(back) for back in range(91)):
-            if draw(2, "sells", uid, day) == 1:
-                quantity, number = draw(5, "quantity", uid, day, 1), draw(10**6, "number", uid, day, 1)
-                amount = None if row["current_price"] is None else row["current_price"] * quantity
-                expected.append((int(f"{day:%Y%m%d}{number:07}"), uid, row["currency"], amount, quantity, str(day), 1))
-    assert_same_rows(tuples(assortment.synthesize_sales(spark, data_dir)), expected)

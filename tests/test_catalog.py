@@ -1,9 +1,6 @@
-"""Catalog history, the latest-state table and made-up sales, on worked examples."""
+"""Catalog history and the latest-state table, on worked examples."""
 
-from datetime import date, datetime
-
-import pytest
-from pyspark.sql import functions as F
+from datetime import datetime
 
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import frame, line, ticket
@@ -11,7 +8,6 @@ from tillhouse.catalog.history import price_history, snapshot_diff
 from tillhouse.catalog.latest import read_latest_colors, upsert_colors
 from tillhouse.plans import sql
 from tillhouse.sales.audits import ticket_price_audit
-from tillhouse.sales.synthesize import Demand, synthesize_sales
 from tillhouse.sources.tables import read_catalog
 
 
@@ -55,21 +51,3 @@ def test_merging_lines_in_any_order_and_twice_gives_the_same_latest_colours(spar
     for part in (2, 0, 1, 0):
         upsert_colors(catalog.where(f"row_num % 3 = {part}"), str(tmp_path))
     assert_matches_sql(read_latest_colors(spark, str(tmp_path)), sql.statement("upsert_latest_colors"), odd_dir)
-
-
-def test_made_up_sales_follow_the_demand_whatever_the_partitioning(spark):
-    def draw(partitions: int, seed: int = 7, last_day: int = 30) -> list[tuple]:
-        period = F.lit(date(2024, 4, 11)), F.lit(date(2024, 4, last_day))
-        return sorted(tuples(synthesize_sales(catalog.repartition(partitions), *period, Demand(0, 4, 4, seed))))
-
-    catalog = frame(spark, "catalog_rows", [line("p", f"c{number}", current_price=10) for number in range(500)])
-    tickets = draw(1)
-    assert tickets == draw(7) != draw(1, seed=8)
-    assert len(tickets) == pytest.approx(500 * 20 / 4 * 2, rel=0.08)
-    assert {(quantity, amount) for _, _, _, amount, quantity, *_ in tickets} == {(n, 10 * n) for n in range(1, 6)}
-    assert draw(1, last_day=10) == []
-
-
-def test_impossible_demand_is_refused():
-    with pytest.raises(ValueError, match="min_sales"):
-        Demand(min_sales=3, max_sales=2)

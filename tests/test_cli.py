@@ -14,16 +14,21 @@ from tillhouse.warehouse.store import Warehouse
 
 
 def test_from_crawl_to_reports(spark, shop_dir, tmp_path, capsys):
-    lake, location = f"{tmp_path}/data", f"{tmp_path}/warehouse"
-    main(["crawl", shop_dir, lake, "--max-pages", "1"])
-    main(["synthesize", f"{lake}/products", lake, "--end", "2024-04-02", "--day-count", "2", "--max-sales", "2"])
+    location = f"{tmp_path}/warehouse"
+    main(["load-crawl", shop_dir, str(tmp_path), location, "--max-pages", "1"])
+    colors = [color for (color,) in Warehouse(spark, location).read("color_dim").select("id").orderBy("id").take(9)]
+    sales = [ticket(number, color, 10) for number, color in enumerate(colors)]
+    write_files(tmp_path, {"data/sales/a_2024_01_05.csv": csv_body(SALES_CSV, sales), "data/sales/a_2024_01_06.csv": ""})
     main(["load-landed", str(tmp_path), location, "--lake", str(tmp_path)])
+    main(["load-dates", str(tmp_path), location])
+    resent = write_files(tmp_path / "resent", {"b.csv": csv_body(SALES_CSV, [sales[0] | {"amount": 15}])})
+    main(["correct", resent, location])
+    main(["compact", location])
     main(["reports", location, f"{tmp_path}/reports"])
 
     counts = Warehouse(spark, location).row_counts()
-    assert counts["date_dim"] == 3
-    priced = read_daily_sales(spark, lake).dropna(subset="amount")
-    assert counts["sales_fact"] == priced.select("ticket_id").distinct().count()
+    assert (counts["date_dim"], counts["sales_fact"]) == (2, 9)
+    assert tuples(Warehouse(spark, location).read("sales_fact").selectExpr("sum(sales)")) == [(95,)]
     assert all(title for _, title, _ in tuples(spark.read.parquet(f"{tmp_path}/reports/top_products")))
 
     main(["empty", location])

@@ -66,7 +66,7 @@ def test_a_snapshot_has_the_colourways_in_the_order_they_were_found(spark, crawl
     ]
     assert set(tuples(written.select("channel", "snapshot_at"))) == {("""['Web Shop', "Members' Club"]""", STARTED)}
     interim = spark.read.csv(f"{tmp_path}/interim", header=True, escape='"')
-    assert_same_rows(tuples(interim.groupBy("category_name").count()), [("golf", 3), ("boot", 1)])
+    assert_same_rows(tuples(interim.groupBy("category", "category_name").count().drop("category_name")), [("golf", 3), ("boot", 1)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/feed_pages")
     assert tuples(quarantine.select("page_no", "body", "reason")) == [(2, PAGES[2]["body"], "not valid JSON")]
 
@@ -89,3 +89,13 @@ def test_a_rerun_replaces_only_the_snapshots_of_its_own_crawls(spark, crawl, tmp
     crawl([page("golf", 0, feed_body([item("D", "1")]), 0), page("golf", 0, feed_body([]), 1)])
     written = open_input(spark, f"{tmp_path}/products", CATALOG_CSV).rows
     assert sorted(tuples(written.select("uid"))) == [("C1",), ("C2",), ("D1",)]
+    interim = open_input(spark, f"{tmp_path}/interim", CATALOG_CSV).rows
+    assert sorted(tuples(interim.select("uid"))) == [("C1",), ("C2",), ("D1",)]
+
+
+def test_every_crawl_has_one_snapshot_even_if_its_stamp_changes_or_it_is_empty(crawl, tmp_path):
+    pages = [page("golf", 0, feed_body([item("A", "1")])), page("golf", 0, feed_body([]), crawl_id=2)]
+    crawl(pages)
+    late = [page("boot", 0, feed_body([]), crawl_id) | {"fetched_at": STARTED.replace(minute=4)} for crawl_id in (1, 2)]
+    crawl(pages + late)
+    assert [path.name for path in tmp_path.glob("products/*/*.csv")] == ["part-000000_06APR2024_0204.csv"] * 2

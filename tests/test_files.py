@@ -17,8 +17,10 @@ from tillhouse.sources.csv_reader import parse_csv_bodies
 from tillhouse.sources.inputs import open_input
 from tillhouse.sources.landing import open_landing, read_landed_csv
 from tillhouse.sources.positions import convert_positions, read_positions
+from tillhouse.sources.raw_lake import export_raw_lake, summarize_lake
 from tillhouse.sources.tables import table_path
-from tillhouse.warehouse.processed import processed_row_counts, publish_processed, read_processed
+from tillhouse.warehouse.dimensions import CatalogBatch
+from tillhouse.warehouse.processed import CHANNELS, processed_row_counts, publish_processed, read_processed, zone_of
 
 
 def unpack(data_dir: str, table: str, folder: Path) -> str:
@@ -109,7 +111,8 @@ def test_snapshots_keep_awkward_text_and_the_order_of_lines(spark, tmp_path, lik
     expected = [(None, None) if text in MISSING_SPELLINGS else (text, text) for text in texts]
     written = read_snapshots(spark, str(tmp_path)).orderBy("row_num")
     assert tuples(written.select("title", "color_image_url")) == expected
-    header, *records = records_in(tmp_path / "snapshots/snapshot=01JAN2024_0000/category_name=running")
+    (folder,) = tmp_path.glob("snapshots/snapshot=01JAN2024_0000/category_name=running-*")
+    header, *records = records_in(folder)
     assert header[:3] == ["", "UID", "cloudProdID"] and len(header) == 45
     assert [record[6] for record in records] == texts
     assert [record[13] for record in records[:2]] == ["True", "False"]
@@ -155,5 +158,51 @@ def test_publishing_a_file_again_replaces_only_its_own_output(spark, tmp_path):
     assert [counts["a.csv", stage] for stage in stages] == [2, 0, 0]
     assert [counts["b.csv", stage] for stage in stages] == [1, 1, 1]
     assert counts["s", "additional_properties"] == 1
-    channels = read_processed(spark, lake, "products/channel")
-    assert tuples(channels.select("name", "file")) == [("Members' Club", "b.csv")]
+    channels = read_processed(spark, zone_of(lake), CHANNELS)
+    assert tuples(channels.select("name", "source_file")) == [("Members' Club", "b.csv")]
+
+
+def test_published_paths_mirror_their_sources_and_give_any_name_back(spark, tmp_path):
+    names = ["data/products/2024/a.csv", "products/2024/a.csv", "data/_x/軽 *=.csv", "data/" + "long" * 100, "data/"]
+    lines = [line("p", "c", source_file=name) for name in names]
+    publish_processed(frame(spark, "catalog_rows", lines), frame(spark, "ticket_rows", []), str(tmp_path))
+    assert len(records_in(tmp_path / "processed/products/2024/additional_properties/a.csv")) == 2
+    channels = read_processed(spark, zone_of(str(tmp_path)), CHANNELS)
+    assert_same_rows(tuples(channels.select("source_file")), [(name,) for name in names])
+
+
+def test_an_exported_snapshot_loads_like_the_original_however_often_it_is_exported(spark, tmp_path):
+    catalog = frame(spark, "catalog_rows", [line("first", "c"), line("second", "c", category="golf")])
+    for _ in range(2):
+        write_snapshots(catalog, str(tmp_path))
+        exported = open_input(spark, f"{tmp_path}/snapshots", CATALOG_CSV).rows
+        assert set(tuples(exported.select("source_file"))) == {("snapshot=01JAN2024_0000",)}
+    original, reloaded = (CatalogBatch(rows).color_dim().drop("source_file") for rows in (catalog, exported))
+    assert tuples(reloaded) == tuples(original)
+
+
+def test_a_sales_line_that_ends_inside_quotes_is_quarantined(spark, tmp_path):
+    sales = [ticket(1, "c", 1, sale_date="2024-01-05\nmore"), ticket(2, 'a "b", c', 1, sale_date='5" wide')]
+    landing = write_files(tmp_path / "in", {"data/sales/a.csv": csv_body(SALES_CSV, sales, "\r\n")})
+    sound = read_landed_csv(spark, landing, SALES_CSV, str(tmp_path))
+    assert tuples(sound.select("ticket_id", "sale_date")) == [(2, '5" wide')]
+    assert spark.read.parquet(f"{tmp_path}/quarantine/landed_sales").count() == 2
+
+
+def test_exporting_a_day_to_the_raw_lake_again_replaces_only_its_own_files(spark, tmp_path, like_a_cluster):
+    def export(*sales: dict) -> None:
+        export_raw_lake(frame(spark, "catalog_rows", [line("p", "c")]), frame(spark, "ticket_rows", sales), lake)
+
+    delivered = csv_body(SALES_CSV, [ticket(9, "c", 100)])
+    lake = write_files(tmp_path, {"data/sales/2024/01/05/shop_2024_01_05.csv": delivered})
+    export(*(ticket(500 - number, "c", 1) for number in range(400)), ticket(1, "c", 2, sale_date="2024-02-01"))
+    _, *records = records_in(tmp_path / "data/sales/2024/01/05")
+    assert [int(record[1]) for record in records] == [*range(500, 100, -1), 9]
+    february = (tmp_path / "data/sales/2024/02/01/part-000000_2024_02_01.csv").read_text()
+    assert february.splitlines()[0] == delivered.splitlines()[0]
+
+    export(ticket(7, "c", 5))
+    assert_same_rows(
+        tuples(summarize_lake(spark, lake).select("named_at", "row_count", "total_sales")),
+        [(datetime(2024, 1, 1), 1, None), (datetime(2024, 1, 5), 2, 105), (datetime(2024, 2, 1), 1, 2)],
+    )

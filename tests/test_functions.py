@@ -2,6 +2,7 @@
 
 import ast
 import hashlib
+import json
 import random
 from datetime import date, datetime
 
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import tuples
 from tests.odd_data import TEXTS
-from tillhouse.functions import dates, keys, lists, text
+from tests.rows import feed_body
+from tillhouse.functions import dates, keys, lists, paths, text
 from tillhouse.functions.markup import read_page
+from tillhouse.sources.json_format import decode_json
 
 
 @pytest.fixture
@@ -89,21 +92,50 @@ def test_sanitize_text(apply):
 
 def test_folder_names_are_distinct_short_and_ascii(apply):
     values = [*TEXTS[1:], "/" * 500]
-    names = apply(text.folder_name("x"), values)
+    names = apply(paths.folder_name("x"), values)
     assert len(set(names)) == len(values)
     assert all(name.isascii() and name.isprintable() and 0 < len(name) <= 80 for name in names)
 
 
+def test_any_path_is_escaped_to_storable_names_and_comes_back_exactly(apply):
+    draw = random.Random(0)
+    values = [*TEXTS[1:], "a" * 200 + "_hidden", "軽" * 300, "/", "a//b/", "../.x/_y_", "a=b:c*[d]+/+%", "%2F"]
+    values += ["".join(draw.choices("a/._+%~ é", k=draw.randrange(9))) for _ in range(1000)]
+    escaped = apply(paths.escape_path("x"), values)
+    assert apply(paths.unescape_path("x"), escaped) == values
+    names = {name for path in escaped for name in path.split("/")}
+    assert all(name.isascii() and 0 < len(name) < 255 and name[0] not in "._" for name in names)
+    assert apply(paths.escape_path("x"), ["sales/2023/08/a_b-1.csv"]) == ["sales/2023/08/a_b-1.csv"]
+
+
+def test_a_document_is_readable_exactly_if_it_is_valid_json(spark):
+    def is_json(body: str) -> bool:
+        try:
+            json.loads(body)
+        except ValueError:
+            return False
+        return True
+
+    page = feed_body([{"id": "a,b", "price": 1.5, "tags": [1, None]}, "other"])
+    bodies = {page[start:stop] for start in range(len(page)) for stop in range(start, len(page) + 1)}
+    bodies |= {'{"id":"x"},"total":35', '"Bad gateway","code":502', '[{}],"next":null', '1,"_closed":true}', "1],[2"}
+    documents = spark.createDataFrame([(body,) for body in bodies], "body string")
+    decoded = decode_json(documents, "body", "struct<data struct<products struct<products array<struct<id string>>>>>")
+    assert dict(tuples(decoded.select("body", "readable"))) == {body: is_json(body) for body in bodies}
+
+
 @pytest.mark.filterwarnings("ignore::SyntaxWarning")
 def test_list_literals_parse_as_python_parses_them(apply):
     draw = random.Random(0)
     pieces = ["a", " ", ",", "]", "é", r"\\", r"\'", r"\"", r"\n", r"\a", r"\101", r"\0", r"\xa0", r"\x4", r"\d"]
     pieces += [r"\ufeff", r"\u00", r"\U0001F45F", r"\U00110000", "\\\n", "\n", "7"]
+    pieces += [r"\N{BULLET}", r"\N{athletic shoe}", r"\N{NO SUCH NAME}", r"\N", "'", '"']
     literals = ["[]", "[,]", "['a',,]", "[u'a']", "('a',)", "['a', None]", "[['a']]", "[b'a']", "['a\\']", ""]
-    for _ in range(1500):
-        quotes = draw.choices("'\"", k=2)
+    for _ in range(4000):
+        quotes = draw.choices(["'", '"', "'" * 3, '"' * 3], k=2)
         items = [quote + "".join(draw.choices(pieces, k=draw.randrange(4))) + quote for quote in quotes]
-        literals.append("[" + draw.choice([",", " , ", ",\n"]).join(items) + draw.choice(["]", ",]", " ]", ""]))
+        items = [draw.choice(["", "", "r", "U"]) + item for item in items]
+        literals.append("[" + draw.choice([",", " , ", ",\n", " "]).join(items) + draw.choice(["]", ",]", " ]", ""]))
     parsed = apply(lists.parse_list_literal("x"), literals)
     assert [items or [] for items in parsed] == [brute_force.channels(literal) for literal in literals]
 
@@ -140,6 +172,24 @@ def test_read_page(html, expected):
     assert read_page(html) == expected
 
 
+# Markup that is broken on purpose.
+BROKEN = ["<![ endif]-->", "<![]>", "<![ CDATA[x]]>", "<![foo[x]]>"]
+HUGE_ENTITY = "&#" + "9" * 5000 + ";"
+
+
+@pytest.mark.parametrize("broken", [*BROKEN, HUGE_ENTITY], ids=range(5))
+def test_broken_markup_hides_nothing_before_or_after_it(broken):
+    description, rating = '<div class="description-preview"><p>Li{}ght</p></div>', '<p class="d-sm-ib pl4-sm">4.5</p>'
+    assert read_page(broken + description.format("") + broken + rating + broken) == ("Light", "4.5")
+    assert read_page(description.format(broken)) == ("Li\ufffdght" if broken == HUGE_ENTITY else "Light", None)
+
+
+@hypothesis_settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*BROKEN, HUGE_ENTITY, *"<![]>-&#;/?='\" xp", "<![", "<p "]), max_size=15).map("".join))
+def test_no_markup_makes_reading_a_page_fail(html):
+    assert read_page(html) == (None, None)
+
+
 MARKUP = [
     "<div>", "</div>", "<p>", "</p>", "<b>", "</b>", "<br>", "<p/>", "<!-- <p> -->", "<style><p></style>", "4 ", "x",
     "&lt;", '<div class="description-preview">', '<p class="d-sm-ib pl4-sm">',

@@ -34,7 +34,6 @@ def test_the_flagship_reads_few_columns_and_thins_rows_before_each_shuffle(plan_
         analytics.catalog_calendar,
         analytics.markdown_sales,
         assortment.catalog_snapshot_diff,
-        assortment.synthesize_sales,
         audits.sales_delivery_audit,
         crawls.ingest_counts,
         planning.price_elasticity,
@@ -53,3 +52,12 @@ def test_a_feed_page_is_decoded_once(plan_of):
 
 def test_a_product_page_is_parsed_once(plan_of):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(crawls.backfill_page_details), re.M)) == 1
+
+
+def test_pages_get_their_status_without_being_shuffled_again(plan_of):
+    assert not re.search(r"\) (Exchange|Sort|Window)$", plan_of(crawls.feed_page_cutoff), re.M)
+
+
+def test_unwanted_product_pages_are_dropped_before_any_html_is_sorted(plan_of):
+    below_the_sort = re.findall(r"- Sort .*\n(?:.*- Project .*\n)?(.*)", plan_of(crawls.backfill_page_details))
+    assert any("LeftSemi" in step for step in below_the_sort)

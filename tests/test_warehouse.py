@@ -1,6 +1,7 @@
 """What a load stores, what it refuses, and what happens when it is repeated or interrupted."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,17 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_same_rows, tuples
 from tests.rows import csv_body, frame, full_id, line, ticket, write_files
 from tillhouse import storage
+from tillhouse.plans import loads
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.tables import read_catalog, read_tickets
-from tillhouse.warehouse import facts
+from tillhouse.warehouse import overview
+from tillhouse.warehouse.corrections import apply_corrections, restated_sales
 from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch, SalesBatch
+from tillhouse.warehouse.folders import TableFolder
 from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import append_sales, load_batches, load_landed_files, load_warehouse
+from tillhouse.warehouse.processed import publish_processed, zone_of
+from tillhouse.warehouse.rebuild import rebuild_warehouse
 from tillhouse.warehouse.store import ConcurrentLoadError, Warehouse
 from tillhouse.warehouse.tables import TABLES
 from tillhouse.warehouse.validation import InvalidInputError, validate
@@ -73,7 +79,7 @@ def test_loading_files_in_order_equals_loading_them_together(
     spark, odd_dir, warehouse, loaded_at_once, monkeypatch, dates_are_few
 ):
     if not dates_are_few:
-        monkeypatch.setattr(facts, "dates_and_currencies", lambda tickets: None)
+        monkeypatch.setattr(overview, "MOST_ROWS_IN_MEMORY", 1)
     catalog, tickets = read_catalog(spark, odd_dir), read_tickets(spark, odd_dir)
     for side in ("<", ">="):
         lines = catalog.where(f"source_file {side} 'data/products/shop_1'")
@@ -216,11 +222,13 @@ def test_the_daily_run_opens_only_files_that_it_has_not_loaded(warehouse, tmp_pa
     land("a.csv", 2, csv_body(SALES_CSV, [ticket(2, "c", 10)]))
     assert rows_read_and_inserted() == (1, 1)
     assert rows_read_and_inserted() == (0, 0)
+    land("back-dated [1].csv", 0, csv_body(SALES_CSV, [ticket(4, "c", 10)]))
+    assert rows_read_and_inserted() == (1, 1)
     wrong_checksum.unlink()
     land("b.csv", 3, csv_body(SALES_CSV, [ticket(1, "c", 10), ticket(3, "c", 10)]))
     assert rows_read_and_inserted() == (2, 1)
     warehouse.empty()
-    assert rows_read_and_inserted() == (3, 3)
+    assert rows_read_and_inserted() == (4, 4)
 
 
 def test_append_sales_accounts_for_every_row(spark, warehouse):
@@ -232,11 +240,88 @@ def test_append_sales_accounts_for_every_row(spark, warehouse):
     assert_same_rows(tuples(append_sales(warehouse, batch)), [("a", 4, 1, 0, 3, 0), ("b", 1, 0, 0, 1, 0)])
 
 
-def test_a_daily_load_does_not_open_the_files_of_other_months(spark, load, warehouse):
+@pytest.mark.parametrize("currencies", [1, overview.MOST_ROWS_IN_MEMORY + 1])
+def test_a_daily_load_does_not_open_the_files_of_other_months(spark, load, warehouse, currencies):
     load(tickets=[ticket(1, "c", 10), ticket(1, "c", 10, sale_date="2023-12-31")])
-    (december,) = Path(warehouse.location).glob("sales_fact/*/sale_month=202312/*.parquet")
+    (december,) = Path(warehouse.location).glob("sales_fact/month=202312/*/*.parquet")
     december.write_text("corrupted on purpose, so that reading it would fail")
-    assert load(tickets=[ticket(1, "c", 10), ticket(2, "c", 10)]).rows_inserted["sales_fact"] == 1
+    batch = [ticket(1, "c", 10), *(ticket(2, "c", 10, currency=str(junk)) for junk in range(currencies))]
+    assert load(tickets=batch).rows_inserted["sales_fact"] == 1
+
+
+def fact_files(warehouse: Warehouse) -> list[Path]:
+    return list(Path(warehouse.location, "sales_fact").rglob("*.parquet"))
+
+
+def sales_of_two_months(numbers: range) -> list[dict]:
+    return [ticket(number, "c", number, sale_date=f"2024-0{1 + number % 2}-05") for number in numbers]
+
+
+def test_a_load_writes_a_file_per_month_and_not_per_task(load, warehouse, like_a_cluster):
+    load(tickets=sales_of_two_months(range(200)))
+    assert len(fact_files(warehouse)) == 2
+
+
+@pytest.mark.parametrize("stops", ["before the copy is in force", "while the table is overwritten"])
+def test_wherever_compaction_stops_every_row_is_read_once(load, warehouse, monkeypatch, stops):
+    def stop(*_):
+        raise OSError("stopped")
+
+    def lose_a_file_and_stop(folder, rows, path, replace="static"):
+        if path.endswith("warehouse/sales_fact"):
+            fact_files(warehouse)[0].unlink()
+            stop()
+        write(folder, rows, path, replace)
+
+    for first in (0, 10):
+        load(tickets=sales_of_two_months(range(first, first + 10)))
+    write, before = TableFolder._write, tuples(warehouse.stored("sales_fact"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        if stops == "before the copy is in force":
+            patch.setattr(storage, "touch", stop)
+        else:
+            patch.setattr(TableFolder, "_write", lose_a_file_and_stop)
+        warehouse.compact()
+    assert_same_rows(tuples(warehouse.stored("sales_fact")), before)
+    assert load(tickets=sales_of_two_months(range(22))).rows_inserted["sales_fact"] == 2
+    warehouse.compact()
+    assert_same_rows(tuples(warehouse.stored("sales_fact").where("ticket_id < 20")), before)
+    assert len(fact_files(warehouse)) == 2 and not list(Path(warehouse.location, "_rewrite").iterdir())
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_compaction_and_reloading_change_no_total(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    loaded, compacted, reloaded = loads.compact_sales_fact(spark, data_dir).collect()
+    sales = read_tickets(spark, data_dir).dropna(subset="amount").select("ticket_id", "sale_date").distinct()
+    assert loaded[1:5] == compacted[1:5] == reloaded[1:5] and loaded.row_count == sales.count()
+    months = loads.stage_sales(spark, data_dir).select("year", "month").distinct().count()
+    assert reloaded.data_files == compacted.data_files <= min(loaded.data_files, months)
+
+
+def test_the_latest_resend_counts_in_whatever_order_resends_are_applied(spark, load, warehouse):
+    def resend(day: int, *sales: dict) -> int:
+        rows = [sale | {"landed_at": datetime(2024, 1, day), "source_file": f"day-{day}"} for sale in sales]
+        return apply_corrections(warehouse, frame(spark, "ticket_rows", rows))
+
+    load(tickets=[*(ticket(number, "c", 10) for number in (1, 2, 3)), ticket(4, "c", 10, sale_date="2023-12-31")])
+    (december,) = Path(warehouse.location).glob("sales_fact/month=202312/*/*.parquet")
+    assert resend(8, ticket(1, "c", 11), ticket(2, "c", 22), ticket(3, "c", 33, "another product")) == 2
+    assert resend(9, ticket(1, "c", 10), ticket(2, "c", None)) == 1
+    assert resend(7, ticket(1, "c", 77)) == resend(8, ticket(2, "c", 22, row_num=1)) == resend(6, ticket(3, "c", 66)) == 0
+    assert_same_rows(
+        tuples(restated_sales(warehouse).select("ticket_id", "sales", "original_sales", "corrected_by")),
+        [(1, 10, 10, None), (2, 22, 10, "day-8"), (3, 10, 10, None), (4, 10, 10, None)],
+    )
+    assert december.exists()
+
+
+def test_a_warehouse_rebuilt_from_the_processed_zone_equals_the_original(
+    spark, odd_dir, warehouse, loaded_at_once, tmp_path
+):
+    publish_processed(read_catalog(spark, odd_dir), read_tickets(spark, odd_dir), str(tmp_path))
+    rebuild_warehouse(warehouse, zone_of(str(tmp_path)))
+    assert_same_tables(warehouse, loaded_at_once)
 
 
 def test_the_daily_grain_keeps_a_colourways_first_ticket_of_the_day(spark, warehouse):
@@ -274,6 +359,8 @@ def test_tables_are_readable_by_name_from_creation_until_they_are_dropped(spark,
     warehouse.drop()
     assert not any(spark.catalog.tableExists(f"shop.{name}") for name in TABLES)
     assert not list(tmp_path.rglob("*.parquet")) and (tmp_path / "notes.txt").exists()
+    with pytest.raises(FileNotFoundError, match="has been dropped"):
+        warehouse.row_counts()
 
 
 def test_the_audit_finds_duplicates_and_orphans(load, warehouse):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import snapshot_stamp
-from tillhouse.functions.text import folder_name
+from tillhouse.functions.paths import folder_name
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.ranking import sort_with_index
 from tillhouse.schemas import CATALOG_COLUMNS, FILE_ORDER
@@ -13,15 +13,20 @@ from tillhouse.sources.sinks import as_records, read_records, replace_folders
 _FOLDERS = ("snapshot", "category_name")
 
 
+def snapshot_lines(catalog: DataFrame) -> DataFrame:
+    """Each ``snapshot`` stamp's first line per uid, sorted and given a new ``row_num`` in line order."""
+    stamped = catalog.withColumn("snapshot", snapshot_stamp("snapshot_at"))
+    return sort_with_index(keep_first(stamped, ["uid", "snapshot"]), ["snapshot", *FILE_ORDER], "row_num")
+
+
 def write_snapshots(catalog: DataFrame, output_dir: str) -> None:
-    """Export each snapshot's first line per uid, indexed in line order, replacing those snapshots whole.
+    """Export the :func:`snapshot_lines`, replacing those snapshots whole.
 
     There is one folder per snapshot and category under ``output_dir/snapshots``.
     """
-    stamped = catalog.withColumn("snapshot", snapshot_stamp("snapshot_at"))
-    indexed = sort_with_index(keep_first(stamped, ["uid", "snapshot"]), ["snapshot", *FILE_ORDER], "row_num")
-    records = as_records(indexed.withColumn("category_name", folder_name("category")), CATALOG_CSV, _FOLDERS)
-    replace_folders(records, f"{output_dir}/snapshots", _FOLDERS, owners=stamped)
+    lines = snapshot_lines(catalog).withColumn("category_name", folder_name("category"))
+    stamps = [stamp for (stamp,) in catalog.select(snapshot_stamp("snapshot_at")).distinct().collect()]
+    replace_folders(as_records(lines, CATALOG_CSV, _FOLDERS), f"{output_dir}/snapshots", _FOLDERS, stamps)
 
 
 def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,31 +3,33 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.catalog.export import write_snapshots
 from tillhouse.catalog.latest import upsert_colors
-from tillhouse.crawl.snapshot import CrawlOptions, crawl_to_catalog
-from tillhouse.operators.dedup import drop_redelivered, keep_first
+from tillhouse.crawl.snapshot import CrawlOptions, crawl_to_catalog, crawl_to_warehouse
+from tillhouse.operators.dedup import drop_redelivered
 from tillhouse.plans.registry import named_queries
 from tillhouse.reports.rankings import write_reports
 from tillhouse.sales.export import write_daily_sales
-from tillhouse.sales.synthesize import Demand, synthesize_sales
 from tillhouse.session import build_session
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.inputs import open_input
+from tillhouse.sources.landing import open_landing
 from tillhouse.sources.positions import convert_positions
+from tillhouse.sources.raw_lake import export_raw_lake
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import materialize
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.loads import start_catalog_load, start_sales_load
 from tillhouse.streaming.prices import start_price_changes
 from tillhouse.streaming.totals import start_daily_category_sales, start_top_products
-from tillhouse.warehouse.facts import DailyGrainBatch
+from tillhouse.warehouse.corrections import apply_corrections
+from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch
 from tillhouse.warehouse.integrity import integrity_audit
 from tillhouse.warehouse.load import load_batches, load_landed_files, load_warehouse
+from tillhouse.warehouse.rebuild import rebuild_warehouse
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.validation import validate
 from tillhouse.warehouse.views import quarantine_summary
@@ -48,20 +50,30 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
 
 
 def _inbox(spark: SparkSession, args: Args) -> Inbox:
-    return Inbox(spark, args.inbox, args.format, args.every, args.max_files)
+    return Inbox(spark, args.inbox, args.format, args.every, args.max_files, args.archive)
+
+
+def _crawled(spark: SparkSession, args: Args) -> list[DataFrame]:
+    return [read_table(spark, args.data_dir, name) for name in ("feed_pages", "product_pages", "search_terms")]
+
+
+def _crawl_options(args: Args) -> CrawlOptions:
+    return CrawlOptions(args.max_pages, args.category, args.page_details)
 
 
 def _crawl(spark: SparkSession, args: Args) -> None:
     """Turn the crawls in a data folder into CSV catalog snapshots."""
-    inputs = (read_table(spark, args.data_dir, name) for name in ("feed_pages", "product_pages", "search_terms"))
-    crawl_to_catalog(*inputs, args.output, CrawlOptions(args.max_pages, args.category, args.page_details))
+    crawl_to_catalog(*_crawled(spark, args), args.output, _crawl_options(args))
 
 
-def _synthesize(spark: SparkSession, args: Args) -> None:
-    """Make up daily sales files for a catalog."""
-    demand, end = Demand(args.min_sales, args.max_sales, args.chance, args.seed), F.lit(args.end)
-    tickets = synthesize_sales(keep_first(_catalog(spark, args), ["uid"]), F.date_sub(end, args.day_count), end, demand)
-    write_daily_sales(tickets, args.output, order=["uid", "ticket_no"])
+def _load_crawl(spark: SparkSession, args: Args) -> None:
+    """Write the crawls' snapshots to a lake, and load them into the warehouse."""
+    crawl_to_warehouse(*_crawled(spark, args), args.lake, _warehouse(spark, args), _crawl_options(args))
+
+
+def _export_lake(spark: SparkSession, args: Args) -> None:
+    """Write a catalog and sales as a raw lake of CSV files that are named by their dates."""
+    export_raw_lake(_catalog(spark, args), _sales(spark, args), args.output)
 
 
 def _export_catalog(spark: SparkSession, args: Args) -> None:
@@ -102,6 +114,29 @@ def _load_daily_grain(spark: SparkSession, args: Args) -> None:
     load_batches(_warehouse(spark, args), DailyGrainBatch(sales.rows), inputs=[sales])
 
 
+def _load_dates(spark: SparkSession, args: Args) -> None:
+    """Load the days in the names of a landing folder's sales files, without reading the files."""
+    load_batches(_warehouse(spark, args), FileDatesBatch(open_landing(spark, args.landing).files()))
+
+
+def _correct(spark: SparkSession, args: Args) -> None:
+    """Restate the stored sales whose tickets were sent again."""
+    sales = open_input(spark, args.sales, SALES_CSV)
+    updated = apply_corrections(_warehouse(spark, args), sales.rows)
+    load_batches(_warehouse(spark, args), inputs=[sales])
+    print(f"{updated:,} sales took the values of a resend")
+
+
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge the small files of the warehouse, or of a streaming job's ledger."""
+    _warehouse(spark, args).compact()
+
+
+def _rebuild(spark: SparkSession, args: Args) -> None:
+    """Fill the warehouse from a lake's processed folder."""
+    rebuild_warehouse(_warehouse(spark, args), args.processed)
+
+
 def _upsert_colors(spark: SparkSession, args: Args) -> None:
     """Merge snapshots into a table of each colour's latest state."""
     upsert_colors(_catalog(spark, args), args.output)
@@ -135,7 +170,8 @@ def _audit(spark: SparkSession, args: Args) -> None:
 
 def _quarantine(spark: SparkSession, args: Args) -> None:
     """Show what the warehouse has turned away, by table and reason."""
-    quarantine_summary(_warehouse(spark, args)).orderBy("table_name", "reason").show(100, truncate=False)
+    summary = materialize(quarantine_summary(_warehouse(spark, args)), "quarantine-summary")
+    summary.orderBy("table_name", "reason").show(summary.count(), truncate=False)
 
 
 def _reports(spark: SparkSession, args: Args) -> None:
@@ -184,6 +220,7 @@ def _add_shared_options(parser: argparse.ArgumentParser, paths: Sequence[str]) -
         parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
         parser.add_argument("--max-files", type=int, help="files per batch")
+        parser.add_argument("--archive", metavar="FOLDER", help="move finished files out of the inbox, to this folder")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -200,19 +237,12 @@ def build_parser() -> argparse.ArgumentParser:
         _add_shared_options(sub, paths)
         return sub
 
-    crawl = command(_crawl, "data_dir", "output")
-    crawl.add_argument("--max-pages", type=int, default=CrawlOptions.max_pages, help="pages per search term")
-    crawl.add_argument("--category", help="use only this search term")
-    crawl.add_argument("--page-details", action=argparse.BooleanOptionalAction, default=True)
-
-    synthesize = command(_synthesize, "catalog", "output")
-    synthesize.add_argument("--end", type=date.fromisoformat, default=date.today(), help="the last day")
-    synthesize.add_argument("--day-count", type=int, default=0, help="days before the last")
-    synthesize.add_argument("--min-sales", type=int, default=Demand.min_sales, help="tickets on a day that sells")
-    synthesize.add_argument("--max-sales", type=int, default=Demand.max_sales)
-    synthesize.add_argument("--chance", type=int, default=Demand.chance, help="a colourway sells one day in so many")
-    synthesize.add_argument("--seed", type=int, default=Demand.seed)
+    for crawl in (command(_crawl, "data_dir", "output"), command(_load_crawl, "data_dir", "lake", "warehouse")):
+        crawl.add_argument("--max-pages", type=int, default=CrawlOptions.max_pages, help="pages per search term")
+        crawl.add_argument("--category", help="use only this search term")
+        crawl.add_argument("--page-details", action=argparse.BooleanOptionalAction, default=True)
 
+    command(_export_lake, "catalog", "sales", "output")
     command(_export_catalog, "catalog", "output")
     command(_export_sales, "sales", "output")
     command(_positions, "landing", "output")
@@ -222,8 +252,11 @@ def build_parser() -> argparse.ArgumentParser:
         load.add_argument("--lake", help="publish the staged input under this folder after the load")
         load.add_argument("--keep-quotes", action="store_true", help="store text unaltered")
     command(_load_daily_grain, "sales", "warehouse")
+    command(_load_dates, "landing", "warehouse")
+    command(_correct, "sales", "warehouse")
+    command(_rebuild, "processed", "warehouse")
     command(_upsert_colors, "catalog", "output")
-    for run in (_create, _count, _empty, _drop, _audit, _quarantine):
+    for run in (_create, _count, _compact, _empty, _drop, _audit, _quarantine):
         command(run, "warehouse")
     command(_reports, "warehouse", "output")
     for run in (_stream_sales, _stream_catalog):

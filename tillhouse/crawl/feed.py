@@ -1,6 +1,6 @@
 """The product search feed: which pages belong to a crawl, and the items and colourways on them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import short_id, variant_uid
@@ -61,22 +61,25 @@ def with_status(pages: DataFrame, search_terms: DataFrame, max_pages: int = MAX_
     """Add each page's ``status``, which is ``used`` or says why not, and its search term's ``priority``.
 
     A term's results end at its first readable page without an item list. An empty list, an unreadable page or
-    a gap in the page numbers ends nothing.
+    a gap in the page numbers ends nothing. ``pages`` should be stored: a few narrow columns are read first, to find the
+    ends, so that the items need not be shuffled.
     """
-    over_limit = F.col("page_no") >= max_pages
     is_end = F.expr("readable AND item_count IS NULL")
-    # Pages over the limit stand alone, so no window has more than max_pages rows.
-    term_pages = Window.partitionBy("crawl_id", "category", F.when(over_limit, F.col("page_no")))
-    first_end = F.min(F.when(is_end, F.col("page_no"))).over(term_pages)
+    ends = pages.where(is_end).groupBy("crawl_id", "category").agg(F.min("page_no").alias("first_end"))
     status = (
         F.when(F.isnull("priority"), "unknown_term")
-        .when(over_limit, "over_limit")
-        .when(F.col("page_no") > first_end, "after_end")
+        .when(F.col("page_no") >= max_pages, "over_limit")
+        .when(F.col("page_no") > F.col("first_end"), "after_end")
         .when(is_end, "end")
         .when(~F.col("readable"), "unreadable")
         .otherwise("used")
     )
-    return pages.join(broadcast_if_small(search_terms), "category", "left").withColumn("status", status)
+    return (
+        pages.join(broadcast_if_small(search_terms), "category", "left")
+        .join(broadcast_if_small(ends), ["crawl_id", "category"], "left")
+        .withColumn("status", status)
+        .drop("first_end")
+    )
 
 
 def used_pages(pages: DataFrame) -> DataFrame:

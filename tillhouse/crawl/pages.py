@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.markup import page_texts
 from tillhouse.functions.text import matches
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.schemas import MONEY
 
 
 def page_details(product_pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per ``url``, the ``short_description``, ``rating_text`` and ``rating`` of its latest fetch with HTML.
 
-    ``has_page`` tells whether there is such a fetch. Older fetches are never parsed, and neither are pages
-    whose ``url`` is not in ``only``, if that is given.
+    ``has_page`` tells whether there is such a fetch. Older fetches are never parsed. Pages whose ``url`` is not in
+    ``only``, if that is given, are dropped before the fetches are sorted.
     """
-    latest = keep_first(product_pages, ["url"], [F.isnull("html"), F.desc("fetched_at")])
     if only is not None:
-        latest = latest.join(only.select("url").distinct(), "url")
+        product_pages = product_pages.join(broadcast_if_small(only.select("url").distinct()), "url", "left_semi")
+    latest = keep_first(product_pages, ["url"], [F.isnull("html"), F.desc("fetched_at")])
     texts = latest.select("url", F.isnotnull("html").alias("has_page"), page_texts("html").alias("texts"))
     number = F.when(matches("rating_text", r"\d+(\.\d+)?"), F.col("rating_text").try_cast(MONEY))
     return texts.select("url", "has_page", "texts.*").withColumn("rating", number)

@@ -1,29 +1,36 @@
-"""The job that turns landed crawls into catalog snapshots."""
+"""The jobs that turn landed crawls into catalog snapshots, and load those into the warehouse."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.crawl import feed
 from tillhouse.crawl.pages import attach_page_details
 from tillhouse.functions.dates import snapshot_stamp
 from tillhouse.functions.lists import format_list_literal
-from tillhouse.functions.text import folder_name
+from tillhouse.functions.paths import folder_name
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.ranking import sort_with_index
 from tillhouse.schemas import CATALOG_COLUMNS, MONEY
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV
+from tillhouse.sources.csv_reader import scan_csv
+from tillhouse.sources.inputs import parse_once
 from tillhouse.sources.quarantine import add_to_quarantine
-from tillhouse.sources.sinks import as_records, replace_folders, write_csv
+from tillhouse.sources.sinks import as_records, header_of, name_parts, replace_folders
 from tillhouse.storage import materialize
+from tillhouse.warehouse.dimensions import CatalogBatch
+from tillhouse.warehouse.load import LoadReport, load_batches
+from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The order in which a crawl meets colourways. The first sighting decides a colourway's category.
 _CRAWL_ORDER = ("priority", "page_no", "item_pos", "color_num")
+# A crawled line can be loaded as long as it has its ids.
+_CRAWLED_CSV = replace(CATALOG_CSV, required=("uid", "cloud_prod_id", "product_id", "short_id"))
 
 
 @dataclass(frozen=True)
@@ -45,23 +52,38 @@ class CrawlOptions:
 
 @dataclass(frozen=True)
 class CrawlResult:
-    """The snapshots' rows, and how many colourway rows there were before and after removing repeats."""
+    """The snapshots' rows and folders, and how many colourway rows there were before and after removing repeats."""
 
     catalog: DataFrame
+    folders: list[str]
     rows_seen: int
     rows_kept: int
 
 
-def _with_details(colorways: DataFrame, sightings: DataFrame, product_pages: DataFrame | None) -> DataFrame:
+def _with_details(colorways: DataFrame, product_pages: DataFrame | None) -> DataFrame:
     if product_pages is None:
         return colorways.selectExpr("*", "string(NULL) AS short_description", f"CAST(NULL AS {MONEY}) AS rating")
-    detailed = attach_page_details(colorways, product_pages, sightings)
+    detailed = attach_page_details(colorways, product_pages, colorways)
     return detailed.withColumnsRenamed({"page_description": "short_description", "page_rating": "rating"})
 
 
-def _in_folders(rows: DataFrame) -> DataFrame:
-    """Crawls can start in the same minute, so a snapshot's folder is named after crawl and stamp."""
-    return rows.withColumn("snapshot", F.concat_ws("_", "crawl_id", "snapshot"))
+def _crawl_folder() -> Column:
+    """A crawl's id with leading zeros, so that a load, which takes files by name, takes the crawls in order."""
+    return F.format_string("%019d", "crawl_id").alias("crawl")
+
+
+def _write_snapshots(lines: DataFrame, stamps: dict[str, str], root: str) -> None:
+    """The crawl alone owns a folder. Its stamp, which a page that lands late can change, is in the files' names."""
+    records = as_records(lines, CATALOG_CSV, ["crawl"])
+    replace_folders(records, root, ["crawl"], stamps)
+    endings = {f"{root}/crawl={crawl}": f"_{stamp}" for crawl, stamp in stamps.items()}
+    name_parts(lines.sparkSession, endings, header_of(records, ["crawl"]))
+
+
+def _write_interim(lines: DataFrame, stamps: dict[str, str], root: str) -> None:
+    folders = ["crawl", "category_name"]
+    records = as_records(lines.withColumn("category_name", folder_name("category")), CATALOG_CSV, folders)
+    replace_folders(records, root, folders, stamps)
 
 
 def crawl_to_catalog(
@@ -73,36 +95,58 @@ def crawl_to_catalog(
 ) -> CrawlResult:
     """Flatten each crawl to one row per colourway, and write that as a stamped CSV snapshot.
 
-    Under ``output_dir``, ``products`` gets a folder per crawl; a rerun replaces the snapshots of its own crawls
-    and no others. ``interim`` shows the latest run's rows split by category, and ``quarantine`` collects the
-    unreadable pages.
+    Under ``output_dir``, ``products`` gets a folder per crawl, and ``interim`` the same rows split by category. A rerun
+    replaces the output of its own crawls and no other. A crawl without rows gets a snapshot with just a header.
+    ``quarantine`` collects the unreadable pages.
     """
     spark = feed_pages.sparkSession
     if options.category is not None:
         search_terms = spark.range(1).select(F.lit(options.category).alias("category"), F.lit(1).alias("priority"))
-    pages = materialize(feed.with_status(feed.decode_pages(feed_pages), search_terms, options.max_pages), "pages")
-    crawls = pages.groupBy("crawl_id").agg(snapshot_stamp(F.min("fetched_at")).alias("snapshot"))
-
-    used = feed.used_pages(pages).join(crawls, "crawl_id", "left")
+    pages = materialize(feed.decode_pages(feed_pages), "pages")
+    used = feed.used_pages(feed.with_status(pages, search_terms, options.max_pages))
     sightings = feed.flatten_colorways(used, options.product_type, options.site).where("uid IS NOT NULL")
-    colorways = keep_first(sightings, ["uid", "crawl_id"], _CRAWL_ORDER)
-    detailed = _with_details(colorways, sightings, product_pages if options.page_details else None)
-    catalog = materialize(detailed.select("crawl_id", "snapshot", *_CRAWL_ORDER[:-1], *CATALOG_COLUMNS), "catalog")
-
-    lines = _in_folders(sort_with_index(catalog, ["crawl_id", *_CRAWL_ORDER], "row_num"))
-    lines = lines.withColumn("channel", format_list_literal("channel"))
-    records, owners = as_records(lines, CATALOG_CSV, ["snapshot"]), _in_folders(crawls)
-    by_category = lines.withColumn("category_name", folder_name("category"))
-    interim = as_records(by_category, CATALOG_CSV, ["snapshot", "category_name"])
-    results = run_together(
+    crawls = pages.groupBy("crawl_id").agg(snapshot_stamp(F.min("fetched_at")).alias("snapshot"))
+    found = run_together(
         spark,
         {
-            "snapshots": lambda: replace_folders(records, f"{output_dir}/products", ["snapshot"], owners),
-            "interim": lambda: write_csv(interim, f"{output_dir}/interim", ["category_name"], replace_all=True),
+            "colorways": lambda: materialize(keep_first(sightings, ["uid", "crawl_id"], _CRAWL_ORDER), "colorways"),
+            "stamps": lambda: dict(crawls.select(_crawl_folder(), "snapshot").collect()),
             "quarantine": lambda: add_to_quarantine(feed.unreadable_pages(pages), output_dir, "feed_pages"),
             "seen": sightings.count,
+        },
+    )
+    detailed = _with_details(found["colorways"], product_pages if options.page_details else None)
+    catalog = materialize(detailed.select("crawl_id", *_CRAWL_ORDER[:-1], *CATALOG_COLUMNS), "catalog")
+    lines = sort_with_index(catalog.select("*", _crawl_folder()), ["crawl", *_CRAWL_ORDER], "row_num")
+    lines = lines.withColumn("channel", format_list_literal("channel"))
+    found |= run_together(
+        spark,
+        {
+            "snapshots": lambda: _write_snapshots(lines, found["stamps"], f"{output_dir}/products"),
+            "interim": lambda: _write_interim(lines, found["stamps"], f"{output_dir}/interim"),
             "kept": catalog.count,
         },
     )
-    log.info("saw %d colourway rows and kept %d", results["seen"], results["kept"])
-    return CrawlResult(catalog.select("crawl_id", "snapshot", *CATALOG_COLUMNS), results["seen"], results["kept"])
+    log.info("saw %d colourway rows and kept %d", found["seen"], found["kept"])
+    stamped = catalog.join(crawls, "crawl_id").select("crawl_id", "snapshot", *CATALOG_COLUMNS)
+    return CrawlResult(stamped, [f"products/crawl={crawl}" for crawl in found["stamps"]], found["seen"], found["kept"])
+
+
+def crawl_to_warehouse(
+    feed_pages: DataFrame,
+    product_pages: DataFrame,
+    search_terms: DataFrame,
+    lake_dir: str,
+    warehouse: Warehouse,
+    options: CrawlOptions = CrawlOptions(),
+) -> LoadReport:
+    """Write the crawls' snapshots under ``lake_dir/data``, then load the eight catalog tables from those files.
+
+    The first sighting in the crawl with the lowest id wins a key. A rerun inserts nothing.
+    """
+    warehouse.check_reachable()
+    written = crawl_to_catalog(feed_pages, product_pages, search_terms, f"{lake_dir}/data", options)
+    records = scan_csv(warehouse.spark, lake_dir, _CRAWLED_CSV, [f"data/{folder}" for folder in written.folders])
+    snapshots = parse_once(records, _CRAWLED_CSV)
+    lines = snapshots.rows.withColumn("crawl_id", F.substring_index("source_file", "=", -1).cast("bigint"))
+    return load_batches(warehouse, CatalogBatch(lines, ("crawl_id", "row_num")), inputs=[snapshots])

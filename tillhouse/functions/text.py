@@ -8,9 +8,6 @@ from tillhouse.functions import ColumnOrName
 # The feed leaves this placeholder in product URLs where the site's address belongs.
 SITE_PLACEHOLDER = "{countryLang}"
 
-# Escaping can triple a folder name's length, and file systems allow 255 bytes.
-_LONGEST_FOLDER_NAME = 80
-
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole of ``text`` matches a Java regular expression."""
@@ -35,17 +32,3 @@ def expand_url(url: ColumnOrName, site: str) -> Column:
 def file_stem(path: ColumnOrName) -> Column:
     """The last segment of ``path`` without a final ``.csv``."""
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.csv\z", "")
-
-
-def percent_decode(text: ColumnOrName) -> Column:
-    """Undo the ``%XX`` escapes of a path. Unlike in a URL's query, a plus sign stays a plus sign."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def folder_name(text: ColumnOrName) -> Column:
-    """A partition value for ``text`` that any file system accepts.
-
-    Short printable ASCII stands for itself. Empty, long or non-ASCII text is named by its digest.
-    """
-    plain = F.regexp_substr(text, F.lit(rf"\A[ -~]{{1,{_LONGEST_FOLDER_NAME}}}\z"))
-    return F.coalesce(plain, F.md5(text), F.lit("null"))

@@ -33,27 +33,22 @@ def count_lines(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def drop_redelivered(rows: DataFrame, most_files: int = MOST_BROADCAST_ROWS) -> DataFrame:
+def drop_redelivered(
+    rows: DataFrame, most_files: int = MOST_BROADCAST_ROWS, line_counts: DataFrame | None = None
+) -> DataFrame:
     """Each line of each source file once, however often the file was delivered.
 
     Usually few files come twice, and only their rows are shuffled. If they are more than ``most_files``, all are.
+    A caller that has the rows' :func:`count_lines` already can pass them as ``line_counts``.
     """
-    files = in_memory(count_lines(rows).where("rows_delivered > distinct_rows").select("source_file"), most_files)
+    line_counts = count_lines(rows) if line_counts is None else line_counts
+    files = in_memory(line_counts.where("rows_delivered > distinct_rows").select("source_file"), most_files)
     if files is None:
         return rows.distinct()
     once, again = (rows.join(F.broadcast(files), "source_file", how) for how in ("left_anti", "left_semi"))
     return once.union(again.distinct()).selectExpr(*rows.columns)
 
 
-def first_positions(rows: DataFrame, columns: Sequence[str], order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Where each distinct value of ``columns`` first stands in each file.
-
-    For columns with few values this hash aggregate leaves next to nothing for :func:`keep_first` to sort.
-    """
-    *file, line = order
-    return rows.groupBy(*columns, *file).agg(F.min(line).alias(line))
-
-
 def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``."""
     return rows.join(stored.select(*keys), list(keys), "left_anti")

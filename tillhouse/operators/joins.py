@@ -30,6 +30,12 @@ def in_memory(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame |
     return table.sparkSession.createDataFrame(found, table.schema) if found.num_rows <= most else None
 
 
+def held(table: DataFrame) -> DataFrame:
+    """A narrow table computed once for several uses: in memory if it proves small, else stored."""
+    small = in_memory(table)
+    return materialize(table, "held") if small is None else small
+
+
 def broadcast_if_small(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table for the right side of a join: to be broadcast if it proves small, else stored."""
     small = in_memory(table, most)

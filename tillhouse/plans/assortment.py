@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import families, history, latest
-from tillhouse.operators.dedup import keep_first
-from tillhouse.sales import synthesize
 from tillhouse.sources.tables import read_catalog
 from tillhouse.storage import scratch_folder
 
@@ -36,10 +34,3 @@ def upsert_latest_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of products that are linked by shared colours."""
     return families.product_families(read_catalog(spark, data_dir))
-
-
-def synthesize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatable made-up tickets for every colourway, for the 91 days up to the newest snapshot."""
-    catalog = read_catalog(spark, data_dir)
-    end = F.to_date(history.latest_snapshot_time(catalog))
-    return synthesize.synthesize_sales(keep_first(catalog, ["uid"]), F.date_sub(end, 90), end)

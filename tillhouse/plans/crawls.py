@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.crawl import coverage, feed, pages, snapshot
+from tillhouse.plans.common import scratch_warehouse
 from tillhouse.sources.quarantine import add_to_quarantine
 from tillhouse.sources.tables import read_catalog, read_table
 from tillhouse.storage import materialize, scratch_folder
+from tillhouse.warehouse.views import catalog_listing
 
 
 def _pages_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = feed.decode_pages(read_table(spark, data_dir, "feed_pages"), feed.ITEM_IDS)
-    return feed.with_status(decoded, read_table(spark, data_dir, "search_terms"))
+    return feed.with_status(materialize(decoded, "pages"), read_table(spark, data_dir, "search_terms"))
 
 
 def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,11 @@ def crawl_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV catalog snapshot for each crawl, and return the snapshots' rows."""
     inputs = (read_table(spark, data_dir, name) for name in ("feed_pages", "product_pages", "search_terms"))
     return snapshot.crawl_to_catalog(*inputs, scratch_folder(spark, "lake")).catalog
+
+
+def crawl_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the crawls into CSV snapshots, load those files, and return each stored colour with its product."""
+    inputs = (read_table(spark, data_dir, name) for name in ("feed_pages", "product_pages", "search_terms"))
+    warehouse = scratch_warehouse(spark)
+    snapshot.crawl_to_warehouse(*inputs, scratch_folder(spark, "lake"), warehouse)
+    return catalog_listing(warehouse)

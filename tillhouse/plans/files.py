@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.export import read_snapshots, write_snapshots
 from tillhouse.operators.dedup import drop_redelivered
+from tillhouse.plans.common import keys_as_text, scratch_warehouse
 from tillhouse.sales import export
 from tillhouse.sales.tickets import sale_days
-from tillhouse.sources import manifest
+from tillhouse.sources import manifest, raw_lake
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.landing import open_landing, read_landed_csv
 from tillhouse.sources.positions import convert_positions, read_positions
 from tillhouse.sources.tables import read_catalog, read_tickets, table_path
 from tillhouse.storage import scratch_folder
-from tillhouse.warehouse.processed import processed_row_counts, publish_processed
+from tillhouse.warehouse.processed import processed_row_counts, publish_processed, zone_of
+from tillhouse.warehouse.rebuild import rebuild_warehouse
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,20 @@ def publish_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed_row_counts(spark, lake_dir)
 
 
+def rebuild_from_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the input, fill a warehouse from the published files alone, and show what each source file gave."""
+    lake_dir = scratch_folder(spark, "lake")
+    publish_processed(read_catalog(spark, data_dir), read_tickets(spark, data_dir), lake_dir)
+    return rebuild_warehouse(scratch_warehouse(spark), zone_of(lake_dir))
+
+
+def export_raw_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export catalog and sales as CSV files named by their dates, and sum up each day and snapshot by those names."""
+    lake_dir = scratch_folder(spark, "lake")
+    raw_lake.export_raw_lake(read_catalog(spark, data_dir), read_tickets(spark, data_dir), lake_dir)
+    return keys_as_text(raw_lake.summarize_lake(spark, lake_dir))
+
+
 def position_records_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the JSON files of visitor positions to CSV with split dates, and return what reads back."""
     lake_dir = scratch_folder(spark, "lake")

@@ -4,14 +4,15 @@ import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import drop_redelivered
 from tillhouse.plans.common import keys_as_text, load_input_tables, loaded_warehouse, scratch_warehouse
-from tillhouse.schemas import FILE_ORDER
+from tillhouse.schemas import FILE_ORDER, SALES_ARRIVAL_ORDER
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.tables import read_catalog, read_tickets, table_path
 from tillhouse.storage import scratch_folder
-from tillhouse.warehouse import integrity, load, staging, validation, views
+from tillhouse.warehouse import corrections, integrity, load, staging, validation, views
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import DailyGrainBatch, FileDatesBatch, SalesBatch
 
@@ -159,6 +160,35 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(counts)).select("stage", *_COUNTED_TABLES)
 
 
+def apply_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sale as it first arrived, restate it by its latest resend, and return both amounts."""
+    warehouse, tickets = scratch_warehouse(spark), read_tickets(spark, data_dir)
+    load.load_batches(warehouse, SalesBatch(tickets, SALES_ARRIVAL_ORDER), only=["sales_fact"])
+    corrections.apply_corrections(warehouse, tickets)
+    return keys_as_text(corrections.restated_sales(warehouse))
+
+
+def compact_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's totals and files after a load for each month of arrival, after compaction, and after a reload."""
+    warehouse, tickets = scratch_warehouse(spark), read_tickets(spark, data_dir)
+    arrival = F.year("landed_at") * 100 + F.month("landed_at")
+
+    def load_sales(rows: DataFrame) -> None:
+        load.load_batches(warehouse, SalesBatch(rows), only=["sales_fact"])
+
+    def measure(stage: str) -> pa.Table:
+        return views.fact_footprint(warehouse).select(F.lit(stage).alias("stage"), "*").toArrow()
+
+    warehouse.create()
+    for (month,) in sorted(tickets.select(arrival).distinct().collect()):
+        load_sales(tickets.where(arrival == month))
+    loaded = measure("loaded")
+    warehouse.compact()
+    compacted = measure("compacted")
+    load_sales(tickets)
+    return spark.createDataFrame(pa.concat_tables([loaded, compacted, measure("reloaded")]))
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and count its duplicate keys and orphaned foreign keys."""
     return integrity.integrity_audit(loaded_warehouse(spark, data_dir))

@@ -1,7 +1,5 @@
 """Sales as CSV in one folder per day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +16,25 @@ from tillhouse.sources.sinks import as_records, read_records, write_csv
 _FOLDERS = ("year", "month", "day")
 
 
-def write_daily_sales(tickets: DataFrame, output_dir: str, order: Sequence[str] = FILE_ORDER) -> None:
+def quarantine_undated(tickets: DataFrame, output_dir: str) -> None:
+    """Add the rows whose date is no real day to ``output_dir/quarantine/sales``."""
+    undated = tickets.where(F.isnull(real_day("sale_date")))
+    add_to_quarantine(undated.withColumn("reason", F.lit("sale_date is no real day")), output_dir, "sales")
+
+
+def write_daily_sales(tickets: DataFrame, output_dir: str) -> None:
     """Write ``tickets`` under ``output_dir/sales`` by year, month and day, replacing the days they cover.
 
     Days are cut into files by size, so a busy day is written by many tasks. The files' index follows
-    ``order``. Rows whose date is no real day are added to ``output_dir/quarantine/sales``.
+    the order of the source files. Rows whose date is no real day are quarantined.
     """
-    indexed = sort_with_index(on_real_days(tickets), ["sale_day", *order], "row_num")
+    indexed = sort_with_index(on_real_days(tickets), ["sale_day", *FILE_ORDER], "row_num")
     records = as_records(indexed.withColumns(day_folders("sale_day")), SALES_CSV, _FOLDERS)
-    undated = tickets.where(F.isnull(real_day("sale_date"))).withColumn("reason", F.lit("sale_date is no real day"))
     run_together(
         tickets.sparkSession,
         {
             "sales": lambda: write_csv(records, f"{output_dir}/sales", _FOLDERS),
-            "quarantine": lambda: add_to_quarantine(undated, output_dir, "sales"),
+            "quarantine": lambda: quarantine_undated(tickets, output_dir),
         },
     )
 

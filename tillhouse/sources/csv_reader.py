@@ -3,13 +3,17 @@
 Both readers give one row per record: ``file_path``, ``landed_at`` and the columns of :func:`type_records`.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse import storage
 from tillhouse.functions import ColumnOrName
-from tillhouse.functions.text import percent_decode
+from tillhouse.functions.paths import percent_decode
+from tillhouse.functions.text import matches
 from tillhouse.schemas import ddl
 from tillhouse.sources.csv_format import DIALECT, MISSHAPEN, Layout, type_records
 
@@ -19,6 +23,9 @@ _LARGE_BODY_BYTES = 8 * 2**20
 # A record runs up to the next line end outside quotes. A quote opens only at the start of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'''(?:(?:(?="(?:[^"]++|"")*+")|(?!")){_FIELD},)*+"(?:[^"]++|"")*+'''
+# No text holds these two noncharacters, so with them as separator and quote every line is one field.
+_WHOLE_LINES = {"sep": "\uffff", "quote": "\ufffe"}
 
 
 def relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
@@ -39,29 +46,40 @@ def _without_carriage_returns(lines: DataFrame, last_column: str) -> DataFrame:
     return not_blank.withColumn(last_column, F.regexp_replace(last_column, r"\r\z", ""))
 
 
+def _parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Type the record in each ``line``. One that ends inside quotes has been cut short, and counts as misshapen."""
+    parsed = F.from_csv("line", ddl(dict.fromkeys([*layout.columns, MISSHAPEN], "string")), _OPTIONS)
+    is_cut = F.col("line").contains('"') & matches("line", _ENDS_IN_QUOTES)
+    fields = F.when(is_cut, parsed.withField(MISSHAPEN, F.col("line"))).otherwise(parsed)
+    # A generator keeps later filters from being rewritten into further calls of the parser.
+    return type_records(lines.select("file_path", "landed_at", F.explode(F.array(fields)).alias("fields")), layout)
+
+
 def scan_csv(
-    spark: SparkSession, root: str, layout: Layout, subfolder: str = "", reader: DataStreamReader | None = None
+    spark: SparkSession, root: str, layout: Layout, paths: Sequence[str] = ("",), reader: DataStreamReader | None = None
 ) -> DataFrame:
-    """The records of all ``.csv`` files at any depth below ``root/subfolder``; a stream if given its ``reader``."""
-    schema = ddl(dict.fromkeys([*(field.header for field in layout.fields), MISSHAPEN], "string"))
-    names = [*layout.columns, MISSHAPEN]
-    # With column pruning, the parser would not notice a wrong number of fields.
-    options = {**_OPTIONS, "header": True, "columnPruning": False}
-    if layout.multi_line:
-        # Left to detect the line end, it would also rewrite the line breaks inside quoted text.
-        options |= {"multiLine": True, "lineSep": "\n"}
-    lines = (
-        (reader or spark.read)
-        .schema(schema)
-        .options(**options, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .csv(f"{root}/{subfolder}")
-        .selectExpr("*", "_metadata.file_path", "CAST(_metadata.file_modification_time AS timestamp_ntz)")
-        .toDF(*names, "uri", "landed_at")
-    )
-    if layout.multi_line:
-        lines = _without_carriage_returns(lines, layout.columns[-1])
-    raw = lines.select(relative_path(spark, "uri", root), "landed_at", F.struct(*names).alias("fields"))
-    return type_records(raw, layout)
+    """The records of all ``.csv`` files at or below some ``paths`` in ``root``; a stream if given its ``reader``."""
+    locations = [f"{root}/" + re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
+
+    def scan(headers: Sequence[str], names: Sequence[str], **options) -> DataFrame:
+        return (
+            (reader or spark.read)
+            .schema(ddl(dict.fromkeys(headers, "string")))
+            .options(**options, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+            .csv(locations[0] if reader else locations)
+            .selectExpr("*", "_metadata.file_path", "CAST(_metadata.file_modification_time AS timestamp_ntz)")
+            .toDF(*names, "uri", "landed_at")
+            .withColumn("file_path", relative_path(spark, "uri", root))
+        )
+
+    if not layout.multi_line:
+        return _parse_lines(scan(["line"], ["line"], **_WHOLE_LINES), layout)
+    headers, names = [*(field.header for field in layout.fields), MISSHAPEN], [*layout.columns, MISSHAPEN]
+    # With column pruning, the parser would not notice a wrong number of fields. Left to detect the line end, it would
+    # also rewrite the line breaks inside quoted text.
+    records = scan(headers, names, **_OPTIONS, columnPruning=False, multiLine=True, lineSep="\n")
+    records = _without_carriage_returns(records, layout.columns[-1])
+    return type_records(records.select("file_path", "landed_at", F.struct(*names).alias("fields")), layout)
 
 
 def _lines_after_header(files: DataFrame) -> DataFrame:
@@ -76,11 +94,7 @@ def parse_csv_bodies(files: DataFrame, layout: Layout, large_bytes: int = _LARGE
     """
     large = F.octet_length("body") > large_bytes
     dealt_out = _lines_after_header(files.where(large)).repartition("file_path", "line_no")
-    lines = _lines_after_header(files.where(~large)).union(dealt_out)
-    schema = ddl(dict.fromkeys([*layout.columns, MISSHAPEN], "string"))
-    # A generator keeps later filters from being rewritten into further calls of the parser.
-    fields = F.explode(F.array(F.from_csv("line", schema, _OPTIONS))).alias("fields")
-    return type_records(lines.select("file_path", "landed_at", fields), layout)
+    return _parse_lines(_lines_after_header(files.where(~large)).union(dealt_out), layout)
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from tillhouse.sources.csv_reader import bad_records, scan_csv
 from tillhouse.sources.quarantine import add_to_quarantine
 from tillhouse.sources.tables import is_parquet, read_parquet
 
+_EXPORT_FOLDER = r"\A(?:[^/]*+/)*?(?:snapshot|crawl|day)=[^/]*+(?=/(?:category_name=[^/]*+/)?part-[^/]*+\z)"
+
 
 class Parsed(NamedTuple):
     """The ``rows`` of an input and, if it was CSV, its ``bad_records``."""
@@ -34,6 +36,11 @@ def _snapshot_time() -> Column:
     return F.coalesce(time_in_snapshot_name(file_stem("file_path")), time_in_snapshot_name(folder), "landed_at")
 
 
+def _source_file() -> Column:
+    """A file's path. The parts of an exported snapshot or day share one index, so their folder stands for them all."""
+    return F.coalesce(F.regexp_substr("file_path", F.lit(_EXPORT_FOLDER)), "file_path")
+
+
 def split_for_loading(records: DataFrame, layout: Layout) -> Parsed:
     """Part the sound records from the bad. Here a record is also bad if it lacks a value that loads need."""
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in layout.required)
@@ -43,7 +50,7 @@ def split_for_loading(records: DataFrame, layout: Layout) -> Parsed:
             "record": F.expr(f"coalesce(record, to_json(struct({', '.join(layout.columns)})))"),
         }
     )
-    origin = {"source_file": F.col("file_path"), "snapshot_at": _snapshot_time()}
+    origin = {"source_file": _source_file(), "snapshot_at": _snapshot_time()}
     rows = checked.where("problem IS NULL").withColumns(origin).selectExpr(*INPUT_TABLES[layout.table])
     return Parsed(rows, bad_records(checked).withColumn("table_name", F.lit(layout.table)))
 

@@ -7,11 +7,11 @@ system millions of small objects. Jobs see the same rows either way.
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import INPUT_TABLES, ddl
 from tillhouse.sources.csv_format import Layout
 from tillhouse.sources.csv_reader import bad_records, parse_csv_bodies, relative_path, scan_csv
@@ -39,8 +39,8 @@ class Landing(ABC):
         """``file_path`` and ``landed_at`` of the CSV files in a layout's folder, without reading them."""
 
     @abstractmethod
-    def records(self, layout: Layout) -> DataFrame:
-        """The parsed records of those files. A filter on ``landed_at`` keeps other files from being read."""
+    def records(self, layout: Layout, only: DataFrame | None = None) -> DataFrame:
+        """The parsed records of those files, or ``only`` of some of their :meth:`arrivals`."""
 
 
 class LandingArchive(Landing):
@@ -59,8 +59,23 @@ class LandingArchive(Landing):
     def arrivals(self, layout: Layout) -> DataFrame:
         return self._csv_files(layout).drop("body")
 
-    def records(self, layout: Layout) -> DataFrame:
-        return parse_csv_bodies(self._csv_files(layout), layout)
+    def records(self, layout: Layout, only: DataFrame | None = None) -> DataFrame:
+        files = self._csv_files(layout)
+        if only is not None:
+            # The bound on the time lets the scan skip whole row groups of older files.
+            (earliest,) = only.selectExpr("string(min(landed_at))").first()
+            recent = files.where(F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz"))
+            files = recent.join(broadcast_if_small(only.select("file_path")), "file_path", "left_semi")
+        return parse_csv_bodies(files, layout)
+
+
+def _listing_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, handed to tasks without entering Python or a plan."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.JavaConverters.seqAsJavaList(jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()))
+    uris = spark._jsc.parallelize(paths)
+    listed = spark._jsparkSession.createDataset(uris.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 class LandingFolder(Landing):
@@ -74,8 +89,7 @@ class LandingFolder(Landing):
     def _with_empty_files(self) -> DataFrame:
         """A scan passes over empty files, but the listing behind it has them."""
         scan = self._scan()
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        return listed.select(relative_path(self.spark, "uri", self.path)).join(scan, "file_path", "left")
+        return _listing_of(scan).select(relative_path(self.spark, "uri", self.path)).join(scan, "file_path", "left")
 
     def _has_folder(self, layout: Layout) -> bool:
         return storage.exists(self.spark, f"{self.path}/{layout.folder}")
@@ -96,10 +110,12 @@ class LandingFolder(Landing):
         files = self._scan(layout.folder, "*.csv")
         return files.selectExpr("file_path", "CAST(modificationTime AS timestamp_ntz) AS landed_at")
 
-    def records(self, layout: Layout) -> DataFrame:
-        if not self._has_folder(layout):
-            return parse_csv_bodies(self._no_files(), layout)
-        return scan_csv(self.spark, self.path, layout, layout.folder)
+    def records(self, layout: Layout, only: DataFrame | None = None) -> DataFrame:
+        if only is None:
+            paths = [layout.folder] if self._has_folder(layout) else []
+        else:
+            paths = [row.file_path for row in only.where(F.col("file_path").startswith(layout.folder)).collect()]
+        return scan_csv(self.spark, self.path, layout, paths) if paths else parse_csv_bodies(self._no_files(), layout)
 
 
 def open_landing(spark: SparkSession, path: str) -> Landing:

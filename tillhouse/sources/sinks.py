@@ -1,62 +1,146 @@
-"""Writing CSV into ``name=value`` folders such that a rerun replaces its own folders and no others."""
+"""Writing CSV such that a rerun replaces its own output and no other.
 
-from collections.abc import Mapping, Sequence
+Earlier output is only ever written over. A file for which a rerun has no rows is left with just its header.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.functions.text import percent_decode
 from tillhouse.schemas import ddl
 from tillhouse.sources.csv_format import DIALECT, Layout, normalize_missing, spell_flags
 
-_FORMAT = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+_FORMAT = {
+    **DIALECT,
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # Fields may hold line breaks, so a reader cannot split a file. This keeps each to one task's worth.
 _MOST_RECORDS_PER_FILE = 2_000_000
+_FILE_OPERATIONS_AT_ONCE = 8
+
 
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), keep_empty_text: bool = False) -> None:
+    """Write ``rows`` with a header into ``name=value`` folders. Earlier folders that get no rows stay.
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), replace_all: bool = False) -> None:
-    """Write ``rows`` with a header. Of earlier ``folders``, those without new rows stay unless ``replace_all``."""
+    With ``keep_empty_text``, empty text is written in quotes, which tells it from null.
+    """
     (
         rows.write.mode("overwrite")
-        .options(**_FORMAT, maxRecordsPerFile=_MOST_RECORDS_PER_FILE)
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .options(**_FORMAT, maxRecordsPerFile=_MOST_RECORDS_PER_FILE, emptyValue='""' if keep_empty_text else "")
+        .option("partitionOverwriteMode", "dynamic" if storage.exists(rows.sparkSession, path) else "static")
         .partitionBy(*folders)
         .csv(path)
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], folders: Sequence[str] = ()) -> DataFrame:
-    """Read what :func:`write_csv` wrote, with the folder values as text. A damaged record is an error."""
-    schema = ddl({**columns, **dict.fromkeys(folders, "string")})
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    folders: Sequence[str] = (),
+    names: str | None = None,
+    keep_empty_text: bool = False,
+) -> DataFrame:
+    """Read written CSV, with the ``folders`` as text, or else the files with such ``names`` at any depth.
+
+    A damaged record is an error.
+    """
+    reader = spark.read.schema(ddl({**columns, **dict.fromkeys(folders, "string")}))
+    if names:
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names)
+    if keep_empty_text:
+        # The parser reads an unquoted empty field as this text, and then this text as null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    return reader.options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def header_of(rows: DataFrame, folders: Sequence[str]) -> str:
+    return ",".join(rows.drop(*folders).columns) + "\n"
+
+
+def _for_each(items: Iterable, act: Callable) -> None:
+    """Do file operations for many outputs side by side. They start no Spark job and move no rows."""
+    with ThreadPoolExecutor(_FILE_OPERATIONS_AT_ONCE) as pool:
+        for some in batched(items, 10_000):
+            list(pool.map(act, some))
+
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files in a folder, in the order of the tasks that wrote them and of each task's files."""
+    names = [name for name in storage.child_names(spark, folder) if re.fullmatch(r"part-\d+.*\.csv", name)]
+    return sorted(names, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
 
-def _existing_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``folder_path`` of each innermost folder under ``root``, with the values in its name and its parents'."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    paths = files.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder_path")).distinct()
-    values = {name: percent_decode(F.regexp_extract("folder_path", f".*/{name}=([^/]*)", 1)) for name in folders}
-    return paths.withColumns(values)
 
+def _part_name(number: int, ending: str) -> str:
+    return f"part-{number:06}{ending}.csv"
 
-def replace_folders(rows: DataFrame, root: str, folders: Sequence[str], owners: DataFrame) -> None:
-    """Replace all output of each owner, that is, of each value of the first folder level in ``owners``.
 
-    Overwriting by folder alone would leave old rows in a folder that gets none this time, such as a category
-    that a snapshot no longer has. Such folders are rewritten with just a header.
+def replace_folders(rows: DataFrame, root: str, folders: Sequence[str], owners: Iterable[str]) -> None:
+    """Replace all output of the ``owners``, which are plain values of the first folder level.
+
+    Overwriting by folder alone would leave old rows in a folder that gets none this time, such as a category that a
+    snapshot no longer has. Spark names files anew in every job, so those that outlast the write are the stale ones.
     """
-    spark = rows.sparkSession
-    if storage.child_names(spark, root):
-        stale = (
-            _existing_folders(spark, root, folders)
-            .join(owners.select(folders[0]).distinct(), folders[0], "left_semi")
-            .join(rows.select(*folders).distinct(), list(folders), "left_anti")
-        )
-        for folder in storage.materialize(stale, "stale").toLocalIterator():
-            write_csv(rows.drop(*folders).limit(0), folder.folder_path)
+    spark, header = rows.sparkSession, header_of(rows, folders)
+    earlier = [f"{root}/{folders[0]}={owner}" for owner in owners] if storage.exists(spark, root) else []
+    for _ in folders:
+        earlier = [f"{folder}/{name}" for folder in earlier for name in storage.child_names(spark, folder)]
     write_csv(rows, root, folders)
+    stale = (path for path in earlier if path.endswith(".csv") and storage.exists(spark, path))
+    _for_each(stale, lambda path: storage.write_text(spark, path, header))
+
+
+def name_parts(spark: SparkSession, endings: Mapping[str, str], header: str) -> None:
+    """Rename the parts in each folder to ``part-<number><ending>.csv``. One without any gets a file with the header."""
+
+    def rename_all(folder: str) -> None:
+        parts = _parts(spark, folder)
+        for number, part in enumerate(parts):
+            if part != (name := _part_name(number, endings[folder])):
+                storage.rename(spark, f"{folder}/{part}", f"{folder}/{name}")
+        if not parts:
+            storage.write_text(spark, f"{folder}/{_part_name(0, endings[folder])}", header)
+
+    _for_each(endings, rename_all)
+
+
+def write_named_csv(rows: DataFrame, places: DataFrame, root: str, keep_empty_text: bool = False) -> None:
+    """Write the rows of each ``owner`` as the files ``root/<folder>/part-<number><ending>.csv``, in their order.
+
+    One Spark job writes all rows aside. The files are then renamed into place, over those of an earlier run. As in
+    Spark's own commit, that takes a few calls to the file system per file and no pass over the rows.
+
+    Args:
+        places: the ``folder`` and ``ending`` of each ``owner``, including those that have no rows. An owner is short
+            text without special characters.
+    """
+    spark, header = rows.sparkSession, header_of(rows, ["owner"])
+
+    def place(owner: str, folder: str, ending: str) -> None:
+        source, target = f"{pending}/rows/owner={owner}", f"{root}/{folder}"
+        parts = _parts(spark, source)
+        storage.make_folder(spark, target)
+        for number in count():
+            path = f"{target}/{_part_name(number, ending)}"
+            if number < len(parts):
+                storage.put_in_place(spark, f"{source}/{parts[number]}", path)
+            elif number == 0 or storage.exists(spark, path):
+                storage.write_text(spark, path, header)
+            else:
+                return
+
+    with storage.pending_folder(spark, root) as pending:
+        write_csv(rows, f"{pending}/rows", ["owner"], keep_empty_text)
+        _for_each(places.select("owner", "folder", "ending").collect(), lambda row: place(*row))
 
 
 def as_records(rows: DataFrame, layout: Layout, folders: Sequence[str]) -> DataFrame:

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,17 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and configuration. Looking them up in the JVM takes longer than most file operations."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,9 +65,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file, or ``None`` if there is none."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    write_text(spark, path, "")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -68,6 +91,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Make a newly written file the contents of ``target``. Where a rename cannot replace a file, it is copied."""
+    file_system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if not file_system.rename(location, destination):
+        copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(file_system, location, file_system, destination, False, True, spark._jsc.hadoopConfiguration())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has written. Nothing else is ever passed here."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent`` that Spark's readers ignore, removed when the block ends."""
@@ -76,8 +114,7 @@ def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        remove_own_folder(spark, path)
 
 
 def _remove_on_exit(spark: SparkSession, path: str) -> None:
@@ -106,7 +143,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage in a way that survives the loss of any executor. It also lets later steps read only
@@ -114,5 +151,5 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

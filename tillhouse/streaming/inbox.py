@@ -26,6 +26,8 @@ class Inbox:
         poll_every: an interval such as ``"5 minutes"`` to keep running. By default a job takes what has
             arrived and stops, to be started again by a schedule.
         max_files: work off a backlog in batches of this many files, oldest first, rather than in one.
+        archive: a folder outside the inbox to which Spark moves files once their batch is done, so that the listing
+            of the inbox does not grow with its history. By default files stay where they are.
     """
 
     spark: SparkSession
@@ -33,12 +35,15 @@ class Inbox:
     file_format: Literal["csv", "parquet"] = "csv"
     poll_every: str | None = None
     max_files: int | None = None
+    archive: str | None = None
 
     def _stream(self, layout: Layout) -> DataFrame:
         storage.require(self.spark, self.folder, "inbox")
         reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        if self.archive:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
         if self.file_format == "csv":
             return scan_csv(self.spark, self.folder, layout, reader=reader)
         return reader.schema(ddl(INPUT_TABLES[layout.table])).option("recursiveFileLookup", True).parquet(self.folder)

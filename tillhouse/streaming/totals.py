@@ -1,7 +1,8 @@
 """Sales totals that follow an inbox. A batch adds only its new sales; history is never summed again.
 
 Each job keeps all it needs under one ``location``: its ``checkpoint``, a ``ledger`` of the sales it has
-counted, a ``quarantine`` of bad CSV records, and its results.
+counted, a ``quarantine`` of bad CSV records, and its results. The ledger is a warehouse with nothing but
+the fact, so a batch opens only its own months of it, and it can be compacted like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,40 +14,27 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.reports.breakdowns import CATEGORY
 from tillhouse.sales.tickets import MEASURES, on_real_days, sum_sales, summed_measures
-from tillhouse.schemas import MONEY, SALES_ARRIVAL_ORDER, ddl
+from tillhouse.schemas import SALES_ARRIVAL_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
 from tillhouse.sources.inputs import Parsed
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.storage import materialize
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse.facts import SalesBatch
-from tillhouse.warehouse.staging import sale_month
-
-_LEDGER = {
-    "ticket_id": "bigint",
-    "sale_date": "string",
-    "color": "string",
-    "amount": MONEY,
-    "quantity": "int",
-    "sale_month": "int",
-}
+from tillhouse.warehouse.store import Warehouse
 
 
 def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -> DataFrame:
     """Enter the sales that no earlier batch had into the ledger, and return them.
 
-    A replayed batch looks only at the batches before it and replaces its own entries, so it finds the same.
+    Entries carry their batch's number, so a replayed batch adds what its first attempt did not, and finds the same.
     """
-    ledger = f"{location}/ledger"
-    earlier = None
-    if number > 0:
-        entries = spark.read.schema(ddl({**_LEDGER, "batch": "bigint"})).parquet(ledger)
-        earlier = entries.where(F.col("batch") < number)
-    sales = SalesBatch(batch.set_aside(location), SALES_ARRIVAL_ORDER).unseen_sales(earlier)
-    own = f"{ledger}/batch={number}"
-    writer = sales.withColumn("sale_month", sale_month("sale_date")).select(*_LEDGER).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sale_month").parquet(own)
-    return spark.read.schema(ddl(_LEDGER)).parquet(own)
+    ledger, load_id = Warehouse(spark, f"{location}/ledger"), f"batch-{number}"
+    sales = SalesBatch(batch.set_aside(location), SALES_ARRIVAL_ORDER)
+    ledger.create()
+    ledger.append(load_id, {"sales_fact": lambda: sales.new_rows("sales_fact", ledger)})
+    entered = ledger.stored("sales_fact", sales.months).where(F.col("load_id") == load_id)
+    return entered.selectExpr("ticket_id", "sale_date", "product AS color", "sales AS amount", "quantity")
 
 
 def _add_to(totals: VersionedTable, additions: DataFrame, keys: list[str], version: int) -> None:

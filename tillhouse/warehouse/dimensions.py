@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from tillhouse.functions import ColumnOrName
 from tillhouse.functions.keys import hash_key
 from tillhouse.functions.lists import parse_list_literal
 from tillhouse.functions.text import delete_quotes, sanitize_text
-from tillhouse.operators.dedup import first_positions, keep_first
+from tillhouse.operators.dedup import keep_first
 from tillhouse.schemas import FILE_ORDER
+from tillhouse.warehouse.overview import Overview, take_overview
 from tillhouse.warehouse.staging import stage_catalog
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import ACRONYM_LENGTH, NAME_LENGTH
@@ -44,6 +46,11 @@ class CatalogBatch:
         "color_dim",
     )
 
+    @cached_property
+    def overview(self) -> Overview:
+        """All that the five small dimensions and the checks need to know of the lines."""
+        return take_overview(self.rows, ["currency", "product_type", "channel", "label", "category"], self.order)
+
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
         return warehouse.absent(table, getattr(self, table)())
 
@@ -60,25 +67,22 @@ class CatalogBatch:
 
     def currency_dim(self) -> DataFrame:
         """Catalog currencies only; one that occurs just in sales gets no row."""
-        return self._named_values(self.rows.select("currency"), "acronym", ACRONYM_LENGTH)
+        return self._named_values(self.overview.rows.select("currency"), "acronym", ACRONYM_LENGTH)
 
     def product_type_dim(self) -> DataFrame:
-        return self._named_values(self.rows.select("product_type"), "name", NAME_LENGTH)
+        return self._named_values(self.overview.rows.select("product_type"), "name", NAME_LENGTH)
 
     def channel_dim(self) -> DataFrame:
-        return self._named_values(explode_channels(self.rows), "name", NAME_LENGTH)
+        return self._named_values(explode_channels(self.overview.rows), "name", NAME_LENGTH)
 
     def label_dim(self) -> DataFrame:
         """Product labels only; the colours' own labels are not loaded."""
-        return self._named_values(self.rows.select("label"), "name", NAME_LENGTH)
+        return self._named_values(self.overview.rows.select("label"), "name", NAME_LENGTH)
 
     def category_dim(self) -> DataFrame:
         """A search term under two product types makes two categories."""
-        candidates = (
-            first_positions(self.rows, ["category", "product_type"], self.order)
-            .withColumns({"key_text": F.concat("category", "product_type"), "name": self._name("category")})
-            .where(F.length("name") <= NAME_LENGTH)
-        )
+        named = {"key_text": F.concat("category", "product_type"), "name": self._name("category")}
+        candidates = self.overview.rows.withColumns(named).where(F.length("name") <= NAME_LENGTH)
         staged = stage_catalog(keep_first(candidates, ["key_text"], self.order), ["category_id", "product_type_id"])
         return staged.selectExpr("category_id AS id", "name", "product_type_id AS product_type")
 
@@ -101,6 +105,7 @@ class CatalogBatch:
             self._text("prod_url", "url"),
             F.col("label_id").alias("label"),
             F.col("category_id").alias("category"),
+            "source_file",
         )
 
     def product_channel_dim(self) -> DataFrame:
@@ -130,6 +135,7 @@ class CatalogBatch:
             self._text("color_image_url", "image_url"),
             "product",
             F.col("currency_id").alias("currency"),
+            "source_file",
         )
 
     def _long_channel_name(self) -> Check:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.keys import date_key, hash_key
 from tillhouse.functions.text import file_stem
-from tillhouse.operators.dedup import first_positions, keep_first, new_rows
+from tillhouse.operators.dedup import keep_first, new_rows
 from tillhouse.sales.tickets import SALE_KEY, first_sales, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
-from tillhouse.warehouse.staging import dates_and_currencies, sale_month, stage_sales
+from tillhouse.warehouse.overview import Overview, take_overview
+from tillhouse.warehouse.staging import sale_month, stage_sales
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.validation import Check, malformed_date, missing
 
@@ -25,6 +26,11 @@ def _dates(rows: DataFrame, text: str, separator: str, order: Sequence[str]) ->
     return keep_first(dates, ["id"], order).where("year IS NOT NULL").select("id", "year", "month", "day")
 
 
+def with_uid_hash(tickets: DataFrame) -> DataFrame:
+    """Add the ``uid_hash`` by which a stored sale recognises a resend of its whole uid."""
+    return tickets.withColumn("uid_hash", F.xxhash64("uid"))
+
+
 def _as_fact(staged: DataFrame) -> DataFrame:
     return staged.selectExpr(
         "sales_id AS id",
@@ -37,6 +43,10 @@ def _as_fact(staged: DataFrame) -> DataFrame:
         "sale_date",
         "source_file",
         "sale_month",
+        "landed_at",
+        "uid_hash",
+        "NULL AS original",
+        "NULL AS resent",
     )
 
 
@@ -50,50 +60,54 @@ class SalesBatch:
     tables = ("date_dim", "sales_fact")
 
     @cached_property
-    def _pairs(self) -> DataFrame | None:
-        return dates_and_currencies(self.rows)
+    def overview(self) -> Overview:
+        """The batch's dates and currencies, with an ``amount`` that only says whether there is one."""
+        lines = self.rows.withColumn("amount", F.when(F.isnotnull("amount"), 1))
+        return take_overview(lines, ["sale_date", "currency", "amount"], self.order)
 
-    def unseen_sales(self, stored: DataFrame | None) -> DataFrame:
-        """The batch's sales that are not among the ``stored`` ones.
+    @cached_property
+    def months(self) -> set[int]:
+        """The partitions of the fact that the batch's dates lie in. The calendar bounds their number."""
+        months = self.overview.rows.select(sale_month("sale_date"))
+        return {month for (month,) in (months if self.overview.is_small else months.distinct()).collect()}
 
-        The date is part of a sale's key, so only the stored months and dates that the batch names are read.
-        Comparing ticket and date, rather than their hash, reuses the shuffle that removed the duplicates.
-        """
-        sales = first_sales(self.rows, self.order)
-        if stored is None:
-            return sales
-        if self._pairs is not None:
-            named = self._pairs.select("sale_date", sale_month("sale_date").alias("sale_month")).toArrow()
-            for column in named.column_names:
-                stored = stored.where(F.col(column).isin(named[column].unique().to_pylist()))
-        return new_rows(sales, stored, SALE_KEY)
+    def stage(self, lines: DataFrame) -> DataFrame:
+        """:func:`stage_sales` for some of the batch's lines."""
+        pairs = self.overview.rows.select("sale_date", "currency").distinct()
+        return stage_sales(lines, pairs if self.overview.is_small else None)
 
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
+        """The date is part of a sale's key, so only the stored months that the batch names are opened.
+
+        Comparing ticket and date, rather than their hash, reuses the shuffle that removed the duplicates.
+        """
         if table == "date_dim":
-            firsts = first_positions(self.rows, ["sale_date"], self.order)
-            return warehouse.absent(table, _dates(firsts, "sale_date", "-", self.order))
-        sales = self.unseen_sales(warehouse.stored(table) if warehouse.has_rows(table) else None)
-        return _as_fact(stage_sales(sales, self._pairs))
+            return warehouse.absent(table, _dates(self.overview.rows, "sale_date", "-", self.order))
+        sales = first_sales(with_uid_hash(self.rows), self.order)
+        if warehouse.has_rows(table):
+            stored = warehouse.stored(table, self.months)
+            if self.overview.is_small:
+                stored = stored.where(F.col("sale_date").isin({row.sale_date for row in self.overview.rows.collect()}))
+            sales = new_rows(sales, stored, SALE_KEY)
+        return _as_fact(self.stage(sales))
 
     def checks(self, table: str) -> list[Check]:
         return [malformed_date() if table == "date_dim" else missing("amount")]
 
 
 @dataclass(frozen=True, eq=False)
-class DailyGrainBatch:
+class DailyGrainBatch(SalesBatch):
     """Sales lines to load at the older grain of one fact per colourway and day.
 
     The day's first ticket is kept and later ones are dropped, not added up. Such facts have no ticket,
     quantity or currency, and belong in a warehouse of their own.
     """
 
-    rows: DataFrame
-
     tables = ("sales_fact",)
 
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
         lines = with_color(with_amount(self.rows)).withColumn("colorway_day", F.concat("uid", "sale_date"))
-        staged = stage_sales(keep_first(lines, ["colorway_day"]), dates_and_currencies(self.rows))
+        staged = self.stage(with_uid_hash(keep_first(lines, ["colorway_day"], self.order)))
         blanks = dict.fromkeys(("ticket_id", "quantity", "currency_id"), F.lit(None))
         return warehouse.absent(table, _as_fact(staged.withColumns({"sales_id": hash_key("colorway_day"), **blanks})))
 
@@ -109,6 +123,10 @@ class FileDatesBatch:
 
     tables = ("date_dim",)
 
+    @property
+    def overview(self) -> Overview:
+        return Overview(self.rows.selectExpr("1L AS lines"), is_small=False)
+
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
         path = F.col("file_path")
         dated = self.rows.where(path.startswith(SALES_CSV.folder) & path.rlike(r"(_\d{1,4}){3}\.csv\z"))

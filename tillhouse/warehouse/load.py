@@ -1,10 +1,11 @@
 """Loading the warehouse. A load inserts absent keys and never updates or deletes, so it can always be rerun."""
 
 import logging
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillhouse.sources.inputs import Parsed, open_input, parse_once
 from tillhouse.sources.landing import open_landing
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch
+from tillhouse.warehouse.overview import Overview
 from tillhouse.warehouse.processed import publish_processed
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE
@@ -32,12 +34,13 @@ class Batch(Protocol):
 
     rows: DataFrame
     tables: tuple[str, ...]
+    overview: Overview
 
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
         """One row for each key that the batch has for ``table`` and the warehouse does not."""
 
     def checks(self, table: str) -> list[Check]:
-        """What makes ``table`` turn an input row away."""
+        """What makes ``table`` turn an input row away. These checks also apply to the rows of the ``overview``."""
 
 
 @dataclass(frozen=True)
@@ -62,17 +65,23 @@ def _rejected_rows(rows: DataFrame, checks: Mapping[str, Sequence[Check]]) -> Da
     return failures(rows, reports).withColumn("record", F.expr(f"to_json(struct({values}))"))
 
 
-def _new_quarantine_rows(
-    warehouse: Warehouse, tables_of: Mapping[Batch, Sequence[str]], inputs: Sequence[Parsed]
-) -> DataFrame:
-    parts = [parsed.bad_records for parsed in inputs if parsed.bad_records is not None]
-    for batch, tables in tables_of.items():
-        checks = {table: batch.checks(table) for table in tables}
-        if any(checks.values()):
-            parts.append(_rejected_rows(batch.rows, checks))
-    stored = warehouse.read(QUARANTINE.name)
-    rows = reduce(DataFrame.union, (part.select(*stored.columns) for part in parts), stored.limit(0)).distinct()
-    return rows.subtract(stored) if warehouse.has_rows(QUARANTINE.name) else rows
+class _Inspection(NamedTuple):
+    """How many ``lines`` a batch has, and its ``rejected`` rows if there are any."""
+
+    lines: int
+    rejected: DataFrame | None
+
+
+def _inspect(batch: Batch, tables: Sequence[str]) -> _Inspection:
+    checks = {table: batch.checks(table) for table in tables}
+    fails = reduce(operator.or_, (check.fails for table in tables for check in checks[table]), F.lit(False))
+    lines, any_fails = batch.overview.rows.withColumn("fails", fails).agg(F.sum("lines"), F.bool_or("fails")).first()
+    return _Inspection(lines or 0, _rejected_rows(batch.rows, checks) if any_fails else None)
+
+
+def _new_quarantine_rows(warehouse: Warehouse, parts: Sequence[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, (part.select(*QUARANTINE.columns) for part in parts)).distinct()
+    return rows.subtract(warehouse.read(QUARANTINE.name)) if warehouse.has_rows(QUARANTINE.name) else rows
 
 
 def load_batches(
@@ -86,14 +95,16 @@ def load_batches(
     """
     warehouse.create()
     tables_of = {batch: [table for table in batch.tables if only is None or table in only] for batch in batches}
-    additions, read = {QUARANTINE.name: partial(_new_quarantine_rows, warehouse, tables_of, inputs)}, {}
-    for batch, tables in tables_of.items():
-        additions |= {table: partial(batch.new_rows, table, warehouse) for table in tables}
-        read |= dict.fromkeys(tables, batch.rows.count())
+    found = run_together(warehouse.spark, {batch: partial(_inspect, batch, tables_of[batch]) for batch in batches})
+    read = {table: found[batch].lines for batch in batches for table in tables_of[batch]}
+    additions = {table: partial(batch.new_rows, table, warehouse) for batch in batches for table in tables_of[batch]}
+    turned_away = [*(parsed.bad_records for parsed in inputs), *(inspection.rejected for inspection in found.values())]
+    if parts := [part for part in turned_away if part is not None]:
+        additions[QUARANTINE.name] = partial(_new_quarantine_rows, warehouse, parts)
 
     load_id = storage.new_run_id()
     inserted = warehouse.append(load_id, additions)
-    quarantined = inserted.pop(QUARANTINE.name)
+    quarantined = inserted.pop(QUARANTINE.name, 0)
     for table in inserted:
         log.info("load %s: %s read %d rows and inserted %d", load_id, table, read[table], inserted[table])
     return LoadReport(load_id, read, inserted, quarantined)
@@ -102,10 +113,10 @@ def load_batches(
 def _load_and_publish(
     warehouse: Warehouse, catalog: Parsed, sales: Parsed, lake_dir: str | None, keep_quotes: bool
 ) -> LoadReport:
-    batches = CatalogBatch(catalog.rows, keep_quotes=keep_quotes), SalesBatch(sales.rows)
-    report = load_batches(warehouse, *batches, inputs=[catalog, sales])
+    lines, tickets = CatalogBatch(catalog.rows, keep_quotes=keep_quotes), SalesBatch(sales.rows)
+    report = load_batches(warehouse, lines, tickets, inputs=[catalog, sales])
     if lake_dir is not None:
-        publish_processed(catalog.rows, sales.rows, lake_dir)
+        publish_processed(catalog.rows, tickets, lake_dir)
     return report
 
 
@@ -139,7 +150,7 @@ def load_landed_files(
 ) -> LoadReport:
     """The daily run: load the new CSV files under ``data/products`` and ``data/sales`` of a folder or archive.
 
-    Only files that landed no earlier than the first one not yet loaded are read, so the work does not grow with
+    Only the files that have not been loaded are opened, however old they look, so the work does not grow with
     the landing zone's history. A file that is delivered again under its old name counts as new. Records that do
     not parse, or lack a required value, are quarantined with their file and the reason.
     """
@@ -147,10 +158,7 @@ def load_landed_files(
     warehouse.check_reachable()
     arrivals = reduce(DataFrame.union, map(files.arrivals, layouts))
     new_files = storage.materialize(warehouse.absent(LOADED_FILES.name, arrivals), "new-files")
-    (earliest,) = new_files.selectExpr("string(min(landed_at))").first()
-    recent = F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz")
-
-    jobs = {layout: partial(parse_once, files.records(layout).where(recent), layout) for layout in layouts}
+    jobs = {layout: partial(parse_once, files.records(layout, new_files), layout) for layout in layouts}
     report = _load_and_publish(warehouse, *run_together(warehouse.spark, jobs).values(), lake_dir, keep_quotes)
     warehouse.append(report.load_id, {LOADED_FILES.name: lambda: new_files})
     return report

@@ -1,100 +1,133 @@
-"""The lake's processed zone: the staged form of every input file, as CSV.
+"""The lake's processed zone: the staged form of every input file, as CSV under a path that mirrors its source.
 
-The layout is ``processed/<products or sales>/<stage>/file=<source file>/``.
+``data/sales/2023/08/21/a.csv`` is published in the folder ``processed/sales/2023/08/21/<stage>/a.csv``. The names of the
+parts in it say what they hold. Paths are escaped reversibly, and a ``~`` ends that of a file from outside ``data/``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.catalog.identity import explode_channels
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.keys import hash_key
-from tillhouse.functions.money import or_zero
-from tillhouse.functions.text import folder_name
-from tillhouse.operators.dedup import drop_redelivered
+from tillhouse.functions.paths import escape_path, unescape_path
+from tillhouse.operators.dedup import count_lines, drop_redelivered
+from tillhouse.operators.joins import held
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import spell_flags
-from tillhouse.sources.sinks import read_csv, replace_folders, write_csv
-from tillhouse.warehouse.staging import (
-    STAGED_CATALOG_COLUMNS,
-    STAGED_SALES_COLUMNS,
-    dates_and_currencies,
-    stage_catalog,
-    stage_sales,
-)
+from tillhouse.sources.csv_reader import relative_path
+from tillhouse.sources.sinks import read_csv, write_named_csv
+from tillhouse.warehouse.facts import SalesBatch
+from tillhouse.warehouse.staging import STAGED_CATALOG_COLUMNS, STAGED_SALES_COLUMNS, stage_catalog
 
 _LINES_PER_RUN = 200_000
-_FOLDERS = ["file"]
-_COLUMNS = {
-    "sales/additional_properties": (*INPUT_TABLES["ticket_rows"], *STAGED_SALES_COLUMNS),
-    "products/additional_properties": (*INPUT_TABLES["catalog_rows"], *STAGED_CATALOG_COLUMNS),
-    "products/channel": ("id", "name"),
-    "products/product_channel": ("channel", "product"),
-}
+_RAW_FOLDER = "data/"
+
+
+class Output(NamedTuple):
+    """What is published of a file in one ``stage``, and the ``label`` in the names of its parts."""
+
+    stage: str
+    label: str
+    columns: Mapping[str, str]
+
+
+def _as_text(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "string")
+
+
+SALES = Output("additional_properties", "sales", INPUT_TABLES["ticket_rows"] | _as_text(*STAGED_SALES_COLUMNS))
+CATALOG = Output("additional_properties", "catalog", INPUT_TABLES["catalog_rows"] | _as_text(*STAGED_CATALOG_COLUMNS))
+CHANNELS = Output("channel", "channel", _as_text("id", "name"))
+PRODUCT_CHANNELS = Output("product_channel", "product_channel", _as_text("channel", "product"))
+
+
+def zone_of(lake_dir: str) -> str:
+    return f"{lake_dir}/processed"
+
+
+def mirrored_path(source_file: ColumnOrName, stage: str) -> Column:
+    """Where a stage of a file lies within the zone, before escaping."""
+    return F.regexp_replace(source_file, f"(?s)\\A(?:{_RAW_FOLDER})?(.*/|)", f"$1{stage}/")
 
 
 def _by_file(rows: DataFrame, order: Sequence[str], *parts: str) -> DataFrame:
     """Bring each source file's rows together. Rebalancing merges small files and splits one that is too large."""
-    grouped = rows.hint("rebalance", "source_file", *parts).withColumn("file", folder_name("source_file"))
-    return grouped.sortWithinPartitions("file", *order)
+    grouped = rows.hint("rebalance", "source_file", *parts).withColumn("owner", F.md5("source_file"))
+    return grouped.sortWithinPartitions("owner", *order)
 
 
-def _lines_by_file(lines: DataFrame) -> DataFrame:
+def _lines_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each line once, in order, with a long file cut into runs of lines that different tasks write."""
-    runs = drop_redelivered(lines).withColumn("run", F.expr(f"row_num DIV {_LINES_PER_RUN}"))
+    runs = drop_redelivered(lines, line_counts=files).withColumn("run", F.expr(f"row_num DIV {_LINES_PER_RUN}"))
     return _by_file(runs, ["row_num"], "run")
 
 
-def publish_processed(catalog: DataFrame, tickets: DataFrame, lake_dir: str) -> None:
-    """Publish the stages of each source file, replacing earlier output of those files and no other."""
-    sales = stage_sales(_lines_by_file(tickets), dates_and_currencies(tickets))
-    lines = stage_catalog(_lines_by_file(catalog))
-    channels = _by_file(explode_channels(catalog, "source_file"), ["channel"])
-    pairs = _by_file(explode_channels(catalog, "source_file", "cloud_prod_id"), ["cloud_prod_id", "channel"])
-
-    # Every file has lines, but one that had channels when it was last published may now have none.
-    replace = partial(replace_folders, owners=catalog.select(folder_name("source_file").alias("file")))
-    channel_key = hash_key("channel")
-    stages = {
-        "sales/additional_properties": (write_csv, sales),
-        "products/additional_properties": (write_csv, lines),
-        "products/channel": (replace, channels.withColumns({"id": channel_key, "name": F.col("channel")})),
-        "products/product_channel": (
-            replace,
-            pairs.withColumns({"channel": channel_key, "product": F.col("cloud_prod_id")}),
-        ),
-    }
-    jobs = {
-        stage: partial(write, spell_flags(rows.select(*_COLUMNS[stage], *_FOLDERS)), _path(lake_dir, stage), _FOLDERS)
-        for stage, (write, rows) in stages.items()
-    }
+def _publish(rows: DataFrame, files: DataFrame, output: Output, zone: str) -> None:
+    outsider = F.when(F.col("source_file").startswith(_RAW_FOLDER), "").otherwise("~")
+    places = files.select(
+        F.md5("source_file").alias("owner"),
+        F.concat(escape_path(mirrored_path("source_file", output.stage)), outsider).alias("folder"),
+        F.lit(f".{output.label}").alias("ending"),
+    )
+    write_named_csv(spell_flags(rows.select(*output.columns, "owner")), places, zone, keep_empty_text=True)
+
+
+def _publish_sales(batch: SalesBatch, zone: str) -> None:
+    files = held(count_lines(batch.rows))
+    _publish(batch.stage(_lines_by_file(batch.rows, files)), files, SALES, zone)
+
+
+def _publish_catalog(catalog: DataFrame, zone: str) -> None:
+    files, channel_key = held(count_lines(catalog)), hash_key("channel")
+    pairs = storage.materialize(explode_channels(catalog, "source_file", "cloud_prod_id"), "channels")
+    channels = _by_file(pairs.drop("cloud_prod_id").distinct(), ["channel"])
+    pairs = _by_file(pairs, ["cloud_prod_id", "channel"])
+    stages = (
+        (CATALOG, stage_catalog(_lines_by_file(catalog, files))),
+        (CHANNELS, channels.withColumns({"id": channel_key, "name": F.col("channel")})),
+        (PRODUCT_CHANNELS, pairs.withColumns({"channel": channel_key, "product": F.col("cloud_prod_id")})),
+    )
+    jobs = {output.label: partial(_publish, rows, files, output, zone) for output, rows in stages}
     run_together(catalog.sparkSession, jobs)
 
 
-def _path(lake_dir: str, stage: str) -> str:
-    return f"{lake_dir}/processed/{stage}"
+def publish_processed(catalog: DataFrame, sales: DataFrame | SalesBatch, lake_dir: str) -> None:
+    """Publish the stages of each source file, replacing earlier output of those files and no other.
+
+    A load passes its own batch of ``sales``, so that what it has found out about them is not worked out again.
+    """
+    batch, zone = sales if isinstance(sales, SalesBatch) else SalesBatch(sales), zone_of(lake_dir)
+    jobs = {"sales": partial(_publish_sales, batch, zone), "catalog": partial(_publish_catalog, catalog, zone)}
+    run_together(catalog.sparkSession, jobs)
 
 
-def read_processed(spark: SparkSession, lake_dir: str, stage: str) -> DataFrame:
-    """A published stage, such as ``products/channel``, as text, with each row's ``file`` folder."""
-    return read_csv(spark, _path(lake_dir, stage), dict.fromkeys(_COLUMNS[stage], "string"), _FOLDERS)
+def read_processed(spark: SparkSession, zone: str, output: Output) -> DataFrame:
+    """One output of all published files, with each row's ``source_file``. Null and empty text stay apart."""
+    storage.require(spark, zone, "processed zone")
+    rows = read_csv(spark, zone, output.columns, names=f"part-*.{output.label}.csv", keep_empty_text=True)
+    if "source_file" in output.columns:
+        return rows
+    folder = F.regexp_replace(relative_path(spark, "_metadata.file_path", zone), r"/[^/]*\z", "")
+    below = F.regexp_replace(unescape_path(F.rtrim(folder, F.lit("~"))), rf"{output.stage}/(?=[^/]*\z)", "")
+    return rows.withColumn("source_file", F.concat(F.when(folder.endswith("~"), "").otherwise(_RAW_FOLDER), below))
 
 
 def processed_row_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ``row_count`` of each ``source_file`` and ``stage``, read from the published files."""
 
-    def count(stage: str, *keys: str) -> DataFrame:
-        return read_processed(spark, lake_dir, stage).groupBy(*keys).agg(F.count("*").alias(stage.split("/")[1]))
+    def count(output: Output) -> DataFrame:
+        rows = read_processed(spark, zone_of(lake_dir), output)
+        return rows.groupBy("source_file", F.lit(output.stage).alias("stage")).count()
 
-    catalog = (
-        count("products/additional_properties", "file", "source_file")
-        .join(count("products/channel", "file"), "file", "left")
-        .join(count("products/product_channel", "file"), "file", "left")
-        .drop("file")
-        .unpivot("source_file", None, "stage", "row_count")
+    catalog = count(CATALOG).selectExpr(
+        "source_file", f"stack(3, stage, count, '{CHANNELS.stage}', 0L, '{PRODUCT_CHANNELS.stage}', 0L)"
     )
-    sales = count("sales/additional_properties", "source_file").unpivot("source_file", None, "stage", "row_count")
-    return catalog.union(sales).groupBy("source_file", "stage").agg(or_zero(F.sum("row_count")).alias("row_count"))
+    counts = count(SALES).union(catalog).union(count(CHANNELS)).union(count(PRODUCT_CHANNELS))
+    return counts.groupBy("source_file", "stage").agg(F.sum("count").alias("row_count"))

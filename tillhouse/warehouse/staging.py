@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
-from tillhouse.functions.dates import date_parts, real_day
+from tillhouse.functions.dates import date_parts
 from tillhouse.functions.keys import color_of, composite_key, date_key, hash_key
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import in_memory, join_with_nulls
@@ -31,9 +31,9 @@ def stage_catalog(catalog: DataFrame, columns: Iterable[str] = STAGED_CATALOG_CO
 
 
 def sale_month(sale_date: ColumnOrName) -> Column:
-    """The partition that sales of this date are stored in: ``yyyyMM``, or 0 if the date is no real day."""
-    day = real_day(sale_date)
-    return or_zero(F.year(day) * 100 + F.month(day))
+    """The partition that sales of this date are stored in: ``yyyyMM``, or 0 if it names no calendar month."""
+    parts = date_parts(sale_date)
+    return or_zero(F.when(parts["month"].between(1, 12), parts["year"] * 100 + parts["month"]))
 
 
 def dates_and_currencies(tickets: DataFrame) -> DataFrame | None:

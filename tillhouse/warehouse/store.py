@@ -1,6 +1,6 @@
-"""The stored warehouse: a Parquet folder per table, and in it a subfolder per load."""
+"""The stored warehouse: a Parquet folder per table, and the order in which they are changed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,13 +14,18 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.dedup import new_rows
 from tillhouse.schemas import MONEY, ddl
 from tillhouse.session import run_together
+from tillhouse.warehouse.folders import REWRITES, ROWS_PER_FILE, TableFolder
 from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE, TABLES
 
 _STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILES}
 
+# A small file that names the latest change to any table, or says that the tables have been dropped.
+_STATE = "_STATE"
+_DROPPED = "dropped"
+
 
 class ConcurrentLoadError(OSError):
-    """Another load changed a table while this one was working out what the table lacks."""
+    """Another writer changed the warehouse while this load was working out what it lacks."""
 
 
 @dataclass(frozen=True)
@@ -34,8 +39,18 @@ class Warehouse:
     location: str
     database: str | None = None
 
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+    def _folder(self, name: str) -> TableFolder:
+        return TableFolder(self.spark, self.location, _STORED[name])
+
+    def _for_folders(self, act: Callable[[TableFolder], None]) -> None:
+        run_together(self.spark, {name: partial(act, self._folder(name)) for name in _STORED})
+        self._refresh()
+
+    def _state(self) -> str | None:
+        return storage.read_text(self.spark, f"{self.location}/{_STATE}")
+
+    def _note_change(self, state: str | None = None) -> None:
+        storage.write_text(self.spark, f"{self.location}/{_STATE}", state or storage.new_run_id())
 
     def _run_for_tables(self, statement: str) -> None:
         if self.database:
@@ -52,57 +67,76 @@ class Warehouse:
     def create(self) -> None:
         """Create the tables that are missing. Those that exist keep their rows."""
         for name in _STORED.keys() - storage.child_names(self.spark, self.location):
-            storage.make_folder(self.spark, self._path(name))
+            storage.make_folder(self.spark, self._folder(name).path)
+        if self._state() == _DROPPED:
+            self._note_change()
         if not self.database:
             return
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": self.database, "folder": storage.qualified(self.spark, self._path("_database"))},
+            {"name": self.database, "folder": storage.qualified(self.spark, f"{self.location}/_database")},
         )
         for name, table in _STORED.items():
             if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
                 self.spark.catalog.createTable(
                     f"{self.database}.{name}",
-                    storage.qualified(self.spark, self._path(name)),
+                    storage.qualified(self.spark, self._folder(name).path),
                     "parquet",
                     StructType.fromDDL(ddl(table.columns)),
                     recursiveFileLookup="true",
                 )
 
-    def _truncate(self, name: str) -> None:
-        if self.has_rows(name):
-            no_rows = self.stored(name).limit(0).write.option("partitionOverwriteMode", "static")
-            no_rows.parquet(self._path(name), mode="overwrite", partitionBy="load_id")
-
     def empty(self) -> None:
         """Truncate all tables. They can still be read and loaded."""
         # First, so that no file counts as loaded once its rows may be gone.
-        self._truncate(LOADED_FILES.name)
-        run_together(self.spark, {name: partial(self._truncate, name) for name in _STORED})
-        self._refresh()
+        self._folder(LOADED_FILES.name).truncate()
+        self._for_folders(TableFolder.truncate)
 
     def drop(self) -> None:
-        """Truncate all tables and take them out of the catalog. Missing tables are no error."""
+        """Truncate all tables and make them unreadable, here and in SQL, until they are created again.
+
+        Missing tables are no error. Their empty folders stay, since the location belongs to the caller.
+        """
         self.empty()
         self._run_for_tables("DROP TABLE IF EXISTS")
+        if storage.exists(self.spark, self.location):
+            self._note_change(_DROPPED)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merge the small files that many loads leave. No row changes, and after an interruption it is simply rerun."""
+        self._require("sales_fact")
+        self._note_change()
+        self._for_folders(partial(TableFolder.compact, rows_per_file=rows_per_file))
+
+    def finish_rewrites(self) -> None:
+        """Complete a compaction or correction that was interrupted, as every writer does before it reads a table."""
+        for name in storage.child_names(self.spark, f"{self.location}/{REWRITES}"):
+            self._folder(name).finish_rewrite()
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows``, which have the stored columns, the whole contents of their months of a table."""
+        self._note_change()
+        self._folder(name).rewrite(rows)
+        self._refresh()
 
     def _refresh(self) -> None:
         if self.database and self.spark.catalog.tableExists(f"{self.database}.sales_fact"):
             self._run_for_tables("REFRESH TABLE")
 
-    def _loads(self, name: str) -> set[str]:
-        return {child for child in storage.child_names(self.spark, self._path(name)) if child.startswith("load_id=")}
+    def _require(self, name: str) -> None:
+        storage.require(self.spark, self._folder(name).path, f"warehouse table {name}")
+        if self._state() == _DROPPED:
+            raise FileNotFoundError(f"the warehouse table {name} at {self.location} has been dropped")
 
     def has_rows(self, name: str) -> bool:
-        """Whether a table has rows, from its listing alone: a load that inserts nothing leaves no folder."""
-        return bool(self._loads(name))
+        """Whether a table has rows, from its listing alone."""
+        return self._folder(name).has_rows()
 
-    def stored(self, name: str) -> DataFrame:
-        """A table as it is now, with its bookkeeping columns and the ``load_id`` that inserted each row."""
-        storage.require(self.spark, self._path(name), f"warehouse table {name}")
-        table = _STORED[name]
-        schema = ddl({**table.columns, **table.bookkeeping, "load_id": "string"})
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def stored(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """A table as it is now, with its bookkeeping columns. Of the fact, only some ``months`` may be opened."""
+        if not self.has_rows(name):
+            self._require(name)
+        return self._folder(name).read(months)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with its declared columns. Later loads do not show in the result."""
@@ -124,20 +158,22 @@ class Warehouse:
                 catches runs that overlap by accident; it is not a lock.
         """
         names = [name for name in _STORED if name in additions]
-        loads_seen = [self._loads(name) for name in names]
+        self.finish_rewrites()
+        state_seen = self._state()
         with storage.pending_folder(self.spark, self.location) as pending:
 
             def write(name: str) -> int:
-                table, path = _STORED[name], f"{pending}/{name}"
-                table.conform(additions[name]()).write.partitionBy(*table.partition_by).parquet(path)
-                return self.spark.read.schema(ddl(table.columns)).parquet(path).count()
+                rows = _STORED[name].conform(additions[name]().withColumn("load_id", F.lit(load_id)))
+                return self._folder(name).write_pending(rows, pending)
 
             # The fact takes longest, so it starts first.
             counts = run_together(self.spark, {name: partial(write, name) for name in reversed(names)})
-            if [self._loads(name) for name in names] != loads_seen:
+            if self._state() != state_seen:
                 raise ConcurrentLoadError(f"another load has changed {self.location}; run this one again")
+            if any(counts.values()):
+                self._note_change()
             for name in filter(counts.get, names):
-                storage.rename(self.spark, f"{pending}/{name}", f"{self._path(name)}/load_id={load_id}")
+                self._folder(name).commit(pending, load_id)
         self._refresh()
         return {name: counts[name] for name in names}
 

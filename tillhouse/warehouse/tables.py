@@ -22,7 +22,7 @@ class Table:
         required: further columns that are never null.
         parents: for each foreign key, the table whose ``id`` it holds. Loads do not enforce these.
         bookkeeping: columns that are stored for the loads' own use and hidden from readers.
-        partition_by: the bookkeeping columns that the files are laid out by.
+        by_month: whether the files are laid out by the bookkeeping column ``sale_month``.
     """
 
     name: str
@@ -31,7 +31,12 @@ class Table:
     required: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
+    by_month: bool = False
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The declared and the bookkeeping columns, and the ``load_id`` that inserted each row."""
+        return {**self.columns, **self.bookkeeping, "load_id": "string"}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the stored columns and types. A null in a required column fails the job."""
@@ -39,8 +44,7 @@ class Table:
             name: f"coalesce({name}, raise_error('{self.name}.{name} must not be null'))"
             for name in (*self.key, *self.required)
         }
-        stored = {**self.columns, **self.bookkeeping}
-        casts = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in stored.items())
+        casts = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in self.stored_columns.items())
         return rows.selectExpr(*casts)
 
 
@@ -76,6 +80,7 @@ _SCHEMA = (
             "category": KEY,
         },
         parents={"label": "label_dim", "category": "category_dim"},
+        bookkeeping={"source_file": "string"},
     ),
     Table(
         "product_channel_dim",
@@ -108,6 +113,7 @@ _SCHEMA = (
         },
         required=("offline_id", "short_id", "product"),
         parents={"product": "product_dim", "currency": "currency_dim"},
+        bookkeeping={"source_file": "string"},
     ),
     Table("date_dim", {"id": KEY, "year": "int", "month": "int", "day": "int"}, required=("year", "month", "day")),
     Table(
@@ -123,8 +129,17 @@ _SCHEMA = (
         },
         required=("sales",),
         parents={"product": "color_dim", "date": "date_dim", "currency": "currency_dim"},
-        bookkeeping={"sale_date": "string", "source_file": "string", "sale_month": "int"},
-        partition_by=("sale_month",),
+        bookkeeping={
+            "sale_date": "string",
+            "sale_month": "int",
+            "source_file": "string",
+            "landed_at": "timestamp_ntz",
+            "uid_hash": "bigint",
+            # Both are null until a resend of the ticket has been applied.
+            "original": f"struct<sales {MONEY}, quantity int, currency {KEY}>",
+            "resent": "struct<landed_at timestamp_ntz, source_file string, row_num bigint>",
+        },
+        by_month=True,
     ),
 )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.history import latest_snapshot
 from tillhouse.catalog.identity import first_colors
+from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.warehouse.store import Warehouse
 
@@ -65,3 +66,27 @@ def stale_colors(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
         "color", "color_current_price AS listed_price", "color_in_stock AS listed_in_stock"
     )
     return stored.join(listed, "color").where("(stored_price, stored_in_stock) != (listed_price, listed_in_stock)")
+
+
+def catalog_listing(warehouse: Warehouse) -> DataFrame:
+    """Each stored colour with its price and stock, and its product's texts, category and number of channels."""
+    colors = warehouse.read("color_dim").selectExpr("id AS color", "product", "current_price", "in_stock")
+    products = warehouse.read("product_dim").selectExpr(
+        "id AS product", "title", "short_description", "rating", "category AS category_id"
+    )
+    categories = warehouse.read("category_dim").selectExpr("id AS category_id", "name AS category")
+    channels = warehouse.read("product_channel_dim").groupBy("product").agg(F.count("*").alias("channels"))
+    described = products.join(broadcast_if_small(categories), "category_id", "left").join(channels, "product", "left")
+    listed = lookup(colors, described.drop("category_id"), ["product"], spread_by=["color"])
+    return listed.withColumn("channels", or_zero("channels"))
+
+
+def fact_footprint(warehouse: Warehouse) -> DataFrame:
+    """One row with the fact's totals, and the number of ``data_files`` that hold its rows."""
+    return warehouse.stored("sales_fact").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("product").alias("colors"),
+        or_zero(F.sum("quantity")).alias("units"),
+        or_zero(total("sales")).alias("total_sales"),
+        F.count_distinct("_metadata.file_path").alias("data_files"),
+    )

@@ -2,12 +2,15 @@
 
 1. Shingles are counted over all distinct texts. Each set is ordered from rare to common, so boilerplate stays out of
    its prefix. A set whose prefix no other text shares can link with nothing, which settles most documents.
-2. Every shingle belongs to the neighbourhood of one text that holds it. A set goes to the neighbourhoods of its prefix.
+2. Texts that differ only in shingles of their own, such as one page with changing dates, overlap equally with every
+   other text. One of these twins stands for them all.
+3. Every shingle belongs to the neighbourhood of one text that holds it. A set goes to the neighbourhoods of its prefix.
    Similar sets are sure to meet in one, and near copies need few, because their shingles have the same holders.
-3. A large neighbourhood is cut into blocks, and each pair of blocks is a tile. Tiles are joined by
+4. A large neighbourhood is cut into blocks, and each pair of blocks is a tile. Tiles are joined by
    :mod:`tillhouse.llm.set_join`. A tile reports one row per linked set rather than one per pair.
 """
 
+import hashlib
 from fractions import Fraction
 from functools import partial
 
@@ -28,7 +31,7 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import lookup
 
 _BLOCK_SHINGLES = 300_000
-_SETS = "doc_id long, copies long, n_shingles long, shared binary, neighborhoods array<long>"
+_SETS = "doc_id long, copies long, n_shingles long, n_shared long, shared binary, profile binary, neighborhoods array<long>"
 
 
 def _shingle_keys(width: int, chunk: pa.Table) -> Keys:
@@ -38,31 +41,38 @@ def _shingle_keys(width: int, chunk: pa.Table) -> Keys:
 
 
 def _ordered_sets(width: int, threshold: Fraction, chunk: pa.Table, find_repeats: RepeatFinder) -> pa.Table:
-    """Each text's set size and, if it could link at all, its shared shingles from rare to common."""
+    """Each text's set size and, if it could link at all, its shared shingles from rare to common.
+
+    Twins have the same ``profile``, a digest of those two.
+    """
     sets = shingle_sets(Ragged.from_arrow(chunk["text"]), width)
     repeats = find_repeats(sets.values)
     bounds = np.searchsorted(repeats.positions, sets.bounds)
     prefixes = prefix_lengths(np.diff(bounds), sets.lengths, threshold)
-    shared, neighborhoods = [None] * sets.n_rows, [None] * sets.n_rows
+    shared, profiles, neighborhoods = ([None] * sets.n_rows for _ in range(3))
     for row in np.flatnonzero(prefixes):
         order = bounds[row] + stable_order(repeats.counts[bounds[row] : bounds[row + 1]])
         shared[row] = sets.values[repeats.positions[order]].tobytes()
+        profiles[row] = hashlib.sha256(shared[row] + len(sets.row(row)).to_bytes(8)).digest()
         neighborhoods[row] = sorted(set(repeats.labels[order[: prefixes[row]]].tolist()))
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
             "copies": chunk["copies"],
             "n_shingles": sets.lengths,
+            "n_shared": np.diff(bounds),
             "shared": pa.array(shared, pa.binary()),
+            "profile": pa.array(profiles, pa.binary()),
             "neighborhoods": pa.array(neighborhoods, pa.list_(pa.int64())),
         }
     )
 
 
-def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
+def _tiles(twins: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
     """Each set once for every tile that it is part of. Two sets with a common value in ``met`` meet elsewhere too."""
-    visits = sets.select(
+    visits = twins.select(
         "doc_id",
+        "copies",
         "n_shingles",
         F.col("neighborhoods")[0].alias("lowest"),
         F.explode("neighborhoods").alias("neighborhood"),
@@ -73,12 +83,12 @@ def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
         F.when((F.count("*") > 1) & ~all_met_before, F.least(blocks, F.count("*"))).alias("blocks")
     )
     sizes = store(sizes.where("blocks IS NOT NULL"), "neighborhoods")
-    visits = lookup(visits.select("doc_id", "neighborhood"), sizes, ["neighborhood"], spread_by=["doc_id"])
+    visits = lookup(visits.select("doc_id", "copies", "neighborhood"), sizes, ["neighborhood"], spread_by=["doc_id"])
     lower = F.filter("neighborhoods", lambda other: other < F.col("neighborhood"))
     own_block = -1 - F.col("block").cast("long")
     return (
         visits.where("blocks IS NOT NULL")
-        .join(sets.where("shared IS NOT NULL"), "doc_id")
+        .join(sets.where("shared IS NOT NULL").drop("copies"), "doc_id")
         .withColumn("block", group_of("doc_id", F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -116,6 +126,34 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": ids, "root": roots, "n_links": n_links}).filter(pa.array(n_links > 0))
 
 
+def _link_twins(twins: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Add each group of twins' number of ``outer_links`` and, if it has any, the ``root`` of its component."""
+    # A tile's work is out of all proportion to its bytes, so the partitions must not be merged by size.
+    tile = ["neighborhood", "low", "high"]
+    tiles = _tiles(twins, sets, block_sets).repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
+    links = tiles.applyInArrow(lambda rows: _link_tile(rows, threshold), "doc_id long, root long, n_links long")
+    links = store(links, "links")
+    roots = connected_components(links, "doc_id", "root").selectExpr("node", "root", "0L")
+    found = links.union(roots).groupBy("doc_id").agg(F.min("root").alias("root"), F.sum("n_links").alias("outer_links"))
+    return twins.join(found, "doc_id", "left")
+
+
+def _per_text(sets: DataFrame, linked_twins: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each text's ``n_shingles``, its links to documents with other texts, and its ``root`` if it has any."""
+    alike = f"n_shared * {threshold.denominator} >= (2 * n_shingles - n_shared) * {threshold.numerator}"
+    results = linked_twins.selectExpr(
+        "profile",
+        f"coalesce(root, if({alike}, doc_id, NULL)) AS root",
+        f"if({alike}, copies, NULL) AS linked_twins",
+        "outer_links",
+    )
+    texts = sets.select("doc_id", "copies", "n_shingles", "profile")
+    linkable = lookup(texts.dropna(), store(results, "twin-links"), ["profile"], spread_by=["doc_id"])
+    return linkable.unionByName(texts.where("profile IS NULL"), allowMissingColumns=True).selectExpr(
+        "doc_id", "n_shingles", "root", "coalesce(linked_twins - copies, 0) + coalesce(outer_links, 0) AS n_links"
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.75,
@@ -147,24 +185,14 @@ def near_duplicates(
         partial(_shingle_keys, shingle_words), partial(_ordered_sets, shingle_words, ratio), _SETS
     )
     sets = store(sets, "shingle-sets")
-    # A tile's work is out of all proportion to its bytes, so the partitions must not be merged by size.
-    tile = ["neighborhood", "low", "high"]
-    tiles = _tiles(sets, block_sets).repartition(shuffle_partitions(docs.sparkSession), *tile).groupBy(*tile)
-    links = tiles.applyInArrow(lambda rows: _link_tile(rows, ratio), "doc_id long, root long, n_links long")
-    links = store(links, "links")
-    roots = connected_components(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
-    per_text = (
-        sets.select("doc_id", "n_shingles")
-        .unionByName(links.drop("root"), allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
-    )
+    twins = sets.where("profile IS NOT NULL").groupBy("profile", "n_shingles", "n_shared", "neighborhoods")
+    twins = store(twins.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")), "twins")
+    per_text = _per_text(sets, _link_twins(twins, sets, ratio, block_sets), ratio)
     return texts.members(per_text).selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles = 0, doc_id, coalesce(root, original_id)) AS component_id",
-        "if(n_shingles = 0, 0, copies - 1 + coalesce(n_links, 0)) AS n_links",
+        "if(n_shingles = 0, 0, copies - 1 + n_links) AS n_links",
     )
 
 

@@ -159,8 +159,8 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{16,}+",
-        needs=_DIGIT,
+        rf"(?<![\w-])(?=[\w-]{{16}})(?={any_of(KEY_OPENINGS)}|[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
+        needs="",
         cues="token|secret|key|apikey|bearer|password",
         well_formed=lambda found: F.when(found.rlike("^A[KS]IA[A-Z0-9]{16}$"), True),
         known=f"^{any_of(KEY_OPENINGS)}",

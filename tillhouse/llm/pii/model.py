@@ -49,16 +49,18 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _fit_classifier(seen: np.ndarray, counts: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """Logistic regression of the label model's verdicts on one kind's evidence. The last weight is the intercept.
 
-    Each candidate is also shown with one of its votes hidden. That makes the classifier learn from the traits, so that
-    it finds spans on which a labeler is silent. Where there is little data, it stays close to the label model.
+    Each candidate is also shown with each of its votes hidden, and with all of them hidden. That makes the classifier
+    learn from the traits, so that it finds spans on which the labelers are silent. Where there is little data, it stays
+    close to the label model.
     """
     n_votes = len(reliabilities)
     rows, hidden = np.nonzero(seen[:, :n_votes])
-    shown = np.concatenate([np.arange(len(seen)), rows])
+    shown = np.concatenate([np.arange(len(seen)), rows, rows])
     features = np.column_stack([seen[shown], np.ones(len(shown))])
     features[len(seen) + np.arange(len(rows)), hidden] = 0
+    features[len(seen) + len(rows) :, :n_votes] = 0
     targets = _posterior(seen[shown, :n_votes], reliabilities)
-    masses = np.concatenate([counts, counts[rows] / n_votes])
+    masses = np.concatenate([counts, np.tile(counts[rows] / n_votes, 2)])
     start = np.concatenate([_log_odds(reliabilities), np.zeros(len(TRAITS)), [_log_odds(_PERSONAL_SHARE)]])
     # A quarter bounds the logistic loss's curvature, so these Newton steps can never overshoot.
     inverse = np.linalg.inv(features.T * masses @ features / 4 + _PULL_TO_LABEL_MODEL * np.eye(len(start)))

@@ -63,7 +63,7 @@ def _draw(docs: DataFrame, weights: Weights, total_share: float, most_epochs: fl
         tie=F.xxhash64("doc_id", F.lit(seed)),
         key=F.monotonically_increasing_id(),
     )
-    rows = store(rows, "sized-documents")
+    rows = store(rows, "sized-documents", compression="zstd")
     sources = store(_weigh(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "sources")
     sources = _with_targets(sources, float(total_share), float(most_epochs)).withColumns(
         {

@@ -83,21 +83,34 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Pl
                 n_sequences = filled.stop
 
 
-def pack(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece"), copies: str | None = None
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 without gaps.
 
     Pieces of equal ``length`` are taken in the order of a hash of ``identity``, so reruns agree. Repeated rows are
     each packed. A piece whose length is null or not positive takes no room, and gets nulls. All other columns are
     carried along, but for any named like the two new ones. No rows give no rows.
 
+    Args:
+        copies: a column that says how many times to pack each piece. Its tokens are then moved once for all copies.
+
     Raises:
         ValueError: if a piece is longer than ``capacity``.
     """
     rows = tuck_away(
-        pieces, length=F.col("length").cast("long"), tie=F.xxhash64(*identity), key=F.monotonically_increasing_id()
+        pieces,
+        length=F.col("length").cast("long"),
+        copies=F.col(copies) if copies else F.lit(1),
+        tie=F.xxhash64(*identity),
+        key=F.monotonically_increasing_id(),
+    )
+    rows = store(rows, "pieces", compression="zstd")
+    sized = (
+        rows.where("length > 0 AND copies > 0")
+        .selectExpr("key", "length", "tie", "explode(sequence(1, copies)) AS copy")
+        .selectExpr("key", "length", "xxhash64(tie, copy) AS tie")
     )
-    rows = store(rows, "pieces")
-    sized = rows.drop("row").where("length > 0")
     counts = dict(sized.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than a sequence of {capacity} tokens")

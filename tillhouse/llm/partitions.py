@@ -33,12 +33,12 @@ def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), group)
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files that led to them, and return the table."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, name)
+        return materialize(rows, name, compression)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)

@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with the settings used in production."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ END_OF_DOCUMENT = 2
 TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, carry: Sequence[str] = ("doc_id",), tokenizer_dir: str | None = None) -> DataFrame:
     """The token pieces of ``docs``. The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, carry)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -99,3 +100,47 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     assessment = toxicity_model(spark, data_dir).assess("text").alias("assessment")
     assessed = read_corpus(spark, data_dir, "documents").select("doc_id", assessment)
     return assessed.select("doc_id", "assessment.toxic", "assessment.p_toxic", "assessment.severity")
+
+
+# Two of the queries stated a second time, in plain DuckDB SQL, for the tests to compare Spark's results with.
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS list
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(list) - 4, 1) + 1), lambda i: array_to_string(list[i:i + 4], ' '))) AS shingle
+    FROM words WHERE len(list) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+common AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
+),
+links AS (
+    SELECT c.doc_id, other FROM common c JOIN sizes a ON a.doc_id = c.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 75 * (a.size + b.size - shared)
+),
+reached AS (
+    SELECT doc_id, doc_id AS target FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.target
+)
+SELECT doc_id, size AS n_shingles, (SELECT min(target) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
+FROM sizes s"""
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10"""

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged, offsets, ranges
 from tillhouse.llm.words import is_space
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE = "piece int, start long, length long, ids binary"
 # The more text shares one list of distinct words, the fewer words are encoded, and the more memory it takes.
 _WORD_LIST_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
@@ -96,7 +97,7 @@ class Encoder:
         return Ragged.concatenate(parts)
 
 
-def _cut(doc_ids: pa.Array, ids: Ragged, end_id: int, most: int) -> pa.RecordBatch:
+def _cut(carried: pa.RecordBatch, ids: Ragged, end_id: int, most: int) -> pa.RecordBatch:
     totals = ids.lengths + 1
     counts = -(-totals // most)
     rows, pieces = np.repeat(np.arange(ids.n_rows), counts), ranges(0, counts)
@@ -105,7 +106,7 @@ def _cut(doc_ids: pa.Array, ids: Ragged, end_id: int, most: int) -> pa.RecordBat
     ended = np.insert(ids.values, ids.bounds[1:], end_id).astype("<u4", copy=False)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(rows),
+            **{name: carried[name].take(rows) for name in carried.column_names},
             "piece": pieces.astype(np.int32),
             "start": stops - lengths,
             "length": lengths,
@@ -114,16 +115,18 @@ def _cut(doc_ids: pa.Array, ids: Ragged, end_id: int, most: int) -> pa.RecordBat
     )
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, most_tokens: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, most_tokens: int, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut only what is longer than ``most_tokens``.
 
     A cut document's first piece takes the remainder, so that all its other pieces are full. A null or empty text gives
     ``end_id`` alone. Every row counts, whether or not its ``doc_id`` is null or repeated. Columns other than
-    ``doc_id`` and ``text`` are ignored. ``tokenizer_file`` is read where the job is submitted and sent to the executors.
+    ``text`` and those to ``carry`` are ignored. ``tokenizer_file`` is read where the job is submitted, and sent along.
 
     Returns:
-        Per piece: ``doc_id``, ``piece`` from 0, ``start``, the number of its document's ids before it, ``length``,
-        and ``ids`` as little-endian unsigned 32-bit integers.
+        Per piece: the carried columns, ``piece`` from 0, ``start``, the number of its document's ids before it,
+        ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -132,7 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, most_tokens:
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
             for rows, texts in Ragged.from_arrow(batch["text"]).slices(_WORD_LIST_BYTES):
-                yield _cut(batch["doc_id"][rows], encoder.encode(texts), end_id, most_tokens)
+                yield _cut(batch.select(carry)[rows], encoder.encode(texts), end_id, most_tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    texts = docs.select(*carry, F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, StructType([*docs.select(*carry).schema, *StructType.fromDDL(_PIECE)]))

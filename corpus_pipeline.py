@@ -41,7 +41,9 @@ def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every piece of every row, with the piece's ``sequence_id`` and its ``offset`` there."""
-    return pack(tokenize(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    distinct = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    pieces = tokenize(distinct, carry=["doc_id", "copies"]).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces, SEQUENCE_TOKENS, copies="copies").drop("copies")
 
 
 STAGES = [

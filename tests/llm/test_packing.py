@@ -26,10 +26,11 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_each_word_once_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
     draw = random.Random(0)
     pieces = [*"   \n\n\t\r\x0b\x1c\x85\xa0  　à👟軽7.\0", "'s", "'ll", "the", "Word", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3000)]
+    texts += [prose(draw, 5000), "a" * 50_000, " " * 100_000 + "x"]
     ids = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8")).encode(Ragged.from_arrow(pa.array(texts)))
     expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
     assert [ids.row(row).tolist() for row in range(len(texts))] == [encoding.ids for encoding in expected]

@@ -3,98 +3,79 @@
 import json
 import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged, offsets, ranges
-from tillhouse.llm.words import is_space
 
 _PIECE = "piece int, start long, length long, ids binary"
-# The more text shares one list of distinct words, the fewer words are encoded, and the more memory it takes.
-_WORD_LIST_BYTES = 12 << 20
-_WORDS_PER_CALL = 256
-# The last two UTF-8 bytes of each white-space character beyond ASCII.
-_WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-
-
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never reach from a word into the white space after it."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and "merges" in model
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"])
-            for token in definition["added_tokens"]
-        )
-    )
-
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """Mark each place, the end included, where ASCII white space follows a character that is not white space."""
-    space = is_space(data)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1 : len(data)] = space[1:] & ~space[:-1]
-    wide = np.flatnonzero(cut[1:] & (data >= 0x80))
-    cut[wide[np.isin(data[wide - 1].astype(np.int32) << 8 | data[wide], _WIDE_SPACE_ENDINGS)] + 1] = False
-    return cut
+# How byte-level BPE splits text before merging, and the bytes that stand for themselves in its vocabulary. The other
+# bytes are written as the characters from U+0100 on, in order.
+_BYTE_LEVEL_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+
+# Enough white space in one run overflows the stack on which tiktoken matches that pattern.
+_LONGEST_SPACE = 100_000
+_TOO_MUCH_SPACE = re.compile(rf"(?<!\s)\s{{{_LONGEST_SPACE}}}")
+
+
+def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
+    """A plain byte-level BPE whose ids follow its merges, as ranks of byte strings; ``None`` for any other tokenizer."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    if (
+        splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or definition["normalizer"]
+        or "merges" not in model
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] or not token["special"] for token in added)
+    ):
+        return None
+    special = {token["content"]: token["id"] for token in added}
+    ids = {token: number for token, number in model["vocab"].items() if token not in special}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)) or len(ids) != 256 + len(merged):
+        return None
+    to_bytes = dict(enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), 0x100))
+    ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in ids.items()}
+    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens, padding or truncation.
 
-    Where the definition allows it, each distinct word of a batch is encoded only once, which is several times faster.
+    Where the definition allows it, ``tiktoken`` computes those same ids, several times faster and in far less memory.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_word_by_word(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _encode_whole(self, texts: Ragged) -> Ragged:
-        parts = [Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))]
-        for rows in batched(range(texts.n_rows), 16):
-            strings = [texts.row(row).tobytes().decode() for row in rows]
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            parts.append(Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets(list(map(len, ids)))))
-        return Ragged.concatenate(parts)
-
-    def _encode_words(self, words: Ragged) -> Ragged:
-        """Encode many words in one string wherever they would be split again at the same places."""
-        joinable = _word_boundaries(words.values)[words.bounds]
-        joinable[::_WORDS_PER_CALL] = False
-        ids = self._encode_whole(Ragged(words.values, words.bounds[~joinable])).values
-        return Ragged(ids, np.searchsorted(offsets(self._token_bytes[ids]), words.bounds))
+        self._definition = definition
+        self._ranks = _as_ranks(json.loads(definition))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self._ranks is None or len(text) >= _LONGEST_SPACE and _TOO_MUCH_SPACE.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._ranks.encode_to_numpy(text, allowed_special="all")
 
     def encode(self, texts: Ragged) -> Ragged:
-        if not self._by_word or not len(texts.values):
-            return self._encode_whole(texts)
-        cut = _word_boundaries(texts.values)
-        cut[texts.bounds] = True
-        words = Ragged(texts.values, np.flatnonzero(cut))
-        coded = words.to_arrow().dictionary_encode()
-        ids_of_words = self._encode_words(Ragged.from_arrow(coded.dictionary))
-        parts = []
-        for _, part in Ragged(coded.indices.to_numpy(), np.searchsorted(words.bounds, texts.bounds)).slices():
-            ids = ids_of_words.take(part.values)
-            parts.append(Ragged(ids.values, ids.bounds[part.bounds]))
-        return Ragged.concatenate(parts)
+        ids = [self._ids(texts.row(row).tobytes().decode()) for row in range(texts.n_rows)]
+        return Ragged(np.concatenate([np.zeros(0, np.uint32), *ids]), offsets([len(own) for own in ids]))
 
 
 def _cut(carried: pa.RecordBatch, ids: Ragged, end_id: int, most: int) -> pa.RecordBatch:
@@ -134,7 +115,7 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            for rows, texts in Ragged.from_arrow(batch["text"]).slices(_WORD_LIST_BYTES):
+            for rows, texts in Ragged.from_arrow(batch["text"]).slices():
                 yield _cut(batch.select(carry)[rows], encoder.encode(texts), end_id, most_tokens)
 
     texts = docs.select(*carry, F.make_valid_utf8("text").alias("text"))

@@ -79,7 +79,8 @@ def test_crawl_to_warehouse(spark, data_dir):
         first = products[product := row["cloud_prod_id"]]
         category = first["category"] and (stored(first["category"]) if len(stored(first["category"])) <= 50 else None)
         texts = stored(first["title"]), stored(first["short_description"]), first["rating"], category
-        expected.append((color, product, row["color_current_price"], row["color_in_stock"], *texts, len(channels[product])))
+        own = row["color_current_price"], row["color_in_stock"]
+        expected.append((color, product, *own, *texts, len(channels[product])))
     assert_same_rows(tuples(crawls.crawl_to_warehouse(spark, data_dir)), expected)
 
 

@@ -11,14 +11,16 @@ from tillhouse.plans.registry import named_queries
 from tillhouse.sales.export import read_daily_sales
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.views import catalog_listing
 
 
 def test_from_crawl_to_reports(spark, shop_dir, tmp_path, capsys):
     location = f"{tmp_path}/warehouse"
     main(["load-crawl", shop_dir, str(tmp_path), location, "--max-pages", "1"])
-    colors = [color for (color,) in Warehouse(spark, location).read("color_dim").select("id").orderBy("id").take(9)]
-    sales = [ticket(number, color, 10) for number, color in enumerate(colors)]
-    write_files(tmp_path, {"data/sales/a_2024_01_05.csv": csv_body(SALES_CSV, sales), "data/sales/a_2024_01_06.csv": ""})
+    listed = catalog_listing(Warehouse(spark, location)).where("title != ''").orderBy("color").take(9)
+    sales = [ticket(number, "any", 10, uid=row.color) for number, row in enumerate(listed)]
+    days = {"data/sales/a_2024_01_05.csv": csv_body(SALES_CSV, sales), "data/sales/a_2024_01_06.csv": ""}
+    write_files(tmp_path, days)
     main(["load-landed", str(tmp_path), location, "--lake", str(tmp_path)])
     main(["load-dates", str(tmp_path), location])
     resent = write_files(tmp_path / "resent", {"b.csv": csv_body(SALES_CSV, [sales[0] | {"amount": 15}])})

@@ -66,7 +66,8 @@ def test_a_snapshot_has_the_colourways_in_the_order_they_were_found(spark, crawl
     ]
     assert set(tuples(written.select("channel", "snapshot_at"))) == {("""['Web Shop', "Members' Club"]""", STARTED)}
     interim = spark.read.csv(f"{tmp_path}/interim", header=True, escape='"')
-    assert_same_rows(tuples(interim.groupBy("category", "category_name").count().drop("category_name")), [("golf", 3), ("boot", 1)])
+    per_folder = interim.groupBy("category", "category_name").count().drop("category_name")
+    assert_same_rows(tuples(per_folder), [("golf", 3), ("boot", 1)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/feed_pages")
     assert tuples(quarantine.select("page_no", "body", "reason")) == [(2, PAGES[2]["body"], "not valid JSON")]
 

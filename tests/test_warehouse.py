@@ -85,6 +85,9 @@ def test_loading_files_in_order_equals_loading_them_together(
         lines = catalog.where(f"source_file {side} 'data/products/shop_1'")
         load_warehouse(warehouse, lines, tickets.where(f"source_file {side} 'data/sales/2023/12'"))
     assert_same_tables(warehouse, loaded_at_once)
+    if dates_are_few:
+        warehouse.compact()
+        assert_same_tables(warehouse, loaded_at_once)
 
 
 @pytest.mark.parametrize("stops_at", ["product_dim", "sales_fact"])
@@ -243,7 +246,7 @@ def test_append_sales_accounts_for_every_row(spark, warehouse):
 @pytest.mark.parametrize("currencies", [1, overview.MOST_ROWS_IN_MEMORY + 1])
 def test_a_daily_load_does_not_open_the_files_of_other_months(spark, load, warehouse, currencies):
     load(tickets=[ticket(1, "c", 10), ticket(1, "c", 10, sale_date="2023-12-31")])
-    (december,) = Path(warehouse.location).glob("sales_fact/month=202312/*/*.parquet")
+    (december,) = Path(warehouse.location).glob("sales_fact/yyyymm=202312/*/*.parquet")
     december.write_text("corrupted on purpose, so that reading it would fail")
     batch = [ticket(1, "c", 10), *(ticket(2, "c", 10, currency=str(junk)) for junk in range(currencies))]
     assert load(tickets=batch).rows_inserted["sales_fact"] == 1
@@ -305,10 +308,11 @@ def test_the_latest_resend_counts_in_whatever_order_resends_are_applied(spark, l
         return apply_corrections(warehouse, frame(spark, "ticket_rows", rows))
 
     load(tickets=[*(ticket(number, "c", 10) for number in (1, 2, 3)), ticket(4, "c", 10, sale_date="2023-12-31")])
-    (december,) = Path(warehouse.location).glob("sales_fact/month=202312/*/*.parquet")
+    (december,) = Path(warehouse.location).glob("sales_fact/yyyymm=202312/*/*.parquet")
     assert resend(8, ticket(1, "c", 11), ticket(2, "c", 22), ticket(3, "c", 33, "another product")) == 2
     assert resend(9, ticket(1, "c", 10), ticket(2, "c", None)) == 1
-    assert resend(7, ticket(1, "c", 77)) == resend(8, ticket(2, "c", 22, row_num=1)) == resend(6, ticket(3, "c", 66)) == 0
+    assert resend(7, ticket(1, "c", 77)) == resend(8, ticket(2, "c", 22, row_num=1)) == 0
+    assert resend(6, ticket(3, "c", 66)) == 0
     assert_same_rows(
         tuples(restated_sales(warehouse).select("ticket_id", "sales", "original_sales", "corrected_by")),
         [(1, 10, 10, None), (2, 22, 10, "day-8"), (3, 10, 10, None), (4, 10, 10, None)],

@@ -21,7 +21,7 @@ from tillhouse.warehouse.tables import Table
 ROWS_PER_FILE = 5_000_000
 REWRITES = "_rewrite"
 
-_MONTH = "month"
+_MONTH = "yyyymm"
 _IN_FORCE, _FINISHED = "_IN_FORCE", "_FINISHED"
 
 

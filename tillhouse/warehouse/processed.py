@@ -1,7 +1,7 @@
 """The lake's processed zone: the staged form of every input file, as CSV under a path that mirrors its source.
 
-``data/sales/2023/08/21/a.csv`` is published in the folder ``processed/sales/2023/08/21/<stage>/a.csv``. The names of the
-parts in it say what they hold. Paths are escaped reversibly, and a ``~`` ends that of a file from outside ``data/``.
+``data/sales/2023/08/21/a.csv`` is published in the folder ``processed/sales/2023/08/21/<stage>/a.csv``. The names of
+the parts in it say what they hold. Paths are escaped reversibly, and a ``~`` marks a file from outside ``data/``.
 """
 
 from collections.abc import Mapping, Sequence

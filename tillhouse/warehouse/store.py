@@ -103,14 +103,14 @@ class Warehouse:
             self._note_change(_DROPPED)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Merge the small files that many loads leave. No row changes, and after an interruption it is simply rerun."""
+        """Merge the small files that many loads leave. No row changes, and it can be interrupted and rerun."""
         self._require("sales_fact")
         self._note_change()
         self._for_folders(partial(TableFolder.compact, rows_per_file=rows_per_file))
 
     def finish_rewrites(self) -> None:
         """Complete a compaction or correction that was interrupted, as every writer does before it reads a table."""
-        for name in storage.child_names(self.spark, f"{self.location}/{REWRITES}"):
+        for name in _STORED.keys() & storage.child_names(self.spark, f"{self.location}/{REWRITES}"):
             self._folder(name).finish_rewrite()
 
     def rewrite(self, name: str, rows: DataFrame) -> None:

@@ -43,6 +43,10 @@ def test_null_empty_repeated_and_very_long_texts(spark):
     assert with_empty < 0.1 and half == pytest.approx(0.5, abs=0.1)
 
 
+def test_no_texts_give_no_fingerprints(spark):
+    assert compare(spark, MinHasher(), []) == []
+
+
 def test_bins_that_do_not_fill_whole_words_are_refused():
     with pytest.raises(ValueError, match="multiple of 64"):
         MinHasher(bins=100, bits=1)

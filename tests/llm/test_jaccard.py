@@ -40,10 +40,9 @@ def test_skipping_loses_no_similar_set(shared_and_private, threshold):
     sets = [shared | {(row, n) for n in range(private)} for row, (shared, private) in enumerate(shared_and_private)]
     listed, sizes = ragged([shared for shared, _ in shared_and_private]), np.array([len(tokens) for tokens in sets])
     found = {row: list(partners) for row, partners in similar_sets(listed, sizes, threshold, np.ones(len(sets), bool))}
-    assert found == {
-        row: [other for other, theirs in enumerate(sets) if other != row and brute_force.jaccard(own, theirs) >= threshold]
-        for row, own in enumerate(sets)
-    }
+    for row, own in enumerate(sets):
+        similar = [other for other, theirs in enumerate(sets) if brute_force.jaccard(own, theirs) >= threshold]
+        assert sorted([row, *found[row]]) == similar
 
 
 def test_the_index_skips_sets_of_the_wrong_size_and_tokens_that_come_too_late():

@@ -77,8 +77,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, like_a_cluste
 def test_other_columns_are_carried_and_pieces_without_a_length_take_no_room(spark):
     pieces = table(spark, "doc_id long, piece int, length long", [(1, 0, 3), (2, 0, None), (3, 0, 0), (4, None, 5)])
     packed = pack(pieces, capacity=8)
-    assert sorted(tuples(packed.select("doc_id", "sequence_id", "offset", "key", "row"))) == [
-        (doc_id, *place, "extra", "extra") for doc_id, *place in [(1, 0, 5), (2, None, None), (3, None, None), (4, 0, 0)]
-    ]
+    places = [(1, 0, 5), (2, None, None), (3, None, None), (4, 0, 0)]
+    actual = tuples(packed.select("doc_id", "sequence_id", "offset", "key", "row"))
+    assert sorted(actual) == [(*place, "extra", "extra") for place in places]
     with pytest.raises(ValueError, match="longer than a sequence"):
         pack(pieces, capacity=4)

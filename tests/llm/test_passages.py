@@ -31,7 +31,12 @@ def test_short_texts_are_sorted(data):
 
 @pytest.mark.parametrize(
     "data",
-    [prose(random.Random(0), 1500).encode(), random.Random(0).randbytes(700) * 3, b"a" * 900, b"abc" * 500 + b"b" * 300],
+    [
+        prose(random.Random(0), 1500).encode(),
+        random.Random(0).randbytes(700) * 3,
+        b"a" * 900,
+        b"abc" * 500 + b"b" * 300,
+    ],
     ids=["prose", "copies", "one byte", "periodic"],
 )
 def test_long_texts_are_sorted(data):
@@ -44,7 +49,8 @@ def awkward_corpus() -> list[tuple]:
     fifty, second_fifty = (draw.randbytes(25).hex() for _ in range(2))
     texts = [None, "", "short", "short", fifty, fifty, fifty[:49], second_fifty, f"<{fifty[1:]}>", f"{other}|{other}"]
     # Two removed strings that touch, and a match that ends in the middle of a character.
-    texts += [f"<{fifty}{second_fifty}>", "軽" * 20 + "é", "軽" * 20 + "è", "z" * 40_000, "y" + "z" * 70, "\0" * 60, "\0" * 55]
+    texts += [f"<{fifty}{second_fifty}>", "軽" * 20 + "é", "軽" * 20 + "è", "z" * 40_000, "y" + "z" * 70]
+    texts += ["\0" * 60, "\0" * 55]
     texts += [long, edited(draw, long, 200), *[popular] * 100, *(edited(draw, popular, 2) for _ in range(60))]
     texts += [f"{prose(draw, draw.randint(0, 20))}{passage}{prose(draw, draw.randint(0, 20))}" for _ in range(100)]
     ids = [*range(-17, 0), *draw.sample(range(0, 2**62, 2**40), len(texts) - 17)]

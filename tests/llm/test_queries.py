@@ -37,7 +37,10 @@ def write_corpus(spark, folder, **tables: list[tuple]) -> str:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL), (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL)],
+    [
+        (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+    ],
     ids=["near duplicates", "nearest vectors"],
 )
 def test_query_agrees_with_its_sql(spark, shop_dir, query, statement):

@@ -20,7 +20,8 @@ def test_shared_weights_and_thresholds_are_recovered():
     levels = np.searchsorted(thresholds, weights @ present + draw.logistic(size=8000))
     features = SparseFeatures(Ragged(np.nonzero(present)[1], offsets(present.sum(axis=1))), np.ones(present.sum()))
     fitted_weights, fitted_thresholds = fit_cumulative_logit(features, levels, penalty=0.3)
-    assert fitted_weights == pytest.approx(weights, abs=0.15) and fitted_thresholds == pytest.approx(thresholds, abs=0.15)
+    assert fitted_weights == pytest.approx(weights, abs=0.15)
+    assert fitted_thresholds == pytest.approx(thresholds, abs=0.15)
 
 
 def test_held_out_documents_are_told_apart(spark):
@@ -38,9 +39,8 @@ def test_severity_follows_the_grades_on_any_text(spark):
     grades = draw.choices(list(insults), [4, 1, 1], k=400)
     docs = [(n, f"{prose(draw, 30)} {insults[grade].format(prose(draw, 1))}") for n, grade in enumerate(grades)]
     labels = [*enumerate(grades), (0, grades[0]), (1, None), (None, 3), (400, 3), (999, 3)]
-    model = train_toxicity(
-        documents(spark, [*docs, *docs[:9], (400, None), (None, "x")]), table(spark, "doc_id long, level int", labels), "level"
-    )
+    docs = documents(spark, [*docs, *docs[:9], (400, None), (None, "x")])
+    model = train_toxicity(docs, table(spark, "doc_id long, level int", labels), "level")
     texts = [None, "", prose(draw, 100_000), "such a grumxify", "such a grumxify", "zörq, " * 50_000]
     rows = documents(spark, [(None, text) for text in texts])
     severities = [severity for (severity,) in tuples(rows.select(model.assess("text")["severity"]))]

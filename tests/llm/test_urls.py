@@ -37,6 +37,14 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark):
 def test_the_filter_spares_the_join_and_its_false_positives_never_show(spark, like_a_cluster, most_blocks, let_through):
     pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.expr("'http://a.example/' || id AS url"))
     blocklist = Blocklist(pages.where("page_id % 10 = 0"), most_blocks)
-    assert blocklist.screen(pages.withColumn("canonical", canonical_url("url"))).where("possible").count() in let_through
+    screened = blocklist.screen(pages.withColumn("canonical", canonical_url("url")))
+    assert screened.where("possible").count() in let_through
     verdicts = judge_urls(pages, blocklist).groupBy(F.col("page_id") % 10 == 0, "verdict").count()
     assert_same_rows(tuples(verdicts), [(True, "block", 2000), (False, "allow", 18_000)])
+
+
+def test_an_empty_list_blocks_nothing_and_no_pages_give_no_rows(spark):
+    no_pages, one_page = (table(spark, "page_id long, url string", rows) for rows in ([], [(1, LISTED[0])]))
+    blocklist = Blocklist(no_pages)
+    assert judge_urls(no_pages, blocklist, RULES).isEmpty()
+    assert tuples(judge_urls(one_page, blocklist).select("verdict")) == [("allow",)]

@@ -24,7 +24,8 @@ OPINION = "<p>" + "I have lived here for thirty years and I do not believe a wor
 LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>The Daily</a></h1><nav>{LINKS}</nav></header>
         <div class="cookie-banner"><p>We use cookies to improve your experience on this site.</p></div>
-        <main><article><header><h1>Bridge approved</h1></header>{BODY}<div class="ad-slot">Buy shoes today.</div></article>
+        <main><article><header><h1>Bridge approved</h1></header>{BODY}
+        <div class="ad-slot">Buy shoes today.</div></article>
         <section id=comments><h3>Comments</h3>{f"<article class=comment>{OPINION}</article>" * 4}</section></main>
         <aside><p>About us: we are a small paper that has covered the valley since 1901.</p>{LINKS}</aside>
         <form><label>Get our newsletter every morning.</label><input></form><footer>© The Daily</footer>""",
@@ -50,7 +51,8 @@ def extractor(spark, shop_dir):
         ("<p>a\n  <b>b</b>c<br>d<p>e</p>f", ["a bc d", "e", "f"]),
         ("<title>no</title><script>'</p>'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ("&lt;b&gt; &amp;amp; &#x1F45F; &copy 1 < 2 &#" + "9" * 5000 + ";", ["<b> &amp; 👟 © 1 < 2 �"]),
-        ('<p title="a>b">x<span hidden>no<span>no</span>no</span>y<div style="display: none"><p>no</div>z', ["xy", "z"]),
+        ('<p title="a>b">x<span hidden>no<span>no</span>no</span>y', ["xy"]),
+        ('x<div style="display: none"><p>no</div>z', ["x", "z"]),
         ("</div><![ endif]-->a<select><option>no</select><svg/>b<p class='open", ["ab"]),
     ],
     ids=range(5),

@@ -31,7 +31,9 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import lookup
 
 _BLOCK_SHINGLES = 300_000
-_SETS = "doc_id long, copies long, n_shingles long, n_shared long, shared binary, profile binary, neighborhoods array<long>"
+_SETS = (
+    "doc_id long, copies long, n_shingles long, n_shared long, shared binary, profile binary, neighborhoods array<long>"
+)
 
 
 def _shingle_keys(width: int, chunk: pa.Table) -> Keys:

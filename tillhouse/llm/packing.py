@@ -21,7 +21,7 @@ from tillhouse.operators.ranking import number_rows
 
 
 class Placement(NamedTuple):
-    """Pieces ``first`` up to ``stop`` of a length go to consecutive sequences, ``each`` apiece, after ``used`` tokens."""
+    """Pieces ``first`` up to ``stop`` of a length, ``each`` to a sequence, in sequences with ``used`` tokens."""
 
     length: int
     first: int

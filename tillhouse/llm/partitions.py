@@ -36,9 +36,10 @@ def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
 def store(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files that led to them, and return the table."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
+    if settings.get(_FREE_SHUFFLE_FILES) == "true":
+        return materialize(rows, name, compression)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(rows, name, compression)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        settings.set(_FREE_SHUFFLE_FILES, "false")

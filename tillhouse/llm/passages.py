@@ -1,7 +1,7 @@
 """Exact removal of passages that an earlier document already holds, with sharded suffix arrays.
 
 A window is ``min_bytes`` consecutive bytes of a document. Equal windows must meet in one shard, so they are routed by
-content: a window's anchor is the lowest hash of the shorter strings inside it, and neighbouring windows mostly share it.
+content: a window's anchor is the lowest hash of the shorter strings inside it, which its neighbours mostly share.
 
 1. Anchors are counted over all distinct texts. A window whose anchor occurs once has no equal, and stays.
 2. The other windows go to their anchor's shard, neighbours together as one passage.
@@ -113,7 +113,7 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 
 def _shard_input(passages: DataFrame, width: int) -> DataFrame:
-    """The passages to sort. Those of a crowded anchor could flood its shard, so each of their windows goes its own way."""
+    """The passages to sort. A crowded anchor could flood its shard, so each of its windows goes its own way."""
     windows = (
         _earliest(passages.where("crowded"))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - width)))

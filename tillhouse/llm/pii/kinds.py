@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # Gazetteers: common given names, mail providers, street types, and the openings of well-known access keys.
 GIVEN_NAMES = """
     Ahmed Alice Ana Andrea Andreas Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Christopher Claire
-    Daniel David Elena Elizabeth Emily Emma Fatima Francisco François George Hans Helen Isabel Isabelle James Jane Javier
-    Jean Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía Luis Lukas
-    Manuel Margaret Maria María Marie Mary Matthew Michael Michel Miguel Mohammed Monika Nancy Nathalie Nicolas Olivia
-    Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Priya Richard Robert Sabine Sarah Sofia Sophie Stefan Susan
-    Thomas Ursula Wei William Wolfgang
+    Daniel David Elena Elizabeth Emily Emma Fatima Francisco François George Hans Helen Isabel Isabelle James Jane
+    Javier Jean Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía
+    Luis Lukas Manuel Margaret Maria María Marie Mary Matthew Michael Michel Miguel Mohammed Monika Nancy Nathalie
+    Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Priya Richard Robert Sabine Sarah Sofia
+    Sophie Stefan Susan Thomas Ursula Wei William Wolfgang
 """.split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web yahoo".split()
 STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way".split()

@@ -80,7 +80,7 @@ class SpanClassifier:
 
     def log_odds(self, span: Column) -> Column:
         """Above 0 if the candidate is more likely personal data than not."""
-        weights = by_kind(span["kind"], lambda kind: F.expr(f"array({'D, '.join(map(repr, self.weights[kind.name]))}D)"))
+        weights = by_kind(span["kind"], lambda kind: F.lit(self.weights[kind.name]))
         terms = F.zip_with(weights, F.array_append(evidence(span), 1), lambda weight, value: weight * value)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 

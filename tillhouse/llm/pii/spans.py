@@ -28,13 +28,16 @@ def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
 
     def in_order(span: Column) -> Column:
         added = ~span["kind"].isin(CERTAIN_KINDS)
-        fields = {"start": span["start"], "shorter": -span["end"], "added": added, "kind": span["kind"], "end": span["end"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, (-span["end"]).alias("shorter"), added.alias("added"), kind, end)
+
+    def is_personal(span: Column) -> Column:
+        return span["kind"].isin(CERTAIN_KINDS) | (classifier.log_odds(span) > 0)
 
     def outermost(spans: Column) -> Column:
         return let(_covered(spans), lambda reach: F.filter(spans, lambda x, i: ~x["added"] | (x["end"] > reach[i])))
 
-    accepted = F.filter(candidates(text), lambda span: span["kind"].isin(CERTAIN_KINDS) | (classifier.log_odds(span) > 0))
+    accepted = F.filter(candidates(text), is_personal)
     kept = let(F.sort_array(F.transform(accepted, in_order)), outermost)
     return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
@@ -47,7 +50,8 @@ def redact(text: Column | str, spans: Column) -> Column:
 
     def rebuild(bound: Column, reach: Column, wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to_end(span: Column, i: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))

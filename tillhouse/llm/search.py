@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import ArrowColumn
 from tillhouse.llm.partitions import deal, group_of, store
 from tillhouse.operators.dedup import keep_first
 
@@ -65,7 +64,8 @@ def threshold_search(queries: Vectors, candidates: Vectors, k: int) -> tuple[Mat
 
         scores = _products(queries.matrix[searching], candidates.matrix[new])
         n_scored += scores.size
-        row, column = np.nonzero((scores >= kth[searching, None]) & (queries.ids[searching, None] != candidates.ids[new]))
+        others = queries.ids[searching, None] != candidates.ids[new]
+        row, column = np.nonzero(others & (scores >= kth[searching, None]))
         found = Matches(searching[row], candidates.ids[new[column]], scores[row, column])
         best = Matches(*map(np.concatenate, zip(best, found)))
         order = np.lexsort((best.ids, ~best.scores, best.queries))
@@ -79,16 +79,16 @@ def threshold_search(queries: Vectors, candidates: Vectors, k: int) -> tuple[Mat
     return best, n_scored
 
 
-def _matrix(vectors: ArrowColumn, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    present = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[present] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _padded(rows: pa.Table, dimensions: int) -> Vectors:
+    matrix = np.zeros((len(rows), dimensions), np.int64)
+    present = np.arange(dimensions) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
+    matrix[present] = pc.list_flatten(rows["vector"]).to_numpy()
+    return Vectors(rows["vec_id"].to_numpy(), matrix)
 
 
 def _search_tile(asked: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (asked, shard))
-    queries, candidates = (Vectors(side["vec_id"].to_numpy(), _matrix(side["vector"], dimensions)) for side in (asked, shard))
+    queries, candidates = _padded(asked, dimensions), _padded(shard, dimensions)
     best, _ = threshold_search(queries, candidates, k)
     return pa.table({"query_id": queries.ids[best.queries], "vec_id": best.ids, "score": best.scores})
 
@@ -115,9 +115,9 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component ``x`` counts as
     ``floor(scale * x)``, so scores are exact integers; they stop at the limits of 64 bits. Ties go to the lower
-    ``vec_id``, and a query does not find the candidate with its own id. A row takes no part if its id or vector is null,
-    or a component is null or not finite. Shorter vectors are padded with zeros. Of rows that share an id, the lowest
-    vector counts. If either table is empty, so is the result.
+    ``vec_id``, and a query does not find the candidate with its own id. A row takes no part if its id or vector is
+    null, or a component is null or not finite. Shorter vectors are padded with zeros. Of rows that share an id, the
+    lowest vector counts. If either table is empty, so is the result.
 
     Args:
         block_rows, shard_rows: about how many queries and candidates a task holds. Neither changes the result.

@@ -29,7 +29,7 @@ _TOO_MUCH_SPACE = re.compile(rf"(?<!\s)\s{{{_LONGEST_SPACE}}}")
 
 
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
-    """A plain byte-level BPE whose ids follow its merges, as ranks of byte strings; ``None`` for any other tokenizer."""
+    """A plain byte-level BPE whose ids follow its merges, as ranks of byte strings; ``None`` for anything else."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"

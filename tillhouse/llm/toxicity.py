@@ -1,8 +1,9 @@
 """Grading how toxic texts are, by ordinal regression on their words.
 
-The terms of a text are its lower-cased words and their beginnings, so that a stem which is learnt from some of its forms
-is recognised in the others, in any language. Each term gives two features: how often it occurs, and how densely.
-No word list is built in. Spark finds the terms that tell toxic examples from clean ones, and the regression weighs them.
+The terms of a text are its lower-cased words and their beginnings, so that a stem which is learnt from some of its
+forms is recognised in the others, in any language. Each term gives two features: how often it occurs, and how densely.
+No word list is built in. Spark finds the terms that tell toxic examples from clean ones, and the regression weighs
+them.
 """
 
 from collections.abc import Iterator
@@ -170,7 +171,8 @@ def _fit(vocabulary: np.ndarray, hits: _Hits, grades: np.ndarray, penalty: float
     order, per_term = stable_order(hits.term), np.bincount(hits.term, minlength=len(vocabulary))
     examples = Ragged(np.tile(hits.row[order], 2), offsets(np.tile(per_term, 2)))
     known, levels = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_cumulative_logit(SparseFeatures(examples, hits.features()[:, order].ravel()), levels, penalty)
+    features = SparseFeatures(examples, hits.features()[:, order].ravel())
+    weights, thresholds = fit_cumulative_logit(features, levels, penalty)
     weights = weights.reshape(2, len(vocabulary))
     used = weights.any(axis=0)
     return ToxicityModel(vocabulary[used], weights[:, used], thresholds, known if len(known) else np.zeros(1, int))

@@ -33,7 +33,9 @@ def log_odds(trees: list[ObliviousTree], examples: np.ndarray) -> np.ndarray:
     return sum((tree.values[tree.leaves(examples)] for tree in trees), np.zeros(examples.shape[1]))
 
 
-def _choose_questions(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> list[tuple[int, int]]:
+def _choose_questions(
+    bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int
+) -> list[tuple[int, int]]:
     """Level by level, the feature and bin whose split gains most over all the leaves so far."""
     n_features = len(bins)
     cells = np.arange(n_features)[:, None] * _BINS + bins
@@ -42,7 +44,8 @@ def _choose_questions(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarr
     for level in range(depth):
         shape = (1 << level, n_features, _BINS)
         places = (cells + leaves * (n_features * _BINS)).ravel()
-        slope, curvature = (np.bincount(places, x, np.prod(shape)).reshape(shape).cumsum(2) for x in (slopes, curvatures))
+        histograms = (np.bincount(places, values, np.prod(shape)).reshape(shape) for values in (slopes, curvatures))
+        slope, curvature = (histogram.cumsum(axis=2) for histogram in histograms)
         gains = slope**2 / (curvature + _SMOOTHING)
         gains += (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _SMOOTHING)
         feature, last_bin = divmod(int(gains.sum(axis=0)[:, :-1].argmax()), _BINS - 1)
@@ -74,8 +77,10 @@ def fit_trees(
         interest = np.abs(slopes) + 1e-9
         drawn_with = np.minimum(interest * split_sample / interest.sum(), 1)
         drawn = np.flatnonzero(random.random(len(labels)) < drawn_with)
-        questions = _choose_questions(bins[:, drawn], (slopes / drawn_with)[drawn], (curvatures / drawn_with)[drawn], depth)
-        tree = ObliviousTree([feature for feature, _ in questions], [edges[at] for at in questions], np.zeros(1 << depth))
+        weighted = (values[drawn] / drawn_with[drawn] for values in (slopes, curvatures))
+        questions = _choose_questions(bins[:, drawn], *weighted, depth)
+        features, thresholds = [feature for feature, _ in questions], [edges[question] for question in questions]
+        tree = ObliviousTree(features, thresholds, np.zeros(1 << depth))
         leaves = tree.leaves(examples)
         slope, curvature = (np.bincount(leaves, x, 1 << depth) for x in (slopes, curvatures))
         tree.values[:] = -learning_rate * slope / (curvature + _SMOOTHING)

@@ -14,7 +14,8 @@ ROLES = {
     "footer": ("footer", "colophon contentinfo copyright foot footer ftr imprint legal"),
     "sidebar": (
         "aside",
-        "aside complementary popular rail recommended related share sharing side sidebar social tags teaser trending widget",
+        "aside complementary popular rail recommended related share sharing side sidebar social tags teaser "
+        "trending widget",
     ),
     "notice": ("dialog", "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup"),
     "advert": ("", "ad ads adsbygoogle adv advert advertisement advertising adverts promo promoted sponsor sponsored"),
@@ -44,7 +45,14 @@ _ROLE_OF_WORD = {word: ROLE_BITS[role] for role, (_, words) in ROLES.items() for
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("audio button canvas datalist object select svg video".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))

@@ -111,11 +111,12 @@ def node_features(tree: Tree) -> np.ndarray:
         tree.above(is_body),
         before(is_body),
     ]
+    around = (preceding, following, container, branch)
     surroundings = [
         siblings,
         _ratio(prose, tree.highest(prose * ~tree.is_root, parents)),
         _ratio(chars * siblings, chars[parents]),
-        *(values[other] for other in (preceding, following, container, branch) for values in (page_share, link_density)),
+        *(values[other] for other in around for values in (page_share, link_density)),
         blocks[branch],
     ]
     return np.array([*density, *attribute_tokens, *place, *surroundings], np.float32)

@@ -13,13 +13,18 @@ from tillhouse.llm.webpages.dom import ROLES
 # Main text is written in one letter and everything else in another.
 MAIN_LETTER, _OTHER_LETTER = "m", "o"
 
+# How likely a site is to announce a part by its tag, and by its attributes.
+_STYLES = [(1, 0.9), (1, 0.5), (0, 1), (0, 0.7), (0.5, 0.5), (0, 0)]
+# Ways to arrange a left sidebar, the main column and a right sidebar.
+_FRAMES = ["{}{}{}"] * 3 + ["<div>{}<div>{}</div>{}</div>"] * 2 + ["<table><tr><td>{}<td>{}<td>{}</table>"]
+
 
 class _Designer:
     """Lays out one page, and announces its parts by tags, by attributes, by both or not at all."""
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        self._by_tag, self._by_attribute = self._random.choice([(1, 0.9), (1, 0.5), (0, 1), (0, 0.7), (0.5, 0.5), (0, 0)])
+        self._by_tag, self._by_attribute = self._random.choice(_STYLES)
 
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -70,8 +75,11 @@ class _Designer:
         def teaser() -> str:
             return f"<div><h4>{self._link(60)}</h4>{self._remark()}</div>"
 
+        def notes() -> str:
+            return self._several(self._random.choice([teaser, self._remark]), 1, 3)
+
         def widget() -> str:
-            inner = self._links(70) if self._maybe(0.5) else self._several(self._random.choice([teaser, self._remark]), 1, 3)
+            inner = self._links(70) if self._maybe(0.5) else notes()
             return f"<h3>{self._text(6, 20)}</h3>" * self._maybe(0.7) + inner
 
         return self._box("sidebar", self._several(widget, 1, 2))
@@ -83,7 +91,8 @@ class _Designer:
 
         def comment() -> str:
             author = f"<div>{self._link() if self._maybe(0.5) else ''} {self._text(6, 25)}</div>" * signed
-            return f"{opening}{author}{self._several(lambda: f'<p>{self._text(15, 600, sentence=0.8)}</p>', 1, 2)}</{tag}>"
+            opinion = self._several(lambda: f"<p>{self._text(15, 600, sentence=0.8)}</p>", 1, 2)
+            return f"{opening}{author}{opinion}</{tag}>"
 
         return self._box("comments", f"<h3>{self._text(8, 20)}</h3>" * self._maybe(0.7) + self._several(comment, 1, 6))
 
@@ -138,7 +147,7 @@ class _Designer:
         if self._maybe(0.4):
             column = f"<main>{column}</main>" if self._maybe(self._by_tag) else f'<div id="content">{column}</div>'
         cells = [self._some(0.25, self._sidebar), column, self._some(0.5, self._sidebar)]
-        frame = self._random.choice(["{}{}{}"] * 3 + ["<div>{}<div>{}</div>{}</div>"] * 2 + ["<table><tr><td>{}<td>{}<td>{}</table>"])
+        frame = self._random.choice(_FRAMES)
         page = self._some(0.5, self._notice, self._header, self._menu) + frame.format(*cells)
         page += self._some(0.85, self._footer) + self._some(0.2, self._notice)
         if self._maybe(0.15):

@@ -4,18 +4,21 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Parquet to the shared checkpoint folder and read back, so losing an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
-from tillhouse.llm.packing import pack
+from tillhouse.llm.packing import assemble_sequences, pack
 from tillhouse.llm.partitions import store
 from tillhouse.llm.pii.model import train_span_classifier
 from tillhouse.llm.pii.spans import personal_spans, redact
 from tillhouse.llm.queries import MIX, SEQUENCE_TOKENS, tokenize, toxicity_model
 from tillhouse.llm.tables import read_corpus
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def with_personal_data_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count ``n_chars`` anew. Every row stays, and null stays null."""
+    """Replace personal data by the name of its kind, and count ``n_chars`` anew. A null text stays null."""
     redacted = redact("text", personal_spans("text", train_span_classifier(docs)))
     return docs.withColumn("text", redacted).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Write the training sequences of a corpus as a new Parquet table.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -55,7 +55,7 @@ def extractor(spark, shop_dir):
         ('x<div style="display: none"><p>no</div>z', ["x", "z"]),
         ("</div><![ endif]-->a<select><option>no</select><svg/>b<p class='open", ["ab"]),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_text_blocks(page, blocks):
     assert list(filter(None, Forest([page]).texts)) == blocks

@@ -66,6 +66,9 @@ def node_features(tree: Tree) -> np.ndarray:
     is_body = (gathered == tree.highest(gathered, roots)) & (gathered > 0)
     bodies = tree.below(is_body)
     branch = tree.nearest((bodies[parents] > 0) & (bodies == 0))
+    is_headed = np.bincount(container[tree.groups == HEADLINE], minlength=len(nodes)) > 0
+    # Comments and teasers repeat one small group of blocks, of which one is little more than a link.
+    link_blocks = _ratio(tree.below(2 * tree.link_chars > tree.chars), blocks)
 
     siblings = np.bincount(parents[~tree.is_root], minlength=len(nodes))[parents]
     has_next = stops < stops[parents]
@@ -110,6 +113,8 @@ def node_features(tree: Tree) -> np.ndarray:
         bodies > 0,
         tree.above(is_body),
         before(is_body),
+        tree.above(is_headed),
+        tree.below(is_headed),
     ]
     around = (preceding, following, container, branch)
     surroundings = [
@@ -118,5 +123,8 @@ def node_features(tree: Tree) -> np.ndarray:
         _ratio(chars * siblings, chars[parents]),
         *(values[other] for other in around for values in (page_share, link_density)),
         blocks[branch],
+        blocks[container],
+        link_blocks,
+        link_blocks[container],
     ]
     return np.array([*density, *attribute_tokens, *place, *surroundings], np.float32)

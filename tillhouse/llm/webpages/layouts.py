@@ -87,10 +87,10 @@ class _Designer:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._by_tag else "div"])
         opening = f'<{tag} class="comment">' if self._maybe(self._by_attribute) else f"<{tag}>"
-        signed = self._maybe(0.8)
+        signature = self._random.choice(["", "{0}", "<div>{0}</div>", "<div>{0} {1}</div>", "<div>{1}</div>"])
 
         def comment() -> str:
-            author = f"<div>{self._link() if self._maybe(0.5) else ''} {self._text(6, 25)}</div>" * signed
+            author = signature.format(self._link(), self._text(6, 25))
             opinion = self._several(lambda: f"<p>{self._text(15, 600, sentence=0.8)}</p>", 1, 2)
             return f"{opening}{author}{opinion}</{tag}>"
 
@@ -116,6 +116,7 @@ class _Designer:
             lambda: f"<h2>{words(8, 70, 0.2)}</h2>",
             lambda: f"<section><h2>{words(8, 70, 0.2)}</h2>{self._several(paragraph, 1, 3)}</section>",
             lambda: f"<ul>{self._several(lambda: f'<li>{words(6, 160, 0.5)}</li>', 2, 5)}</ul>",
+            lambda: f"<div>{self._several(paragraph, 1, 2)}</div>",
             lambda: f"<blockquote>{paragraph()}</blockquote>",
             lambda: f"<pre>{words(20, 400, 0.1)}</pre>",
             lambda: f"<figure><figcaption>{words(15, 120)}</figcaption></figure>",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import ArrowColumn, Ragged, offsets, run_starts, stable_order
 from tillhouse.llm.ordinal import SparseFeatures, fit_cumulative_logit, sigmoid
-from tillhouse.llm.partitions import shuffle_partitions, store
+from tillhouse.llm.partitions import store
 from tillhouse.llm.words import find_words, hash_spans
 
 _STEM_BYTES = range(3, 9)
@@ -115,8 +115,7 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, most: int) -> Data
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     sample = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(most)
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    by_text = texts.where("text <> ''").repartition(shuffle_partitions(docs.sparkSession), "text").groupBy("text")
-    return store(by_text.agg(F.max("grade").alias("grade")), "toxicity-examples")
+    return store(texts.where("text <> ''").groupBy("text").agg(F.max("grade").alias("grade")), "toxicity-examples")
 
 
 def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,7 +137,7 @@ def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> np.ndarray:
-    """The terms whose texts are toxic most unlike chance, by likelihood ratio."""
+    """Of the terms that more than double the odds of a text being toxic, those least likely to do so by chance."""
     if toxic_share in (0, 1):
         return np.zeros(0, np.int64)
     share = f"{toxic_share}D"
@@ -146,7 +146,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> np.nda
         examples.mapInArrow(_texts_per_term, "term long, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.expr("sum(texts - toxic) AS clean"))
-        .where(f"toxic > greatest(1, texts * {share})")
+        .where(f"toxic > 1 AND toxic * (1 - {share}) > 2 * clean * {share}")
         .orderBy(F.expr(surprise).desc(), "term")
         .take(most)
     )

@@ -24,20 +24,21 @@ def page_details(product_pages: DataFrame, only: DataFrame | None = None) -> Dat
     return texts.select("url", "has_page", "texts.*").withColumn("rating", number)
 
 
-def attach_page_details(rows: DataFrame, product_pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """Add ``has_page``, ``page_description`` and ``page_rating`` to catalog rows by their ``prod_url``.
-
-    ``urls`` has the rows' ``prod_url`` values and is cheap to read. Pages that it does not name are not parsed.
-    """
-    details = page_details(product_pages, only=urls.selectExpr("prod_url AS url")).selectExpr(
+def details_for(urls: DataFrame, product_pages: DataFrame) -> DataFrame:
+    """``has_page``, ``page_description`` and ``page_rating`` of the pages that ``urls`` names as a ``prod_url``."""
+    return page_details(product_pages, only=urls.selectExpr("prod_url AS url")).selectExpr(
         "url AS prod_url", "has_page", "short_description AS page_description", "rating AS page_rating"
     )
-    return lookup(rows, details, ["prod_url"], spread_by=["uid"], skew_like=urls)
+
+
+def attach_page_details(rows: DataFrame, details: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
+    """Add :func:`details_for` their pages to catalog rows. ``skew_like`` is as for a :func:`lookup`."""
+    return lookup(rows, details, ["prod_url"], spread_by=["uid"], skew_like=skew_like)
 
 
 def backfill_page_details(catalog: DataFrame, product_pages: DataFrame) -> DataFrame:
     """Each uid's description and rating, refreshed from its page where that has one."""
-    return attach_page_details(keep_first(catalog, ["uid"]), product_pages, catalog).selectExpr(
+    return attach_page_details(keep_first(catalog, ["uid"]), details_for(catalog, product_pages), catalog).selectExpr(
         "uid",
         "prod_url",
         "has_page IS TRUE AS has_page",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.crawl import feed
-from tillhouse.crawl.pages import attach_page_details
+from tillhouse.crawl.pages import attach_page_details, details_for
 from tillhouse.functions.dates import snapshot_stamp
 from tillhouse.functions.lists import format_list_literal
 from tillhouse.functions.paths import folder_name
@@ -60,10 +60,10 @@ class CrawlResult:
     rows_kept: int
 
 
-def _with_details(colorways: DataFrame, product_pages: DataFrame | None) -> DataFrame:
-    if product_pages is None:
+def _with_details(colorways: DataFrame, details: DataFrame | None) -> DataFrame:
+    if details is None:
         return colorways.selectExpr("*", "string(NULL) AS short_description", f"CAST(NULL AS {MONEY}) AS rating")
-    detailed = attach_page_details(colorways, product_pages, colorways)
+    detailed = attach_page_details(colorways, details)
     return detailed.withColumnsRenamed({"page_description": "short_description", "page_rating": "rating"})
 
 
@@ -74,7 +74,7 @@ def _crawl_folder() -> Column:
 
 def _write_snapshots(lines: DataFrame, stamps: dict[str, str], root: str) -> None:
     """The crawl alone owns a folder. Its stamp, which a page that lands late can change, is in the files' names."""
-    records = as_records(lines, CATALOG_CSV, ["crawl"])
+    records = as_records(lines.sortWithinPartitions("crawl", "row_num"), CATALOG_CSV, ["crawl"])
     replace_folders(records, root, ["crawl"], stamps)
     endings = {f"{root}/crawl={crawl}": f"_{stamp}" for crawl, stamp in stamps.items()}
     name_parts(lines.sparkSession, endings, header_of(records, ["crawl"]))
@@ -106,19 +106,19 @@ def crawl_to_catalog(
     used = feed.used_pages(feed.with_status(pages, search_terms, options.max_pages))
     sightings = feed.flatten_colorways(used, options.product_type, options.site).where("uid IS NOT NULL")
     crawls = pages.groupBy("crawl_id").agg(snapshot_stamp(F.min("fetched_at")).alias("snapshot"))
-    found = run_together(
-        spark,
-        {
-            "colorways": lambda: materialize(keep_first(sightings, ["uid", "crawl_id"], _CRAWL_ORDER), "colorways"),
-            "stamps": lambda: dict(crawls.select(_crawl_folder(), "snapshot").collect()),
-            "quarantine": lambda: add_to_quarantine(feed.unreadable_pages(pages), output_dir, "feed_pages"),
-            "seen": sightings.count,
-        },
-    )
-    detailed = _with_details(found["colorways"], product_pages if options.page_details else None)
-    catalog = materialize(detailed.select("crawl_id", *_CRAWL_ORDER[:-1], *CATALOG_COLUMNS), "catalog")
-    lines = sort_with_index(catalog.select("*", _crawl_folder()), ["crawl", *_CRAWL_ORDER], "row_num")
-    lines = lines.withColumn("channel", format_list_literal("channel"))
+    jobs = {
+        "colorways": lambda: materialize(keep_first(sightings, ["uid", "crawl_id"], _CRAWL_ORDER), "colorways"),
+        "stamps": lambda: dict(crawls.select(_crawl_folder(), "snapshot").collect()),
+        "quarantine": lambda: add_to_quarantine(feed.unreadable_pages(pages), output_dir, "feed_pages"),
+        "seen": sightings.count,
+    }
+    if options.page_details:
+        jobs["details"] = lambda: materialize(details_for(sightings, product_pages), "page-details")
+    found = run_together(spark, jobs)
+    detailed = _with_details(found["colorways"], found.get("details"))
+    indexed = sort_with_index(detailed, ["crawl_id", *_CRAWL_ORDER], "row_num")
+    catalog = materialize(indexed.select("crawl_id", _crawl_folder(), *CATALOG_CSV.columns), "catalog")
+    lines = catalog.withColumn("channel", format_list_literal("channel"))
     found |= run_together(
         spark,
         {

@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written as
 Parquet to the shared checkpoint folder and read back, so losing an executor never repeats an earlier stage.
+
+Every stage reads whole texts and gives no rows for no rows. All but the last carry further columns along unchanged,
+whatever they are called; the last ignores them.
 """
 
 import argparse
@@ -22,28 +25,44 @@ from tillhouse.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of near copies, once. Texts without words all stay."""
+    """Keep the lowest ``doc_id`` of each group of near copies.
+
+    Null and wordless texts are copies of nothing, so they all stay. A repeated row stays once. A row without a
+    ``doc_id`` is no document, and goes.
+    """
     return drop_near_duplicates(docs, threshold=0.75, shingle_words=5)
 
 
 def with_personal_data_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count ``n_chars`` anew. A null text stays null."""
+    """Replace personal data by the name of its kind, and count ``n_chars`` anew.
+
+    Every row stays, repeated or not. A null text stays null, and its ``n_chars`` is null.
+    """
     redacted = redact("text", personal_spans("text", train_span_classifier(docs)))
     return docs.withColumn("text", redacted).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target asks: not at all, once, or twice under the same id."""
+    """Take each document as often as its source's target asks: not at all, once, or twice under the same id.
+
+    A null source is a source of its own, a null text has no words, and each of repeated rows is drawn separately.
+    """
     return mix_sources(docs, **MIX)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every piece of every row, with the piece's ``sequence_id`` and its ``offset`` there."""
+    """The token ``ids`` of every piece of every row, with the piece's ``sequence_id`` and its ``offset`` there.
+
+    A repeated row is tokenized once and packed as often as it occurs. A null or empty text is the end mark alone.
+    """
     distinct = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     pieces = tokenize(distinct, carry=["doc_id", "copies"]).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces, SEQUENCE_TOKENS, copies="copies").drop("copies")

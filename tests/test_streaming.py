@@ -75,6 +75,14 @@ def test_a_file_that_was_written_long_before_it_was_moved_in_is_still_taken(spar
     assert sizes == [1, 2]
 
 
+def test_finished_files_can_be_moved_to_an_archive(spark, inbox, tmp_path):
+    archiving = Inbox(spark, inbox.folder, max_files=1, archive=f"{tmp_path}/archive")
+    for name in ("first.csv", "second.csv"):
+        land(inbox, SALES_CSV, name, ticket(1, "c", 10))
+    archiving.start(SALES_CSV, f"{tmp_path}/checkpoint", lambda batch, _: batch.rows.count()).awaitTermination()
+    assert len(list((tmp_path / "archive").rglob("first.csv"))) == 1 and not Path(inbox.folder, "first.csv").exists()
+
+
 def test_catalog_load(spark, inbox, tmp_path):
     def run() -> list[tuple]:
         start_catalog_load(inbox, warehouse, f"{tmp_path}/checkpoint").awaitTermination()

@@ -18,6 +18,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    def halve(rows):
+        return rows.selectExpr("id DIV 2 AS id").distinct()
+
+    last = storage.iterate(spark.range(8), halve, lambda rows: rows.count() == 1, "halves")
+    (folder,) = Path(spark.conf.get("spark.checkpoint.dir")).glob("halves-*")
+    assert tuples(last) == [(0,)] and len(list(folder.iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

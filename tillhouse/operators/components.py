@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_group_values
-from tillhouse.storage import materialize
+from tillhouse.storage import iterate
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -40,7 +40,5 @@ def _only_stars(links: DataFrame) -> bool:
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """The lowest node of its component, ``root``, for each ``node`` that is not itself the lowest."""
     links = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
-    links = materialize(links.where("node > root").distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    links = links.where("node > root").distinct()
+    return iterate(links, lambda so_far: _small_star(_large_star(so_far)), _only_stars, "links")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import lru_cache
@@ -143,13 +143,31 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage in a way that survives the loss of any executor. It also lets later steps read only
     the columns they need, and gives the planner a measured size to choose join methods by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, f"{scratch_folder(rows.sparkSession, name)}/rows", compression)
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool], name: str
+) -> DataFrame:
+    """Apply ``step`` until its result ``is_final``, storing each pass as :func:`materialize` does.
+
+    A pass is removed once the next is written, so the scratch folder never holds more than two.
+    """
+    folder, passes = scratch_folder(rows.sparkSession, name), 0
+    rows = _write_table(rows, f"{folder}/{passes}")
+    while not is_final(rows):
+        rows = _write_table(step(rows), f"{folder}/{passes + 1}")
+        remove_own_folder(rows.sparkSession, f"{folder}/{passes}")
+        passes += 1
+    return rows

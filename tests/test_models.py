@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, connect, tuples
 from tests.rows import frame, line, read_rows, ticket
-from tillhouse.models.classifier import suggest_categories
+from tillhouse.models.classifier import suggest_categories, train
 from tillhouse.models.elasticity import price_elasticity
 from tillhouse.models.forecast import backtest
 from tillhouse.models.segments import demand_segments
@@ -109,6 +109,12 @@ def test_classifier_ignores_letter_case_and_the_categories_of_held_out_products(
         assert set(tuples(suggested.select("predicted_category"))) == {(only_guess,)}
 
 
+def test_classifier_refuses_more_categories_than_its_model_may_hold(spark):
+    lines = [line(f"p{n}", "c", category=f"term {n}") for n in range(3)]
+    with pytest.raises(ValueError, match="3 categories"):
+        train(frame(spark, "catalog_rows", lines), most_categories=2)
+
+
 def test_segments_recover_planted_shapes_from_noisy_sales(spark):
     shapes = {
         "steady": lambda at: 0.5,

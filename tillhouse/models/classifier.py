@@ -20,6 +20,8 @@ TEXT_COLUMNS = ("title", "subtitle", "short_description")
 _LETTER = r"[\p{L}\p{M}]"
 _FEATURES = 2**16
 _SMOOTHING = 0.02
+# The model is held in memory and sent to every task, at half a megabyte a category.
+MOST_CATEGORIES = 1000
 
 
 def _terms(column: str) -> Column:
@@ -36,8 +38,14 @@ def _with_features(products: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
 
 
-def train(products: DataFrame) -> PipelineModel:
-    """Learn ``category`` from the text columns of at least one product."""
+def train(products: DataFrame, most_categories: int = MOST_CATEGORIES) -> PipelineModel:
+    """Learn ``category`` from the text columns of at least one product.
+
+    Raises:
+        ValueError: if there are more than ``most_categories``, before any memory is spent on them.
+    """
+    if (categories := products.select("category").distinct().count()) > most_categories:
+        raise ValueError(f"a model of {categories} categories is too large; the most is {most_categories}")
     labels = StringIndexer(inputCol="category", outputCol="label").fit(products)
     bayes = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(labels.transform(_with_features(products)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)

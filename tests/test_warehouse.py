@@ -367,6 +367,18 @@ def test_tables_are_readable_by_name_from_creation_until_they_are_dropped(spark,
         warehouse.row_counts()
 
 
+def test_sql_on_one_month_opens_no_file_of_another(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "monthly")
+    tickets = [ticket(1, "c", 10), ticket(2, "c", 20, sale_date="2024-02-05")]
+    load_batches(warehouse, SalesBatch(frame(spark, "ticket_rows", tickets)))
+    (january,) = tmp_path.glob("sales_fact/*=202401/*/*.parquet")
+    january.write_text("damaged on purpose, so that opening it fails")
+    february = spark.sql("SELECT ticket_id, sale_month FROM monthly.sales_fact_by_month WHERE sale_month > 202401")
+    assert tuples(february) == [(2, 202402)]
+    warehouse.drop()
+    assert not spark.catalog.listTables("monthly")
+
+
 def test_the_audit_finds_duplicates_and_orphans(load, warehouse):
     load([line("p", "c")], [ticket(1, "c", 1), ticket(2, "unknown", 1, currency=None), ticket(3, "unknown", 1)])
     warehouse.append("copy", {"product_channel_dim": lambda: warehouse.read("product_channel_dim")})

@@ -24,6 +24,9 @@ REWRITES = "_rewrite"
 _MONTH = "yyyymm"
 _IN_FORCE, _FINISHED = "_IN_FORCE", "_FINISHED"
 
+# A row's month from its file's path. Spark applies a filter on this to the list of files, before it opens any.
+MONTH_OF_FILE = f"int(regexp_extract(_metadata.file_path, '.*/{_MONTH}=([0-9]+)/', 1))"
+
 
 @dataclass(frozen=True)
 class TableFolder:

@@ -14,7 +14,7 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.dedup import new_rows
 from tillhouse.schemas import MONEY, ddl
 from tillhouse.session import run_together
-from tillhouse.warehouse.folders import REWRITES, ROWS_PER_FILE, TableFolder
+from tillhouse.warehouse.folders import MONTH_OF_FILE, REWRITES, ROWS_PER_FILE, TableFolder
 from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE, TABLES
 
 _STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILES}
@@ -23,6 +23,8 @@ _STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILE
 _STATE = "_STATE"
 _DROPPED = "dropped"
 
+_MONTHLY_VIEW = "sales_fact_by_month"
+
 
 class ConcurrentLoadError(OSError):
     """Another writer changed the warehouse while this load was working out what it lacks."""
@@ -32,7 +34,8 @@ class ConcurrentLoadError(OSError):
 class Warehouse:
     """The warehouse at ``location``. It takes one writer at a time, and any number of readers.
 
-    With a ``database`` name, the tables are also registered in Spark's catalog for use in SQL.
+    With a ``database`` name, the tables are also registered in Spark's catalog for use in SQL. There the view
+    ``sales_fact_by_month`` is the fact with its ``sale_month`` as ``yyyyMM``; a filter on that opens no other month.
     """
 
     spark: SparkSession
@@ -52,9 +55,9 @@ class Warehouse:
     def _note_change(self, state: str | None = None) -> None:
         storage.write_text(self.spark, f"{self.location}/{_STATE}", state or storage.new_run_id())
 
-    def _run_for_tables(self, statement: str) -> None:
+    def _run_for_tables(self, statement: str, names: Collection[str] = _STORED) -> None:
         if self.database:
-            for name in _STORED:
+            for name in names:
                 self.spark.sql(f"{statement} IDENTIFIER(:table)", {"table": f"{self.database}.{name}"})
 
     def check_reachable(self) -> None:
@@ -85,6 +88,10 @@ class Warehouse:
                     StructType.fromDDL(ddl(table.columns)),
                     recursiveFileLookup="true",
                 )
+        self.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {self.database}.{_MONTHLY_VIEW} AS
+                SELECT *, {MONTH_OF_FILE} AS sale_month FROM {self.database}.sales_fact"""
+        )
 
     def empty(self) -> None:
         """Truncate all tables. They can still be read and loaded."""
@@ -98,6 +105,7 @@ class Warehouse:
         Missing tables are no error. Their empty folders stay, since the location belongs to the caller.
         """
         self.empty()
+        self._run_for_tables("DROP VIEW IF EXISTS", [_MONTHLY_VIEW])
         self._run_for_tables("DROP TABLE IF EXISTS")
         if storage.exists(self.spark, self.location):
             self._note_change(_DROPPED)

@@ -31,6 +31,12 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: Literal["allow", "block"], name: str) -> "Rule":
+        """The rule for a ``name`` such as ``example.net/en/``. A bare host stands for all its paths."""
+        host, slash, path = name.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path

@@ -24,6 +24,13 @@ def test_shared_weights_and_thresholds_are_recovered():
     assert fitted_thresholds == pytest.approx(thresholds, abs=0.15)
 
 
+def test_features_that_explain_the_same_examples_share_their_weight_unless_one_costs_more():
+    levels = np.repeat([1, 0], [20, 80])
+    features = SparseFeatures(Ragged(np.tile(np.arange(20), 3), offsets([20] * 3)), np.ones(60))
+    (first, second, costly), _ = fit_cumulative_logit(features, levels, np.array([0.1, 0.1, 5.0]), ridge=0.1)
+    assert first == pytest.approx(second, abs=0.05) and first > 1 and costly == 0
+
+
 def test_held_out_documents_are_told_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")

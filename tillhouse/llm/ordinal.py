@@ -1,8 +1,8 @@
 """Cumulative-logit ordinal regression on sparse features (McCullagh, "Regression Models for Ordinal Data", 1980).
 
 One weight vector gives an example its score, and ascending thresholds cut the scores into ordered levels:
-``P(level > k) = sigmoid(score - thresholds[k])``. Weights are non-negative and L1-penalised, so that few features
-count and each can only raise a score.
+``P(level > k) = sigmoid(score - thresholds[k])``. Weights are non-negative, so each feature can only raise a score.
+An L1 penalty lets few features count, and an L2 penalty shares the weight among those that explain the same examples.
 """
 
 from typing import NamedTuple
@@ -46,12 +46,19 @@ def _refit_thresholds(cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray)
             low, high = (low, middle) if slope > 0 else (middle, high)
 
 
-def fit_cumulative_logit(features: SparseFeatures, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_logit(
+    features: SparseFeatures, levels: np.ndarray, penalty: np.ndarray | float, ridge: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds for examples whose ``levels`` count from 0 without gaps.
 
     Each round takes a Newton step in every feature that has a weight, and in the few that most want one.
+
+    Args:
+        penalty: the L1 penalty, for all features or for each.
+        ridge: the L2 penalty.
     """
     examples, values = features
+    penalty = np.broadcast_to(penalty, examples.n_rows)
     shares = np.cumsum(np.bincount(levels))[:-1] / max(len(levels), 1)
     cuts = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
     weights, scores, owners = np.zeros(examples.n_rows), np.zeros(len(levels)), examples.owners()
@@ -64,7 +71,7 @@ def fit_cumulative_logit(features: SparseFeatures, levels: np.ndarray, penalty:
         for feature in (*np.flatnonzero(weights), *newcomers):
             rows, x = examples.row(feature), values[examples.bounds[feature] : examples.bounds[feature + 1]]
             slopes, curvatures = _slope_and_curvature(scores[rows], lower[rows], upper[rows])
-            step = -(slopes @ x + penalty) / (curvatures @ x**2 + 1e-9)
+            step = -(slopes @ x + penalty[feature] + ridge * weights[feature]) / (curvatures @ x**2 + ridge + 1e-9)
             step = min(max(step, -weights[feature], -1.0), 1.0)
             weights[feature] += step
             scores[rows] += step * x

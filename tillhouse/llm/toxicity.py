@@ -3,7 +3,8 @@
 The terms of a text are its lower-cased words and their beginnings, so that a stem which is learnt from some of its
 forms is recognised in the others, in any language. Each term gives two features: how often it occurs, and how densely.
 No word list is built in. Spark finds the terms that tell toxic examples from clean ones, and the regression weighs
-them.
+them under an adaptive elastic net (Zou and Zhang, 2009): the more likely a term is to look toxic by chance, the more
+its weight costs. That matters most where labels are few.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ _ROW_BITS = 24
 # Density is the count per this many words, and a shorter text is taken to be this long.
 _DENSITY_WORDS = 100
 _HIGHEST_DENSITY = 2.0
+# About the highest log-likelihood ratio that chance gives one of some thousand terms. That term pays the plain penalty.
+_CHANCE_SURPRISE = 8.0
+_RIDGE = 0.1
 
 
 class _Hits(NamedTuple):
@@ -136,10 +140,13 @@ def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> np.ndarray:
-    """Of the terms that more than double the odds of a text being toxic, those least likely to do so by chance."""
+def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the terms that more than double the odds of a text being toxic, those least likely to do so by chance.
+
+    Beside them is each one's surprise, the log-likelihood ratio against its having nothing to do with toxicity.
+    """
     if toxic_share in (0, 1):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     share = f"{toxic_share}D"
     surprise = f"toxic * ln(toxic / texts / {share}) + if(clean = 0, 0, clean * ln(clean / texts / (1 - {share})))"
     best = (
@@ -147,10 +154,11 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> np.nda
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.expr("sum(texts - toxic) AS clean"))
         .where(f"toxic > 1 AND toxic * (1 - {share}) > 2 * clean * {share}")
-        .orderBy(F.expr(surprise).desc(), "term")
+        .select("term", F.expr(surprise).alias("surprise"))
+        .orderBy(F.desc("surprise"), "term")
         .take(most)
     )
-    return np.array([row.term for row in best], np.int64)
+    return np.array([row.term for row in best], np.int64), np.array([row.surprise for row in best])
 
 
 def _collect_hits(examples: DataFrame, keys: np.ndarray, vocabulary: np.ndarray) -> _Hits:
@@ -166,20 +174,20 @@ def _collect_hits(examples: DataFrame, keys: np.ndarray, vocabulary: np.ndarray)
     return hits._replace(row=np.searchsorted(keys, hits.row))
 
 
-def _fit(vocabulary: np.ndarray, hits: _Hits, grades: np.ndarray, penalty: float) -> ToxicityModel:
+def _fit(vocabulary: np.ndarray, hits: _Hits, grades: np.ndarray, penalties: np.ndarray) -> ToxicityModel:
     order, per_term = stable_order(hits.term), np.bincount(hits.term, minlength=len(vocabulary))
     examples = Ragged(np.tile(hits.row[order], 2), offsets(np.tile(per_term, 2)))
     known, levels = np.unique(grades, return_inverse=True)
     features = SparseFeatures(examples, hits.features()[:, order].ravel())
-    weights, thresholds = fit_cumulative_logit(features, levels, penalty)
+    weights, thresholds = fit_cumulative_logit(features, levels, np.tile(penalties, 2), _RIDGE)
     weights = weights.reshape(2, len(vocabulary))
     used = weights.any(axis=0)
     return ToxicityModel(vocabulary[used], weights[:, used], thresholds, known if len(known) else np.zeros(1, int))
 
 
-def _mild_and_severe(vocabulary: np.ndarray, hits: _Hits, flags: np.ndarray, penalty: float) -> np.ndarray:
+def _mild_and_severe(vocabulary: np.ndarray, hits: _Hits, flags: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Raise to grade 2 the half of the flagged examples that use the most of the terms which explain the flags."""
-    telltale = np.isin(vocabulary, _fit(vocabulary, hits, flags, penalty).vocabulary)
+    telltale = np.isin(vocabulary, _fit(vocabulary, hits, flags, penalties).vocabulary)
     uses = np.bincount(hits.row, hits.occurrences * telltale[hits.term], len(flags))
     return flags * (1 + (uses > np.median(uses[flags == 1])))
 
@@ -202,15 +210,16 @@ def train_toxicity(
     Args:
         most_examples: the size of the sample of labelled documents, drawn by a hash of ``doc_id``, that is fitted.
         most_terms: how many terms the regression may choose from. These two bound the memory that fitting takes.
-        penalty: the L1 penalty on the weights.
+        penalty: the L1 penalty on the weights of a term that chance could just explain.
     """
     examples = _examples(docs, labels, grade, most_examples).withColumn("key", F.xxhash64("text"))
     keys, grades = (column.to_numpy() for column in examples.select("key", "grade").toArrow().sort_by("key").columns)
-    vocabulary = _telling_terms(examples, np.count_nonzero(grades > 0) / max(len(grades), 1), most_terms)
+    vocabulary, surprises = _telling_terms(examples, np.count_nonzero(grades > 0) / max(len(grades), 1), most_terms)
+    penalties = penalty * (_CHANCE_SURPRISE / surprises) ** 2
     hits = _collect_hits(examples, keys, vocabulary)
     if set(grades) == {0, 1}:
-        grades = _mild_and_severe(vocabulary, hits, grades, penalty)
-    return _fit(vocabulary, hits, grades, penalty)
+        grades = _mild_and_severe(vocabulary, hits, grades, penalties)
+    return _fit(vocabulary, hits, grades, penalties)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
+import itertools
 import random
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, tuples
 from tests.llm import brute_force
 from tests.llm.rows import documents, edited, prose
+from tillhouse.llm import jaccard
 from tillhouse.llm.arrays import Ragged, offsets
 from tillhouse.llm.jaccard import near_duplicates
 from tillhouse.llm.set_join import BlockIndex, similar_sets
@@ -85,6 +87,25 @@ def test_links_and_components_equal_those_of_all_pairs(spark, like_a_cluster, th
     assert_same_rows(tuples(result), brute_force.near_duplicates(docs, threshold, width))
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark, like_a_cluster):
+    docs = awkward_corpus()
+    result = near_duplicates(documents(spark, docs), count_links=False, block_sets=8)
+    assert_same_rows(tuples(result), [row[:3] for row in brute_force.near_duplicates(docs, "0.75", 5)])
+
+
+def test_a_large_group_is_found_without_joining_all_pairs_of_its_blocks(spark, monkeypatch):
+    draw, tile_rows, join = random.Random(2), [], jaccard._join_tiles
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda tiles, at: tile_rows.append(tiles.count()) or join(tiles, at))
+    body, slots = [f"w{n}" for n in range(60)], [f"s{n}" for n in range(12)]
+    # Each copy has its own choice of words that others have too, so no two are twins.
+    choices = draw.sample(list(itertools.combinations(slots, 6)), 800)
+    texts = [" ".join([*body, *choice]) for choice in choices] + [" ".join([*body[:30], *slots])]
+    found = near_duplicates(documents(spark, enumerate(texts)), shingle_words=1, count_links=False, block_sets=10)
+    assert dict(tuples(found.groupBy("component_id").count())) == {0: 800, 800: 1}
+    all_pairs_of_one_neighborhood = 800 * 80
+    assert sum(tile_rows) < all_pairs_of_one_neighborhood / 5
+
+
 def test_an_impossible_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicates(documents(spark, []), threshold=0)

@@ -8,6 +8,8 @@
    Similar sets are sure to meet in one, and near copies need few, because their shingles have the same holders.
 4. A large neighbourhood is cut into blocks, and each pair of blocks is a tile. Tiles are joined by
    :mod:`tillhouse.llm.set_join`. A tile reports one row per linked set rather than one per pair.
+5. Where only the groups are wanted, and not the number of links, each block of a crowded neighbourhood first meets
+   the two beside it. The largest group that this reveals is settled: its members need only meet the outsiders.
 """
 
 import hashlib
@@ -17,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, mix, offsets, stable_order
@@ -31,6 +33,11 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import lookup
 
 _BLOCK_SHINGLES = 300_000
+# The blocks that a set's block meets: those beside it, or all in which a link could still tell something new.
+_ADJACENT_BLOCKS = "sequence(greatest(block - 1, 0), least(block + 1, open_blocks - 1))"
+_REMAINING_BLOCKS = "sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1)"
+# With up to this many blocks, meeting them all costs no more than meeting the adjacent ones first.
+_FEW_BLOCKS = 4
 _SETS = (
     "doc_id long, copies long, n_shingles long, n_shared long, shared binary, profile binary, neighborhoods array<long>"
 )
@@ -70,29 +77,47 @@ def _ordered_sets(width: int, threshold: Fraction, chunk: pa.Table, find_repeats
     )
 
 
-def _tiles(twins: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every tile that it is part of. Two sets with a common value in ``met`` meet elsewhere too."""
-    visits = twins.select(
+def _visits(twins: DataFrame) -> DataFrame:
+    """Each group of twins once for each of its neighbourhoods, and not yet ``settled`` in any."""
+    return twins.select(
         "doc_id",
         "copies",
         "n_shingles",
         F.col("neighborhoods")[0].alias("lowest"),
         F.explode("neighborhoods").alias("neighborhood"),
+        F.lit(False).alias("settled"),
     )
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES))
+
+
+def _count_blocks(among: Column, block_sets: int) -> Column:
+    """As an aggregate, how many blocks the visits that meet a condition fill."""
+    sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("n_shingles")))
+    return F.least(F.ceil(F.greatest(sets / block_sets, shingles / _BLOCK_SHINGLES)), sets).cast("int")
+
+
+def _in_blocks(visits: DataFrame, block_sets: int) -> DataFrame:
+    """The visits that could find a link, each with its ``block``. The blocks of settled sets follow the open ones."""
+    settled, open_blocks = F.col("settled"), F.col("open_blocks")
     all_met_before = (F.min("lowest") == F.max("lowest")) & (F.min("lowest") < F.col("neighborhood"))
     sizes = visits.groupBy("neighborhood").agg(
-        F.when((F.count("*") > 1) & ~all_met_before, F.least(blocks, F.count("*"))).alias("blocks")
+        _count_blocks(~settled, block_sets).alias("open_blocks"),
+        _count_blocks(settled, block_sets).alias("settled_blocks"),
+        ((F.count("*") > 1) & ~all_met_before).alias("has_pairs"),
     )
-    sizes = store(sizes.where("blocks IS NOT NULL"), "neighborhoods")
-    visits = lookup(visits.select("doc_id", "copies", "neighborhood"), sizes, ["neighborhood"], spread_by=["doc_id"])
+    sizes = store(sizes.where("has_pairs AND open_blocks > 0").drop("has_pairs"), "neighborhoods")
+    visits = lookup(visits.drop("n_shingles", "lowest"), sizes, ["neighborhood"], spread_by=["doc_id"])
+    settled_block = F.when(settled, open_blocks + group_of("doc_id", F.col("settled_blocks")))
+    block = settled_block.otherwise(group_of("doc_id", open_blocks))
+    return visits.where("open_blocks IS NOT NULL").withColumn("block", block)
+
+
+def _tiles(blocks: DataFrame, partners: str, sets: DataFrame) -> DataFrame:
+    """Each set once for each of its block's ``partners``. Two with a common value in ``met`` meet elsewhere too."""
     lower = F.filter("neighborhoods", lambda other: other < F.col("neighborhood"))
     own_block = -1 - F.col("block").cast("long")
     return (
-        visits.where("blocks IS NOT NULL")
-        .join(sets.where("shared IS NOT NULL").drop("copies"), "doc_id")
-        .withColumn("block", group_of("doc_id", F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        blocks.join(sets.where("shared IS NOT NULL").drop("copies"), "doc_id")
+        .withColumn("other", F.explode(F.expr(partners)))
         .select(
             "neighborhood",
             F.least("block", "other").alias("low"),
@@ -128,13 +153,43 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": ids, "root": roots, "n_links": n_links}).filter(pa.array(n_links > 0))
 
 
-def _link_twins(twins: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Add each group of twins' number of ``outer_links`` and, if it has any, the ``root`` of its component."""
+def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     # A tile's work is out of all proportion to its bytes, so the partitions must not be merged by size.
     tile = ["neighborhood", "low", "high"]
-    tiles = _tiles(twins, sets, block_sets).repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
-    links = tiles.applyInArrow(lambda rows: _link_tile(rows, threshold), "doc_id long, root long, n_links long")
-    links = store(links, "links")
+    each = tiles.repartition(shuffle_partitions(tiles.sparkSession), *tile).groupBy(*tile)
+    links = each.applyInArrow(lambda rows: _link_tile(rows, threshold), "doc_id long, root long, n_links long")
+    return store(links, "links")
+
+
+def _settle(visits: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
+    """Mark as ``settled`` the largest known component of each neighbourhood, if it fills more than a block there."""
+    known = store(visits.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")), "visits")
+    components = known.groupBy("neighborhood", "root").agg(_count_blocks(F.lit(True), block_sets).alias("blocks"))
+    largest = keep_first(components.where("blocks > 1"), ["neighborhood"], [F.desc("blocks"), "root"])
+    marked = lookup(known, store(largest, "largest-components"), ["neighborhood", "root"], spread_by=["doc_id"])
+    return marked.withColumn("settled", F.col("blocks").isNotNull()).drop("root", "blocks")
+
+
+def _all_links(twins: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """What the tiles report when every two sets of a neighbourhood meet, so that each link is counted once."""
+    return _join_tiles(_tiles(_in_blocks(_visits(twins), block_sets), _REMAINING_BLOCKS, sets), threshold)
+
+
+def _connecting_links(twins: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Links that give the components of :func:`_all_links`. Only sets already known to be connected do not meet."""
+    visits = _visits(twins)
+    blocks = _in_blocks(visits, block_sets)
+    crowded = blocks.where(F.col("open_blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return _join_tiles(_tiles(blocks, _REMAINING_BLOCKS, sets), threshold)
+    adjacent = _join_tiles(_tiles(crowded, _ADJACENT_BLOCKS, sets), threshold)
+    roots = connected_components(adjacent, "doc_id", "root").withColumnRenamed("node", "doc_id")
+    remaining = _tiles(_in_blocks(_settle(visits, roots, block_sets), block_sets), _REMAINING_BLOCKS, sets)
+    return _join_tiles(remaining, threshold).unionByName(roots, allowMissingColumns=True)
+
+
+def _link_twins(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each group of twins' number of ``outer_links`` and, if it has any, the ``root`` of its component."""
     roots = connected_components(links, "doc_id", "root").selectExpr("node", "root", "0L")
     found = links.union(roots).groupBy("doc_id").agg(F.min("root").alias("root"), F.sum("n_links").alias("outer_links"))
     return twins.join(found, "doc_id", "left")
@@ -161,6 +216,7 @@ def near_duplicates(
     threshold: float = 0.75,
     shingle_words: int = 5,
     *,
+    count_links: bool = True,
     block_sets: int = 1024,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
@@ -172,6 +228,8 @@ def near_duplicates(
     and repeated ids; columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
 
     Args:
+        count_links: whether to give ``n_links``. Counting takes time quadratic in the size of a group of near copies.
+            Without it the components are the same, and a group's time is its size times its number of near misses.
         block_sets: how many sets of one neighbourhood form a block.
         chunk_bytes: how much text a task holds at once. Neither size changes the result.
 
@@ -189,17 +247,19 @@ def near_duplicates(
     sets = store(sets, "shingle-sets")
     twins = sets.where("profile IS NOT NULL").groupBy("profile", "n_shingles", "n_shared", "neighborhoods")
     twins = store(twins.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")), "twins")
-    per_text = _per_text(sets, _link_twins(twins, sets, ratio, block_sets), ratio)
-    return texts.members(per_text).selectExpr(
+    links = (_all_links if count_links else _connecting_links)(twins, sets, ratio, block_sets)
+    found = texts.members(_per_text(sets, _link_twins(twins, links), ratio)).selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles = 0, doc_id, coalesce(root, original_id)) AS component_id",
         "if(n_shingles = 0, 0, copies - 1 + n_links) AS n_links",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that have the lowest ``doc_id`` of their group of :func:`near_duplicates`, each once."""
-    firsts = near_duplicates(docs, threshold, shingle_words).where("doc_id = component_id").select("doc_id")
+    groups = near_duplicates(docs, threshold, shingle_words, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
     rows = tuck_away(docs, doc_id=F.col("doc_id"), digest=F.sha2(F.coalesce("text", F.lit("")), 256))
     return bring_back(keep_first(rows, ["doc_id"], ["digest"]).join(firsts, "doc_id", "left_semi"))

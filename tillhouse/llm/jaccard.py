@@ -13,6 +13,7 @@
 """
 
 import hashlib
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -33,6 +34,8 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import lookup
 
 _BLOCK_SHINGLES = 300_000
+# Smaller blocks spread the work over more tasks, but copy each set to more tiles.
+_SMALLEST_BLOCK_SHARE = 1 / 8
 # The blocks that a set's block meets: those beside it, or all in which a link could still tell something new.
 _ADJACENT_BLOCKS = "sequence(greatest(block - 1, 0), least(block + 1, open_blocks - 1))"
 _REMAINING_BLOCKS = "sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1)"
@@ -95,14 +98,27 @@ def _count_blocks(among: Column, block_sets: int) -> Column:
     return F.least(F.ceil(F.greatest(sets / block_sets, shingles / _BLOCK_SHINGLES)), sets).cast("int")
 
 
+def _has_pairs() -> Column:
+    """As an aggregate, whether a neighbourhood has several sets that do not all meet in a lower one."""
+    all_met_before = (F.min("lowest") == F.max("lowest")) & (F.min("lowest") < F.col("neighborhood"))
+    return ((F.count("*") > 1) & ~all_met_before).alias("has_pairs")
+
+
+def _balanced_block_sets(twins: DataFrame, most: int) -> int:
+    """The size of block, up to ``most`` sets, at which no tile has more than one task's share of all pairs."""
+    sizes = _visits(twins).groupBy("neighborhood").agg(_has_pairs(), (F.count("*") ** 2 / 2).alias("pairs"))
+    pairs = sizes.where("has_pairs").agg(F.sum("pairs")).first()[0] or 0
+    fair = math.sqrt(pairs / shuffle_partitions(twins.sparkSession))
+    return math.ceil(min(max(fair, most * _SMALLEST_BLOCK_SHARE), most))
+
+
 def _in_blocks(visits: DataFrame, block_sets: int) -> DataFrame:
     """The visits that could find a link, each with its ``block``. The blocks of settled sets follow the open ones."""
     settled, open_blocks = F.col("settled"), F.col("open_blocks")
-    all_met_before = (F.min("lowest") == F.max("lowest")) & (F.min("lowest") < F.col("neighborhood"))
     sizes = visits.groupBy("neighborhood").agg(
         _count_blocks(~settled, block_sets).alias("open_blocks"),
         _count_blocks(settled, block_sets).alias("settled_blocks"),
-        ((F.count("*") > 1) & ~all_met_before).alias("has_pairs"),
+        _has_pairs(),
     )
     sizes = store(sizes.where("has_pairs AND open_blocks > 0").drop("has_pairs"), "neighborhoods")
     visits = lookup(visits.drop("n_shingles", "lowest"), sizes, ["neighborhood"], spread_by=["doc_id"])
@@ -230,7 +246,7 @@ def near_duplicates(
     Args:
         count_links: whether to give ``n_links``. Counting takes time quadratic in the size of a group of near copies.
             Without it the components are the same, and a group's time is its size times its number of near misses.
-        block_sets: how many sets of one neighbourhood form a block.
+        block_sets: the most sets of one neighbourhood that form a block.
         chunk_bytes: how much text a task holds at once. Neither size changes the result.
 
     Returns:
@@ -247,7 +263,8 @@ def near_duplicates(
     sets = store(sets, "shingle-sets")
     twins = sets.where("profile IS NOT NULL").groupBy("profile", "n_shingles", "n_shared", "neighborhoods")
     twins = store(twins.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")), "twins")
-    links = (_all_links if count_links else _connecting_links)(twins, sets, ratio, block_sets)
+    find_links = _all_links if count_links else _connecting_links
+    links = find_links(twins, sets, ratio, _balanced_block_sets(twins, block_sets))
     found = texts.members(_per_text(sets, _link_twins(twins, links), ratio)).selectExpr(
         "doc_id",
         "n_shingles",

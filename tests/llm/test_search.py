@@ -32,6 +32,13 @@ def test_most_vectors_are_never_scored_when_the_lists_fall_quickly():
     assert n_scored < 0.5 * 5 * 5000
 
 
+def test_a_block_with_more_queries_than_are_searched_at_once(spark):
+    rows = list(enumerate((np.random.default_rng(1).integers(-8, 8, (2100, 3)) / 8).tolist()))
+    queries, candidates = (table(spark, "vec_id long, embedding array<float>", part) for part in (rows, rows[:20]))
+    found = top_inner_products(queries, candidates, k=2)
+    assert_same_rows(tuples(found), brute_force.top_inner_products(rows, rows[:20], 2))
+
+
 def test_blocks_and_shards_together_give_the_overall_best(spark, like_a_cluster):
     draw = random.Random(5)
     vectors = [[draw.randint(-4096, 4096) / 4096 for _ in range(12)] for _ in range(200)]

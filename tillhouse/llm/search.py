@@ -18,6 +18,8 @@ from tillhouse.llm.partitions import deal, group_of, store
 from tillhouse.operators.dedup import keep_first
 
 _LONG = np.iinfo(np.int64)
+# A task searches for this many of its queries at a time, which bounds the matrix of their scores.
+_QUERIES_AT_ONCE = 1024
 
 
 class Vectors(NamedTuple):
@@ -88,9 +90,12 @@ def _padded(rows: pa.Table, dimensions: int) -> Vectors:
 
 def _search_tile(asked: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (asked, shard))
-    queries, candidates = _padded(asked, dimensions), _padded(shard, dimensions)
-    best, _ = threshold_search(queries, candidates, k)
-    return pa.table({"query_id": queries.ids[best.queries], "vec_id": best.ids, "score": best.scores})
+    candidates, found = _padded(shard, dimensions), []
+    for first in range(0, len(asked) or 1, _QUERIES_AT_ONCE):
+        queries = _padded(asked.slice(first, _QUERIES_AT_ONCE), dimensions)
+        best, _ = threshold_search(queries, candidates, k)
+        found.append(pa.table({"query_id": queries.ids[best.queries], "vec_id": best.ids, "score": best.scores}))
+    return pa.concat_tables(found)
 
 
 def _quantize(vectors: DataFrame, scale: int) -> DataFrame:
@@ -108,7 +113,7 @@ def top_inner_products(
     k: int = 10,
     scale: int = 1024,
     *,
-    block_rows: int = 1024,
+    block_rows: int = 16_384,
     shard_rows: int = 8192,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if there are fewer.
@@ -121,6 +126,7 @@ def top_inner_products(
 
     Args:
         block_rows, shard_rows: about how many queries and candidates a task holds. Neither changes the result.
+            A candidate is shuffled once per block, and a query once per shard.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.

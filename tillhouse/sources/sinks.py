@@ -3,6 +3,7 @@
 Earlier output is only ever written over. A file for which a rerun has no rows is left with just its header.
 """
 
+import gzip
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -27,15 +28,22 @@ _FORMAT = {
 _MOST_RECORDS_PER_FILE = 2_000_000
 _FILE_OPERATIONS_AT_ONCE = 8
 
+# Higher levels take much longer for a few percent.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), keep_empty_text: bool = False) -> None:
+
+def write_csv(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), keep_empty_text: bool = False, compress: bool = False
+) -> None:
     """Write ``rows`` with a header into ``name=value`` folders. Earlier folders that get no rows stay.
 
-    With ``keep_empty_text``, empty text is written in quotes, which tells it from null.
+    With ``keep_empty_text``, empty text is written in quotes, which tells it from null. With ``compress``, the files
+    are ``.csv.gz``.
     """
     (
         rows.write.mode("overwrite")
         .options(**_FORMAT, maxRecordsPerFile=_MOST_RECORDS_PER_FILE, emptyValue='""' if keep_empty_text else "")
+        .options(**(_GZIP if compress else {}))
         .option("partitionOverwriteMode", "dynamic" if storage.exists(rows.sparkSession, path) else "static")
         .partitionBy(*folders)
         .csv(path)
@@ -76,7 +84,7 @@ def _for_each(items: Iterable, act: Callable) -> None:
 
 def _parts(spark: SparkSession, folder: str) -> list[str]:
     """The CSV files in a folder, in the order of the tasks that wrote them and of each task's files."""
-    names = [name for name in storage.child_names(spark, folder) if re.fullmatch(r"part-\d+.*\.csv", name)]
+    names = [name for name in storage.child_names(spark, folder) if re.fullmatch(r"part-\d+.*\.csv(\.gz)?", name)]
     return sorted(names, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
 
 
@@ -113,7 +121,9 @@ def name_parts(spark: SparkSession, endings: Mapping[str, str], header: str) ->
     _for_each(endings, rename_all)
 
 
-def write_named_csv(rows: DataFrame, places: DataFrame, root: str, keep_empty_text: bool = False) -> None:
+def write_named_csv(
+    rows: DataFrame, places: DataFrame, root: str, keep_empty_text: bool = False, compress: bool = False
+) -> None:
     """Write the rows of each ``owner`` as the files ``root/<folder>/part-<number><ending>.csv``, in their order.
 
     One Spark job writes all rows aside. The files are then renamed into place, over those of an earlier run. As in
@@ -122,24 +132,29 @@ def write_named_csv(rows: DataFrame, places: DataFrame, root: str, keep_empty_te
     Args:
         places: the ``folder`` and ``ending`` of each ``owner``, including those that have no rows. An owner is short
             text without special characters.
+        compress: write ``.csv.gz`` files. Either form replaces the rows that an earlier run wrote in the other.
     """
     spark, header = rows.sparkSession, header_of(rows, ["owner"])
 
-    def place(owner: str, folder: str, ending: str) -> None:
-        source, target = f"{pending}/rows/owner={owner}", f"{root}/{folder}"
-        parts = _parts(spark, source)
-        storage.make_folder(spark, target)
+    def fill(target: str, ending: str, parts: Sequence[str], compressed: bool) -> None:
+        suffix, no_rows = (".gz", gzip.compress(header.encode(), mtime=0)) if compressed else ("", header.encode())
         for number in count():
-            path = f"{target}/{_part_name(number, ending)}"
+            path = f"{target}/{_part_name(number, ending)}{suffix}"
             if number < len(parts):
-                storage.put_in_place(spark, f"{source}/{parts[number]}", path)
-            elif number == 0 or storage.exists(spark, path):
-                storage.write_text(spark, path, header)
+                storage.put_in_place(spark, parts[number], path)
+            elif (number == 0 and compressed == compress) or storage.exists(spark, path):
+                storage.write_bytes(spark, path, no_rows)
             else:
                 return
 
+    def place(owner: str, folder: str, ending: str) -> None:
+        source, target = f"{pending}/rows/owner={owner}", f"{root}/{folder}"
+        storage.make_folder(spark, target)
+        fill(target, ending, [f"{source}/{part}" for part in _parts(spark, source)], compress)
+        fill(target, ending, [], not compress)
+
     with storage.pending_folder(spark, root) as pending:
-        write_csv(rows, f"{pending}/rows", ["owner"], keep_empty_text)
+        write_csv(rows, f"{pending}/rows", ["owner"], keep_empty_text, compress)
         _for_each(places.select("owner", "folder", "ending").collect(), lambda row: place(*row))
 
 

@@ -9,6 +9,9 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For large Parquet tables of ids and hashes, whose digits the default codec cannot shorten.
+COMPACT_CODEC = "zstd"
+
 
 def new_run_id() -> str:
     """A unique name for a run's output that sorts by the time it began."""
@@ -65,11 +68,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the contents of a small file."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Make these the ``contents`` of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of a small file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -1,24 +1,29 @@
 """The rows that a batch of sales lines offers to the date dimension and the fact table."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.keys import date_key, hash_key
 from tillhouse.functions.text import file_stem
-from tillhouse.operators.dedup import keep_first, new_rows
-from tillhouse.sales.tickets import SALE_KEY, first_sales, with_amount, with_color
+from tillhouse.operators.dedup import keep_first
+from tillhouse.sales.tickets import SALE_KEY, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
 from tillhouse.warehouse.overview import Overview, take_overview
+from tillhouse.warehouse.slices import SLICE, Period, in_slices, slices_for
 from tillhouse.warehouse.staging import sale_month, stage_sales
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.validation import Check, malformed_date, missing
 
+# A date may be a replay if its numbers of lines and of stored sales are within this factor. It changes no result.
+_REPLAY_FACTOR = 4
+
 
 def _dates(rows: DataFrame, text: str, separator: str, order: Sequence[str]) -> DataFrame:
     # 2023-1-11 and 2023-11-1 have the same key, so even here it matters which row is first.
@@ -65,30 +70,70 @@ class SalesBatch:
         lines = self.rows.withColumn("amount", F.when(F.isnotnull("amount"), 1))
         return take_overview(lines, ["sale_date", "currency", "amount"], self.order)
 
+    @property
+    def _period(self) -> Column:
+        """A row's date or, if the batch's dates are too many to list, its month."""
+        return F.col("sale_date") if self.overview.is_small else sale_month("sale_date").cast("string")
+
     @cached_property
+    def periods(self) -> list[Period]:
+        """The batch's dates or months, with their numbers of lines."""
+        counts = self.overview.rows.select(sale_month("sale_date").alias("month"), self._period.alias("name"), "lines")
+        sizes = Counter()
+        for month, name, lines in (
+            counts if self.overview.is_small else counts.groupBy("month", "name").sum("lines")
+        ).collect():
+            sizes[month, name] += lines
+        return [Period(*period, lines) for period, lines in sizes.items()]
+
+    @property
     def months(self) -> set[int]:
         """The partitions of the fact that the batch's dates lie in. The calendar bounds their number."""
-        months = self.overview.rows.select(sale_month("sale_date"))
-        return {month for (month,) in (months if self.overview.is_small else months.distinct()).collect()}
+        return {period.month for period in self.periods}
+
+    @property
+    def line_count(self) -> int:
+        return sum(period.rows for period in self.periods)
+
+    def _within(self, periods: Collection[Period]) -> Column:
+        return self._period.isin([period.name for period in periods])
 
     def stage(self, lines: DataFrame) -> DataFrame:
         """:func:`stage_sales` for some of the batch's lines."""
         pairs = self.overview.rows.select("sale_date", "currency").distinct()
         return stage_sales(lines, pairs if self.overview.is_small else None)
 
+    def _replayed(self, stored: DataFrame, held: Counter) -> set[Period]:
+        """Periods whose every sale is among the ``stored`` keys, of which each period has so many ``held``."""
+        likely = {one for one in self.periods if 1 / _REPLAY_FACTOR <= held[one.name] / one.rows <= _REPLAY_FACTOR}
+        if not likely:
+            return likely
+        offered = with_amount(self.rows).select(*SALE_KEY, F.lit(False).alias("is_stored"))
+        tasks = slices_for(sum(one.rows + held[one.name] for one in likely))
+        keys = offered.union(stored).where(self._within(likely)).repartition(tasks, *SALE_KEY)
+        absent = keys.groupBy(*SALE_KEY).agg(F.bool_or("is_stored").alias("is_stored")).where("NOT is_stored")
+        with_news = {name for (name,) in absent.select(self._period).distinct().collect()}
+        return {one for one in likely if one.name not in with_news}
+
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
         """The date is part of a sale's key, so only the stored months that the batch names are opened.
 
-        Comparing ticket and date, rather than their hash, reuses the shuffle that removed the duplicates.
+        Lines are shuffled once, together with the stored keys of their dates, which beat them. Dates that are merely
+        replayed are recognised by their keys, and their lines are not shuffled at all.
         """
         if table == "date_dim":
             return warehouse.absent(table, _dates(self.overview.rows, "sale_date", "-", self.order))
-        sales = first_sales(with_uid_hash(self.rows), self.order)
+        lines = with_color(with_uid_hash(with_amount(self.rows))).withColumn("is_stored", F.lit(False))
+        periods = self.periods
         if warehouse.has_rows(table):
-            stored = warehouse.stored(table, self.months)
-            if self.overview.is_small:
-                stored = stored.where(F.col("sale_date").isin({row.sale_date for row in self.overview.rows.collect()}))
-            sales = new_rows(sales, stored, SALE_KEY)
+            stored = warehouse.stored(table, self.months).where(self._within(periods))
+            stored = stored.select(*SALE_KEY, F.lit(True).alias("is_stored")).dropna()
+            held = Counter(dict(stored.groupBy(self._period).count().collect()))
+            replayed = self._replayed(stored, held)
+            lines = lines.unionByName(stored, allowMissingColumns=True).where(~self._within(replayed).eqNullSafe(True))
+            periods = [one._replace(rows=one.rows + held[one.name]) for one in periods if one not in replayed]
+        sliced = in_slices(lines, self._period, periods, SALE_KEY)
+        sales = keep_first(sliced, [*SALE_KEY, SLICE], [F.desc("is_stored"), *self.order]).where("NOT is_stored")
         return _as_fact(self.stage(sales))
 
     def checks(self, table: str) -> list[Check]:

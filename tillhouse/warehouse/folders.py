@@ -61,7 +61,8 @@ class TableFolder:
         if not self.table.by_month:
             rows.drop(_MONTH).write.parquet(path, mode="overwrite")
             return
-        writer = rows.sortWithinPartitions(_MONTH, "sale_date").write.option("partitionOverwriteMode", replace)
+        writer = rows.sortWithinPartitions(_MONTH, "sale_date", "product").write
+        writer = writer.options(partitionOverwriteMode=replace, compression=storage.COMPACT_CODEC)
         writer.parquet(path, mode="overwrite", partitionBy=_MONTH)
 
     def has_rows(self) -> bool:
@@ -80,9 +81,9 @@ class TableFolder:
         return self._scan(*(f"{homes[name]}/{name}" for name in wanted))
 
     def write_pending(self, rows: DataFrame, pending: str) -> int:
-        """Write a load's rows outside the table, each month in as few files as its size allows, and count them."""
+        """Write a load's rows outside the table, a file for each month that a task has, and count them."""
         if self.table.by_month:
-            rows = self._by_month(rows).hint("rebalance", _MONTH)
+            rows = self._by_month(rows)
         written = Observation()
         self._write(rows.observe(written, F.count("*").alias("rows")), f"{pending}/{self.table.name}")
         # A write that Spark knows to be empty is skipped, and then nothing is observed.

@@ -2,6 +2,7 @@
 
 ``data/sales/2023/08/21/a.csv`` is published in the folder ``processed/sales/2023/08/21/<stage>/a.csv``. The names of
 the parts in it say what they hold. Paths are escaped reversibly, and a ``~`` marks a file from outside ``data/``.
+Staged lines are long and repetitive, so the parts of a large batch are written as ``.csv.gz``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,6 +27,8 @@ from tillhouse.sources.sinks import read_csv, write_named_csv
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.staging import STAGED_CATALOG_COLUMNS, STAGED_SALES_COLUMNS, stage_catalog
 
+MOST_PLAIN_LINES = 50_000
+
 _LINES_PER_RUN = 200_000
 _RAW_FOLDER = "data/"
 
@@ -69,23 +72,30 @@ def _lines_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     return _by_file(runs, ["row_num"], "run")
 
 
-def _publish(rows: DataFrame, files: DataFrame, output: Output, zone: str) -> None:
+def _is_large(files: DataFrame) -> bool:
+    return (files.agg(F.sum("distinct_rows")).first()[0] or 0) > MOST_PLAIN_LINES
+
+
+def _publish(rows: DataFrame, files: DataFrame, output: Output, zone: str, compress: bool) -> None:
     outsider = F.when(F.col("source_file").startswith(_RAW_FOLDER), "").otherwise("~")
     places = files.select(
         F.md5("source_file").alias("owner"),
         F.concat(escape_path(mirrored_path("source_file", output.stage)), outsider).alias("folder"),
         F.lit(f".{output.label}").alias("ending"),
     )
-    write_named_csv(spell_flags(rows.select(*output.columns, "owner")), places, zone, keep_empty_text=True)
+    records = spell_flags(rows.select(*output.columns, "owner"))
+    write_named_csv(records, places, zone, keep_empty_text=True, compress=compress)
 
 
-def _publish_sales(batch: SalesBatch, zone: str) -> None:
+def _publish_sales(batch: SalesBatch, zone: str, compress: bool | None) -> None:
     files = held(count_lines(batch.rows))
-    _publish(batch.stage(_lines_by_file(batch.rows, files)), files, SALES, zone)
+    compress = _is_large(files) if compress is None else compress
+    _publish(batch.stage(_lines_by_file(batch.rows, files)), files, SALES, zone, compress)
 
 
-def _publish_catalog(catalog: DataFrame, zone: str) -> None:
+def _publish_catalog(catalog: DataFrame, zone: str, compress: bool | None) -> None:
     files, channel_key = held(count_lines(catalog)), hash_key("channel")
+    compress = _is_large(files) if compress is None else compress
     pairs = storage.materialize(explode_channels(catalog, "source_file", "cloud_prod_id"), "channels")
     channels = _by_file(pairs.drop("cloud_prod_id").distinct(), ["channel"])
     pairs = _by_file(pairs, ["cloud_prod_id", "channel"])
@@ -94,24 +104,30 @@ def _publish_catalog(catalog: DataFrame, zone: str) -> None:
         (CHANNELS, channels.withColumns({"id": channel_key, "name": F.col("channel")})),
         (PRODUCT_CHANNELS, pairs.withColumns({"channel": channel_key, "product": F.col("cloud_prod_id")})),
     )
-    jobs = {output.label: partial(_publish, rows, files, output, zone) for output, rows in stages}
+    jobs = {output.label: partial(_publish, rows, files, output, zone, compress) for output, rows in stages}
     run_together(catalog.sparkSession, jobs)
 
 
-def publish_processed(catalog: DataFrame, sales: DataFrame | SalesBatch, lake_dir: str) -> None:
+def publish_processed(
+    catalog: DataFrame, sales: DataFrame | SalesBatch, lake_dir: str, compress: bool | None = None
+) -> None:
     """Publish the stages of each source file, replacing earlier output of those files and no other.
 
     A load passes its own batch of ``sales``, so that what it has found out about them is not worked out again.
+    Unless ``compress`` decides it, catalog and sales are each gzipped if they have over ``MOST_PLAIN_LINES`` lines.
     """
     batch, zone = sales if isinstance(sales, SalesBatch) else SalesBatch(sales), zone_of(lake_dir)
-    jobs = {"sales": partial(_publish_sales, batch, zone), "catalog": partial(_publish_catalog, catalog, zone)}
+    jobs = {
+        "sales": partial(_publish_sales, batch, zone, compress),
+        "catalog": partial(_publish_catalog, catalog, zone, compress),
+    }
     run_together(catalog.sparkSession, jobs)
 
 
 def read_processed(spark: SparkSession, zone: str, output: Output) -> DataFrame:
     """One output of all published files, with each row's ``source_file``. Null and empty text stay apart."""
     storage.require(spark, zone, "processed zone")
-    rows = read_csv(spark, zone, output.columns, names=f"part-*.{output.label}.csv", keep_empty_text=True)
+    rows = read_csv(spark, zone, output.columns, names=f"part-*.{output.label}.{{csv,csv.gz}}", keep_empty_text=True)
     if "source_file" in output.columns:
         return rows
     folder = F.regexp_replace(relative_path(spark, "_metadata.file_path", zone), r"/[^/]*\z", "")

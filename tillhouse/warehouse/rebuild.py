@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import run_together
-from tillhouse.storage import materialize
+from tillhouse.storage import COMPACT_CODEC, materialize
 from tillhouse.warehouse.load import load_warehouse
 from tillhouse.warehouse.processed import CATALOG, SALES, Output, mirrored_path, read_processed
 from tillhouse.warehouse.store import Warehouse
@@ -23,7 +23,8 @@ def rebuild_warehouse(warehouse: Warehouse, zone: str) -> DataFrame:
     """
 
     def lines(output: Output, table: str) -> DataFrame:
-        return materialize(read_processed(warehouse.spark, zone, output).select(*INPUT_TABLES[table]), table)
+        published = read_processed(warehouse.spark, zone, output).select(*INPUT_TABLES[table])
+        return materialize(published, table, COMPACT_CODEC)
 
     jobs = {"catalog": lambda: lines(CATALOG, "catalog_rows"), "sales": lambda: lines(SALES, "ticket_rows")}
     inputs = run_together(warehouse.spark, jobs)

@@ -1,6 +1,7 @@
 """How much a load of the fact shuffles, sorts in one task and stores."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.rows import frame, ticket
-from tillhouse.warehouse import facts, slices
+from tillhouse.warehouse import corrections, facts, slices
 from tillhouse.warehouse.folders import TableFolder
 from tillhouse.warehouse.load import load_batches
 from tillhouse.warehouse.store import Warehouse
@@ -70,3 +71,18 @@ def test_a_busy_day_is_spread_over_tasks_and_still_keeps_each_first_line(warehou
     assert load(warehouse, [ticket(number, "c", 3) for number in range(190, 210)]) == 10
     assert sorted(tuples(warehouse.read("sales_fact").groupBy("sales").count())) == [(1, 200), (3, 10)]
     assert max(footer.num_rows for footer in footers(warehouse)) <= 100
+
+
+def test_corrections_sort_only_the_lines_of_files_with_a_resend(spark, warehouse, monkeypatch):
+    def note_files(rows, *how):
+        sorted_files.update(tuples(rows.select("source_file")))
+        return keep_first(rows, *how)
+
+    originals = [ticket(1, "c", 10), ticket(2, "c", 20), ticket(3, "c", 30, sale_date="2024-01-06")]
+    load(warehouse, originals)
+    sorted_files, keep_first = set(), corrections.keep_first
+    monkeypatch.setattr(corrections, "keep_first", note_files)
+    resend = ticket(1, "c", 11, source_file="resent.csv", landed_at=datetime(2024, 2, 1))
+    assert corrections.apply_corrections(warehouse, frame(spark, "ticket_rows", [*originals, resend])) == 1
+    assert sorted(tuples(warehouse.read("sales_fact").select("ticket_id", "sales"))) == [(1, 11), (2, 20), (3, 30)]
+    assert sorted_files == {("resent.csv",)}

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_key
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import MOST_BROADCAST_ROWS, broadcast_if_small
 from tillhouse.sales.tickets import SALE_KEY, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.storage import materialize
 from tillhouse.warehouse.facts import SalesBatch, with_uid_hash
+from tillhouse.warehouse.slices import slices_for
 from tillhouse.warehouse.store import Warehouse
 
 _SAME_TICKET = [*SALE_KEY, "product", "uid_hash"]
@@ -19,6 +20,27 @@ _SUPERSEDES = """
     OR sent.landed_at = resent.landed_at AND (sent.source_file, sent.row_num) < (resent.source_file, resent.row_num)"""
 
 
+def _resending(lines: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The pairs of ``source_file`` and ``sale_date`` that may hold a resend, found from a hash of each ticket.
+
+    Tickets that share a hash only add a pair to look at, as the lines are compared in full afterwards.
+    """
+    sale = F.xxhash64(*SALE_KEY, "uid_hash").alias("sale")
+    sent = lines.select(sale, "landed_at", "source_file", "sale_date").repartition(tasks, "sale")
+    kept = stored.select(sale, F.col("landed_at").alias("first_landed_at")).repartition(tasks, "sale")
+    later = sent.join(kept, "sale").where("landed_at > first_landed_at")
+    return materialize(later.select("source_file", "sale_date").distinct(), "resending")
+
+
+def _with_updates(stored: DataFrame, updated: DataFrame, count: int, dates: DataFrame) -> DataFrame:
+    """``stored`` with the ``count`` sales that are ``updated``, all on these ``dates``. No other date is shuffled."""
+    keys = updated.select(*SALE_KEY)
+    same_dates, other_dates = (stored.join(dates, "sale_date", how) for how in ("semi", "anti"))
+    unchanged = same_dates.join(F.broadcast(keys) if count <= MOST_BROADCAST_ROWS else keys, list(SALE_KEY), "anti")
+    restated = unchanged.unionByName(updated).hint("rebalance", "sale_date")
+    return other_dates.unionByName(restated).select(*stored.columns)
+
+
 def apply_corrections(warehouse: Warehouse, tickets: DataFrame) -> int:
     """Give each stored sale the amount, quantity and currency of its latest resend, and count the sales updated.
 
@@ -29,10 +51,14 @@ def apply_corrections(warehouse: Warehouse, tickets: DataFrame) -> int:
     """
     warehouse.finish_rewrites()
     lines = with_uid_hash(with_color(with_amount(tickets))).withColumnRenamed("color", "product")
+    batch = SalesBatch(tickets)
+    stored = warehouse.stored("sales_fact", batch.months)
+    resending = _resending(lines, stored, slices_for(batch.line_count + stored.count()))
+    dates = broadcast_if_small(resending.select("sale_date").distinct())
+    lines = lines.join(broadcast_if_small(resending), resending.columns, "semi")
     latest = keep_first(lines, _SAME_TICKET, [F.desc("landed_at"), *FILE_ORDER]).select(
         *_SAME_TICKET, F.struct("landed_at", *FILE_ORDER, "amount", "quantity", "currency").alias("sent")
     )
-    stored = warehouse.stored("sales_fact", SalesBatch(tickets).months)
     restated = {
         "original": F.expr(f"coalesce(original, {_VALUES})"),
         "resent": F.expr("struct(sent.landed_at, sent.source_file, sent.row_num)"),
@@ -40,12 +66,17 @@ def apply_corrections(warehouse: Warehouse, tickets: DataFrame) -> int:
         "quantity": F.col("sent.quantity"),
         "currency": hash_key("sent.currency"),
     }
-    updated = stored.join(latest, _SAME_TICKET).where(_SUPERSEDES).withColumns(restated).select(*stored.columns)
-    updated = materialize(updated, "corrections")
+    superseded = stored.join(dates, "sale_date", "semi").join(latest, _SAME_TICKET).where(_SUPERSEDES)
+    updated = materialize(superseded.withColumns(restated).select(*stored.columns), "corrections")
     per_month = dict(updated.groupBy("sale_month").count().collect())
     if per_month:
-        others = warehouse.stored("sales_fact", per_month).join(broadcast_if_small(updated.select("id")), "id", "anti")
-        warehouse.rewrite("sales_fact", others.unionByName(updated))
+        months = {
+            month: _with_updates(
+                warehouse.stored("sales_fact", [month]), updated.where(F.col("sale_month") == month), count, dates
+            )
+            for month, count in per_month.items()
+        }
+        warehouse.rewrite("sales_fact", months)
     return sum(per_month.values())
 
 

@@ -8,14 +8,17 @@ wherever a rewrite stops, each row is read exactly once, and the next writer com
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.schemas import ddl
+from tillhouse.session import run_together
 from tillhouse.warehouse.tables import Table
 
 ROWS_PER_FILE = 5_000_000
@@ -23,6 +26,8 @@ REWRITES = "_rewrite"
 
 _MONTH = "yyyymm"
 _IN_FORCE, _FINISHED = "_IN_FORCE", "_FINISHED"
+_WHOLE = ""
+_MONTHS_AT_ONCE = 12
 
 # A row's month from its file's path. Spark applies a filter on this to the list of files, before it opens any.
 MONTH_OF_FILE = f"int(regexp_extract(_metadata.file_path, '.*/{_MONTH}=([0-9]+)/', 1))"
@@ -57,13 +62,13 @@ class TableFolder:
     def _by_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_MONTH, F.col("sale_month") if self.table.by_month else F.lit(0))
 
-    def _write(self, rows: DataFrame, path: str, replace: str = "static") -> None:
-        if not self.table.by_month:
-            rows.drop(_MONTH).write.parquet(path, mode="overwrite")
-            return
-        writer = rows.sortWithinPartitions(_MONTH, "sale_date", "product").write
-        writer = writer.options(partitionOverwriteMode=replace, compression=storage.COMPACT_CODEC)
-        writer.parquet(path, mode="overwrite", partitionBy=_MONTH)
+    def _subfolder(self, month: int) -> str:
+        return f"{_MONTH}={month}" if self.table.by_month else _WHOLE
+
+    def _write(self, rows: DataFrame, path: str, replace: str) -> None:
+        """Overwrite the subfolder ``replace`` of ``path``. Rows that are marked by month get a folder for each."""
+        writer = rows.write.options(partitionOverwriteMode="static", compression=storage.COMPACT_CODEC)
+        writer.parquet(f"{path}/{replace}", mode="overwrite", partitionBy=_MONTH if _MONTH in rows.columns else None)
 
     def has_rows(self) -> bool:
         """From the listing alone, as a load that inserts nothing leaves no folder."""
@@ -83,9 +88,10 @@ class TableFolder:
     def write_pending(self, rows: DataFrame, pending: str) -> int:
         """Write a load's rows outside the table, a file for each month that a task has, and count them."""
         if self.table.by_month:
-            rows = self._by_month(rows)
+            # Side by side, a colour's sales of one day compress much better.
+            rows = self._by_month(rows).sortWithinPartitions(_MONTH, "sale_date", "product")
         written = Observation()
-        self._write(rows.observe(written, F.count("*").alias("rows")), f"{pending}/{self.table.name}")
+        self._write(rows.observe(written, F.count("*").alias("rows")), pending, self.table.name)
         # A write that Spark knows to be empty is skipped, and then nothing is observed.
         return written.get["rows"] if self._entries(f"{pending}/{self.table.name}") else 0
 
@@ -99,36 +105,46 @@ class TableFolder:
             storage.make_folder(self.spark, f"{self.path}/{month}")
             storage.rename(self.spark, f"{written}/{month}", f"{self.path}/{month}/load-{load_id}")
 
-    def rewrite(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Make ``rows`` the whole contents of the months that they have, or of a table without months."""
-        self._write(self._by_month(rows), self._copy)
+    def rewrite(self, months: Mapping[int, DataFrame], rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Make the given rows the whole contents of each stored month. A table without months is all month 0.
+
+        Written month by month, the rows pass from file to file without a shuffle or a sort.
+        """
+        sizes = dict(self._by_month(self.read(months)).groupBy(_MONTH).count().collect())
+
+        def write(month: int) -> None:
+            files = math.ceil(sizes.get(month, 1) / rows_per_file)
+            self._write(months[month].coalesce(files), self._copy, self._subfolder(month))
+
+        if storage.exists(self.spark, self._copy):
+            # The months of an attempt that stopped must not come into force with these.
+            self._write(self._by_month(self._scan()), self._copy, _WHOLE)
+        for some in batched(months, _MONTHS_AT_ONCE):
+            run_together(self.spark, {month: partial(write, month) for month in some})
         storage.touch(self.spark, f"{self._copy}/{_IN_FORCE}")
-        self.finish_rewrite(rows_per_file)
+        self.finish_rewrite()
         storage.remove_own_folder(self.spark, self._copy)
 
-    def finish_rewrite(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+    def finish_rewrite(self) -> None:
         """Overwrite the table's folders with the copy that is in force, if there is one. Every writer starts here."""
         if not self._copy_is_in_force():
             return
-        rows = self._by_month(self._scan(self._copy))
-        files = {month: math.ceil(count / rows_per_file) for month, count in rows.groupBy(_MONTH).count().collect()}
-        if files:
-            files_of_month = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(_MONTH)]
-            file = F.pmod(F.xxhash64(*self.table.columns), files_of_month)
-            self._write(rows.repartition(sum(files.values()), _MONTH, file), self.path, replace="dynamic")
+        # One at a time, because SQL readers miss a month while it is overwritten.
+        for subfolder in self._entries(self._copy) if self.table.by_month else [_WHOLE]:
+            source = f"{self._copy}/{subfolder}"
+            self._write(self._scan(source).coalesce(len(self._entries(source))), self.path, subfolder)
         storage.rename(self.spark, f"{self._copy}/{_IN_FORCE}", f"{self._copy}/{_FINISHED}")
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the months that have more files than their rows need."""
-        self.finish_rewrite(rows_per_file)
+        self.finish_rewrite()
         files = self._by_month(self.read()).groupBy(_MONTH, "_metadata.file_path").count()
         excess = files.groupBy(_MONTH).agg((F.count("*") - F.ceil(F.sum("count") / rows_per_file)).alias("excess"))
         if months := [month for month, _ in excess.where("excess > 0").collect()]:
-            self.rewrite(self.read(months), rows_per_file)
+            self.rewrite({month: self.read([month]) for month in months}, rows_per_file)
 
     def truncate(self) -> None:
         """Overwrite the table with no rows."""
         self.finish_rewrite()
         if self.has_rows():
-            no_rows = self._by_month(self._scan()).write.option("partitionOverwriteMode", "static")
-            no_rows.parquet(self.path, mode="overwrite", partitionBy=_MONTH)
+            self._write(self._by_month(self._scan()), self.path, _WHOLE)

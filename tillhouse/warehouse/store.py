@@ -121,10 +121,10 @@ class Warehouse:
         for name in _STORED.keys() & storage.child_names(self.spark, f"{self.location}/{REWRITES}"):
             self._folder(name).finish_rewrite()
 
-    def rewrite(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows``, which have the stored columns, the whole contents of their months of a table."""
+    def rewrite(self, name: str, months: Mapping[int, DataFrame]) -> None:
+        """Make the given rows, which have the stored columns, the whole contents of each of these months of a table."""
         self._note_change()
-        self._folder(name).rewrite(rows)
+        self._folder(name).rewrite(months)
         self._refresh()
 
     def _refresh(self) -> None:

@@ -73,6 +73,16 @@ def test_a_busy_day_is_spread_over_tasks_and_still_keeps_each_first_line(warehou
     assert max(footer.num_rows for footer in footers(warehouse)) <= 100
 
 
+def test_compaction_neither_shuffles_nor_sorts_and_ignores_an_abandoned_copy(warehouse, written_plans):
+    for number in (1, 2):
+        load(warehouse, [ticket(number, "c", 10)])
+    warehouse.stored("sales_fact").write.parquet(f"{warehouse.location}/_rewrite/sales_fact/yyyymm=202312")
+    written_plans.clear()
+    warehouse.compact()
+    assert written_plans and not re.search("Exchange|Sort", "".join(written_plans))
+    assert [footer.num_rows for footer in footers(warehouse)] == [2]
+
+
 def test_corrections_sort_only_the_lines_of_files_with_a_resend(spark, warehouse, monkeypatch):
     def note_files(rows, *how):
         sorted_files.update(tuples(rows.select("source_file")))

@@ -96,3 +96,12 @@ def test_corrections_sort_only_the_lines_of_files_with_a_resend(spark, warehouse
     assert corrections.apply_corrections(warehouse, frame(spark, "ticket_rows", [*originals, resend])) == 1
     assert sorted(tuples(warehouse.read("sales_fact").select("ticket_id", "sales"))) == [(1, 11), (2, 20), (3, 30)]
     assert sorted_files == {("resent.csv",)}
+
+
+def test_the_daily_grain_sorts_lines_only_in_tasks_of_bounded_size(warehouse, written_plans, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", 100)
+    tickets = [ticket(number, str(number % 150), number) for number in range(300)]
+    assert load(warehouse, tickets, facts.DailyGrainBatch) == 150
+    assert sorted(tuples(warehouse.read("sales_fact").select("sales"))) == [(amount,) for amount in range(150)]
+    assert re.search(r"Exchange hashpartitioning\(concat\(uid.*, 3\)", written_plans[0])
+    assert max(footer.num_rows for footer in footers(warehouse)) <= 100

@@ -151,10 +151,14 @@ class DailyGrainBatch(SalesBatch):
     tables = ("sales_fact",)
 
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
-        lines = with_color(with_amount(self.rows)).withColumn("colorway_day", F.concat("uid", "sale_date"))
-        staged = self.stage(with_uid_hash(keep_first(lines, ["colorway_day"], self.order)))
+        """Lines are dealt out before they are sorted, so a task's memory does not depend on the input's files."""
+        key = F.concat("uid", "sale_date")
+        lines = with_amount(self.rows).repartition(slices_for(self.line_count), key).withColumn("colorway_day", key)
+        firsts = with_color(with_uid_hash(keep_first(lines, ["colorway_day"], self.order)))
+        absent = warehouse.absent(table, firsts.withColumn("id", hash_key("colorway_day")))
+        staged = self.stage(in_slices(absent, self._period, self.periods, ["id"]))
         blanks = dict.fromkeys(("ticket_id", "quantity", "currency_id"), F.lit(None))
-        return warehouse.absent(table, _as_fact(staged.withColumns({"sales_id": hash_key("colorway_day"), **blanks})))
+        return _as_fact(staged.withColumns({"sales_id": F.col("id"), **blanks}))
 
     def checks(self, table: str) -> list[Check]:
         return [missing("amount")]

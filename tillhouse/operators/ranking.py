@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import broadcast_if_small, join_with_nulls, with_group_values
-from tillhouse.storage import materialize
+from tillhouse.storage import COMPACT_CODEC, materialize
 
 
 def top_k(rows: DataFrame, value: str, k: int, ties: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def sort_with_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # Slice bounds are sampled anew for every action, so the slices are stored before they are read twice.
     slices = sort_with_index(rows, order, "_index").withColumn("_slice", F.spark_partition_id())
-    return materialize(slices, "slices")
+    return materialize(slices, "slices", COMPACT_CODEC)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -63,7 +63,9 @@ def ticket_collisions(tickets: DataFrame) -> DataFrame:
 
 def renumber_tickets(tickets: DataFrame) -> DataFrame:
     """Give each distinct day, ticket and uid a ``new_ticket_id`` that no other sale of the day has."""
-    distinct = on_real_days(tickets).select("sale_day", "ticket_id", "uid").distinct()
+    sales = on_real_days(tickets).select("sale_day", "ticket_id", "uid")
+    # Ranges bring repeats together as well as hashes do, and the numbering then needs no shuffle of its own.
+    distinct = sales.repartitionByRange(*sales.columns).distinct()
     numbered = number_rows(distinct, ["sale_day"], ["ticket_id", "uid"], "number")
     return _mark_repeated(numbered, ["ticket_id", "sale_day"], among=numbered, spread_by=["number"]).select(
         F.col("sale_day").cast("string").alias("sale_date"),

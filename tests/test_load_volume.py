@@ -1,6 +1,7 @@
 """How much a load of the fact shuffles, sorts in one task and stores."""
 
 import re
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.rows import frame, ticket
+from tillhouse import storage
 from tillhouse.warehouse import corrections, facts, slices
 from tillhouse.warehouse.folders import TableFolder
 from tillhouse.warehouse.load import load_batches
@@ -83,6 +85,41 @@ def test_compaction_neither_shuffles_nor_sorts_and_ignores_an_abandoned_copy(war
     assert [footer.num_rows for footer in footers(warehouse)] == [2]
 
 
+def test_compaction_writes_each_sale_once(warehouse, monkeypatch):
+    def count_and_write(folder, rows, *place):
+        written.append(rows.count())
+        write(folder, rows, *place)
+
+    for number in (1, 2):
+        load(warehouse, [ticket(number, "c", 10)])
+    written, write = [], TableFolder._write
+    monkeypatch.setattr(TableFolder, "_write", count_and_write)
+    warehouse.compact()
+    assert sum(written) == 2
+    assert [footer.num_rows for footer in footers(warehouse)] == [2]
+
+
+@pytest.mark.parametrize("rename_is_atomic", [True, False])
+def test_compaction_that_stops_between_two_files_is_completed_by_the_next(warehouse, monkeypatch, rename_is_atomic):
+    def move_one_and_stop(spark, source, target):
+        if rename_is_atomic:
+            storage.rename(spark, source, target)
+        else:
+            shutil.copyfile(source, target)
+        raise OSError("stopped")
+
+    for number in (1, 2, 3):
+        load(warehouse, [ticket(number, "c", 10, sale_date=day) for day in ("2024-01-05", "2024-02-05")])
+    before = sorted(tuples(warehouse.stored("sales_fact")))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "put_in_place", move_one_and_stop)
+        warehouse.compact(rows_per_file=2)
+    assert sorted(tuples(warehouse.stored("sales_fact"))) == before
+    warehouse.compact(rows_per_file=2)
+    assert sorted(tuples(warehouse.stored("sales_fact"))) == before
+    assert len(footers(warehouse)) == 4
+
+
 def test_corrections_sort_only_the_lines_of_files_with_a_resend(spark, warehouse, monkeypatch):
     def note_files(rows, *how):
         sorted_files.update(tuples(rows.select("source_file")))

@@ -3,8 +3,8 @@
 With the month on top, a load lists and reads only the months that it brings, however long the history is.
 
 To change stored rows, the new contents of the affected months are first written aside and then marked as in force.
-From that moment readers take those months from the copy, while the table's own folders are overwritten with it. So
-wherever a rewrite stops, each row is read exactly once, and the next writer completes it.
+From that moment readers take those months from the copy's files, while the table's own months are truncated and the
+files moved there. So wherever a rewrite stops, each row is read exactly once, and the next writer completes it.
 """
 
 import math
@@ -25,7 +25,7 @@ ROWS_PER_FILE = 5_000_000
 REWRITES = "_rewrite"
 
 _MONTH = "yyyymm"
-_IN_FORCE, _FINISHED = "_IN_FORCE", "_FINISHED"
+_IN_FORCE, _MOVING, _FINISHED = "_IN_FORCE", "_MOVING", "_FINISHED"
 _WHOLE = ""
 _MONTHS_AT_ONCE = 12
 
@@ -74,16 +74,24 @@ class TableFolder:
         """From the listing alone, as a load that inserts nothing leaves no folder."""
         return bool(self._entries(self.path)) or self._copy_is_in_force()
 
+    def _rewritten_files(self, month: str) -> list[str]:
+        """The files of a month of the copy, each once, whether or not it has been moved into the table yet."""
+        source, target = f"{self._copy}/{month}", f"{self.path}/{month}"
+        homes = dict.fromkeys(self._entries(source), source)
+        if storage.exists(self.spark, f"{source}/{_MOVING}"):
+            homes |= dict.fromkeys(self._entries(target), target)
+        return [f"{home}/{name}" for name, home in homes.items()]
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some months of a table that is laid out by month."""
         rewriting = self._copy_is_in_force()
         if not self.table.by_month or months is None and not rewriting:
             return self._scan(self._copy if rewriting else self.path)
-        homes = dict.fromkeys(self._entries(self.path), self.path)
+        paths = {name: [f"{self.path}/{name}"] for name in self._entries(self.path)}
         if rewriting:
-            homes |= dict.fromkeys(self._entries(self._copy), self._copy)
-        wanted = homes.keys() if months is None else homes.keys() & {f"{_MONTH}={month}" for month in months}
-        return self._scan(*(f"{homes[name]}/{name}" for name in wanted))
+            paths |= {name: self._rewritten_files(name) for name in self._entries(self._copy)}
+        wanted = paths.keys() if months is None else paths.keys() & {f"{_MONTH}={month}" for month in months}
+        return self._scan(*(path for name in wanted for path in paths[name]))
 
     def write_pending(self, rows: DataFrame, pending: str) -> int:
         """Write a load's rows outside the table, a file for each month that a task has, and count them."""
@@ -125,14 +133,26 @@ class TableFolder:
         self.finish_rewrite()
         storage.remove_own_folder(self.spark, self._copy)
 
+    def _move_in(self, month: str) -> None:
+        """Truncate a month and move the copy's files there. A mark keeps a second attempt from truncating again."""
+        source = f"{self._copy}/{month}"
+        if not storage.exists(self.spark, f"{source}/{_MOVING}"):
+            self._write(self._by_month(self._scan()), self.path, month)
+            storage.touch(self.spark, f"{source}/{_MOVING}")
+        for name in self._entries(source):
+            storage.put_in_place(self.spark, f"{source}/{name}", f"{self.path}/{month}/{name}")
+
     def finish_rewrite(self) -> None:
-        """Overwrite the table's folders with the copy that is in force, if there is one. Every writer starts here."""
+        """Put the copy that is in force, if there is one, into the table's folders. Every writer starts here."""
         if not self._copy_is_in_force():
             return
-        # One at a time, because SQL readers miss a month while it is overwritten.
-        for subfolder in self._entries(self._copy) if self.table.by_month else [_WHOLE]:
-            source = f"{self._copy}/{subfolder}"
-            self._write(self._scan(source).coalesce(len(self._entries(source))), self.path, subfolder)
+        entries = self._entries(self._copy)
+        if self.table.by_month:
+            # One at a time, because SQL readers miss a month while it is replaced.
+            for month in entries:
+                self._move_in(month)
+        elif entries:
+            self._write(self._scan(self._copy).coalesce(len(entries)), self.path, _WHOLE)
         storage.rename(self.spark, f"{self._copy}/{_IN_FORCE}", f"{self._copy}/{_FINISHED}")
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:

@@ -1,9 +1,12 @@
 """Large batches are published compressed, and read back like any others."""
 
+import csv
 import gzip
 
 from tests.compare import assert_same_rows, tuples
 from tests.rows import frame, line, ticket
+from tests.volume import busy_day, compressed_size, noting_shuffles
+from tillhouse.operators import packed_ids
 from tillhouse.warehouse import processed
 
 
@@ -23,3 +26,19 @@ def test_a_large_batch_is_gzipped_and_either_form_replaces_the_other(spark, tmp_
     assert len(parts) == 4 and parts["part-000000.channel.csv.gz"] == b"id,name\n"
     assert parts["part-000000.sales.csv.gz"].startswith(b"ticket_id,uid,")
     publish("plain again")
+
+
+def test_many_sales_are_shuffled_with_short_uids_and_published_as_the_same_text(spark, tmp_path, monkeypatch):
+    def publish(lake: str) -> list[bytes]:
+        processed.publish_processed(frame(spark, "catalog_rows", []), sales, str(tmp_path / lake))
+        return [path.read_bytes() for path in sorted((tmp_path / lake).rglob("part-*.sales.csv"))]
+
+    sales = frame(spark, "ticket_rows", [sale | {"row_num": place} for place, sale in enumerate(busy_day())][::-1])
+    (plain,) = publish("plain")
+    numbers = [int(record["row_num"]) for record in csv.DictReader(plain.decode().splitlines(True))]
+    assert numbers == list(range(sales.count()))
+    monkeypatch.setattr(packed_ids, "MOST_PLAIN_ROWS", 100)
+    shuffled = noting_shuffles(monkeypatch, processed, "_lines_by_file")
+    assert publish("packed") == [plain]
+    (lines,) = (rows for rows in shuffled if "ticket_id" in rows.columns)
+    assert compressed_size(lines, "uid") < 0.55 * compressed_size(sales, "uid")

@@ -1,10 +1,14 @@
 """Identifiers. Warehouse keys are hashes of the values they stand for, so no load needs a key lookup."""
 
+from itertools import accumulate
+from uuid import UUID
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import date_tail
+from tillhouse.functions.text import matches
 from tillhouse.schemas import KEY
 
 # Lengths of a product or colour id, of the short form of an item id, and of a ticket's number in its day.
@@ -38,6 +42,26 @@ def variant_uid(product: ColumnOrName, color: ColumnOrName) -> Column:
     return F.concat(product, color)
 
 
+def _digit_groups(uuids: int) -> list[int]:
+    """The numbers of hex digits between the dashes of so many UUIDs in a row."""
+    return [len(group) for group in (str(UUID(int=0)) * uuids).split("-")]
+
+
+def pack_id(text: str, uuids: int) -> Column:
+    """An id of so many lower-case UUIDs as their ``bytes``, 16 of each, and any other id as its ``text``."""
+    is_usual = matches(text, "-".join(f"[0-9a-f]{{{digits}}}" for digits in _digit_groups(uuids)))
+    as_bytes = F.expr(f"struct(unhex(replace({text}, '-')) AS bytes, string(NULL) AS text)")
+    return F.when(is_usual, as_bytes).otherwise(F.expr(f"struct(binary(NULL) AS bytes, {text} AS text)"))
+
+
+def unpack_id(packed: str, uuids: int) -> Column:
+    """Exactly the id that :func:`pack_id` was given."""
+    digits, sizes = F.lower(F.hex(f"{packed}.bytes")).cast("binary"), _digit_groups(uuids)
+    groups = (F.substring(digits, start, size) for start, size in zip(accumulate(sizes, initial=1), sizes))
+    dashed = [part for group in groups for part in (F.lit(b"-"), group)]
+    return F.coalesce(F.concat(*dashed[1:]).cast("string"), F.col(f"{packed}.text"))
+
+
 def color_of(uid: str) -> Column:
     """The colour id, which is the last 36 characters of a uid. A shorter uid is returned whole.
 

@@ -19,6 +19,7 @@ from tillhouse.functions.keys import hash_key
 from tillhouse.functions.paths import escape_path, unescape_path
 from tillhouse.operators.dedup import count_lines, drop_redelivered
 from tillhouse.operators.joins import held
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import spell_flags
@@ -34,11 +35,12 @@ _RAW_FOLDER = "data/"
 
 
 class Output(NamedTuple):
-    """What is published of a file in one ``stage``, and the ``label`` in the names of its parts."""
+    """What is published of a file in one ``stage`` and in which ``order``, and the ``label`` in its parts' names."""
 
     stage: str
     label: str
     columns: Mapping[str, str]
+    order: Sequence[str] = ("row_num",)
 
 
 def _as_text(*names: str) -> dict[str, str]:
@@ -47,8 +49,8 @@ def _as_text(*names: str) -> dict[str, str]:
 
 SALES = Output("additional_properties", "sales", INPUT_TABLES["ticket_rows"] | _as_text(*STAGED_SALES_COLUMNS))
 CATALOG = Output("additional_properties", "catalog", INPUT_TABLES["catalog_rows"] | _as_text(*STAGED_CATALOG_COLUMNS))
-CHANNELS = Output("channel", "channel", _as_text("id", "name"))
-PRODUCT_CHANNELS = Output("product_channel", "product_channel", _as_text("channel", "product"))
+CHANNELS = Output("channel", "channel", _as_text("id", "name"), ("name",))
+PRODUCT_CHANNELS = Output("product_channel", "product_channel", _as_text("channel", "product"), ("product", "channel"))
 
 
 def zone_of(lake_dir: str) -> str:
@@ -60,20 +62,23 @@ def mirrored_path(source_file: ColumnOrName, stage: str) -> Column:
     return F.regexp_replace(source_file, f"(?s)\\A(?:{_RAW_FOLDER})?(.*/|)", f"$1{stage}/")
 
 
-def _by_file(rows: DataFrame, order: Sequence[str], *parts: str) -> DataFrame:
-    """Bring each source file's rows together. Rebalancing merges small files and splits one that is too large."""
-    grouped = rows.hint("rebalance", "source_file", *parts).withColumn("owner", F.md5("source_file"))
-    return grouped.sortWithinPartitions("owner", *order)
+def _by_file(rows: DataFrame, *parts: str, tasks: int | None = None) -> DataFrame:
+    """Bring each source file's rows together, in so many ``tasks``.
+
+    By default they are rebalanced, which merges small files and splits one that is too large.
+    """
+    keys = ("source_file", *parts)
+    return rows.repartition(tasks, *keys) if tasks else rows.hint("rebalance", *keys)
 
 
-def _lines_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each line once, in order, with a long file cut into runs of lines that different tasks write."""
-    runs = drop_redelivered(lines, line_counts=files).withColumn("run", F.expr(f"row_num DIV {_LINES_PER_RUN}"))
-    return _by_file(runs, ["row_num"], "run")
+def _lines_by_file(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The lines by file, with a long file cut into runs of lines that different tasks write."""
+    runs = lines.withColumn("run", F.expr(f"row_num DIV {_LINES_PER_RUN}"))
+    return _by_file(runs, "run", tasks=tasks)
 
 
-def _is_large(files: DataFrame) -> bool:
-    return (files.agg(F.sum("distinct_rows")).first()[0] or 0) > MOST_PLAIN_LINES
+def _line_count(files: DataFrame) -> int:
+    return files.agg(F.sum("distinct_rows")).first()[0] or 0
 
 
 def _publish(rows: DataFrame, files: DataFrame, output: Output, zone: str, compress: bool) -> None:
@@ -83,24 +88,30 @@ def _publish(rows: DataFrame, files: DataFrame, output: Output, zone: str, compr
         F.concat(escape_path(mirrored_path("source_file", output.stage)), outsider).alias("folder"),
         F.lit(f".{output.label}").alias("ending"),
     )
-    records = spell_flags(rows.select(*output.columns, "owner"))
+    # Sorted last of all, because Spark drops a sort that a join follows.
+    ordered = rows.withColumn("owner", F.md5("source_file")).sortWithinPartitions("owner", *output.order)
+    records = spell_flags(ordered.select(*output.columns, "owner"))
     write_named_csv(records, places, zone, keep_empty_text=True, compress=compress)
 
 
 def _publish_sales(batch: SalesBatch, zone: str, compress: bool | None) -> None:
     files = held(count_lines(batch.rows))
-    compress = _is_large(files) if compress is None else compress
-    _publish(batch.stage(_lines_by_file(batch.rows, files)), files, SALES, zone, compress)
+    count = _line_count(files)
+    compress = count > MOST_PLAIN_LINES if compress is None else compress
+    uids = PackedIds("uid", uuids=2, row_count=count)
+    lines = uids.pack(drop_redelivered(batch.rows, line_counts=files))
+    staged = batch.stage(uids.unpack(_lines_by_file(lines, uids.tasks(lines.sparkSession))))
+    _publish(staged, files, SALES, zone, compress)
 
 
 def _publish_catalog(catalog: DataFrame, zone: str, compress: bool | None) -> None:
     files, channel_key = held(count_lines(catalog)), hash_key("channel")
-    compress = _is_large(files) if compress is None else compress
+    compress = _line_count(files) > MOST_PLAIN_LINES if compress is None else compress
     pairs = storage.materialize(explode_channels(catalog, "source_file", "cloud_prod_id"), "channels")
-    channels = _by_file(pairs.drop("cloud_prod_id").distinct(), ["channel"])
-    pairs = _by_file(pairs, ["cloud_prod_id", "channel"])
+    channels = _by_file(pairs.drop("cloud_prod_id").distinct())
+    pairs = _by_file(pairs)
     stages = (
-        (CATALOG, stage_catalog(_lines_by_file(catalog, files))),
+        (CATALOG, stage_catalog(_lines_by_file(drop_redelivered(catalog, line_counts=files)))),
         (CHANNELS, channels.withColumns({"id": channel_key, "name": F.col("channel")})),
         (PRODUCT_CHANNELS, pairs.withColumns({"channel": channel_key, "product": F.col("cloud_prod_id")})),
     )

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import date_parts
 from tillhouse.functions.keys import date_key, hash_key
 from tillhouse.functions.text import file_stem
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.sales.tickets import SALE_KEY, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
@@ -132,9 +133,10 @@ class SalesBatch:
             replayed = self._replayed(stored, held)
             lines = lines.unionByName(stored, allowMissingColumns=True).where(~self._within(replayed).eqNullSafe(True))
             periods = [one._replace(rows=one.rows + held[one.name]) for one in periods if one not in replayed]
-        sliced = in_slices(lines, self._period, periods, SALE_KEY)
+        colors = PackedIds("color", uuids=1, row_count=sum(one.rows for one in periods))
+        sliced = in_slices(colors.pack(lines), self._period, periods, SALE_KEY)
         sales = keep_first(sliced, [*SALE_KEY, SLICE], [F.desc("is_stored"), *self.order]).where("NOT is_stored")
-        return _as_fact(self.stage(sales))
+        return _as_fact(self.stage(colors.unpack(sales)))
 
     def checks(self, table: str) -> list[Check]:
         return [malformed_date() if table == "date_dim" else missing("amount")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import snapshot_stamp
 from tillhouse.functions.paths import folder_name
-from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.dedup import drop_rare_repeats
 from tillhouse.operators.ranking import sort_with_index
 from tillhouse.schemas import CATALOG_COLUMNS, FILE_ORDER
 from tillhouse.sources.csv_format import CATALOG_CSV
@@ -16,7 +16,7 @@ _FOLDERS = ("snapshot", "category_name")
 def snapshot_lines(catalog: DataFrame) -> DataFrame:
     """Each ``snapshot`` stamp's first line per uid, sorted and given a new ``row_num`` in line order."""
     stamped = catalog.withColumn("snapshot", snapshot_stamp("snapshot_at"))
-    return sort_with_index(keep_first(stamped, ["uid", "snapshot"]), ["snapshot", *FILE_ORDER], "row_num")
+    return sort_with_index(drop_rare_repeats(stamped, ["uid", "snapshot"]), ["snapshot", *FILE_ORDER], "row_num")
 
 
 def write_snapshots(catalog: DataFrame, output_dir: str) -> None:

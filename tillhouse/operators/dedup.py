@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import MOST_BROADCAST_ROWS, in_memory
 from tillhouse.schemas import FILE_ORDER
+from tillhouse.storage import materialize
+
+# So many hashes take some tens of MB as a broadcast.
+MOST_REPEATED_KEYS = 2_000_000
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = FILE_ORDER) -> DataFrame:
@@ -20,6 +24,20 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def drop_rare_repeats(rows: DataFrame, keys: Sequence[str], most_keys: int = MOST_REPEATED_KEYS) -> DataFrame:
+    """:func:`keep_first` for wide rows whose keys seldom repeat.
+
+    Only rows whose key's hash occurs twice are shuffled. If such hashes are more than ``most_keys``, all rows are.
+    """
+    key_hash = F.xxhash64(*keys)
+    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").drop("count"), "repeats")
+    if repeated.count() > most_keys:
+        return keep_first(rows, keys)
+    matches = key_hash == F.col("_hash")
+    once, again = (rows.join(F.broadcast(repeated), matches, how) for how in ("left_anti", "left_semi"))
+    return once.union(keep_first(again, keys))
+
+
 def count_lines(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows_delivered`` and ``distinct_rows`` per source file and further keys.
 

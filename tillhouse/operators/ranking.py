@@ -14,6 +14,8 @@ from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import broadcast_if_small, join_with_nulls, with_group_values
 from tillhouse.storage import COMPACT_CODEC, materialize
 
+INDEX_PER_TASK = 2**33
+
 
 def top_k(rows: DataFrame, value: str, k: int, ties: Sequence[str]) -> DataFrame:
     """The ``k`` rows with the largest ``value``, largest first. Ties go to the lower ``ties``, null last."""
@@ -34,9 +36,13 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], value: str, k: int,
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
-def sort_with_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort ``rows`` across the cluster and add an index that rises with the order. The index has gaps."""
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+def sort_with_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str, tasks: int | None = None) -> DataFrame:
+    """Sort ``rows`` across the cluster and add an index that rises with the order. The index has gaps.
+
+    Each of the ``tasks``, whose number is by default left to Spark, starts at a multiple of ``INDEX_PER_TASK``.
+    """
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

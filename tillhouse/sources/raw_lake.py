@@ -12,8 +12,10 @@ from tillhouse.catalog.export import snapshot_lines
 from tillhouse.functions.dates import snapshot_stamp
 from tillhouse.functions.keys import date_key
 from tillhouse.functions.money import total
-from tillhouse.operators.dedup import drop_redelivered
-from tillhouse.operators.ranking import sort_with_index
+from tillhouse.operators.dedup import count_lines, drop_redelivered
+from tillhouse.operators.joins import held
+from tillhouse.operators.packed_ids import PackedIds
+from tillhouse.operators.ranking import INDEX_PER_TASK, sort_with_index
 from tillhouse.sales.export import quarantine_undated
 from tillhouse.sales.tickets import on_real_days
 from tillhouse.schemas import FILE_ORDER
@@ -25,14 +27,19 @@ from tillhouse.sources.sinks import as_records, write_named_csv
 
 
 def _export_sales(tickets: DataFrame, lake_dir: str) -> None:
-    lines = on_real_days(drop_redelivered(tickets)).withColumn("owner", F.col("sale_date"))
+    files = held(count_lines(tickets))
+    uids = PackedIds("uid", uuids=2, row_count=files.agg(F.sum("distinct_rows")).first()[0] or 0)
+    lines = on_real_days(drop_redelivered(tickets, line_counts=files))
+    packed = uids.pack(lines).withColumn("owner", F.col("sale_date"))
     days = on_real_days(tickets.select("sale_date").distinct()).selectExpr(
         "sale_date AS owner",
         f"'{SALES_CSV.folder}' || replace(sale_date, '-', '/') AS folder",
         "'_' || replace(sale_date, '-', '_') AS ending",
     )
-    indexed = sort_with_index(lines, ["owner", *FILE_ORDER], "row_num")
-    write_named_csv(as_records(indexed, SALES_CSV, ["owner"]), days, lake_dir)
+    indexed = sort_with_index(packed, ["owner", *FILE_ORDER], "row_num", uids.tasks(tickets.sparkSession))
+    # One task writes all of a file, so a record's place in its task is index enough.
+    records = uids.unpack(indexed).withColumn("row_num", F.col("row_num") % INDEX_PER_TASK)
+    write_named_csv(as_records(records, SALES_CSV, ["owner"]), days, lake_dir)
 
 
 def _export_catalog(catalog: DataFrame, lake_dir: str) -> None:

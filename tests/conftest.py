@@ -6,7 +6,10 @@ import pytest
 
 from tests import odd_data
 from tests.rows import write_tables
+from tests.volume import busy_shop
+from tillhouse.operators import key_filter
 from tillhouse.session import build_session
+from tillhouse.warehouse import facts, slices
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +71,23 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["shop_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def busy_dir(tmp_path_factory) -> str:
+    """Some 800 sales lines of which few share a key."""
+    return write_tables(tmp_path_factory.mktemp("busy"), **busy_shop())
+
+
+@pytest.fixture
+def shuffled_sales(monkeypatch) -> list[int]:
+    """Load a few hundred rows the way many are, and note how many lines and stored keys each load shuffles."""
+
+    def count_and_shuffle(rows, *how):
+        counts.append(rows.count())
+        return slices.in_slices(rows, *how)
+
+    counts = []
+    monkeypatch.setattr(key_filter, "MOST_UNSIFTED_ROWS", 50)
+    monkeypatch.setattr(facts, "in_slices", count_and_shuffle)
+    return counts

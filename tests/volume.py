@@ -1,13 +1,14 @@
 """Made-up sales for the tests of shuffle sizes, and a way to see what a job shuffles."""
 
 import random
+from datetime import datetime
 from itertools import batched
 from uuid import UUID
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.rows import ticket
+from tests.rows import line, ticket
 
 _UUID = "0123abcd-00ef-4a5b-8c9d-00000000ffff"
 ODD_IDS = ["", "short", _UUID, _UUID * 2, _UUID.upper() * 2, _UUID * 2 + "\n", _UUID + "軽" * 36, _UUID.replace("-", "")]
@@ -21,12 +22,32 @@ def busy_day(lines: int = 8_000, colorways: int = 2_000) -> list[dict]:
     return [ticket(min(number, lines - 2), "", 10, uid=uid) for number, uid in enumerate(sold)]
 
 
+def busy_shop() -> dict[str, list[dict]]:
+    """A catalog and the sales of a day in each of two months, with a few late, resent and unusable lines."""
+
+    def delivered(month: int) -> dict:
+        file = f"data/sales/2023/{month}/05/shop_sales_2023_{month}_05.csv"
+        return {"source_file": file, "landed_at": datetime(2023, month, 6)}
+
+    october, november = (
+        [sale | delivered(month) | {"sale_date": f"2023-{month}-05"} for sale in busy_day(400, 40)]
+        for month in (10, 11)
+    )
+    october[20]["amount"] = None
+    resent = [sale | delivered(11) | {"amount": 11} for sale in october[18:22]]
+    late = [sale | delivered(11) | {"ticket_id": 1_000 + sale["ticket_id"]} for sale in october[:3]]
+    undated = november[30] | {"sale_date": "05/11/2023"}
+    uids = sorted({sale["uid"] for sale in october} - {""})[::2]
+    catalog = [line(str(place % 5), "", uid=uid, color_description=str(place)) for place, uid in enumerate(uids * 3)]
+    return {"catalog_rows": catalog, "ticket_rows": [*resent, *october, *november, *late, undated]}
+
+
 def noting_shuffles(monkeypatch, owner: object, step: str) -> list[DataFrame]:
     """A list that gets the rows which each later call hands to the shuffling ``step`` of a module."""
 
-    def note_and_shuffle(rows: DataFrame, *how):
+    def note_and_shuffle(rows: DataFrame, *how, **options):
         seen.append(rows)
-        return shuffle(rows, *how)
+        return shuffle(rows, *how, **options)
 
     seen, shuffle = [], getattr(owner, step)
     monkeypatch.setattr(owner, step, note_and_shuffle)

@@ -24,6 +24,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def count_keys(keys: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct row of ``keys`` with its ``count``, for keys that seldom repeat.
+
+    Counting those before the shuffle would save nothing, and would hold or spill all the keys of an input split.
+    """
+    return keys.repartition(tasks, *keys.columns).groupBy(*keys.columns).count()
+
+
 def drop_rare_repeats(rows: DataFrame, keys: Sequence[str], most_keys: int = MOST_REPEATED_KEYS) -> DataFrame:
     """:func:`keep_first` for wide rows whose keys seldom repeat.
 

@@ -48,7 +48,10 @@ def _left_join(
     keys: Sequence[str],
     equal: Callable[[Column, Column], Column],
     condition: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
+    if tasks is not None:
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
     theirs = {key: f"_their_{key}" for key in keys}
     terms = [equal(F.col(key), F.col(their_key)) for key, their_key in theirs.items()]
     if condition is not None:
@@ -83,6 +86,7 @@ def lookup(
     skew_like: DataFrame | None = None,
     condition: Column | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join ``table`` to ``rows``, splitting each hot key into parts of about ``rows_per_salt`` rows.
 
@@ -94,15 +98,16 @@ def lookup(
             at random, so a task that is run again sends its rows to the same places.
         skew_like: a table with the same spread of keys that is cheaper to sample than ``rows``.
         condition: a further condition on matching rows, such as a validity period.
+        tasks: how many tasks sort and join the rows. By default that is left to Spark.
     """
     salts = _salts_of_hot_keys(rows if skew_like is None else skew_like, keys, rows_per_salt)
     if not salts:
-        return _left_join(rows, table, keys, operator.eq, condition)
+        return _left_join(rows, table, keys, operator.eq, condition, tasks)
     by_hash = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
     parts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return _left_join(salted, copies, [*keys, "_salt"], operator.eq, condition).drop("_salt")
+    return _left_join(salted, copies, [*keys, "_salt"], operator.eq, condition, tasks).drop("_salt")
 
 
 def with_group_values(

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # For large Parquet tables of ids and hashes, whose digits the default codec cannot shorten.
 COMPACT_CODEC = "zstd"
+# Parquet's default dictionary is full at some 25,000 ids, and it then spells out the id in every row.
+# It also gives up on a dictionary that does not pay on the first page, so pages are long.
+PARQUET_FOR_IDS = {
+    "compression": COMPACT_CODEC,
+    "parquet.dictionary.page.size": 32 * 2**20,
+    "parquet.page.size": 8 * 2**20,
+    "parquet.page.row.count.limit": 200_000,
+}
 
 
 def new_run_id() -> str:

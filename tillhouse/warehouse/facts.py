@@ -1,9 +1,10 @@
 """The rows that a batch of sales lines offers to the date dimension and the fact table."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.keys import date_key, hash_key
 from tillhouse.functions.text import file_stem
-from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.dedup import count_keys, keep_first
+from tillhouse.operators.key_filter import KeyFilter, is_worth_sifting
 from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.sales.tickets import SALE_KEY, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
@@ -19,11 +21,13 @@ from tillhouse.sources.csv_format import SALES_CSV
 from tillhouse.warehouse.overview import Overview, take_overview
 from tillhouse.warehouse.slices import SLICE, Period, in_slices, slices_for
 from tillhouse.warehouse.staging import sale_month, stage_sales
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.store import RowsByMonth, Warehouse
 from tillhouse.warehouse.validation import Check, malformed_date, missing
 
 # A date may be a replay if its numbers of lines and of stored sales are within this factor. It changes no result.
 _REPLAY_FACTOR = 4
+# Each month that is written straight from the input takes a pass over it. Any further months are shuffled.
+_MOST_PASSES = 36
 
 
 def _dates(rows: DataFrame, text: str, separator: str, order: Sequence[str]) -> DataFrame:
@@ -56,6 +60,13 @@ def _as_fact(staged: DataFrame) -> DataFrame:
     )
 
 
+class _Sieve(NamedTuple):
+    """Within these ``periods``, only rows with one of the ``keys`` need to be compared with each other."""
+
+    periods: Collection[Period]
+    keys: KeyFilter
+
+
 @dataclass(frozen=True, eq=False)
 class SalesBatch:
     """Sales lines to load. Of several lines with the same key, the first in ``order`` wins."""
@@ -116,16 +127,45 @@ class SalesBatch:
         with_news = {name for (name,) in absent.select(self._period).distinct().collect()}
         return {one for one in likely if one.name not in with_news}
 
-    def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
+    def _busy_months(self, held: Counter) -> dict[int, list[Period]]:
+        """The periods that have few stored sales or none, by month, for the months where they have many lines."""
+        fresh, sizes = defaultdict(list), Counter()
+        for one in self.periods:
+            if held[one.name] * _REPLAY_FACTOR < one.rows:
+                fresh[one.month].append(one)
+                sizes[one.month] += one.rows
+        return {month: fresh[month] for month, size in sizes.most_common(_MOST_PASSES) if is_worth_sifting(size)}
+
+    def _repeats(self, lines: DataFrame, periods: Collection[Period], held: Counter) -> KeyFilter:
+        """The keys that occur twice in these periods of ``lines``, which include the stored keys."""
+        keys = lines.where(self._within(periods)).select(*SALE_KEY)
+        counts = count_keys(keys, slices_for(sum(one.rows + held[one.name] for one in periods)))
+        return KeyFilter(counts.where("count > 1").drop("count"))
+
+    def _firsts(self, lines: DataFrame, periods: Collection[Period], sieves: Collection[_Sieve]) -> DataFrame:
+        """The facts of the ``lines`` that pass the ``sieves``, and that no stored key and no earlier line beats."""
+        for sieve in sieves:
+            lines = sieve.keys.matching(lines, among=self._within(sieve.periods))
+        if sieves:
+            left = dict(lines.groupBy(self._period).count().collect())
+            periods = [one._replace(rows=left[one.name]) for one in periods if one.name in left]
+        colors = PackedIds("color", uuids=1, row_count=sum(one.rows for one in periods))
+        sliced = in_slices(colors.pack(lines), self._period, periods, SALE_KEY)
+        sales = keep_first(sliced, [*SALE_KEY, SLICE], [F.desc("is_stored"), *self.order]).where("NOT is_stored")
+        return _as_fact(self.stage(colors.unpack(sales)))
+
+    def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame | RowsByMonth:
         """The date is part of a sale's key, so only the stored months that the batch names are opened.
 
-        Lines are shuffled once, together with the stored keys of their dates, which beat them. Dates that are merely
-        replayed are recognised by their keys, and their lines are not shuffled at all.
+        Lines are shuffled once at most, together with the stored keys of their dates, which beat them. Dates that are
+        merely replayed are recognised by their keys, and their lines are not shuffled at all. Nor are those lines of a
+        busy month whose key occurs only once: they pass from the input straight to the month's files.
         """
         if table == "date_dim":
             return warehouse.absent(table, _dates(self.overview.rows, "sale_date", "-", self.order))
-        lines = with_color(with_uid_hash(with_amount(self.rows))).withColumn("is_stored", F.lit(False))
-        periods = self.periods
+        offered = with_color(with_uid_hash(with_amount(self.rows)))
+        lines = offered.withColumn("is_stored", F.lit(False))
+        periods, held, sieves = self.periods, Counter(), []
         if warehouse.has_rows(table):
             stored = warehouse.stored(table, self.months).where(self._within(periods))
             stored = stored.select(*SALE_KEY, F.lit(True).alias("is_stored")).dropna()
@@ -133,10 +173,15 @@ class SalesBatch:
             replayed = self._replayed(stored, held)
             lines = lines.unionByName(stored, allowMissingColumns=True).where(~self._within(replayed).eqNullSafe(True))
             periods = [one._replace(rows=one.rows + held[one.name]) for one in periods if one not in replayed]
-        colors = PackedIds("color", uuids=1, row_count=sum(one.rows for one in periods))
-        sliced = in_slices(colors.pack(lines), self._period, periods, SALE_KEY)
-        sales = keep_first(sliced, [*SALE_KEY, SLICE], [F.desc("is_stored"), *self.order]).where("NOT is_stored")
-        return _as_fact(self.stage(colors.unpack(sales)))
+        if not (busy := self._busy_months(held)):
+            return self._firsts(lines, periods, sieves)
+        fresh = [one for month in busy.values() for one in month]
+        repeats = self._repeats(lines, fresh, held)
+        unrivalled = {month: repeats.others(offered.where(self._within(busy[month]))) for month in busy}
+        return RowsByMonth(
+            self._firsts(lines, periods, [*sieves, _Sieve(fresh, repeats)]),
+            {month: _as_fact(self.stage(sales)) for month, sales in unrivalled.items()},
+        )
 
     def checks(self, table: str) -> list[Check]:
         return [malformed_date() if table == "date_dim" else missing("amount")]

@@ -68,6 +68,8 @@ class TableFolder:
     def _write(self, rows: DataFrame, path: str, replace: str) -> None:
         """Overwrite the subfolder ``replace`` of ``path``. Rows that are marked by month get a folder for each."""
         writer = rows.write.options(partitionOverwriteMode="static", compression=storage.COMPACT_CODEC)
+        if self.table.by_month:
+            writer = writer.options(**storage.PARQUET_FOR_IDS)
         writer.parquet(f"{path}/{replace}", mode="overwrite", partitionBy=_MONTH if _MONTH in rows.columns else None)
 
     def has_rows(self) -> bool:
@@ -103,6 +105,15 @@ class TableFolder:
         # A write that Spark knows to be empty is skipped, and then nothing is observed.
         return written.get["rows"] if self._entries(f"{pending}/{self.table.name}") else 0
 
+    def add_pending(self, months: Mapping[int, DataFrame], pending: str) -> int:
+        """Add rows to these months of what :meth:`write_pending` wrote, without sorting them, and count them."""
+        written = f"{pending}/{self.table.name}"
+        folders = {month: f"{self._subfolder(month)}/unsorted" for month in months}
+        for some in batched(months, _MONTHS_AT_ONCE):
+            jobs = {month: partial(self._write, months[month], written, folders[month]) for month in some}
+            run_together(self.spark, jobs)
+        return self._scan(*(f"{written}/{folder}" for folder in folders.values())).count() if months else 0
+
     def commit(self, pending: str, load_id: str) -> None:
         """Move what :meth:`write_pending` wrote into the table."""
         written = f"{pending}/{self.table.name}"

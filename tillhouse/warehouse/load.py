@@ -20,7 +20,7 @@ from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.overview import Overview
 from tillhouse.warehouse.processed import publish_processed
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.store import RowsByMonth, Warehouse
 from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE
 from tillhouse.warehouse.validation import Check, failures
 
@@ -36,7 +36,7 @@ class Batch(Protocol):
     tables: tuple[str, ...]
     overview: Overview
 
-    def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
+    def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame | RowsByMonth:
         """One row for each key that the batch has for ``table`` and the warehouse does not."""
 
     def checks(self, table: str) -> list[Check]:

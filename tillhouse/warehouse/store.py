@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ class ConcurrentLoadError(OSError):
     """Another writer changed the warehouse while this load was working out what it lacks."""
 
 
+class RowsByMonth(NamedTuple):
+    """New rows of the fact: ``mixed`` ones of any months, and further ones that come apart by their ``months``."""
+
+    mixed: DataFrame
+    months: Mapping[int, DataFrame]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse at ``location``. It takes one writer at a time, and any number of readers.
@@ -154,7 +162,7 @@ class Warehouse:
         """Those of ``rows`` whose key the table does not have."""
         return new_rows(rows, self.stored(name), _STORED[name].key) if self.has_rows(name) else rows
 
-    def append(self, load_id: str, additions: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
+    def append(self, load_id: str, additions: Mapping[str, Callable[[], DataFrame | RowsByMonth]]) -> dict[str, int]:
         """Add to each table the rows that its function gives, and return how many each got.
 
         All are planned and written side by side, into a folder that readers ignore. Only when every write has
@@ -171,8 +179,13 @@ class Warehouse:
         with storage.pending_folder(self.spark, self.location) as pending:
 
             def write(name: str) -> int:
-                rows = _STORED[name].conform(additions[name]().withColumn("load_id", F.lit(load_id)))
-                return self._folder(name).write_pending(rows, pending)
+                def conform(rows: DataFrame) -> DataFrame:
+                    return _STORED[name].conform(rows.withColumn("load_id", F.lit(load_id)))
+
+                new, folder = additions[name](), self._folder(name)
+                mixed, months = new if isinstance(new, RowsByMonth) else (new, {})
+                count = folder.write_pending(conform(mixed), pending)
+                return count + folder.add_pending({month: conform(rows) for month, rows in months.items()}, pending)
 
             # The fact takes longest, so it starts first.
             counts = run_together(self.spark, {name: partial(write, name) for name in reversed(names)})

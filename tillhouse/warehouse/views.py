@@ -7,6 +7,7 @@ from tillhouse.catalog.history import latest_snapshot
 from tillhouse.catalog.identity import first_colors
 from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -26,13 +27,16 @@ def sales_detail(warehouse: Warehouse) -> DataFrame:
 
     sales = warehouse.read("sales_fact").withColumnRenamed("product", "color")
     dated = _decode(sales, warehouse, "date", "year", "month", "day")
-    return lookup(
-        _decode(dated, warehouse, "currency", "acronym AS currency"),
-        lookup(colors, products, ["product"], spread_by=["color"]),
+    ids = PackedIds("color", uuids=1, row_count=sales.count())
+    described = lookup(
+        ids.pack(_decode(dated, warehouse, "currency", "acronym AS currency")),
+        ids.pack(lookup(colors, products, ["product"], spread_by=["color"])),
         ["color"],
         spread_by=["id"],
-        skew_like=sales,
+        skew_like=ids.pack(sales),
+        tasks=ids.tasks(warehouse.spark),
     )
+    return ids.unpack(described)
 
 
 def color_overview(warehouse: Warehouse) -> DataFrame:

@@ -127,6 +127,13 @@ class SalesBatch:
         with_news = {name for (name,) in absent.select(self._period).distinct().collect()}
         return {one for one in likely if one.name not in with_news}
 
+    def _late(self, lines: DataFrame, held: Counter) -> list[_Sieve]:
+        """Where a few lines join many stored sales, only the stored keys that those lines have can beat them."""
+        late = [one for one in self.periods if held[one.name] > one.rows * _REPLAY_FACTOR]
+        if not is_worth_sifting(sum(held[one.name] for one in late)):
+            return []
+        return [_Sieve(late, KeyFilter(lines.where(self._within(late) & ~F.col("is_stored")).select(*SALE_KEY)))]
+
     def _busy_months(self, held: Counter) -> dict[int, list[Period]]:
         """The periods that have few stored sales or none, by month, for the months where they have many lines."""
         fresh, sizes = defaultdict(list), Counter()
@@ -173,6 +180,7 @@ class SalesBatch:
             replayed = self._replayed(stored, held)
             lines = lines.unionByName(stored, allowMissingColumns=True).where(~self._within(replayed).eqNullSafe(True))
             periods = [one._replace(rows=one.rows + held[one.name]) for one in periods if one not in replayed]
+            sieves += self._late(lines, held)
         if not (busy := self._busy_months(held)):
             return self._firsts(lines, periods, sieves)
         fresh = [one for month in busy.values() for one in month]

@@ -8,6 +8,7 @@ from tests.rows import frame, ticket
 from tests.volume import noting_shuffles
 from tillhouse.operators import key_filter, packed_ids
 from tillhouse.plans import sql
+from tillhouse.plans.common import keys_as_text
 from tillhouse.plans.registry import named_queries
 from tillhouse.sources.tables import read_tickets
 from tillhouse.warehouse import overview, views
@@ -65,3 +66,10 @@ def test_sales_detail_shuffles_few_lines_and_short_colours(spark, busy_dir, monk
     assert_agrees_with_sql(spark, "stored_sales_detail", busy_dir)
     assert shuffled_sales == [COMPARED]
     assert joined[-1].where("length(color.bytes) = 16").count() > 750
+
+
+def test_a_load_shuffles_few_lines_and_a_second_load_adds_none(spark, busy_dir, tmp_path, shuffled_sales):
+    warehouse, tickets = Warehouse(spark, str(tmp_path)), read_tickets(spark, busy_dir)
+    assert [load(warehouse, tickets), load(warehouse, tickets)] == [802, 0]
+    assert_matches_sql(keys_as_text(warehouse.read("sales_fact")), sql.statement("load_sales_fact"), busy_dir)
+    assert shuffled_sales == [COMPARED, 0]

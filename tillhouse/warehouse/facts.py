@@ -18,6 +18,7 @@ from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.sales.tickets import SALE_KEY, with_amount, with_color
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
+from tillhouse.storage import COMPACT_CODEC, materialize
 from tillhouse.warehouse.overview import Overview, take_overview
 from tillhouse.warehouse.slices import SLICE, Period, in_slices, slices_for
 from tillhouse.warehouse.staging import sale_month, stage_sales
@@ -115,17 +116,25 @@ class SalesBatch:
         pairs = self.overview.rows.select("sale_date", "currency").distinct()
         return stage_sales(lines, pairs if self.overview.is_small else None)
 
-    def _replayed(self, stored: DataFrame, held: Counter) -> set[Period]:
-        """Periods whose every sale is among the ``stored`` keys, of which each period has so many ``held``."""
+    def _replayed(self, stored: DataFrame, held: Counter) -> tuple[set[Period], list[_Sieve]]:
+        """Periods whose every sale is among the ``stored`` keys, of which each period has so many ``held``.
+
+        For large periods that are stored only in part, there is also a sieve of the keys that they lack.
+        """
         likely = {one for one in self.periods if 1 / _REPLAY_FACTOR <= held[one.name] / one.rows <= _REPLAY_FACTOR}
         if not likely:
-            return likely
+            return likely, []
         offered = with_amount(self.rows).select(*SALE_KEY, F.lit(False).alias("is_stored"))
         tasks = slices_for(sum(one.rows + held[one.name] for one in likely))
         keys = offered.union(stored).where(self._within(likely)).repartition(tasks, *SALE_KEY)
         absent = keys.groupBy(*SALE_KEY).agg(F.bool_or("is_stored").alias("is_stored")).where("NOT is_stored")
+        if is_worth_sifting(sum(one.rows for one in likely)):
+            absent = materialize(absent, "absent-keys", COMPACT_CODEC)
         with_news = {name for (name,) in absent.select(self._period).distinct().collect()}
-        return {one for one in likely if one.name not in with_news}
+        unfinished = {one for one in likely if one.name in with_news}
+        if not is_worth_sifting(sum(one.rows for one in unfinished)):
+            return likely - unfinished, []
+        return likely - unfinished, [_Sieve(unfinished, KeyFilter(absent.select(*SALE_KEY)))]
 
     def _late(self, lines: DataFrame, held: Counter) -> list[_Sieve]:
         """Where a few lines join many stored sales, only the stored keys that those lines have can beat them."""
@@ -177,7 +186,7 @@ class SalesBatch:
             stored = warehouse.stored(table, self.months).where(self._within(periods))
             stored = stored.select(*SALE_KEY, F.lit(True).alias("is_stored")).dropna()
             held = Counter(dict(stored.groupBy(self._period).count().collect()))
-            replayed = self._replayed(stored, held)
+            replayed, sieves = self._replayed(stored, held)
             lines = lines.unionByName(stored, allowMissingColumns=True).where(~self._within(replayed).eqNullSafe(True))
             periods = [one._replace(rows=one.rows + held[one.name]) for one in periods if one not in replayed]
             sieves += self._late(lines, held)

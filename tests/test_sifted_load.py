@@ -1,5 +1,7 @@
 """A large load shuffles only the rows that need comparing, and stores what a small one would."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +13,7 @@ from tillhouse.plans import sql
 from tillhouse.plans.common import keys_as_text
 from tillhouse.plans.registry import named_queries
 from tillhouse.sources.tables import read_tickets
-from tillhouse.warehouse import overview, views
+from tillhouse.warehouse import integrity, overview, views
 from tillhouse.warehouse.facts import SalesBatch
 from tillhouse.warehouse.load import load_batches
 from tillhouse.warehouse.store import Warehouse
@@ -73,3 +75,13 @@ def test_a_load_shuffles_few_lines_and_a_second_load_adds_none(spark, busy_dir,
     assert [load(warehouse, tickets), load(warehouse, tickets)] == [802, 0]
     assert_matches_sql(keys_as_text(warehouse.read("sales_fact")), sql.statement("load_sales_fact"), busy_dir)
     assert shuffled_sales == [COMPARED, 0]
+
+
+def test_the_audit_finds_doubled_sales_from_their_bare_ids(spark, busy_dir, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(warehouse, read_tickets(spark, busy_dir))
+    warehouse.append("doubled", {"sales_fact": lambda: warehouse.stored("sales_fact").where("ticket_id = 7")})
+    audit = integrity.integrity_audit(warehouse)
+    audit.explain()
+    assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n.*FileScan parquet \[id#\d+\]", capsys.readouterr().out)
+    assert ("duplicate_key", "sales_fact", 804, 0, 2) in tuples(audit)

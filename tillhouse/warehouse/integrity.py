@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import count_keys
 from tillhouse.operators.joins import join_with_nulls
 from tillhouse.schemas import KEY
+from tillhouse.warehouse.slices import slices_for
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.tables import TABLES, Table
 
@@ -43,7 +45,12 @@ def integrity_audit(warehouse: Warehouse) -> DataFrame:
     parents = {parent for table in TABLES.values() for parent in table.parents.values()}
     known = _counted(keys[name] for name in TABLES if name in parents).selectExpr("parent", *_VALUE, "true AS known")
 
-    duplicates = _counted(keys.values()).selectExpr("subject", "is_null", "count", "count - int(NOT is_null) AS bad")
+    # The fact has nearly all the keys, so its ids are shuffled bare.
+    ids = rows["sales_fact"].select("id")
+    of_sales = count_keys(ids, slices_for(ids.count()))
+    of_sales = of_sales.selectExpr("'sales_fact' AS subject", "id IS NULL AS is_null", "count")
+    of_others = _counted(keys[name] for name in TABLES if name != "sales_fact").select(*of_sales.columns)
+    duplicates = of_sales.union(of_others).withColumn("bad", F.expr("count - int(NOT is_null)"))
     orphans = join_with_nulls(_counted(links.values()), known, ["parent", *_VALUE]).selectExpr(
         "subject", "is_null", "count", "if(is_null OR known, 0, count) AS bad"
     )

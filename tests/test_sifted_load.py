@@ -6,16 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.rows import frame, ticket
+from tests.rows import csv_body, frame, ticket, write_files
 from tests.volume import noting_shuffles
 from tillhouse.operators import key_filter, packed_ids
 from tillhouse.plans import sql
 from tillhouse.plans.common import keys_as_text
 from tillhouse.plans.registry import named_queries
+from tillhouse.sources.csv_format import SALES_CSV
 from tillhouse.sources.tables import read_tickets
 from tillhouse.warehouse import integrity, overview, views
 from tillhouse.warehouse.facts import SalesBatch
-from tillhouse.warehouse.load import load_batches
+from tillhouse.warehouse.load import load_batches, load_landed_files
 from tillhouse.warehouse.store import Warehouse
 
 # Of the busy shop's lines, five pairs share a key, and one lies in no busy month.
@@ -85,3 +86,13 @@ def test_the_audit_finds_doubled_sales_from_their_bare_ids(spark, busy_dir, tmp_
     audit.explain()
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n.*FileScan parquet \[id#\d+\]", capsys.readouterr().out)
     assert ("duplicate_key", "sales_fact", 804, 0, 2) in tuples(audit)
+
+
+def test_a_landed_file_for_a_busy_day_meets_only_its_own_stored_keys(spark, busy_dir, tmp_path, shuffled_sales):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load(warehouse, read_tickets(spark, busy_dir))
+    late = [ticket(number, "c", 99, sale_date="2023-10-05") for number in (7, 5_000)]
+    landing = write_files(tmp_path / "landing", {"data/sales/2023/10/outlet_sales_05.csv": csv_body(SALES_CSV, late)})
+    assert load_landed_files(warehouse, landing).rows_inserted["sales_fact"] == 1
+    assert tuples(warehouse.read("sales_fact").where("sales = 99").select("ticket_id")) == [(5_000,)]
+    assert shuffled_sales == [COMPARED, 3]

@@ -96,3 +96,8 @@ def test_a_landed_file_for_a_busy_day_meets_only_its_own_stored_keys(spark, busy
     assert load_landed_files(warehouse, landing).rows_inserted["sales_fact"] == 1
     assert tuples(warehouse.read("sales_fact").where("sales = 99").select("ticket_id")) == [(5_000,)]
     assert shuffled_sales == [COMPARED, 3]
+
+
+def test_the_reports_count_shuffled_and_unshuffled_sales_alike(spark, busy_dir, shuffled_sales):
+    assert_agrees_with_sql(spark, "run_warehouse_reports", busy_dir)
+    assert shuffled_sales == [COMPARED]

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import csv_body, frame, ticket, write_files
 from tests.volume import noting_shuffles
+from tillhouse.catalog import identity
 from tillhouse.operators import key_filter, packed_ids
 from tillhouse.plans import sql
 from tillhouse.plans.common import keys_as_text
@@ -101,3 +102,16 @@ def test_a_landed_file_for_a_busy_day_meets_only_its_own_stored_keys(spark, busy
 def test_the_reports_count_shuffled_and_unshuffled_sales_alike(spark, busy_dir, shuffled_sales):
     assert_agrees_with_sql(spark, "run_warehouse_reports", busy_dir)
     assert shuffled_sales == [COMPARED]
+
+
+@pytest.mark.parametrize(("name", "firsts"), [("load_product_dim", 5), ("load_color_dim", 24)])
+def test_only_first_catalog_lines_are_shuffled_whole(spark, busy_dir, monkeypatch, name, firsts):
+    monkeypatch.setattr(key_filter, "MOST_UNSIFTED_ROWS", 50)
+    shuffled = noting_shuffles(monkeypatch, identity, "keep_first")
+    assert_agrees_with_sql(spark, name, busy_dir)
+    assert shuffled[-1].count() == firsts
+
+
+def test_rejected_lines_of_a_busy_month_are_quarantined(spark, busy_dir, shuffled_sales):
+    assert_agrees_with_sql(spark, "quarantine_summary", busy_dir)
+    assert shuffled_sales == [COMPARED]

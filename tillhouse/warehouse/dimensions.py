@@ -1,7 +1,7 @@
 """The rows that a batch of catalog lines offers to each of the eight catalog tables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from tillhouse.functions.keys import hash_key
 from tillhouse.functions.lists import parse_list_literal
 from tillhouse.functions.text import delete_quotes, sanitize_text
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.key_filter import KeyFilter, is_worth_sifting
 from tillhouse.schemas import FILE_ORDER
 from tillhouse.warehouse.overview import Overview, take_overview
 from tillhouse.warehouse.staging import stage_catalog
@@ -51,8 +52,19 @@ class CatalogBatch:
         """All that the five small dimensions and the checks need to know of the lines."""
         return take_overview(self.rows, ["currency", "product_type", "channel", "label", "category"], self.order)
 
+    def _sifted_for(self, table: str) -> "CatalogBatch":
+        """The batch without most of the lines that are not the first of their product or colour, if it is large.
+
+        Every snapshot repeats the catalog's wide lines, so the first ones are found from ids and positions alone.
+        """
+        first_lines = {"product_dim": first_products, "color_dim": first_colors}.get(table)
+        if first_lines is None or not is_worth_sifting(self.overview.rows.agg(F.sum("lines")).first()[0] or 0):
+            return self
+        positions = KeyFilter(first_lines(self.rows, self.order).select(*self.order))
+        return replace(self, rows=positions.matching(self.rows))
+
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
-        return warehouse.absent(table, getattr(self, table)())
+        return warehouse.absent(table, getattr(self._sifted_for(table), table)())
 
     def _name(self, text: ColumnOrName) -> Column:
         return F.concat(text) if self.keep_quotes else delete_quotes(text)

@@ -115,3 +115,8 @@ def test_only_first_catalog_lines_are_shuffled_whole(spark, busy_dir, monkeypatc
 def test_rejected_lines_of_a_busy_month_are_quarantined(spark, busy_dir, shuffled_sales):
     assert_agrees_with_sql(spark, "quarantine_summary", busy_dir)
     assert shuffled_sales == [COMPARED]
+
+
+def test_unshuffled_sales_are_counted_and_emptied(spark, busy_dir, shuffled_sales):
+    assert_agrees_with_sql(spark, "reset_warehouse", busy_dir)
+    assert shuffled_sales == [COMPARED]

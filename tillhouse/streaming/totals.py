@@ -1,27 +1,44 @@
 """Sales totals that follow an inbox. A batch adds only its new sales; history is never summed again.
 
 Each job keeps all it needs under one ``location``: its ``checkpoint``, a ``ledger`` of the sales it has
-counted, a ``quarantine`` of bad CSV records, and its results. The ledger is a warehouse with nothing but
-the fact, so a batch opens only its own months of it, and it can be compacted like any other.
+counted, the catalog's ``colors``, a ``quarantine`` of bad CSV records, and its results. The ledger is a warehouse
+with nothing but a narrow fact, so a batch opens only its own months of it, and it can be compacted like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.catalog.identity import colors_with_products
+from tillhouse import storage
+from tillhouse.catalog.identity import colors_with_products, with_ids
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.reports.breakdowns import CATEGORY
 from tillhouse.sales.tickets import MEASURES, on_real_days, sum_sales, summed_measures
-from tillhouse.schemas import SALES_ARRIVAL_ORDER
+from tillhouse.schemas import FILE_ORDER, SALES_ARRIVAL_ORDER
 from tillhouse.sources.csv_format import SALES_CSV
 from tillhouse.sources.inputs import Parsed
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.storage import materialize
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse.facts import SalesBatch
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.store import Ledger
+
+# A small file that names the attempt which wrote a catalog's colours in full.
+_FINISHED = "_FINISHED"
+
+
+def _colors(catalog: DataFrame, product_columns: Sequence[str], location: str) -> DataFrame:
+    """:func:`colors_with_products`, kept under a checksum of its input so that a restart need not work it out again."""
+    line_hash = F.xxhash64(F.to_json(F.struct("color", "product", *product_columns, *FILE_ORDER)))
+    lines, checksum = with_ids(catalog).agg(F.count("*"), F.sum(line_hash.cast("decimal(28,0)"))).first()
+    spark, folder = catalog.sparkSession, f"{location}/colors/{lines}_{checksum or 0}"
+    if not (attempt := storage.read_text(spark, f"{folder}/{_FINISHED}")):
+        attempt, colors = storage.new_run_id(), colors_with_products(catalog, product_columns)
+        colors.write.parquet(f"{folder}/{attempt}", compression=storage.COMPACT_CODEC)
+        storage.write_text(spark, f"{folder}/{_FINISHED}", attempt)
+    return spark.read.parquet(f"{folder}/{attempt}")
 
 
 def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -> DataFrame:
@@ -29,7 +46,7 @@ def _new_sales(spark: SparkSession, batch: Parsed, number: int, location: str) -
 
     Entries carry their batch's number, so a replayed batch adds what its first attempt did not, and finds the same.
     """
-    ledger, load_id = Warehouse(spark, f"{location}/ledger"), f"batch-{number}"
+    ledger, load_id = Ledger(spark, f"{location}/ledger"), f"batch-{number}"
     sales = SalesBatch(batch.set_aside(location), SALES_ARRIVAL_ORDER)
     ledger.create()
     ledger.append(load_id, {"sales_fact": lambda: sales.new_rows("sales_fact", ledger)})
@@ -44,7 +61,7 @@ def _add_to(totals: VersionedTable, additions: DataFrame, keys: list[str], versi
 
 def start_daily_category_sales(inbox: Inbox, catalog: DataFrame, location: str) -> StreamingQuery:
     """Keep sales per day and category current. Late rows correct the day they belong to."""
-    colors = materialize(colors_with_products(catalog, ["category"]).drop("product"), "colors")
+    colors = _colors(catalog, ["category"], location).drop("product")
     totals = VersionedTable(inbox.spark, f"{location}/daily_category_sales")
 
     def update(batch: Parsed, number: int) -> None:
@@ -62,7 +79,7 @@ def read_daily_category_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def start_top_products(inbox: Inbox, catalog: DataFrame, location: str, k: int = 3) -> StreamingQuery:
     """Publish the products ranked 1 to ``k`` in each category after every batch."""
-    colors = materialize(colors_with_products(catalog, CATEGORY), "colors")
+    colors = _colors(catalog, CATEGORY, location)
     totals = VersionedTable(inbox.spark, f"{location}/product_sales")
     ranking = VersionedTable(inbox.spark, f"{location}/top_products")
 

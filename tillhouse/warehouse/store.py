@@ -16,7 +16,7 @@ from tillhouse.operators.dedup import new_rows
 from tillhouse.schemas import MONEY, ddl
 from tillhouse.session import run_together
 from tillhouse.warehouse.folders import MONTH_OF_FILE, REWRITES, ROWS_PER_FILE, TableFolder
-from tillhouse.warehouse.tables import LOADED_FILES, QUARANTINE, TABLES
+from tillhouse.warehouse.tables import COUNTED_SALES, LOADED_FILES, QUARANTINE, TABLES, Table
 
 _STORED = {QUARANTINE.name: QUARANTINE, **TABLES, LOADED_FILES.name: LOADED_FILES}
 
@@ -50,8 +50,11 @@ class Warehouse:
     location: str
     database: str | None = None
 
+    def _table(self, name: str) -> Table:
+        return _STORED[name]
+
     def _folder(self, name: str) -> TableFolder:
-        return TableFolder(self.spark, self.location, _STORED[name])
+        return TableFolder(self.spark, self.location, self._table(name))
 
     def _for_folders(self, act: Callable[[TableFolder], None]) -> None:
         run_together(self.spark, {name: partial(act, self._folder(name)) for name in _STORED})
@@ -156,11 +159,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with its declared columns. Later loads do not show in the result."""
-        return self.stored(name).selectExpr(*_STORED[name].columns)
+        return self.stored(name).selectExpr(*self._table(name).columns)
 
     def absent(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not have."""
-        return new_rows(rows, self.stored(name), _STORED[name].key) if self.has_rows(name) else rows
+        return new_rows(rows, self.stored(name), self._table(name).key) if self.has_rows(name) else rows
 
     def append(self, load_id: str, additions: Mapping[str, Callable[[], DataFrame | RowsByMonth]]) -> dict[str, int]:
         """Add to each table the rows that its function gives, and return how many each got.
@@ -180,7 +183,7 @@ class Warehouse:
 
             def write(name: str) -> int:
                 def conform(rows: DataFrame) -> DataFrame:
-                    return _STORED[name].conform(rows.withColumn("load_id", F.lit(load_id)))
+                    return self._table(name).conform(rows.withColumn("load_id", F.lit(load_id)))
 
                 new, folder = additions[name](), self._folder(name)
                 mixed, months = new if isinstance(new, RowsByMonth) else (new, {})
@@ -240,3 +243,10 @@ class Warehouse:
         """The number of rows in each of the ten tables."""
         counts = dict(self.history().groupBy("table_name").sum("row_count").collect())
         return {name: counts[name] for name in TABLES}
+
+
+class Ledger(Warehouse):
+    """A warehouse whose fact has only the columns that it takes to count each sale once."""
+
+    def _table(self, name: str) -> Table:
+        return COUNTED_SALES if name == COUNTED_SALES.name else super()._table(name)

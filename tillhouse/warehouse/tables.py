@@ -146,6 +146,16 @@ _SCHEMA = (
 # In load order: parents before their children, the fact last.
 TABLES = {table.name: table for table in _SCHEMA}
 
+# What a job that only sums sales keeps in place of the fact. The fact's hashes, which it never reads, do not compress.
+COUNTED_SALES = Table(
+    "sales_fact",
+    {"ticket_id": "bigint", "sale_date": "string", "sales": MONEY, "quantity": "int", "product": "string"},
+    key=("ticket_id", "sale_date"),
+    required=("sales",),
+    bookkeeping={"sale_month": "int"},
+    by_month=True,
+)
+
 # Beside the ten tables: input rows that a table, or the CSV parser before it, would not take.
 QUARANTINE = Table(
     "quarantine",

@@ -22,3 +22,8 @@ def test_rows_that_are_not_tested_stay(spark):
     rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS kind")
     kept = KeyFilter(rows.select("id").limit(0)).matching(rows, among=rows.kind == 1)
     assert sorted(tuples(kept)) == [(0, None), (2, 2), (3, None), (5, 2)]
+
+
+def test_seven_million_keys_still_let_few_other_rows_match(spark):
+    sieve = KeyFilter(spark.range(7_000_000))
+    assert 1_000 <= sieve.matching(spark.range(6_999_000, 7_100_000)).count() <= 1_200

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import MOST_BROADCAST_ROWS
-from tillhouse.storage import materialize
+from tillhouse.storage import COMPACT_CODEC, materialize
 
 MOST_UNSIFTED_ROWS = 100_000
-BLOCKS = MOST_BROADCAST_ROWS
+# So many blocks take some 25 MB as a broadcast.
+BLOCKS = 250_000
 _WORDS_PER_BLOCK = 8
+# With so many keys in a block, fewer than one in a thousand other rows match.
+_KEYS_PER_BLOCK = 24
 
 
 def is_worth_sifting(row_count: int) -> bool:
@@ -20,22 +22,26 @@ def is_worth_sifting(row_count: int) -> bool:
 
 
 class KeyFilter:
-    """A Bloom filter of the rows of ``keys``: a broadcast table of at most ``BLOCKS`` rows, however many the keys are.
+    """A Bloom filter of the rows of ``keys``: a broadcast table that is sized for them, up to ``BLOCKS`` rows.
 
     A key sets one bit in each 64-bit word of its block. Every row with one of the keys matches. So do a few others,
-    and ever more beyond some five million keys, so the rows that match are still to be compared exactly. Rows with
+    and ever more beyond some twelve million keys, so the rows that match are still to be compared exactly. Rows with
     the same key always get the same answer.
     """
 
     def __init__(self, keys: DataFrame) -> None:
+        keys = materialize(keys, "filter-keys", COMPACT_CODEC)
+        size = min(BLOCKS, keys.count() // _KEYS_PER_BLOCK + 1)
         # A hash depends on the type as well as the value.
         key = ", ".join(f"try_cast({name} AS {kind})" for name, kind in keys.dtypes)
-        block = F.expr(f"pmod(hash({key}), {BLOCKS})")
+        block = F.expr(f"pmod(hash({key}), {size})")
         bits = [
             F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * word}) & 63))")
             for word in range(_WORDS_PER_BLOCK)
         ]
-        blocks = keys.groupBy(block.alias("_block")).agg(F.array(*map(F.bit_or, bits)).alias("_words"))
+        # The keys are shorter than the nearly empty blocks that each task would make of its own.
+        dealt = keys.withColumn("_block", block).repartition("_block")
+        blocks = dealt.groupBy("_block").agg(F.array(*map(F.bit_or, bits)).alias("_words"))
         are_set = (F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
         self._blocks = F.broadcast(materialize(blocks, "key-filter"))
         self._matches = reduce(operator.and_, are_set, block == F.col("_block"))

@@ -57,7 +57,7 @@ def split_for_loading(records: DataFrame, layout: Layout) -> Parsed:
 
 def parse_once(records: DataFrame, layout: Layout) -> Parsed:
     """:func:`split_for_loading` on a scratch copy, as jobs read their input several times."""
-    return split_for_loading(storage.materialize(records, layout.kind), layout)
+    return split_for_loading(storage.materialize(records, layout.kind, storage.COMPACT_CODEC), layout)
 
 
 def open_input(spark: SparkSession, source: DataFrame | str, layout: Layout) -> Parsed:

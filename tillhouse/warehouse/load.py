@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.money import or_zero, total
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.session import run_together
 from tillhouse.sources.csv_format import CATALOG_CSV, SALES_CSV
 from tillhouse.sources.inputs import Parsed, open_input, parse_once
@@ -80,8 +81,12 @@ def _inspect(batch: Batch, tables: Sequence[str]) -> _Inspection:
 
 
 def _new_quarantine_rows(warehouse: Warehouse, parts: Sequence[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.union, (part.select(*QUARANTINE.columns) for part in parts)).distinct()
-    return rows.subtract(warehouse.read(QUARANTINE.name)) if warehouse.has_rows(QUARANTINE.name) else rows
+    """The distinct rows that the quarantine lacks. What it holds of other files is not shuffled to find them."""
+    rows = reduce(DataFrame.union, (part.select(*QUARANTINE.columns) for part in parts))
+    if not warehouse.has_rows(QUARANTINE.name):
+        return rows.distinct()
+    files = KeyFilter(rows.select("source_file").distinct())
+    return rows.subtract(files.matching(warehouse.read(QUARANTINE.name)))
 
 
 def load_batches(

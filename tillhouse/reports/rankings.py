@@ -5,17 +5,18 @@ are added across currencies. Equal totals are ordered by key, so that a top list
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.operators.ranking import bottom_k, top_k, top_k_per_group
 from tillhouse.sales.tickets import first_sales
 from tillhouse.session import run_together
-from tillhouse.storage import materialize
+from tillhouse.storage import COMPACT_CODEC, materialize
 from tillhouse.warehouse.dimensions import CatalogBatch
 from tillhouse.warehouse.store import Warehouse
 
@@ -29,16 +30,22 @@ def sales_by_product(sales_fact: DataFrame, color_dim: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Star:
-    """What the reports read: :func:`sales_by_product`, and the two dimensions that describe products."""
+    """What the reports read: :func:`sales_by_product`, and the two dimensions that describe products.
+
+    ``joined`` holds the :attr:`sold_products`, if they have been computed already.
+    """
 
     product_sales: DataFrame
     product_dim: DataFrame
     category_dim: DataFrame
+    joined: DataFrame | None = None
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Star":
         """From the tables of a loaded warehouse."""
-        sales = sales_by_product(warehouse.read("sales_fact"), warehouse.read("color_dim"))
+        facts = warehouse.read("sales_fact")
+        ids = PackedIds("product", uuids=1, row_count=facts.count())
+        sales = sales_by_product(ids.pack(facts), replace(ids, column="id").pack(warehouse.read("color_dim")))
         return cls(sales, warehouse.read("product_dim"), warehouse.read("category_dim"))
 
     @classmethod
@@ -51,6 +58,8 @@ class Star:
     @cached_property
     def sold_products(self) -> DataFrame:
         """Each total with the columns of its product, which are null if the dimension lacks it."""
+        if self.joined is not None:
+            return self.joined
         return self.product_sales.join(self.product_dim, F.expr("product = id"), "left")
 
 
@@ -115,10 +124,11 @@ REPORTS: dict[str, tuple[Callable[[Star], DataFrame], str]] = {
 def write_reports(warehouse: Warehouse, output_dir: str) -> None:
     """Write each standing report, in its order, to ``output_dir/<report>``, replacing earlier output.
 
-    The fact table is read once for all five.
+    The fact table is read, and its totals are joined to the products, once for all five.
     """
     stored = Star.stored(warehouse)
-    star = Star(materialize(stored.product_sales, "product-sales"), stored.product_dim, stored.category_dim)
+    sold = stored.sold_products.select("product", "total_sales", "id", "title", "subtitle", "category")
+    star = replace(stored, joined=materialize(sold, "product-sales", COMPACT_CODEC))
     jobs = {
         name: partial(report(star).write.parquet, f"{output_dir}/{name}", mode="overwrite")
         for name, (report, _) in REPORTS.items()

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.identity import explode_channels, first_colors, first_products
+from tillhouse.catalog.identity import explode_channels, first_colors, first_products, with_ids
 from tillhouse.functions import ColumnOrName
-from tillhouse.functions.keys import hash_key
+from tillhouse.functions.keys import hash_key, pack_id, unpack_id
 from tillhouse.functions.lists import parse_list_literal
 from tillhouse.functions.text import delete_quotes, sanitize_text
 from tillhouse.operators.dedup import keep_first
@@ -52,15 +52,20 @@ class CatalogBatch:
         """All that the five small dimensions and the checks need to know of the lines."""
         return take_overview(self.rows, ["currency", "product_type", "channel", "label", "category"], self.order)
 
+    @cached_property
+    def _is_large(self) -> bool:
+        return is_worth_sifting(self.overview.rows.agg(F.sum("lines")).first()[0] or 0)
+
     def _sifted_for(self, table: str) -> "CatalogBatch":
         """The batch without most of the lines that are not the first of their product or colour, if it is large.
 
-        Every snapshot repeats the catalog's wide lines, so the first ones are found from ids and positions alone.
+        Every snapshot repeats the catalog's wide lines, so the first ones are found from packed ids and positions.
         """
-        first_lines = {"product_dim": first_products, "color_dim": first_colors}.get(table)
-        if first_lines is None or not is_worth_sifting(self.overview.rows.agg(F.sum("lines")).first()[0] or 0):
+        key = {"product_dim": "product", "color_dim": "color"}.get(table)
+        if key is None or not self._is_large:
             return self
-        positions = KeyFilter(first_lines(self.rows, self.order).select(*self.order))
+        ids = with_ids(self.rows).select(pack_id(key, uuids=1).alias(key), *self.order)
+        positions = KeyFilter(keep_first(ids, [key], self.order).select(*self.order))
         return replace(self, rows=positions.matching(self.rows))
 
     def new_rows(self, table: str, warehouse: Warehouse) -> DataFrame:
@@ -122,8 +127,12 @@ class CatalogBatch:
 
     def product_channel_dim(self) -> DataFrame:
         """Every pair that any line names, so a product keeps a channel that it has left."""
-        pairs = explode_channels(self.rows, "cloud_prod_id")
-        return pairs.select(hash_key("channel").alias("channel"), F.col("cloud_prod_id").alias("product"))
+        lines, product = self.rows, F.col("cloud_prod_id")
+        if self._is_large:
+            lines = lines.withColumn("cloud_prod_id", pack_id("cloud_prod_id", uuids=1))
+            product = unpack_id("cloud_prod_id", uuids=1)
+        pairs = explode_channels(lines, "cloud_prod_id")
+        return pairs.select(hash_key("channel").alias("channel"), product.alias("product"))
 
     def color_dim(self) -> DataFrame:
         """A colour belongs to the first product that lists it, and takes its marketing flags from that."""
